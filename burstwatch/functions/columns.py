@@ -35,3 +35,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     on long arrays quadratic.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def unpacked(struct: Column) -> Column:
+    """The fields of a costly struct as columns, from one evaluation per row.
+
+    Spark pushes filters below a plain projection, which computes the struct again for each use.
+    """
+    return F.inline(F.array(struct))

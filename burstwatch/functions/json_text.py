@@ -33,8 +33,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """An array with one struct of ``fields`` (DDL), or an empty array if the text doesn't fit.
 
     The text must be exactly one standard JSON object. A field declared as a string takes any
-    value, as compact JSON text. Explode the result: that parses each text once, whereas a filter
-    on a projected ``from_json`` is pushed below the projection and parses again for each field.
+    value, as compact JSON text.
     """
     return _sole_value(as_column(text), f"struct<{fields}, seal: string>")
 
@@ -89,6 +88,8 @@ def _sole_value(text: Column, data_type: str) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    # The parser reports bad text by exceptions, which cost far more than this test.
+    sealed = F.when(text.contains("}"), sealed)
     parsed = F.from_json(sealed, f"items array<{data_type}>, unparsed string", _STANDARD_JSON)
 
     def is_intact(document: Column) -> Column:

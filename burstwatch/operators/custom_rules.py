@@ -1,6 +1,7 @@
 """Detection rules that the caller supplies.
 
-A rule is a boolean aggregate over one host's retained times. It sees one row per distinct time:
+A rule is a boolean aggregate over one host's retained times. It sees one row per distinct time, so
+never more rows than the retention has milliseconds:
 
 ``event_time``
     The time, in epoch ms.
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import is_true, or_zero
 from burstwatch.limits import Limits
-from burstwatch.operators.retention import recent_ticks
+from burstwatch.operators.bursts import count_ticks
+from burstwatch.operators.retention import retain_recent
 
 
 def volume_rule(min_events: int) -> Column:
@@ -46,7 +48,7 @@ def apply_rules(events: DataFrame, rules: Mapping[str, Column], limits: Limits)
         for name, fires in rules.items()
     )
     return (
-        recent_ticks(events, limits)
+        count_ticks(retain_recent(events, limits))
         .withColumn("gap_ms", F.col("event_time") - F.lag("event_time").over(in_order))
         .groupBy("ip")
         .agg(

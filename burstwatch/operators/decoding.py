@@ -6,9 +6,10 @@ tables and on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burstwatch.functions.columns import unpacked
 from burstwatch.functions.json_text import are_strings, parse_object, utf8_text, whole_number
 
 # The top-level fields of a message, in the order in which senders write them.
@@ -19,6 +20,15 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
 
+# Most messages have just the four fields, in order and without escapes. Cutting those at their
+# quotes is several times cheaper than parsing them.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_TIME = r'(?:[1-9][0-9]{0,17}|"[0-9]{1,18}")'
+_PLAIN_MESSAGE = (
+    rf'\A\{{"type": ?{_PLAIN_STRING}, ?"ip": ?{_PLAIN_STRING}, ?'
+    rf'"event_time": ?{_PLAIN_TIME}, ?"url": ?{_PLAIN_STRING}\}}\z'
+)
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``event_type``, ``ip``, ``event_time``, ``url``, ``is_object`` and ``error``.
@@ -27,27 +37,15 @@ def decode(messages: DataFrame) -> DataFrame:
     compact JSON text, and a time that is no 64-bit integer, bare or quoted, is null. ``error`` is
     the reason for which strict decoding refuses the message, or null.
     """
-    text = utf8_text("payload")
+    text, pieces = F.col("_text"), F.col("_pieces")
     parsed = parse_object(text, ", ".join(f"{name}: string" for name in WIRE_FIELDS))
-    wire = F.col("_wire")
-    event_time = whole_number(wire["event_time"])
-    any_missing = F.lit(False)
-    for name in WIRE_FIELDS:
-        any_missing |= wire[name].isNull()
-    well_typed = event_time.isNotNull() & are_strings(
-        text, {name: wire[name] for name in ("type", "ip", "url")}
-    )
-    return messages.withColumn("_wire", F.explode_outer(parsed)).select(
-        *messages.columns,
-        wire["type"].alias("event_type"),
-        wire["ip"].alias("ip"),
-        event_time.alias("event_time"),
-        wire["url"].alias("url"),
-        wire.isNotNull().alias("is_object"),
-        F.when(wire.isNull(), MALFORMED)
-        .when(any_missing, MISSING_FIELD)
-        .when(~well_typed, WRONG_TYPE)
-        .alias("error"),
+    decoded = F.when(pieces.isNull(), _from_fields(text, F.col("_fields")))
+    return (
+        messages.withColumn("_text", utf8_text("payload"))
+        .withColumn("_pieces", F.when(text.rlike(_PLAIN_MESSAGE), F.split(text, '"')))
+        .withColumn("_fields", F.when(pieces.isNull(), F.get(parsed, 0)))
+        .withColumn("_decoded", decoded.otherwise(_from_pieces(pieces)))
+        .select(*messages.columns, unpacked(F.col("_decoded")))
     )
 
 
@@ -65,3 +63,29 @@ def rejects(decoded: DataFrame) -> DataFrame:
     """The messages that ``valid_events`` leaves out, as they came, with their ``error``."""
     refused = decoded.where(F.col("error").isNotNull())
     return refused.drop("event_type", "ip", "event_time", "url", "is_object")
+
+
+def _from_pieces(pieces: Column) -> Column:
+    """Decode a plain message from the texts between its quotes."""
+    bare_time = F.btrim(pieces[10], F.lit(":, "))
+    event_time = F.when(bare_time == "", pieces[11]).otherwise(bare_time).try_cast("bigint")
+    url = F.element_at(pieces, -2)
+    return _decoded(pieces[3], pieces[7], event_time, url, F.lit(True), F.lit(None))
+
+
+def _from_fields(text: Column, fields: Column) -> Column:
+    """Decode any message from its parsed fields, which are null if it is no JSON object."""
+    event_time = whole_number(fields["event_time"])
+    strings = {name: fields[name] for name in ("type", "ip", "url")}
+    error = (
+        F.when(fields.isNull(), MALFORMED)
+        .when(F.exists(F.array(*(fields[name] for name in WIRE_FIELDS)), F.isnull), MISSING_FIELD)
+        .when(event_time.isNull() | ~are_strings(text, strings), WRONG_TYPE)
+    )
+    is_object = fields.isNotNull()
+    return _decoded(fields["type"], fields["ip"], event_time, fields["url"], is_object, error)
+
+
+def _decoded(*values: Column) -> Column:
+    names = ("event_type", "ip", "event_time", "url", "is_object", "error")
+    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions.click_lists import collect_times, detection_time, retained
-from burstwatch.functions.columns import is_true, let
+from burstwatch.functions.columns import is_true, let, unpacked
 from burstwatch.functions.json_text import parse_object
 from burstwatch.functions.times import elapsed
 from burstwatch.functions.wire import KEEP_NULL_FIELDS
 from burstwatch.limits import Limits
-from burstwatch.operators.retention import recent_ticks
+from burstwatch.operators.batches import decisive_times
+from burstwatch.operators.bursts import count_ticks
+from burstwatch.operators.retention import retain_recent
 
 # The fields of state_json.
 _STORED_LAYOUT = (
@@ -44,6 +46,17 @@ def states_from_events(events: DataFrame, limits: Limits) -> DataFrame:
     return _new_clicks(events, limits).select("ip", _judge(F.col("new_clicks"), limits))
 
 
+def bounded_states(events: DataFrame, limits: Limits) -> DataFrame:
+    """Like ``states_from_events``, but with only the ``decisive_times`` among the retained.
+
+    All present and future verdicts are the same, and an entry's size has a bound: 1,220 times under
+    the default limits.
+    """
+    kept = decisive_times(retain_recent(events, limits), limits)
+    hosts = kept.groupBy("ip").agg(F.collect_list("event_time").alias("times"))
+    return hosts.select("ip", _judge(F.col("times"), limits))
+
+
 def advance_states(states: DataFrame, events: DataFrame, limits: Limits) -> DataFrame:
     """The new states of the hosts that have events, with ``outcome`` updated or inserted.
 
@@ -129,7 +142,8 @@ def _usable_entry() -> Column:
 
 
 def _new_clicks(events: DataFrame, limits: Limits) -> DataFrame:
-    return recent_ticks(events, limits).groupBy("ip").agg(collect_times().alias("new_clicks"))
+    ticks = count_ticks(retain_recent(events, limits))
+    return ticks.groupBy("ip").agg(collect_times().alias("new_clicks"))
 
 
 def _judge(times: Column, limits: Limits) -> Column:
@@ -145,4 +159,4 @@ def _judge(times: Column, limits: Limits) -> Column:
             ),
         )
 
-    return F.inline(F.array(let(retained(times, limits), state)))
+    return unpacked(let(retained(times, limits), state))

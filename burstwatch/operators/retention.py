@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.times import elapsed
 from burstwatch.limits import Limits
-from burstwatch.operators.bursts import count_ticks, timed
+from burstwatch.operators.bursts import timed
 from burstwatch.operators.hot_keys import attach
-from burstwatch.sources.folders import materialize
 
 
 def host_clocks(events: DataFrame) -> DataFrame:
@@ -17,19 +16,14 @@ def host_clocks(events: DataFrame) -> DataFrame:
     return timed(events).groupBy("ip").agg(F.max("event_time").alias("last_seen"))
 
 
-def retain_recent(events: DataFrame, limits: Limits) -> DataFrame:
-    """The events within ``retention_ms`` of their host's clock, with that distance as ``age_ms``."""
-    return _behind(events, materialize(host_clocks(events)), limits)
+def retain_recent(events: DataFrame, limits: Limits, clocks: DataFrame | None = None) -> DataFrame:
+    """The events within ``retention_ms`` of their host's clock, with that distance as ``age_ms``.
 
-
-def recent_ticks(events: DataFrame, limits: Limits) -> DataFrame:
-    """The ticks of the retained events: at most ``retention_ms + 1`` rows per host."""
-    return count_ticks(_behind(events, host_clocks(events), limits))
-
-
-def _behind(events: DataFrame, clocks: DataFrame, limits: Limits) -> DataFrame:
+    Args:
+        clocks: The events' ``host_clocks``. Pass them materialized to spare wide rows a shuffle.
+    """
     return (
-        attach(timed(events), clocks, ["ip"], "inner")
+        attach(timed(events), host_clocks(events) if clocks is None else clocks, ["ip"], "inner")
         .withColumn("age_ms", elapsed("event_time", "last_seen"))
         .where(F.col("age_ms") <= limits.retention_ms)
         .drop("last_seen")

@@ -114,9 +114,15 @@ def live_topic_detect(
         ConnectorSink("parquet", {"path": f"{folder}/results"}),
         BatchLog(spark, f"{folder}/quarantine"),
     )
-    messages = TOPIC_MESSAGES.read_stream(spark, data_dir)
-    states = _shared_states(spark, data_dir, folder, limits)
-    job = live_detector(detector, messages, outputs, limits, state_groups, states)
+    job = live_detector(
+        detector,
+        TOPIC_MESSAGES.read_stream_on_all_cores(spark, data_dir),
+        outputs,
+        limits,
+        state_groups,
+        f"{folder}/{HOST_STATES.name}",
+        HOST_STATES.read_or_empty(spark, data_dir),
+    )
     job.run_available(f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/results")
 

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import write_atomically
 
+_FEWEST_ROWS_PER_FILE = 5_000
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class Replay:
     """Rows cut into numbered deliveries, each of which becomes exactly one micro-batch.
 
-    One Spark job writes all deliveries, each as a folder of as many files as its size calls for.
+    One pass without a shuffle writes all deliveries, each as a folder with files for all cores.
     They are then moved into the stream's inbox one at a time. A replay that is opened again in the
     same folder continues with the deliveries that are left.
 
     Args:
         delivery: An integer column. Rows are delivered in its order.
         file_format: How the deliveries are stored, such as ``parquet`` or ``json``.
+
+    Attributes:
+        size: The number of rows in all deliveries.
     """
 
     def __init__(
@@ -34,14 +38,12 @@ class Replay:
         root = Folder(rows.sparkSession, folder)
         self._waiting, self._inbox = root / "waiting", root / "inbox"
         self._inbox.create()
+        self.size, deliveries = rows.agg(F.count("*"), F.count_distinct(delivery)).first()
         if not self._waiting.exists():
-            numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
-            write_atomically(self._writer(numbered).partitionBy("delivery"), root, "waiting")
-
-    @cached_property
-    def size(self) -> int:
-        """The number of rows in all deliveries."""
-        return self._rows.count()
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows_per_file = max(_FEWEST_ROWS_PER_FILE, self.size // max(1, deliveries * cores))
+            writer = self._writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
+            write_atomically(writer.option("maxRecordsPerFile", rows_per_file), root, "waiting")
 
     def stream(self) -> DataFrame:
         """The stream that receives the deliveries, with the schema of the rows."""

@@ -52,6 +52,10 @@ class ConnectorSink:
         writer.options(**self.options).mode("append").save()
 
 
-def cassandra_sink(keyspace: str = "events", table: str = "ad_events") -> ConnectorSink:
-    """A Cassandra table. The connector must be on the class path and know the cluster's address."""
-    return ConnectorSink("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": table})
+def cassandra_sink(options: Mapping[str, str] | None = None) -> ConnectorSink:
+    """The Cassandra table ``events.ad_events``, unless ``keyspace`` and ``table`` name another.
+
+    The Spark Cassandra connector must be on the class path.
+    """
+    settings = {"keyspace": "events", "table": "ad_events", **(options or {})}
+    return ConnectorSink("org.apache.spark.sql.cassandra", settings)

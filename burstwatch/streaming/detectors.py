@@ -22,7 +22,7 @@ from burstwatch.operators.batches import (
     sliding_verdicts,
     with_batch,
 )
-from burstwatch.operators.host_state import encode_states, states_from_events
+from burstwatch.operators.host_state import bounded_states, encode_states, states_from_events
 from burstwatch.operators.hot_keys import attach
 from burstwatch.sources.sinks import Sink
 from burstwatch.sources.versioned import VersionedTable
@@ -107,8 +107,11 @@ def table_state_detector(
         with cached(decisive_times(pooled, limits, "batch_start")) as decisive:
             with cached(flagged_batches(sliding_verdicts(decisive, limits))) as flagged:
                 outputs.append(apply_verdicts(events, flagged), rows, tag)
-            kept = pooled if keep_all_clicks else decisive_times(decisive, limits)
-            states.upsert(encode_states(states_from_events(kept.dropna(subset="ip"), limits)), tag)
+            if keep_all_clicks:
+                advanced = states_from_events(pooled, limits)
+            else:
+                advanced = bounded_states(decisive, limits)
+            states.upsert(encode_states(advanced.dropna(subset="ip")), tag)
 
     return StreamJob(screened.sparkSession, for_each_batch(screened, judge))
 

@@ -92,7 +92,7 @@ def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows now and keep them for the block, during which the planner knows their size."""
     try:
-        rows.persist().count()
+        rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from burstwatch.limits import Limits
-from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.detectors import (
     Outputs,
     sliding_detector,
@@ -14,6 +13,7 @@ from burstwatch.streaming.detectors import (
 )
 from burstwatch.streaming.intake import by_wall_clock, screen_leniently, screen_strictly
 from burstwatch.streaming.job import StreamJob
+from burstwatch.streaming.shared_state import open_state_table
 
 DETECTORS = ("sliding", "tumbling", "table_state")
 
@@ -24,11 +24,13 @@ def live_detector(
     outputs: Outputs,
     limits: Limits,
     state_groups: int,
-    states: VersionedTable,
+    state_path: str,
+    first_states: DataFrame,
 ) -> StreamJob:
     """One of the ``DETECTORS`` on a stream of raw messages, with one batch per trigger.
 
-    ``states`` serves the table_state detector, and ``state_groups`` the other two.
+    The table_state detector keeps its table at ``state_path``, starting from ``first_states`` if
+    none is there yet. The other two keep ``state_groups`` groups of hosts in their checkpoint.
     """
     messages = by_wall_clock(messages)
     if detector == "sliding":
@@ -36,5 +38,6 @@ def live_detector(
     if detector == "tumbling":
         return tumbling_detector(screen_leniently(messages), outputs, limits, state_groups)
     if detector == "table_state":
+        states = open_state_table(state_path, first_states, limits)
         return table_state_detector(screen_strictly(messages), outputs, limits, states)
     raise ValueError(f"detector must be one of {', '.join(DETECTORS)}, not {detector!r}")

@@ -25,8 +25,11 @@ def open_state_table(path: str, stored: DataFrame, limits: Limits) -> VersionedT
 
     A ban can expire only when its host sends, so one sweep at the start serves all silent hosts.
     """
-    swept = prune_empty(lift_expired_bans(decode_states(stored), limits)).drop("lifted")
-    return VersionedTable(stored.sparkSession, path, ["ip"], seed=encode_states(swept))
+    table = VersionedTable(stored.sparkSession, path, ["ip"], seed=stored)
+    if not table.commits():
+        swept = prune_empty(lift_expired_bans(decode_states(stored), limits)).drop("lifted")
+        table.replace(encode_states(swept))
+    return table
 
 
 def states_of_senders(states: VersionedTable, events: DataFrame) -> DataFrame:
