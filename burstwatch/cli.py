@@ -99,8 +99,8 @@ def _add_job_flags(parser: argparse.ArgumentParser, job: catalog.Job) -> None:
     for name, default in (job.__kwdefaults__ or {}).items():
         if name == "limits":
             _add_limit_flags(parser, default)
-        elif name == "output":
-            parser.add_argument("--output", help="folder for the job's tables and checkpoint")
+        elif job.__annotations__[name] == "str | None":
+            _add_flag(parser, name, default, metavar="FOLDER")
         elif isinstance(default, tuple):
             _add_flag(parser, name, default, type=int, nargs="+")
         elif default is not None:

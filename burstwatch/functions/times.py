@@ -19,6 +19,8 @@ LONG_MAX = 2**63 - 1
 # The first and the last millisecond of the UTC years 1 to 9999.
 FIRST_CALENDAR_MS = -62_135_596_800_000
 LAST_CALENDAR_MS = 253_402_300_799_999
+# Spark's timestamps go on for some 290,000 years; this leaves room for a window after it.
+LAST_TIMESTAMP_MS = 9 * 10**15
 
 
 def slot(position: Column | str, width: int) -> Column:
@@ -56,6 +58,11 @@ def as_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(F.when(ms.between(FIRST_CALENDAR_MS, LAST_CALENDAR_MS), ms))
 
 
+def watermark_time(ms: Column | str) -> Column:
+    """A positive time as a timestamp, held within the range of Spark's timestamps."""
+    return F.timestamp_millis(F.least(ms, F.lit(LAST_TIMESTAMP_MS)))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(slot(F.unix_millis(timestamp), DAY_MS).cast("int"))

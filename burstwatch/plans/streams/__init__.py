@@ -63,14 +63,19 @@ def stream_table_state_detect(
     *,
     limits: Limits = Limits(),
     delivery_ms: int = HOUR_MS,
+    state_table: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Label the topic by the sliding rule, with host state in a table that others can read."""
+    """Label the topic by the sliding rule, with host state in a table that others can read.
+
+    The table lies at ``state_table``, or else in ``output``. If there is none yet, it starts as a
+    copy of the data folder's host states.
+    """
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", whole_batches(limits.batch_ms, delivery_ms))
     results, outputs = _result_logs(spark, folder)
-    states = _shared_states(spark, data_dir, folder, limits)
+    states = _shared_states(spark, data_dir, state_table or f"{folder}/{HOST_STATES.name}", limits)
     screened = intake.screen_strictly(replay.stream())
     job = detectors.table_state_detector(screened, outputs, limits, states)
     job.run_replay(replay, f"{folder}/checkpoint")
@@ -162,7 +167,7 @@ def stream_state_table_upsert(
 ) -> DataFrame:
     """Keep a copy of the host state table current from the topic, and return it decoded."""
     folder = output_folder(spark, output)
-    states = _shared_states(spark, data_dir, folder, limits)
+    states = _shared_states(spark, data_dir, f"{folder}/{HOST_STATES.name}", limits)
     events = valid_events(decode(TOPIC_MESSAGES.read_stream_on_all_cores(spark, data_dir)))
     shared_state.state_keeper(events, states, limits).run_available(f"{folder}/checkpoint")
     return decode_states(states.read()).select(
@@ -196,6 +201,5 @@ def _result_logs(spark: SparkSession, folder: str) -> tuple[BatchLog, Outputs]:
     return results, Outputs(results, BatchLog(spark, f"{folder}/quarantine"))
 
 
-def _shared_states(spark: SparkSession, data_dir: str, folder: str, limits: Limits) -> VersionedTable:
-    stored = HOST_STATES.read_or_empty(spark, data_dir)
-    return shared_state.open_state_table(f"{folder}/{HOST_STATES.name}", stored, limits)
+def _shared_states(spark: SparkSession, data_dir: str, path: str, limits: Limits) -> VersionedTable:
+    return shared_state.open_state_table(path, HOST_STATES.read_or_empty(spark, data_dir), limits)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from burstwatch.functions.times import LAST_TIMESTAMP_MS, watermark_time
 from burstwatch.limits import Limits
 
 # Tasks carry these two modules with them, so the library needn't be installed on the executors.
@@ -34,8 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[Limits.__module__])
 _HOSTS_PER_GROUP = 20_000
 _FEWEST_GROUPS = 16
 _ROWS_IN_MEMORY = 500_000
-# Spark hands the watermark column to pandas, whose timestamps end in the year 2262.
-_LAST_PANDAS_MS = pd.Timestamp("2262-01-01").value // 1_000_000
 
 # A group's state holds its hosts as parallel arrays.
 _SLIDING_STATE = """
@@ -81,10 +80,16 @@ def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int
     A host's state is removed once the watermark is more than ``idle_ms`` past its clock.
     """
     times = events.select("ip", "event_time").where(F.col("event_time") > 0)
-    return (
+    watermarked = (
         _grouped_times(times, limits, state_groups)
-        .withColumn("event_ts", F.timestamp_millis(F.least("event_time", F.lit(_LAST_PANDAS_MS))))
+        .withColumn("event_ts", watermark_time("event_time"))
         .withWatermark("event_ts", f"{limits.lateness_ms} milliseconds")
+    )
+    # Timeouts need the watermark's column but not its values, which pandas can't hold past 2262.
+    blank = F.lit(None).cast("timestamp")
+    marked = watermarked.schema["event_ts"].metadata
+    return (
+        watermarked.select(*times.columns, "host_group", blank.alias("event_ts", metadata=marked))
         .groupBy("host_group")
         .applyInPandasWithState(
             partial(_judge_tumbling, limits, state_groups),
@@ -183,7 +188,7 @@ def _judge_tumbling(
     active = {ip: host for ip, host in hosts.items() if host[0] + limits.idle_ms >= watermark}
     _save_hosts(state, state_groups, active)
     if active:
-        longest_silent = min(_LAST_PANDAS_MS, *(host[0] for host in active.values()))
+        longest_silent = min(LAST_TIMESTAMP_MS, *(host[0] for host in active.values()))
         state.setTimeoutTimestamp(longest_silent + limits.idle_ms)
     if verdicts:
         yield _as_frame(verdicts, _TUMBLING_VERDICT)

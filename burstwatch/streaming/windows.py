@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import LAST_CALENDAR_MS, delay_ms
+from burstwatch.functions.times import delay_ms, watermark_time
 from burstwatch.limits import Limits
 from burstwatch.operators.buckets import is_full
 from burstwatch.operators.hot_keys import top_per_key
@@ -27,10 +27,9 @@ def punctual(events: DataFrame, tolerance_ms: int) -> DataFrame:
 
 def closed_buckets(events: DataFrame, path: str, limits: Limits) -> StreamJob:
     """Append each host's bucket once, when the watermark reaches its end."""
-    event_ts = F.timestamp_millis(F.least("event_time", F.lit(LAST_CALENDAR_MS)))
     buckets = (
         events.where(F.col("event_time") > 0)
-        .select("ip", "event_time", event_ts.alias("event_ts"))
+        .select("ip", "event_time", watermark_time("event_time").alias("event_ts"))
         .withWatermark("event_ts", _interval(limits.lateness_ms))
         .groupBy("ip", F.window("event_ts", _interval(limits.width_ms)))
         .agg(F.count("*").alias("click_count"), F.max("event_time").alias("last_click"))
