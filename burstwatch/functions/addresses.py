@@ -11,6 +11,7 @@ from burstwatch.functions.columns import as_column
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _PLAIN_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
+_WITH_PORT = r"\A(?:([0-9.]+):[0-9]+|\[([^\]]+)\](?::[0-9]+)?)\z"
 
 
 def lower_ascii(text: Column | str) -> Column:
@@ -32,3 +33,13 @@ def subnet_of(ip: Column | str) -> Column:
     """The /24 network of a plain IPv4 address, such as ``192.0.2.0/24``; null for other text."""
     network = F.concat(F.substring_index(ip, ".", 3), F.lit(".0/24"))
     return F.when(as_column(ip).rlike(_PLAIN_IPV4), network)
+
+
+def canonical_host(ip: Column | str) -> Column:
+    """The sender's address without spaces, port, forwarding proxies or upper case.
+
+    Null for placeholders such as ``unknown``, which have neither a dot nor a colon.
+    """
+    sender = lower_ascii(F.trim(F.substring_index(ip, ",", 1)))
+    without_port = F.regexp_replace(sender, _WITH_PORT, "$1$2")
+    return F.when(sender.rlike("[.:]"), without_port)

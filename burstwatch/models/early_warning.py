@@ -22,10 +22,10 @@ _LEAST_PROBABILITY = 0.001
 
 
 def session_openings(labelled: DataFrame, opening_events: int, gap_ms: int) -> DataFrame:
-    """One row per session of at least ``opening_events`` events, with ``became_bot`` and ``features``.
+    """Each session of ``opening_events`` events or more, with ``became_bot`` and ``features``.
 
-    A session ends at a pause of more than ``gap_ms``. The features describe its first events and the
-    host's earlier sessions. They use no label.
+    A session ends at a pause of more than ``gap_ms``. The features describe its first events and
+    the host's earlier sessions. They use no label.
 
     A cell of ``gap_ms`` never holds parts of two sessions. So sessions are pieced together from one
     row per host and cell, and only the first events of each cell are kept.

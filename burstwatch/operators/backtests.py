@@ -13,13 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import is_true, or_zero, sum_where
-from burstwatch.functions.times import elapsed, slot
+from burstwatch.functions.times import elapsed, slot, window_start
 from burstwatch.limits import Limits
-from burstwatch.operators.batches import sliding_verdicts, watermark, with_stream_clock
-from burstwatch.operators.bursts import WIDTHS_PER_SLAB, count_ticks, find_bans
-from burstwatch.operators.hot_keys import attach
-from burstwatch.operators.labels import label_causal
+from burstwatch.operators.batches import (
+    label_sliding,
+    sliding_verdicts,
+    watermark,
+    with_stream_clock,
+)
+from burstwatch.operators.bursts import count_ticks, find_bans, timed
+from burstwatch.operators.hot_keys import attach, with_earlier_maxima
+from burstwatch.operators.labels import bans_per_cell, label_causal
 from burstwatch.rules import SlidingRule, TumblingRule
+from burstwatch.sources.folders import materialize
 
 
 def sweep_thresholds(
@@ -27,8 +33,8 @@ def sweep_thresholds(
 ) -> DataFrame:
     """The events and hosts that the sliding rule flags, for each limit with each burst width."""
     rules = {
-        f"flagged_{count}_in_{width}": SlidingRule(replace(limits, min_events=count, width_ms=width))
-        for count in min_events
+        f"flagged_{n}_in_{width}": SlidingRule(replace(limits, min_events=n, width_ms=width))
+        for n in min_events
         for width in widths_ms
     }
     hosts = (
@@ -60,14 +66,15 @@ def sweep_ban_lengths(events: DataFrame, limits: Limits, bans_ms: Sequence[int])
         f"ban_end_{ban_ms}": SlidingRule(replace(limits, ban_ms=ban_ms, retention_ms=ban_ms))
         for ban_ms in bans_ms
     }
-    ticks = count_ticks(events)
-    bans = find_bans(ticks, rules).withColumnRenamed("ban_start", "event_time")
+    bans = materialize(bans_per_cell(events, rules)).withColumnRenamed("ban_start", "event_time")
+    suspects = attach(timed(events), bans.select("ip").distinct(), ["ip"], "left_semi")
     timeline = (
-        ticks.unionByName(bans, allowMissingColumns=True)
+        suspects.select("ip", "event_time", F.lit(1).alias("copies"))
+        .unionByName(bans, allowMissingColumns=True)
         .groupBy("ip", "event_time")
         .agg(F.sum("copies").alias("copies"), *(F.max(name).alias(name) for name in rules))
     )
-    history = _with_earlier_maxima(timeline, ["event_time", *rules], WIDTHS_PER_SLAB * limits.width_ms)
+    history = with_earlier_maxima(timeline, ["ip"], "event_time", ["event_time", *rules])
 
     def figures(name: str) -> Column:
         flagged = is_true(F.col("event_time") <= F.greatest(name, f"earlier_{name}"))
@@ -82,7 +89,7 @@ def sweep_ban_lengths(events: DataFrame, limits: Limits, bans_ms: Sequence[int])
 
 
 def sweep_lateness(batched: DataFrame, limits: Limits, lateness_ms: Sequence[int]) -> DataFrame:
-    """For each allowed lateness, the events and the full buckets that the watermark keeps or loses."""
+    """For each allowed lateness, the events and full buckets that the watermark keeps or loses."""
     admitted = {
         lateness: F.count_if(F.col("event_time") > watermark(lateness)) for lateness in lateness_ms
     }
@@ -126,6 +133,25 @@ def compare_rules(events: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
+def compare_stream_with_hindsight(batched: DataFrame, limits: Limits, window_ms: int) -> DataFrame:
+    """Per window of arrival, the events that the sliding stream and a backfill flag.
+
+    The stream also flags what precedes a burst in its batch, and misses bursts that arrive slowly.
+    """
+    streamed = label_sliding(batched.select("ip", "event_time", "batch_start"), limits)
+    in_stream, in_hindsight = F.col("is_bot"), F.col("in_hindsight")
+    return (
+        label_causal(streamed, {"in_hindsight": SlidingRule(limits)})
+        .groupBy(window_start("batch_start", window_ms).alias("window_start"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(in_stream & in_hindsight).alias("flagged_by_both"),
+            F.count_if(in_stream & ~in_hindsight).alias("stream_only"),
+            F.count_if(~in_stream & in_hindsight).alias("backfill_only"),
+        )
+    )
+
+
 def detection_delays(batched: DataFrame, limits: Limits) -> DataFrame:
     """For each host with a burst: when the sliding detector flagged it, and what passed till then.
 
@@ -158,27 +184,3 @@ def detection_delays(batched: DataFrame, limits: Limits) -> DataFrame:
 def _row_per_setting(rows: DataFrame, figures: Iterable[Column]) -> DataFrame:
     """Aggregate all rows into one struct per setting, which gives every setting a row."""
     return rows.agg(F.array(*figures).alias("settings")).select(F.inline("settings"))
-
-
-def _with_earlier_maxima(ticks: DataFrame, columns: Sequence[str], slab_ms: int) -> DataFrame:
-    """Add ``earlier_<column>``, the column's maximum over the host's earlier ticks.
-
-    It combines a running maximum within the slab with one over the maxima of earlier slabs.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slabs = Window.partitionBy("ip").orderBy("slab").rowsBetween(*earlier)
-    earlier_ticks = Window.partitionBy("ip", "slab").orderBy("event_time").rowsBetween(*earlier)
-    slabbed = ticks.withColumn("slab", slot("event_time", slab_ms))
-    carried = (
-        slabbed.groupBy("ip", "slab")
-        .agg(*(F.max(name).alias(name) for name in columns))
-        .select(
-            "ip", "slab", *(F.max(name).over(earlier_slabs).alias(f"earlier_{name}") for name in columns)
-        )
-    )
-    return attach(slabbed, carried, ["ip", "slab"], "inner").withColumns(
-        {
-            f"earlier_{name}": F.greatest(f"earlier_{name}", F.max(name).over(earlier_ticks))
-            for name in columns
-        }
-    )

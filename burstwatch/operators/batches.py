@@ -15,7 +15,7 @@ from burstwatch.functions.columns import is_true, let
 from burstwatch.functions.times import arrival_window, shifted, slot
 from burstwatch.limits import DAY_MS, Limits
 from burstwatch.operators.bursts import timed
-from burstwatch.operators.hot_keys import attach, top_per_key
+from burstwatch.operators.hot_keys import attach, top_per_key, with_earlier_maxima
 from burstwatch.rules import SlidingRule
 from burstwatch.sources.folders import materialize
 
@@ -36,30 +36,16 @@ def host_batches(batched: DataFrame) -> DataFrame:
 
 
 def with_stream_clock(batched: DataFrame) -> DataFrame:
-    """Add ``stream_clock``, the greatest event time of any host in earlier batches, or null.
-
-    The running maximum goes over one row per batch within each day, and over one row per day.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    batches = (
-        batched.groupBy("batch_start")
-        .agg(F.max("event_time").alias("newest"))
-        .withColumn("day", slot("batch_start", DAY_MS))
-    )
-    earlier_days = Window.orderBy("day").rowsBetween(*earlier)
-    days = (
-        batches.groupBy("day")
-        .agg(F.max("newest").alias("newest"))
-        .select("day", F.max("newest").over(earlier_days).alias("at_midnight"))
+    """Add ``stream_clock``, the greatest event time of any host in earlier batches, or null."""
+    batches = batched.groupBy("batch_start").agg(F.max("event_time").alias("newest"))
+    clocks = with_earlier_maxima(batches, [], "batch_start", ["newest"], block=DAY_MS).select(
+        "batch_start", F.col("earlier_newest").alias("stream_clock")
     )
-    earlier_today = Window.partitionBy("day").orderBy("batch_start").rowsBetween(*earlier)
-    clock = F.greatest("at_midnight", F.max("newest").over(earlier_today))
-    clocks = batches.join(days, "day").select("batch_start", clock.alias("stream_clock"))
     return attach(batched, materialize(clocks), ["batch_start"], "inner")
 
 
 def watermark(lateness_ms: int) -> Column:
-    """The watermark for a ``stream_clock``. Events at or before it are late; it is never below 0."""
+    """The watermark for a ``stream_clock``, at least 0. Events at or before it are late."""
     return F.greatest("stream_clock", F.lit(lateness_ms)) - lateness_ms
 
 
@@ -150,8 +136,13 @@ def label_tumbling(batched: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _bans_by_batch(arrivals: Column, limits: Limits) -> Column:
-    """Replay the arrivals of two neighbouring buckets into an array of their latest ban per batch."""
-    progress = "struct<times: array<bigint>, bans: array<struct<batch_start: bigint, ban_end: bigint>>>"
+    """Replay the arrivals of two neighbouring buckets, noting their latest ban after each batch.
+
+    Their latest burst is always among their ``2 * min_events`` latest times, so only those are
+    carried along.
+    """
+    ban_type = "struct<batch_start: bigint, ban_end: bigint>"
+    progress = f"struct<times: array<bigint>, bans: array<{ban_type}>>"
 
     def receive(seen: Column, arrival: Column) -> Column:
         def judge(times: Column) -> Column:

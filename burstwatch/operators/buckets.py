@@ -33,7 +33,8 @@ def count_buckets(events: DataFrame, limits: Limits) -> DataFrame:
 
 def buckets_from_states(states: DataFrame, limits: Limits) -> DataFrame:
     """The buckets of all times in decoded sliding states."""
-    return count_buckets(states.select("ip", F.explode("recent_clicks").alias("event_time")), limits)
+    times = states.select("ip", F.explode("recent_clicks").alias("event_time"))
+    return count_buckets(times, limits)
 
 
 def flag_buckets(buckets: DataFrame, limits: Limits) -> DataFrame:
@@ -59,7 +60,8 @@ def merge_buckets(stored: DataFrame, events: DataFrame, limits: Limits) -> DataF
         )
     )
     newly_flagged = F.col("is_bot") & (F.col("stored_count") < limits.min_events)
-    return flag_buckets(merged, limits).withColumn("newly_flagged", newly_flagged).drop("stored_count")
+    flagged = flag_buckets(merged, limits).withColumn("newly_flagged", newly_flagged)
+    return flagged.drop("stored_count")
 
 
 def host_verdicts(buckets: DataFrame, limits: Limits) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Bots are hot keys by definition, so no step sorts all events of a host in one task. Events are first
 counted per host and millisecond into *ticks*. The ticks are then cut into *slabs* of time, and each
-slab borrows the first burst width of the next. A slab thus holds every burst that starts in it, and
-no more ticks than it has milliseconds, however much its host sends.
+slab borrows one burst width from its neighbour. Every burst thus lies whole in some slab, and a
+slab has no more ticks than milliseconds, however much its host sends.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from burstwatch.operators.hot_keys import attach, number_rows
 from burstwatch.rules import Rule
 from burstwatch.sources.folders import materialize
 
-WIDTHS_PER_SLAB = 16
+_WIDTHS_PER_SLAB = 16
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -134,8 +134,8 @@ def find_bans(ticks: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 
 def _in_slabs(ticks: DataFrame, width_ms: int, look_back: bool = False) -> DataFrame:
-    """Add ``slab``, ``offset`` in it, and ``borrowed`` copies of the next or previous slab's edge."""
-    slab_ms = WIDTHS_PER_SLAB * width_ms
+    """Add ``slab``, the ``offset`` in it, and ``borrowed`` copies of a neighbour's edge."""
+    slab_ms = _WIDTHS_PER_SLAB * width_ms
     offset = F.pmod("event_time", F.lit(slab_ms))
     at_edge, step = (offset >= slab_ms - width_ms, 1) if look_back else (offset < width_ms, -1)
     steps = F.when(at_edge, F.lit([0, step])).otherwise(F.lit([0]))

@@ -30,7 +30,7 @@ def volume_rule(min_events: int) -> Column:
 
 
 def steady_rule(min_events: int, max_jitter_ms: int) -> Column:
-    """Fires for a clockwork host: many events, with gaps that differ by ``max_jitter_ms`` at most."""
+    """Fires for a clockwork host: many events, whose gaps differ by at most ``max_jitter_ms``."""
     shortest_gap = F.min(F.when(F.col("copies") > 1, 0).otherwise(F.col("gap_ms")))
     longest_gap = or_zero(F.max("gap_ms"))
     return volume_rule(min_events) & (longest_gap - shortest_gap <= max_jitter_ms)

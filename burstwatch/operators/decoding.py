@@ -10,10 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import unpacked
-from burstwatch.functions.json_text import are_strings, parse_object, utf8_text, whole_number
+from burstwatch.functions.json_text import (
+    are_strings,
+    field_kinds,
+    parse_object,
+    utf8_text,
+    whole_number,
+)
 
 # The top-level fields of a message, in the order in which senders write them.
 WIRE_FIELDS = ("type", "ip", "event_time", "url")
+_WIRE_LAYOUT = ", ".join(f"{name}: string" for name in WIRE_FIELDS)
 
 # Why strict decoding refuses a message. The first reason that applies counts.
 MALFORMED = "malformed"
@@ -29,6 +36,9 @@ _PLAIN_MESSAGE = (
     rf'"event_time": ?{_PLAIN_TIME}, ?"url": ?{_PLAIN_STRING}\}}\z'
 )
 
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_FRACTION = r"\A\d+\.\d+(?:E\d\d?)?\z"
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``event_type``, ``ip``, ``event_time``, ``url``, ``is_object`` and ``error``.
@@ -38,11 +48,11 @@ def decode(messages: DataFrame) -> DataFrame:
     the reason for which strict decoding refuses the message, or null.
     """
     text, pieces = F.col("_text"), F.col("_pieces")
-    parsed = parse_object(text, ", ".join(f"{name}: string" for name in WIRE_FIELDS))
+    parsed = parse_object(text, _WIRE_LAYOUT)
     decoded = F.when(pieces.isNull(), _from_fields(text, F.col("_fields")))
     return (
         messages.withColumn("_text", utf8_text("payload"))
-        .withColumn("_pieces", F.when(text.rlike(_PLAIN_MESSAGE), F.split(text, '"')))
+        .withColumn("_pieces", _plain_pieces(text))
         .withColumn("_fields", F.when(pieces.isNull(), F.get(parsed, 0)))
         .withColumn("_decoded", decoded.otherwise(_from_pieces(pieces)))
         .select(*messages.columns, unpacked(F.col("_decoded")))
@@ -65,9 +75,64 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return refused.drop("event_type", "ip", "event_time", "url", "is_object")
 
 
+def recover_times(refused: DataFrame) -> DataFrame:
+    """The events among ``rejects`` whose only fault is the form of their time.
+
+    ``time_form`` says what the sender wrote: a ``date`` such as ``2024-02-29T23:00:00Z``, or
+    milliseconds with a ``fraction``, which is cut off.
+    """
+    text, fields = utf8_text("payload"), F.col("_fields")
+    written = fields["event_time"]
+    as_date = F.unix_millis(F.when(written.rlike(_ISO_INSTANT), written).try_cast("timestamp"))
+    as_fraction = F.floor(F.when(written.rlike(_FRACTION), written).try_cast("decimal(38, 20)"))
+    event_time = F.coalesce(as_date, as_fraction.try_cast("bigint"))
+    return (
+        refused.where(F.col("error") == WRONG_TYPE)
+        .withColumn("_fields", F.explode(parse_object(text, _WIRE_LAYOUT)))
+        .where(event_time.isNotNull() & are_strings(text, _text_fields(fields)))
+        .select(
+            *refused.drop("payload", "error").columns,
+            fields["type"].alias("event_type"),
+            fields["ip"].alias("ip"),
+            event_time.alias("event_time"),
+            fields["url"].alias("url"),
+            F.when(as_date.isNull(), "fraction").otherwise("date").alias("time_form"),
+        )
+    )
+
+
+def list_fields(messages: DataFrame) -> DataFrame:
+    """One row per top-level field of each JSON object, with ``field_name`` and ``json_kind``."""
+    text, pieces = F.col("_text"), F.col("_pieces")
+    time_kind = F.when(_bare_time(pieces) == "", "string").otherwise("number")
+    plain_fields = (
+        F.struct(
+            F.lit(name).alias("field_name"),
+            (time_kind if name == "event_time" else F.lit("string")).alias("json_kind"),
+        )
+        for name in WIRE_FIELDS
+    )
+    fields = F.when(pieces.isNull(), field_kinds(text)).otherwise(F.array(*plain_fields))
+    return (
+        messages.withColumn("_text", utf8_text("payload"))
+        .withColumn("_pieces", _plain_pieces(text))
+        .select(*messages.columns, F.inline(fields))
+    )
+
+
+def _plain_pieces(text: Column) -> Column:
+    """The texts between the quotes of a plain message, or null for any other."""
+    return F.when(text.rlike(_PLAIN_MESSAGE), F.split(text, '"'))
+
+
+def _bare_time(pieces: Column) -> Column:
+    """The digits of a plain message's time, or empty text if they are quoted."""
+    return F.btrim(pieces[10], F.lit(":, "))
+
+
 def _from_pieces(pieces: Column) -> Column:
-    """Decode a plain message from the texts between its quotes."""
-    bare_time = F.btrim(pieces[10], F.lit(":, "))
+    """Decode a plain message, in which each value has a fixed place among the pieces."""
+    bare_time = _bare_time(pieces)
     event_time = F.when(bare_time == "", pieces[11]).otherwise(bare_time).try_cast("bigint")
     url = F.element_at(pieces, -2)
     return _decoded(pieces[3], pieces[7], event_time, url, F.lit(True), F.lit(None))
@@ -76,16 +141,19 @@ def _from_pieces(pieces: Column) -> Column:
 def _from_fields(text: Column, fields: Column) -> Column:
     """Decode any message from its parsed fields, which are null if it is no JSON object."""
     event_time = whole_number(fields["event_time"])
-    strings = {name: fields[name] for name in ("type", "ip", "url")}
     error = (
         F.when(fields.isNull(), MALFORMED)
         .when(F.exists(F.array(*(fields[name] for name in WIRE_FIELDS)), F.isnull), MISSING_FIELD)
-        .when(event_time.isNull() | ~are_strings(text, strings), WRONG_TYPE)
+        .when(event_time.isNull() | ~are_strings(text, _text_fields(fields)), WRONG_TYPE)
     )
     is_object = fields.isNotNull()
     return _decoded(fields["type"], fields["ip"], event_time, fields["url"], is_object, error)
 
 
+def _text_fields(fields: Column) -> dict[str, Column]:
+    return {name: fields[name] for name in ("type", "ip", "url")}
+
+
 def _decoded(*values: Column) -> Column:
     names = ("event_type", "ip", "event_time", "url", "is_object", "error")
     return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))

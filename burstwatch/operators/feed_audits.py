@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import arrival_window, delay_ms
+from burstwatch.functions.times import arrival_window, delay_ms, elapsed
 from burstwatch.limits import Limits
+from burstwatch.operators.batches import late_events
 from burstwatch.operators.bursts import host_peaks, timed
 from burstwatch.operators.hot_keys import attach, median
 from burstwatch.sources.folders import materialize
@@ -59,6 +60,34 @@ def skewed_clocks(events: DataFrame, tolerance_ms: int, min_events: int) -> Data
     )
 
 
+def fast_clock_damage(batched: DataFrame, limits: Limits) -> DataFrame:
+    """The hosts whose times from the future made the watermark drop punctual events.
+
+    An event is punctual if it arrived less than ``lateness_ms`` after its time. Its loss is charged
+    to the host that first sent the time which the watermark followed. Returns that ``ip``, how far
+    it ran ahead (``max_lead_ms``), the ``dropped_events`` and their ``hosts_hit``.
+    """
+    victims = (
+        late_events(batched, limits)
+        .where(delay_ms() < limits.lateness_ms)
+        .select(
+            (F.col("watermark_ms") + limits.lateness_ms).alias("event_time"),
+            F.struct("ip").alias("victim"),
+        )
+    )
+    arrival = F.struct("arrived_at", "ip", delay_ms().alias("delay"))
+    pushers = batched.where(delay_ms() < 0).groupBy("event_time").agg(F.min(arrival).alias("first"))
+    return (
+        attach(victims, pushers, ["event_time"], "inner")
+        .groupBy("first.ip")
+        .agg(
+            elapsed(F.min("first.delay"), F.lit(0)).alias("max_lead_ms"),
+            F.count("*").alias("dropped_events"),
+            F.count_distinct("victim").alias("hosts_hit"),
+        )
+    )
+
+
 def copy_impact(events: DataFrame, limits: Limits) -> DataFrame:
     """The hosts that reach the limit; ``only_by_copies`` if they don't with each event once."""
     ticks = (
@@ -83,7 +112,7 @@ def copy_impact(events: DataFrame, limits: Limits) -> DataFrame:
 
 
 def pooled_bursts(topic: DataFrame, recorded: DataFrame, limits: Limits) -> DataFrame:
-    """The hosts that reach the limit in both feeds together; ``only_pooled`` if in neither alone."""
+    """The hosts that reach the limit in both feeds together; ``only_pooled`` if only so."""
     pooled = topic.select("ip", "event_time", F.lit(True).alias("in_topic")).unionByName(
         recorded.select("ip", "event_time", F.lit(False).alias("in_topic"))
     )

@@ -7,21 +7,24 @@ portions. Every pass ends in a written table, which cuts the lineage and survive
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from burstwatch.operators.hot_keys import attach
 from burstwatch.sources.folders import materialize
 
-EDGES_PER_TASK = 1_000_000
+BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_EDGE = 64
 
 
-def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """For undirected ``links`` between the texts ``node`` and ``other``: each node's ``component``.
 
     A component is named after an arbitrary member. A node that only links to itself is left out.
@@ -31,99 +34,98 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
 
-    def least_connected(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        if not frames:
-            return
-        edges = pd.concat(frames)
-        ends = pd.DataFrame(
-            {
-                "node": pd.concat([edges["node"], edges["other"]], ignore_index=True),
-                "rank": pd.concat([edges["node_rank"], edges["other_rank"]], ignore_index=True),
-            }
-        )
-        nodes = pd.Index(ends.drop_duplicates("node").sort_values(["rank", "node"])["node"])
-        pairs = nodes.get_indexer(ends["node"]).reshape(2, -1)
+    def least_connected(edges: pd.DataFrame) -> pd.DataFrame:
+        names = np.concatenate([edges["node"], edges["other"]])
+        ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
+        nodes = pd.Index(pd.unique(names[np.argsort(ranks)]))
+        ends = nodes.get_indexer(names).reshape(2, -1)
         root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        return pd.DataFrame({"node": nodes, "other": nodes[root]})
+
+    def stored(pairs: DataFrame) -> tuple[DataFrame, int]:
+        table = materialize(pairs.where(F.col("node") != F.col("other")).distinct())
+        return table, _size_in_bytes(table)
 
+    links, size = stored(links.select("node", "other"))
     components = None
-    links = materialize(links.where(F.col("node") != F.col("other")).distinct())
     for seed in count():
-        remaining = links.count()
-        if components is not None and not remaining:
-            return components
-        both_ways = links.select("node", "other").union(links.select("other", "node"))
-        stars = materialize(
-            _deal_out(both_ways, 2 * remaining, edges_per_task, "node", "other")
-            .withColumns({f"{end}_rank": _rank(end, seed) for end in ("node", "other")})
-            .mapInPandas(least_connected, "node string, root string")
-        )
+        both_ways = links.union(links.select("other", "node"))
+        portions = both_ways.repartitionByRange(2 * size // bytes_per_task + 1, "node", "other")
+        ranked = portions.withColumns({f"{end}_rank": _rank(end, seed) for end in links.columns})
+        stars = materialize(_per_portion(ranked, least_connected, links.schema))
         leaders = stars.groupBy("node").agg(
-            F.min(F.struct(_rank("root", seed), "root"))["root"].alias("component")
-        )
-        if components is None:
-            components = leaders
-        else:
-            components = _renamed_through(components, "component", leaders)
-        contracted = _renamed_through(_renamed_through(stars, "node", leaders), "root", leaders)
-        links = materialize(
-            contracted.where(F.col("node") != F.col("root"))
-            .select("node", F.col("root").alias("other"))
-            .distinct()
+            F.min(F.struct(_rank("other", seed), "other"))["other"].alias("component")
         )
+        components = leaders if components is None else _merged(components, "component", leaders)
+        links, size = stored(_merged(_merged(stars, "node", leaders), "other", leaders))
+        if not size:
+            return components
 
 
 def bipartite_core(
-    edges: DataFrame, left: str, right: str, min_degree: int, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, left: str, right: str, min_degree: int, bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
-    """The distinct edges of the largest subgraph in which every node has ``min_degree`` of them.
+    """Of distinct edges, the largest set in which every node has ``min_degree`` of them.
 
     A task knows the degrees at the start of the pass and lowers them as it drops edges. What other
     tasks drop meanwhile only lowers them further, so it never drops an edge of the core.
     """
 
-    def peel(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        if not frames:
-            return
-        portion = pd.concat(frames)
-        nodes = [pd.factorize(portion[side])[0] for side in (left, right)]
-        degrees = [portion[f"{side}_degree"].to_numpy(copy=True) for side in (left, right)]
-        kept = np.arange(len(portion))
-        while (weak := np.minimum(degrees[0][kept], degrees[1][kept]) < min_degree).any():
-            dropped, kept = kept[weak], kept[~weak]
-            for node, degree in zip(nodes, degrees):
-                degree[kept] -= np.bincount(node[dropped], minlength=len(node))[node[kept]]
-        yield portion.iloc[kept][[left, right]]
+    def peel(portion: pd.DataFrame) -> pd.DataFrame:
+        lefts = pd.factorize(portion[left])[0]
+        rights = pd.factorize(portion[right])[0] + lefts.max() + 1
+        degree = np.zeros(rights.max() + 1, dtype=np.int64)
+        degree[lefts], degree[rights] = portion[f"{left}_degree"], portion[f"{right}_degree"]
+        neighbours = defaultdict(list)
+        for one, other in zip(lefts.tolist(), rights.tolist()):
+            neighbours[one].append(other)
+            neighbours[other].append(one)
+        weak = np.flatnonzero(degree < min_degree).tolist()
+        while weak:
+            for node in neighbours[weak.pop()]:
+                degree[node] -= 1
+                if degree[node] == min_degree - 1:
+                    weak.append(node)
+        return portion.loc[np.minimum(degree[lefts], degree[rights]) >= min_degree, [left, right]]
 
     edges = materialize(edges.select(left, right))
-    size = edges.count()
-    while True:
+    size, size_before = _size_in_bytes(edges), None
+    while size != size_before:
         weighed = edges
         for side in (left, right):
             degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            weighed = attach(weighed, degrees, [side], "inner")
-        portions = _deal_out(weighed, size, edges_per_task, right, left)
-        edges = materialize(portions.mapInPandas(peel, edges.schema))
-        size, size_before = edges.count(), size
-        if size == size_before:
-            return edges
+            weighed = attach(weighed, degrees, [side])
+        portions = weighed.repartitionByRange(size // bytes_per_task + 1, right, left)
+        edges = materialize(_per_portion(portions, peel, edges.schema))
+        size, size_before = _size_in_bytes(edges), size
+    return edges
+
+
+def _per_portion(
+    edges: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType
+) -> DataFrame:
+    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if portion := list(chunks):
+            yield work(pd.concat(portion, ignore_index=True))
+
+    return edges.mapInPandas(run, schema)
 
 
-def _deal_out(edges: DataFrame, size: int, edges_per_task: int, *order: str) -> DataFrame:
-    return edges.repartitionByRange(size // edges_per_task + 1, *order)
+def _size_in_bytes(edges: DataFrame) -> int:
+    row_size = sum(map(F.octet_length, edges.columns), F.lit(_BYTES_PER_EDGE))
+    return edges.agg(F.sum(row_size)).first()[0] or 0
 
 
 def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
-def _renamed_through(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _merged(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where ``leaders`` has one."""
-    names = leaders.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return attach(rows, names, [column]).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    names = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
+    renamed = attach(rows, names, [column]).withColumn(column, F.coalesce("_leader", column))
+    return renamed.drop("_leader")

@@ -1,8 +1,8 @@
 """A Bloom filter of hosts that is an ordinary table, so that no machine has to hold all of it.
 
 A host sets a few bits in a single 64-bit word (Putze, Sanders and Singler, "Cache-, Hash- and
-Space-Efficient Bloom Filters"). Building the filter is thus an aggregation by word, and asking it is
-a join by word. The table has one row per *page* of consecutive ``words``.
+Space-Efficient Bloom Filters"). Building the filter is thus an aggregation by word, and asking it
+is a join by word. The table has one row per *page* of consecutive ``words``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _WORDS_PER_PAGE = 4096
 def build_filter(hosts: DataFrame) -> DataFrame:
     """The filter of the distinct values in ``ip``, at 2.5 bytes per host."""
     word_count = hosts.count() * _BITS_PER_HOST // 64 + 1
-    blank = hosts.sparkSession.range(word_count).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    blank = hosts.sparkSession.range(word_count).toDF("word").withColumn("bits", F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
     return (
         hosts.select(_word_of_host(word_count).alias("word"), _bits_of_host().alias("bits"))

@@ -103,6 +103,11 @@ def prune_empty(states: DataFrame) -> DataFrame:
     return states.where(F.col("is_bot") | (F.size("recent_clicks") > 0))
 
 
+def sweep(states: DataFrame, limits: Limits) -> DataFrame:
+    """``lift_expired_bans``, then ``prune_empty``."""
+    return prune_empty(lift_expired_bans(states, limits))
+
+
 def audit_states(stored: DataFrame, limits: Limits) -> DataFrame:
     """The stored entries that are corrupt, untrimmed or at odds with their own times.
 
@@ -120,9 +125,11 @@ def audit_states(stored: DataFrame, limits: Limits) -> DataFrame:
         .when(~F.col("stored_time").eqNullSafe(F.col("detection_time")), "wrong_time")
         .when(F.size("recent_clicks") < F.size("stored_clicks"), "untrimmed")
     )
-    return judged.select(
-        "ip", finding.alias("finding"), "stored_time", F.col("detection_time").alias("expected_time")
-    ).where(F.col("finding").isNotNull())
+    return (
+        judged.withColumns({"finding": finding, "expected_time": F.col("detection_time")})
+        .where(F.col("finding").isNotNull())
+        .select("ip", "finding", "stored_time", "expected_time")
+    )
 
 
 def _usable_entry() -> Column:

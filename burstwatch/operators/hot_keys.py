@@ -58,6 +58,30 @@ def with_previous(
     return inner.unionByName(openers).drop("_block", "_before", "_after")
 
 
+def with_earlier_maxima(
+    rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str], block: int = BLOCK
+) -> DataFrame:
+    """Add ``earlier_<column>``, its maximum at the key's smaller positions, which are distinct.
+
+    A running maximum within each block is combined with one over the maxima of earlier blocks.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(*earlier)
+    blocked = rows.withColumn("_block", slot(position, block))
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(F.max(name).alias(name) for name in columns))
+        .withColumns({f"earlier_{name}": F.max(name).over(earlier_blocks) for name in columns})
+        .drop(*columns)
+    )
+    maxima = {
+        f"earlier_{name}": F.greatest(f"earlier_{name}", F.max(name).over(earlier_rows))
+        for name in columns
+    }
+    return attach(blocked, carried, [*keys, "_block"]).withColumns(maxima).drop("_block")
+
+
 def median_of_few(weighted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The lower median per key, for keys with few distinct values. Rows count ``weight`` times.
 
@@ -75,7 +99,7 @@ def median(rows: DataFrame, keys: Sequence[str], value: str, block: int = BLOCK)
     A first pass over counts per block finds the block that holds the median, and a second pass
     orders only that block's distinct values.
     """
-    blocked = rows.select(*keys, value, slot(value, block).alias("_block"), F.lit(1).alias("weight"))
+    blocked = rows.withColumns({"_block": slot(value, block), "weight": F.lit(1)})
     middle_blocks = median_of_few(blocked, keys, "_block")
     counts = blocked.groupBy(*keys, "_block", value).agg(F.sum("weight").alias("weight"))
     candidates = attach(counts, middle_blocks, [*keys, "_block"], "inner")

@@ -57,25 +57,34 @@ def label_snapshot(events: DataFrame, rule: Rule) -> DataFrame:
     return labelled.withColumn("is_bot", is_true("_banned")).drop("_banned")
 
 
+def bans_per_cell(events: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The rows of ``find_bans``, merged where they start in one cell of the shortest ban's length.
+
+    Such bans overlap, so nothing is lost, and a host has few rows however long it bursts.
+    """
+    cell_ms = min(rule.shortest_ban_ms for rule in rules.values())
+    return (
+        find_bans(count_ticks(events), rules)
+        .groupBy("ip", slot("ban_start", cell_ms), *map(F.isnull, rules))
+        .agg(F.min("ban_start").alias("ban_start"), *(F.max(name).alias(name) for name in rules))
+        .select("ip", "ban_start", *rules)
+        .dropna(how="all", subset=list(rules))
+    )
+
+
 def ban_periods(events: DataFrame, rule: Rule) -> DataFrame:
     """Each host's maximal runs of banned milliseconds, with the number of its events in each.
 
     Returns ``ip``, ``ban_start`` and ``ban_end`` (both inclusive) and ``events``.
     """
     cell_ms = rule.shortest_ban_ms
-    # Bans that start in one cell overlap, so a host's window sees one row per cell at most.
-    per_cell = (
-        find_bans(count_ticks(events), {"ban_end": rule})
-        .where(F.col("ban_end").isNotNull())
-        .groupBy("ip", slot("ban_start", cell_ms))
-        .agg(*_spanned())
-    )
     in_order = Window.partitionBy("ip").orderBy("ban_start")
     periods = (
-        per_cell.withColumn("previous_end", F.lag("ban_end").over(in_order))
+        bans_per_cell(events, {"ban_end": rule})
+        .withColumn("previous_end", F.lag("ban_end").over(in_order))
         .withColumn("period", F.count_if(elapsed("previous_end", "ban_start") > 1).over(in_order))
         .groupBy("ip", "period")
-        .agg(*_spanned())
+        .agg(F.min("ban_start").alias("ban_start"), F.max("ban_end").alias("ban_end"))
         .withColumn("_cell", _cells_between(F.col("ban_start"), F.col("ban_end"), cell_ms))
     )
     placed = timed(events).select("ip", "event_time", slot("event_time", cell_ms).alias("_cell"))
@@ -111,7 +120,3 @@ def _ban_calendar(ticks: DataFrame, rules: Mapping[str, Rule], cell_ms: int) ->
 
 def _cells_between(start: Column, end: Column, cell_ms: int) -> Column:
     return F.explode(F.sequence(slot(start, cell_ms), slot(end, cell_ms)))
-
-
-def _spanned() -> tuple[Column, Column]:
-    return F.min("ban_start").alias("ban_start"), F.max("ban_end").alias("ban_end")

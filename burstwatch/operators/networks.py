@@ -78,21 +78,15 @@ def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFram
         .withColumn("host", F.monotonically_increasing_id())
     )
     by_host = attach(visits, hosts, ["ip"], "inner")
-    # A url is numbered like one of its visits, which saves writing the urls with numbers of their own.
-    numbered = materialize(
-        by_host.select("host", "known_bot", "url", F.monotonically_increasing_id().alias("visit"))
-    )
-    pages = numbered.groupBy("url").agg(
-        F.min("visit").alias("page"),
-        F.count("*").alias("visitors"),
-        F.count_if("known_bot").alias("bots"),
-    )
-    # Known bots add a constant to each url, so the steps need only the other hosts' edges.
-    edges = materialize(
-        attach(numbered.where(~F.col("known_bot")), pages, ["url"], "inner").select(
-            "host", "page", "visitors", "bots"
-        )
+    pages = materialize(
+        by_host.groupBy("url")
+        .agg(F.count("*").alias("visitors"), F.count_if("known_bot").alias("bots"))
+        .withColumn("page", F.monotonically_increasing_id())
     )
+    # The steps run on numbers instead of long texts. They need no edges of known bots, because
+    # those add a constant to each url.
+    others = attach(by_host.where(~F.col("known_bot")), pages, ["url"], "inner")
+    edges = materialize(others.select("host", "page", "visitors", "bots"))
 
     scores = hosts.select("host", F.lit(0.0).alias("score"))
     for step in range(1, steps + 1):
@@ -109,7 +103,7 @@ def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFram
         if step % _STEPS_PER_PLAN == 0 and step < steps:
             scores = materialize(scores)
     score = F.when(F.col("known_bot"), 1.0).otherwise(or_zero("score"))
-    return hosts.join(scores, "host", "left").select("ip", "known_bot", "urls", score.alias("score"))
+    return hosts.join(scores, "host", "left").withColumn("score", score).drop("host")
 
 
 def _visits(events: DataFrame) -> DataFrame:

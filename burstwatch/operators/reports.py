@@ -23,7 +23,7 @@ def traffic_rollup(results: DataFrame) -> DataFrame:
         "ip",
     ).agg(*sums)
     # Grouping sets give no overall row for an empty table.
-    nothing = results.sparkSession.range(1).select(F.lit(0).alias("events"), F.lit(0).alias("bot_events"))
+    nothing = results.sparkSession.sql("SELECT 0 AS events, 0 AS bot_events")
     grain = F.when(F.col("event_date").isNull(), "all").when(F.col("event_hour").isNull(), "day")
     return (
         hosts.unionByName(nothing, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Keeping the result table right.
 
-Its rows, the *results*, are events with a timestamp in ``event_time``, a verdict in ``is_bot`` and a
-unique ``id``.
+Its rows, the *results*, are events with a timestamp in ``event_time``, a verdict in ``is_bot`` and
+a unique ``id``.
 """
 
 from __future__ import annotations

@@ -12,8 +12,10 @@ from burstwatch.operators.bursts import timed
 # 2**14 registers: about 8 KB per summary and a standard error of 0.8%.
 _REACH_PRECISION = 14
 # Percentiles are off by at most one row in this many.
-_RANK_ACCURACY = 5_000
+_RANK_ACCURACY = 2_000
 _DELAY_PERCENTILES = (50, 95, 99)
+# The tasks' sketches are merged in this many groups first, so that no task has to take them all.
+_MERGERS = 1_024
 
 
 def daily_reach_summaries(results: DataFrame) -> DataFrame:
@@ -49,14 +51,18 @@ def heavy_hosts(events: DataFrame, share: float) -> DataFrame:
     The frequent-items sketch is off by at most 3.5 / counters of all rows, in any row order. That
     is less than a quarter of ``share``, so a cut at three quarters separates the two groups.
     """
-    counters = round(20 / share)
-    candidates = round(2 / share)
+    counters, candidates = F.lit(round(20 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "ip", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
         events.where(F.col("ip").isNotNull())
-        .agg(
-            F.call_function("approx_top_k", "ip", F.lit(candidates), F.lit(counters)).alias("top"),
-            F.count("*").alias("rows"),
-        )
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a key, empty input gives no row instead of an empty sketch, which Spark can't merge.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("rows"))
         .select(F.inline("top").alias("ip", "approx_events"), "rows")
         .where(F.col("approx_events") >= 0.75 * share * F.col("rows"))
         .drop("rows")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstwatch.functions.addresses import subnet_of
+from burstwatch.functions.addresses import canonical_host, subnet_of
 from burstwatch.functions.columns import or_zero
 from burstwatch.functions.times import elapsed
 from burstwatch.limits import Limits
 from burstwatch.operators.buckets import count_buckets, with_bucket
+from burstwatch.operators.bursts import count_ticks, host_peaks, timed
+from burstwatch.operators.hot_keys import attach
+from burstwatch.sources.folders import materialize
 
 
 def subnet_swarms(events: DataFrame, limits: Limits) -> DataFrame:
@@ -44,3 +47,28 @@ def click_swarms(events: DataFrame, limits: Limits, min_hosts: int, min_growth:
         .withColumn("previous_hosts", or_zero(F.when(follows_on, F.lag("hosts").over(in_order))))
         .where(F.col("hosts") >= F.greatest(F.lit(min_hosts), min_growth * F.col("previous_hosts")))
     )
+
+
+def respelled_hosts(events: DataFrame, limits: Limits) -> DataFrame:
+    """The addresses that occur under several texts, which the detectors take for several hosts.
+
+    Returns ``host``, its ``spellings`` and ``events``, the peak of its busiest spelling and of all
+    together, and ``hidden_burst``, true if only together they reach the limit.
+    """
+    spellings = timed(events).select("ip").distinct().withColumn("host", canonical_host("ip"))
+    several = spellings.dropna().groupBy("host").count().where(F.col("count") > 1)
+    aliases = materialize(attach(spellings, several, ["host"], "left_semi"))
+    sent = events.join(aliases, "ip")
+    apart = (
+        host_peaks(count_ticks(sent), limits.width_ms, ["copies"])
+        .groupBy(canonical_host("ip").alias("host"))
+        .agg(F.count("*").alias("spellings"), F.max("copies_peak").alias("single_peak"))
+    )
+    pooled_ticks = count_ticks(sent.withColumn("ip", F.col("host")))
+    together = host_peaks(pooled_ticks, limits.width_ms, ["copies"])
+    bursts = F.col("pooled_peak") >= limits.min_events
+    return (
+        apart.join(together.toDF("host", "events", "pooled_peak"), "host")
+        .select("host", "spellings", "events", "single_peak", "pooled_peak")
+        .withColumn("hidden_burst", bursts & (F.col("single_peak") < limits.min_events))
+    )

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import or_zero
-from burstwatch.functions.json_text import field_kinds, utf8_text
 from burstwatch.functions.times import arrival_window
 from burstwatch.limits import MINUTE_MS, Limits
 from burstwatch.operators.bursts import host_peaks, timed
-from burstwatch.operators.decoding import WIRE_FIELDS
+from burstwatch.operators.decoding import WIRE_FIELDS, list_fields
 from burstwatch.operators.hot_keys import with_previous
 
 
@@ -36,7 +35,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Each top-level field name with each kind of JSON value it had: how often, and when."""
     return (
-        messages.select("arrived_at", F.inline(field_kinds(utf8_text("payload"))))
+        list_fields(messages)
         .groupBy("field_name", "json_kind")
         .agg(
             F.count("*").alias("messages"),
@@ -56,9 +55,8 @@ def reject_rates(decoded: DataFrame, alarm_percent: int) -> DataFrame:
     return (
         decoded.groupBy(arrival_window(MINUTE_MS).alias("minute_start"))
         .agg(F.count("*").alias("messages"), F.count("error").alias("rejected"))
-        .withColumns(
-            {"reject_share": rejected / messages, "alarm": 100 * rejected > alarm_percent * messages}
-        )
+        .withColumn("reject_share", rejected / messages)
+        .withColumn("alarm", 100 * rejected > alarm_percent * messages)
     )
 
 
@@ -69,9 +67,9 @@ def compare_decoders(decoded: DataFrame, limits: Limits) -> DataFrame:
         .groupBy("ip", "event_time")
         .agg(F.count_if(F.col("error").isNull()).alias("strict"), F.count("*").alias("lenient"))
     )
-    hidden = (F.col("lenient_peak") >= limits.min_events) & (F.col("strict_peak") < limits.min_events)
+    bursts = F.col("lenient_peak") >= limits.min_events
     return (
         host_peaks(ticks, limits.width_ms, ["strict", "lenient"])
         .where(F.col("lenient_events") > F.col("strict_events"))
-        .withColumn("hidden_burst", hidden)
+        .withColumn("hidden_burst", bursts & (F.col("strict_peak") < limits.min_events))
     )

@@ -1,8 +1,8 @@
 """Whole jobs: each reads tables from a data folder, runs operators and returns its result.
 
-Every job is a function of ``(spark, data_dir)``. Its keyword arguments set the rule's ``limits`` and
-its own parameters. A job that writes tables takes ``output``, the folder to put them in; without
-one it makes a new folder under ``spark.checkpoint.dir``. Input tables are never changed.
+Every job is a function of ``(spark, data_dir)``. Its keyword arguments set the rule's ``limits``
+and its own parameters. A job that writes tables takes ``output``, the folder to put them in.
+Without one it makes a new folder under ``spark.checkpoint.dir``. Input tables are never changed.
 
 Where SQL can state a job's result for the default parameters, that statement lies beside the job,
 in DuckDB's dialect and under the job's name. The tests compare the two.

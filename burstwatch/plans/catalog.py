@@ -22,7 +22,17 @@ from burstwatch.plans import (
     tuning,
 )
 
-THEMES = (streams, ingest, detection, labelling, state, monitoring, tuning, reporting, investigation)
+THEMES = (
+    streams,
+    ingest,
+    detection,
+    labelling,
+    state,
+    monitoring,
+    tuning,
+    reporting,
+    investigation,
+)
 
 Job = Callable[..., DataFrame]
 

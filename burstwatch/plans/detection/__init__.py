@@ -10,6 +10,7 @@ from burstwatch.limits import Limits
 from burstwatch.operators import batches, buckets, bursts, custom_rules
 from burstwatch.operators.decoding import decode, valid_events
 from burstwatch.operators.feed_audits import pooled_bursts
+from burstwatch.operators.hot_keys import number_rows
 from burstwatch.operators.profiles import activity_profiles
 from burstwatch.operators.retention import host_clocks, retain_recent
 from burstwatch.sources.folders import materialize, output_folder
@@ -17,6 +18,14 @@ from burstwatch.sources.tables import RECORDED_EVENTS, TOPIC_MESSAGES
 from burstwatch.sources.versioned import publish
 
 
+def forward_burst_frame(
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Chart each host's rate: from every time it sent, its events within the burst width."""
+    ticks = bursts.count_ticks(RECORDED_EVENTS.read(spark, data_dir))
+    return bursts.forward_frames(ticks, limits.width_ms)
+
+
 def sliding_burst_detect(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
@@ -24,6 +33,13 @@ def sliding_burst_detect(
     return bursts.find_bursts(RECORDED_EVENTS.read(spark, data_dir), limits)
 
 
+def latest_burst_per_host(
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Pick each host's most recent burst, however long ago it was."""
+    return bursts.latest_bursts(RECORDED_EVENTS.read(spark, data_dir), limits)
+
+
 def latest_burst_evidence(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
@@ -32,6 +48,12 @@ def latest_burst_evidence(
     return evidence.select("ip", "seq", "id", "event_time", "url", "anchor_time", "detection_time")
 
 
+def sort_host_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all events of each host in ``seq``, by time and then id."""
+    events = bursts.timed(RECORDED_EVENTS.read(spark, data_dir)).select("ip", "event_time", "id")
+    return number_rows(events, ["ip"], ["event_time", "id"], "seq")
+
+
 def host_window_stats(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
@@ -67,7 +89,8 @@ def watermark_late_drop(
 ) -> DataFrame:
     """Write the events that the watermark drops to a table, whole, so they can be backfilled."""
     batched = batches.with_batch(RECORDED_EVENTS.read(spark, data_dir), limits)
-    late = publish(batches.late_events(batched, limits), f"{output_folder(spark, output)}/late_events")
+    folder = output_folder(spark, output)
+    late = publish(batches.late_events(batched, limits), f"{folder}/late_events")
     return late.select("id", "ip", "event_time", "batch_start", "watermark_ms")
 
 

@@ -10,7 +10,8 @@ WITH pooled AS (
     WINDOW frame AS (PARTITION BY ip ORDER BY event_time RANGE 10000 PRECEDING)
 )
 SELECT ip, count(*) AS events, max(from_topic) AS topic_peak, max(from_record) AS recorded_peak,
-    max(from_topic + from_record) AS pooled_peak, topic_peak < 20 AND recorded_peak < 20 AS only_pooled
+    max(from_topic + from_record) AS pooled_peak,
+    topic_peak < 20 AND recorded_peak < 20 AS only_pooled
 FROM frames
 GROUP BY ip
 HAVING pooled_peak >= 20

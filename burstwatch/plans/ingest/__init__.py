@@ -10,7 +10,13 @@ from burstwatch.functions.times import arrival_folders, arrival_window, as_times
 from burstwatch.functions.wire import event_id, wire_message
 from burstwatch.limits import MINUTE_MS, Limits
 from burstwatch.operators import feed_audits, topic_audits
-from burstwatch.operators.decoding import decode, readable_events, rejects, valid_events
+from burstwatch.operators.decoding import (
+    decode,
+    readable_events,
+    recover_times,
+    rejects,
+    valid_events,
+)
 from burstwatch.operators.result_table import as_events
 from burstwatch.sources.folders import output_folder
 from burstwatch.sources.replay import Replay
@@ -42,6 +48,12 @@ def rejected_events(spark: SparkSession, data_dir: str, *, output: str | None =
     return publish(quarantine, f"{output_folder(spark, output)}/quarantine")
 
 
+def recover_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the refused messages whose time is merely a date or a fraction, for a backfill."""
+    refused = rejects(decode(TOPIC_MESSAGES.read_on_all_cores(spark, data_dir)))
+    return recover_times(refused).drop("arrived_at")
+
+
 def assign_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every message an id that follows from its position, and so survives a replay."""
     return TOPIC_MESSAGES.read(spark, data_dir).select(*_POSITION, event_id().alias("id"))

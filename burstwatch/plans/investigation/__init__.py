@@ -26,6 +26,13 @@ def subnet_bursts(spark: SparkSession, data_dir: str, *, limits: Limits = Limits
     return swarms.subnet_swarms(RECORDED_EVENTS.read(spark, data_dir), limits)
 
 
+def respelled_host_bursts(
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Catch senders that count as several hosts because their address varies in port or case."""
+    return swarms.respelled_hosts(RECORDED_EVENTS.read(spark, data_dir), limits)
+
+
 def url_swarms(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 WITH hosts AS (
-    SELECT string_split(ip, '.') AS octets, window_start, count(*) AS sent FROM ($recorded) GROUP BY ALL
+    SELECT string_split(ip, '.') AS octets, window_start, count(*) AS sent
+    FROM ($recorded) GROUP BY ALL
 )
 SELECT array_to_string(octets[1:3], '.') || '.0/24' AS subnet, window_start,
     sum(sent)::BIGINT AS events, count(*) AS hosts, max(sent) AS top_host_events

@@ -11,13 +11,14 @@ from burstwatch.operators import batches, result_table
 from burstwatch.operators.labels import ban_periods, label_causal, label_snapshot
 from burstwatch.rules import SlidingRule, TumblingRule
 from burstwatch.sources.folders import materialize, output_folder
+from burstwatch.sources.sinks import BatchLog
 from burstwatch.sources.tables import (
     LABELLED_EVENTS,
     RECORDED_EVENTS,
     TOPIC_MESSAGES,
     USER_ACTIVITY,
 )
-from burstwatch.sources.versioned import VersionedTable, publish
+from burstwatch.sources.versioned import publish
 from burstwatch.streaming.intake import accepted, refused, screen_strictly
 
 THREE_IN_SIX_HOURS = Limits(min_events=3, width_ms=6 * HOUR_MS, retention_ms=DAY_MS, ban_ms=DAY_MS)
@@ -105,23 +106,19 @@ def backfill_from_messages(
 
 
 def backfill_result_table(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    limits: Limits = Limits(),
-    feed: str = "recorded",
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Label a recorded feed and upsert it by id into a copy of the result table.
 
-    Rows without a storable time are set aside. ``feed`` names the input: a table that has already
-    received a feed of that name stays as it is.
+    Rows without a storable time are set aside. A table that has received the same files before
+    stays as it is.
     """
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read(spark, data_dir)
+    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
     unusable = events.where(~result_table.has_storable_time())
-    VersionedTable(spark, f"{folder}/unusable_times").replace(unusable, feed)
-    table = VersionedTable(spark, f"{folder}/results", seed=LABELLED_EVENTS.read(spark, data_dir))
+    BatchLog(spark, f"{folder}/unusable_times").append(unusable, feed)
+    table = LABELLED_EVENTS.copy_in(spark, data_dir, folder)
     new = result_table.results_of(events, SlidingRule(limits))
     return table.replace(result_table.upsert_results(table.read(), new), feed)
 
@@ -130,8 +127,7 @@ def relabel_result_table(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Correct the labels in a copy of the result table by the sliding rule; return the changes."""
-    stored = LABELLED_EVENTS.read(spark, data_dir)
-    table = VersionedTable(spark, f"{output_folder(spark, output)}/results", seed=stored)
+    table = LABELLED_EVENTS.copy_in(spark, data_dir, output_folder(spark, output))
     results = table.read()
     corrections = materialize(result_table.label_corrections(results, SlidingRule(limits)))
     table.replace(result_table.apply_corrections(results, corrections))

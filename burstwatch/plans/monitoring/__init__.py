@@ -37,7 +37,8 @@ def stream_ban_alerts(
     folder = output_folder(spark, output)
     replay = _replay(spark, data_dir, folder, whole_batches(limits.batch_ms, delivery_ms))
     alerts = monitors.ban_alerts(replay.stream(), limits, groups_for(replay.size))
-    StreamJob(spark, to_parquet(alerts, f"{folder}/alerts")).run_replay(replay, f"{folder}/checkpoint")
+    job = StreamJob(spark, to_parquet(alerts, f"{folder}/alerts"))
+    job.run_replay(replay, f"{folder}/checkpoint")
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
 
 
@@ -85,14 +86,14 @@ def stream_host_sessions(
 ) -> DataFrame:
     """Group each host's punctual events into sessions that end after a pause of over ``gap_ms``.
 
-    Finished sessions are appended to one table. Those still open at the end replace the content of
-    a second one and stay in the checkpoint, where a later run can extend them.
+    Finished sessions are appended to one table while the stream runs. Those still open at its end
+    are taken from the checkpoint and written to a second one.
     """
     folder = output_folder(spark, output)
     replay = _replay(spark, data_dir, folder, arrival_window(delivery_ms), "event_type")
-    job = windows.closed_sessions(replay.stream(), f"{folder}/closed_sessions", gap_ms, tolerance_ms)
+    job = windows.closed_sessions(replay.stream(), f"{folder}/sessions", gap_ms, tolerance_ms)
     job.run_replay(replay, f"{folder}/checkpoint")
-    closed = spark.read.schema(windows.SESSIONS).parquet(f"{folder}/closed_sessions")
+    closed = spark.read.schema(windows.SESSIONS).parquet(f"{folder}/sessions")
     still_open = windows.open_sessions(spark, f"{folder}/checkpoint")
     return closed.unionByName(publish(still_open, f"{folder}/open_sessions"))
 
@@ -129,7 +130,8 @@ def stream_clicks_without_view(
 ) -> DataFrame:
     """Find the clicks that follow no view of that url by that host, a sign of scripted clicking."""
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, arrival_window(delivery_ms), "id", "event_type", "url")
+    delivery = arrival_window(delivery_ms)
+    replay = _replay(spark, data_dir, folder, delivery, "id", "event_type", "url")
     clicks = BatchLog(spark, f"{folder}/clicks")
     finder = BlindClickFinder(spark, f"{folder}/remembered", clicks, lookback_ms, tolerance_ms)
     finder.job(replay.stream()).run_replay(replay, f"{folder}/checkpoint")
@@ -149,12 +151,20 @@ def stream_reject_monitor(
 
 
 def stream_known_bot_tagging(
-    spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = Limits(),
+    state_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Tag a feed with the bans in the host state table, without detecting anything itself."""
+    """Tag a feed with the bans in the host state table, without detecting anything itself.
+
+    The table is read from ``state_dir``, such as a detector's output, or else from the data folder.
+    """
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read_stream(spark, data_dir).select("id", "ip", "event_time")
-    tagged = tag_known_bots(events, HOST_STATES.read_or_empty(spark, data_dir), limits)
+    tagged = tag_known_bots(events, HOST_STATES.read(spark, state_dir or data_dir), limits)
     StreamJob(spark, to_parquet(tagged, f"{folder}/tagged")).run_available(f"{folder}/checkpoint")
     return spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
 

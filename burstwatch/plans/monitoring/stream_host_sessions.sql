@@ -6,7 +6,8 @@ WITH stepped AS (
 SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
     count(*) FILTER (event_type = 'click') AS click_events
 FROM (
-    SELECT *, count(*) FILTER (gap > 600000) OVER (PARTITION BY ip ORDER BY event_time) AS session_no
+    SELECT *, count(*) FILTER (gap > 600000) OVER (PARTITION BY ip ORDER BY event_time)
+        AS session_no
     FROM stepped
 )
 GROUP BY ip, session_no

@@ -47,15 +47,19 @@ def approx_known_bot_filter(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Save a compact filter of all hosts ever flagged, and screen the recorded feed with it."""
+    folder = output_folder(spark, output)
     flagged = LABELLED_EVENTS.read(spark, data_dir).where("is_bot")
     known_bots = materialize(flagged.select("ip").dropna().distinct())
-    saved = publish(host_filter.build_filter(known_bots), f"{output_folder(spark, output)}/bot_filter")
+    saved = publish(host_filter.build_filter(known_bots), f"{folder}/bot_filter")
     senders = RECORDED_EVENTS.read(spark, data_dir).dropna(subset="ip")
     hosts = senders.groupBy("ip").agg(F.count("*").alias("events"))
     return host_filter.screen(hosts, saved).withColumnRenamed("maybe_member", "maybe_bot")
 
 
-def approx_site_reach(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def approx_site_reach(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Estimate each site's unflagged hosts per day and overall, from stored daily summaries."""
+    folder = output_folder(spark, output)
     summaries = sketches.daily_reach_summaries(LABELLED_EVENTS.read(spark, data_dir))
-    return sketches.site_reach(publish(summaries, f"{output_folder(spark, output)}/reach_summaries"))
+    return sketches.site_reach(publish(summaries, f"{folder}/reach_summaries"))

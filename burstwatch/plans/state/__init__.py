@@ -1,4 +1,4 @@
-"""Maintaining the saved state of both rules: reading, merging, sweeping, auditing and rebuilding."""
+"""Maintaining the saved state of both rules: merging, sweeping, auditing and rebuilding it."""
 
 from __future__ import annotations
 
@@ -11,12 +11,12 @@ from burstwatch.operators.host_state import decode_states, encode_states
 from burstwatch.operators.result_table import as_events
 from burstwatch.sources.folders import output_folder
 from burstwatch.sources.tables import BUCKET_STATES, HOST_STATES, LABELLED_EVENTS, RECORDED_EVENTS
-from burstwatch.sources.versioned import VersionedTable, publish
+from burstwatch.sources.versioned import publish
 
 
 def decode_state_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the host state table into typed rows, without its corrupt entries."""
-    return decode_states(HOST_STATES.read_or_empty(spark, data_dir))
+    return decode_states(HOST_STATES.read(spark, data_dir))
 
 
 def host_state_snapshot(
@@ -39,19 +39,15 @@ def rebuild_state_table(
 
 
 def merge_host_state(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    limits: Limits = Limits(),
-    feed: str = "recorded",
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Catch a copy of the host state table up with recorded events.
 
-    ``feed`` names the events: a table that has already received a feed of that name stays as it is.
+    The table remembers which files it has received, so a repeated run counts nothing twice.
     """
-    table = _copy_of_host_states(spark, data_dir, output)
+    table = HOST_STATES.copy_in(spark, data_dir, output_folder(spark, output))
     events = RECORDED_EVENTS.read(spark, data_dir)
+    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
     merged = host_state.merge_states(decode_states(table.read()), events, limits)
     return decode_states(table.replace(encode_states(merged), feed)).select(*merged.columns)
 
@@ -60,8 +56,8 @@ def expire_bans(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Sweep a copy of the host state table: lift expired bans and drop empty entries."""
-    table = _copy_of_host_states(spark, data_dir, output)
-    swept = host_state.prune_empty(host_state.lift_expired_bans(decode_states(table.read()), limits))
+    table = HOST_STATES.copy_in(spark, data_dir, output_folder(spark, output))
+    swept = host_state.sweep(decode_states(table.read()), limits)
     table.replace(encode_states(swept.drop("lifted")))
     click_count = F.size("recent_clicks").cast("bigint").alias("click_count")
     return swept.select("ip", click_count, "is_bot", "detection_time", "lifted")
@@ -71,7 +67,7 @@ def state_table_audit(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
     """Find the host states that are corrupt, untrimmed or at odds with their own times."""
-    return host_state.audit_states(HOST_STATES.read_or_empty(spark, data_dir), limits)
+    return host_state.audit_states(HOST_STATES.read(spark, data_dir), limits)
 
 
 def migrate_state_to_buckets(
@@ -86,23 +82,19 @@ def host_any_window_bot(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
     """Read every host's tumbling verdict from the bucket table."""
-    return buckets.host_verdicts(BUCKET_STATES.read_or_empty(spark, data_dir), limits)
+    return buckets.host_verdicts(BUCKET_STATES.read(spark, data_dir), limits)
 
 
 def merge_window_state(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    limits: Limits = Limits(),
-    feed: str = "recorded",
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Add recorded events to a copy of the bucket table, and test each bucket again.
 
-    ``feed`` names the events: a table that has already received a feed of that name stays as it is.
+    The table remembers which files it has received, so a repeated run counts nothing twice.
     """
-    table = _copy_of_bucket_states(spark, data_dir, output)
+    table = BUCKET_STATES.copy_in(spark, data_dir, output_folder(spark, output))
     events = RECORDED_EVENTS.read(spark, data_dir)
+    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
     return table.replace(buckets.merge_buckets(table.read(), events, limits), feed)
 
 
@@ -110,15 +102,5 @@ def evict_idle_buckets(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits(), output: str | None = None
 ) -> DataFrame:
     """Shrink a copy of the bucket table to the buckets that can still affect a verdict."""
-    table = _copy_of_bucket_states(spark, data_dir, output)
+    table = BUCKET_STATES.copy_in(spark, data_dir, output_folder(spark, output))
     return table.replace(buckets.evict(table.read(), limits))
-
-
-def _copy_of_host_states(spark: SparkSession, data_dir: str, output: str | None) -> VersionedTable:
-    path = f"{output_folder(spark, output)}/{HOST_STATES.name}"
-    return VersionedTable(spark, path, ["ip"], HOST_STATES.read_or_empty(spark, data_dir))
-
-
-def _copy_of_bucket_states(spark: SparkSession, data_dir: str, output: str | None) -> VersionedTable:
-    path = f"{output_folder(spark, output)}/{BUCKET_STATES.name}"
-    return VersionedTable(spark, path, seed=BUCKET_STATES.read_or_empty(spark, data_dir))

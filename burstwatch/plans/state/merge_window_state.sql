@@ -1,5 +1,6 @@
 WITH sent AS (
-    SELECT ip, window_start, count(*) AS events, max(event_time) AS latest FROM ($recorded) GROUP BY ALL
+    SELECT ip, window_start, count(*) AS events, max(event_time) AS latest
+    FROM ($recorded) GROUP BY ALL
 ), merged AS (
     SELECT coalesce(sent.ip, stored.ip) AS ip,
         coalesce(sent.window_start, stored.window_start) AS window_start,

@@ -63,19 +63,19 @@ def stream_table_state_detect(
     *,
     limits: Limits = Limits(),
     delivery_ms: int = HOUR_MS,
-    state_table: str | None = None,
+    state_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Label the topic by the sliding rule, with host state in a table that others can read.
 
-    The table lies at ``state_table``, or else in ``output``. If there is none yet, it starts as a
+    The table lies in ``state_dir``, or else in ``output``. If there is none yet, it starts as a
     copy of the data folder's host states.
     """
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", whole_batches(limits.batch_ms, delivery_ms))
     results, outputs = _result_logs(spark, folder)
-    states = _shared_states(spark, data_dir, state_table or f"{folder}/{HOST_STATES.name}", limits)
+    states = _shared_states(spark, data_dir, state_dir or folder, limits)
     screened = intake.screen_strictly(replay.stream())
     job = detectors.table_state_detector(screened, outputs, limits, states)
     job.run_replay(replay, f"{folder}/checkpoint")
@@ -126,7 +126,7 @@ def live_topic_detect(
         limits,
         state_groups,
         f"{folder}/{HOST_STATES.name}",
-        HOST_STATES.read_or_empty(spark, data_dir),
+        HOST_STATES.read(spark, data_dir),
     )
     job.run_available(f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/results")
@@ -154,9 +154,9 @@ def stream_checkpoint_resume(
 
     replay = Replay(events, f"{folder}/replay", delivery)
     results = BatchLog(spark, f"{folder}/results")
+    groups = verdicts.groups_for(replay.size)
     for run_no, before in ((1, restart_at), (2, None)):
         screened = intake.screen_events(replay.stream()).withColumn("run_no", F.lit(run_no))
-        groups = verdicts.groups_for(replay.size)
         job = detectors.sliding_detector(screened, Outputs(results), limits, groups)
         job.run_replay(replay, f"{folder}/checkpoint", before)
     return results.read().select("id", "ip", "event_time", "is_bot", "run_no")
@@ -167,7 +167,7 @@ def stream_state_table_upsert(
 ) -> DataFrame:
     """Keep a copy of the host state table current from the topic, and return it decoded."""
     folder = output_folder(spark, output)
-    states = _shared_states(spark, data_dir, f"{folder}/{HOST_STATES.name}", limits)
+    states = _shared_states(spark, data_dir, folder, limits)
     events = valid_events(decode(TOPIC_MESSAGES.read_stream_on_all_cores(spark, data_dir)))
     shared_state.state_keeper(events, states, limits).run_available(f"{folder}/checkpoint")
     return decode_states(states.read()).select(
@@ -190,7 +190,8 @@ def stream_state_timeout(
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read(spark, data_dir).select("ip", "event_time", "arrived_at")
     replay = Replay(events, f"{folder}/replay", arrival_window(limits.batch_ms))
-    judged = verdicts.tumbling_verdict_stream(replay.stream(), limits, verdicts.groups_for(replay.size))
+    groups = verdicts.groups_for(replay.size)
+    judged = verdicts.tumbling_verdict_stream(replay.stream(), limits, groups)
     job = StreamJob(spark, judged.writeStream.format("noop"), follows_watermark=True)
     job.run_replay(replay, f"{folder}/checkpoint")
     return verdicts.tumbling_hosts(spark, f"{folder}/checkpoint")
@@ -201,5 +202,8 @@ def _result_logs(spark: SparkSession, folder: str) -> tuple[BatchLog, Outputs]:
     return results, Outputs(results, BatchLog(spark, f"{folder}/quarantine"))
 
 
-def _shared_states(spark: SparkSession, data_dir: str, path: str, limits: Limits) -> VersionedTable:
-    return shared_state.open_state_table(path, HOST_STATES.read_or_empty(spark, data_dir), limits)
+def _shared_states(
+    spark: SparkSession, data_dir: str, state_dir: str, limits: Limits
+) -> VersionedTable:
+    stored = HOST_STATES.read(spark, data_dir)
+    return shared_state.open_state_table(f"{state_dir}/{HOST_STATES.name}", stored, limits)

@@ -1,7 +1,2 @@
--- Each distinct time of a recorded host from which 10 seconds hold 20 or more of its events.
-SELECT anchors.ip, anchor_time, count(*) AS frame_events, max(event_time) AS detection_time
-FROM (SELECT DISTINCT ip, event_time AS anchor_time FROM recorded_events) AS anchors
-JOIN recorded_events ON recorded_events.ip IS NOT DISTINCT FROM anchors.ip
-    AND event_time BETWEEN anchor_time AND anchor_time + 10000
-GROUP BY ALL
-HAVING count(*) >= 20
+-- The forward frames that reach the limit.
+SELECT * RENAME (frame_end AS detection_time) FROM ($forward_frames) WHERE frame_events >= 20

@@ -11,4 +11,5 @@ SELECT partition_id, msg_offset, arrived_at,
     json_extract_string(field.value, '$') AS field_text
 FROM (SELECT * REPLACE (if(is_object, message, '{}') AS message) FROM ($message_texts)),
     LATERAL json_each(message) AS field
-QUALIFY row_number() OVER (PARTITION BY partition_id, msg_offset, field.key ORDER BY field.id DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY partition_id, msg_offset, field.key ORDER BY field.id DESC) = 1

@@ -1,2 +1,2 @@
-(md5(partition_id || ':' || msg_offset)[1:12] || '3' || md5(partition_id || ':' || msg_offset)[14:16]
-    || '8' || md5(partition_id || ':' || msg_offset)[18:])::UUID::VARCHAR AS id
+regexp_replace(md5(partition_id || ':' || msg_offset),
+    '(.{8})(.{4}).(.{3}).(.{3})(.{12})', '\1-\2-3\3-8\4-\5') AS id

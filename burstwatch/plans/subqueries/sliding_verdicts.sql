@@ -1,6 +1,7 @@
 -- For feed(ip, event_time, batch_start): each host's clock and sliding verdict after each batch.
 WITH clocks AS (
-    SELECT ip, batch_start, max(max(event_time)) OVER (PARTITION BY ip ORDER BY batch_start) AS last_seen
+    SELECT ip, batch_start, max(max(event_time)) OVER (PARTITION BY ip ORDER BY batch_start)
+        AS last_seen
     FROM feed
     GROUP BY ip, batch_start
 ), retained AS (
@@ -12,6 +13,7 @@ WITH clocks AS (
         AND feed.batch_start <= clocks.batch_start
         AND feed.event_time >= last_seen - 600000
 )
-SELECT ip, batch_start, last_seen, bool_or(in_frame >= 20 AND event_time > last_seen - 600000) AS is_bot
+SELECT ip, batch_start, last_seen,
+    bool_or(in_frame >= 20 AND event_time > last_seen - 600000) AS is_bot
 FROM retained
 GROUP BY ALL

@@ -1,4 +1,5 @@
--- The admitted rows of feed(ip, event_time, batch_start) with their host's clock and tumbling verdict.
+-- The admitted rows of feed(ip, event_time, batch_start) with their host's clock and tumbling
+-- verdict.
 WITH admitted AS (
     SELECT * FROM ($watermarked) WHERE event_time > watermark_ms
 ), buckets AS (

@@ -1,4 +1,4 @@
-"""Choosing settings: backtests on stored traffic, and the effects of retries, clocks and decoders."""
+"""Choosing settings: backtests, and the effects of retries, wrong clocks and strict decoding."""
 
 from __future__ import annotations
 
@@ -70,6 +70,18 @@ def rule_disagreement(
     return backtests.compare_rules(RECORDED_EVENTS.read(spark, data_dir), limits)
 
 
+def backfill_disagreement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = Limits(),
+    window_ms: int = 10 * MINUTE_MS,
+) -> DataFrame:
+    """Count the streamed labels that a backfill would change, to know how final they are."""
+    batched = with_batch(RECORDED_EVENTS.read(spark, data_dir), limits)
+    return backtests.compare_stream_with_hindsight(batched, limits, window_ms)
+
+
 def decoder_disagreement(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
@@ -94,4 +106,13 @@ def host_clock_skew(
     spark: SparkSession, data_dir: str, *, tolerance_ms: int = MINUTE_MS, min_events: int = 5
 ) -> DataFrame:
     """Find the hosts whose clocks are steadily off, which get dropped or push the watermark."""
-    return feed_audits.skewed_clocks(RECORDED_EVENTS.read(spark, data_dir), tolerance_ms, min_events)
+    events = RECORDED_EVENTS.read(spark, data_dir)
+    return feed_audits.skewed_clocks(events, tolerance_ms, min_events)
+
+
+def watermark_pushers(
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Name the hosts whose fast clocks made the watermark drop punctual events."""
+    batched = with_batch(RECORDED_EVENTS.read(spark, data_dir), limits)
+    return feed_audits.fast_clock_damage(batched, limits)

@@ -7,7 +7,8 @@ bursts AS (
     )
     GROUP BY ip
 ), flags AS (
-    SELECT ip, min(batch_start) FILTER (is_bot) + 10000 AS flagged_at FROM ($sliding_verdicts) GROUP BY ip
+    SELECT ip, min(batch_start) FILTER (is_bot) + 10000 AS flagged_at
+    FROM ($sliding_verdicts) GROUP BY ip
 )
 SELECT bursts.ip, burst_time, flagged_at, flagged_at - burst_time AS delay_ms,
     count(*) FILTER (flagged_at IS NULL OR batch_start + 10000 < flagged_at) AS passed_events

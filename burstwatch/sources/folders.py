@@ -26,6 +26,11 @@ class Folder:
     def is_local(self) -> bool:
         return self._resolve()[0].getScheme() == "file"
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark doesn't treat as hidden."""
         file_system, path = self._resolve()

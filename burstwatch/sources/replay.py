@@ -60,7 +60,8 @@ class Replay:
 
     def deliver_nothing(self, query: StreamingQuery) -> None:
         """Pass an empty delivery through the query, in which its last watermark takes effect."""
-        write_atomically(self._writer(self._rows.limit(0)), self._inbox, f"empty-{uuid.uuid4().hex}")
+        nothing = self._writer(self._rows.limit(0))
+        write_atomically(nothing, self._inbox, f"empty-{uuid.uuid4().hex}")
         _catch_up(query)
 
     def is_untouched(self) -> bool:

@@ -1,34 +1,54 @@
-"""The input tables. Each is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The input tables.
+
+A table is the Parquet file or folder ``<data_dir>/<name>.parquet``, or else the versioned table
+``<data_dir>/<name>``. So the output folder of one job can be the data folder of the next.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from burstwatch.sources.folders import Folder
+from burstwatch.sources.versioned import VersionedTable
 
 _BYTES_PER_CORE_AND_TRIGGER = 512 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
-    """An input table with its declared schema."""
+    """An input table with its declared schema.
+
+    Attributes:
+        keys: The columns that identify a row, if any do.
+        optional: Whether the table reads as empty if it is missing, like state before a first run.
+    """
 
     name: str
     schema: str
-
-    def path(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
+    keys: tuple[str, ...] = ()
+    optional: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
-
-    def read_or_empty(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table, or no rows if it doesn't exist, as with state before a first run."""
-        if Folder(spark, self.path(data_dir)).exists():
-            return self.read(spark, data_dir)
-        return no_rows(spark, self.schema)
+        plain = self._files(spark, data_dir)
+        if plain.exists():
+            return spark.read.schema(self.schema).parquet(plain.path)
+        seed = no_rows(spark, self.schema) if self.optional else None
+        versioned = VersionedTable(spark, f"{data_dir}/{self.name}", self.keys, seed)
+        return versioned.read().select(*StructType.fromDDL(self.schema).names)
+
+    def copy_in(self, spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
+        """The table's versioned copy in an output folder. Until it is written, it is the input."""
+        return VersionedTable(spark, f"{output}/{self.name}", self.keys, self.read(spark, data_dir))
+
+    def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
+        """A name for the table's present files, from their paths and their total size."""
+        files = sorted(self.read(spark, data_dir).inputFiles())
+        described = repr((files, self._files(spark, data_dir).size()))
+        return f"{self.name}-{hashlib.sha256(described.encode()).hexdigest()[:16]}"
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, in place, for jobs that don't depend on batch cuts."""
@@ -45,6 +65,9 @@ class Table:
         """``read_stream``, spread like ``read_on_all_cores``."""
         return self._spread(self.read_stream(spark, data_dir), data_dir)
 
+    def _files(self, spark: SparkSession, data_dir: str) -> Folder:
+        return Folder(spark, f"{data_dir}/{self.name}.parquet")
+
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         splits = self.read(rows.sparkSession, data_dir).rdd.getNumPartitions()
@@ -67,11 +90,14 @@ RECORDED_EVENTS = Table(
 LABELLED_EVENTS = Table(
     "labelled_events",
     "id string, event_type string, ip string, event_time timestamp, url string, is_bot boolean",
+    keys=("id",),
 )
-HOST_STATES = Table("host_states", "ip string, state_json string")
+HOST_STATES = Table("host_states", "ip string, state_json string", keys=("ip",), optional=True)
 BUCKET_STATES = Table(
     "bucket_states",
     "ip string, window_start bigint, click_count bigint, last_click bigint",
+    keys=("ip", "window_start"),
+    optional=True,
 )
 # Declaring ts as an instant reads a column without time zone as UTC.
 USER_ACTIVITY = Table("events", "event_id bigint, ts timestamp, user_id bigint")

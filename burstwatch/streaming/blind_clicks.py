@@ -28,7 +28,12 @@ class BlindClickFinder:
     """
 
     def __init__(
-        self, spark: SparkSession, state_path: str, output: Sink, lookback_ms: int, tolerance_ms: int
+        self,
+        spark: SparkSession,
+        state_path: str,
+        output: Sink,
+        lookback_ms: int,
+        tolerance_ms: int,
     ) -> None:
         self._remembered = VersionedTable(spark, state_path, seed=no_rows(spark, _REMEMBERED))
         self._output = output
@@ -76,8 +81,8 @@ class BlindClickFinder:
         )
         with cached(self._unmatched(rows.where(~F.col("is_view")), spans)) as unmatched:
             self._output.append(unmatched.where(settled).drop("is_view"), tag)
-            waiting = unmatched.where(~settled)
-            self._remembered.replace(waiting.unionByName(useful_views, allowMissingColumns=True), tag)
+            kept = unmatched.where(~settled).unionByName(useful_views, allowMissingColumns=True)
+            self._remembered.replace(kept, tag)
 
     def _unmatched(self, clicks: DataFrame, spans: DataFrame) -> DataFrame:
         """A cell is as long as the lookback, so its views cover one unbroken stretch of time."""

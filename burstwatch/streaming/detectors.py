@@ -54,7 +54,8 @@ def sliding_detector(
         labelled = apply_verdicts(with_batch(accepted(rows), limits), flagged_batches(verdicts))
         outputs.append(labelled, rows, tag)
 
-    verdict_stream = sliding_verdict_stream(with_batch(accepted(screened), limits), limits, state_groups)
+    batched = with_batch(accepted(screened), limits)
+    verdict_stream = sliding_verdict_stream(batched, limits, state_groups)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 
@@ -101,7 +102,9 @@ def table_state_detector(
             return
         events = with_batch(accepted(rows), limits)
         stored = states_of_senders(states, events).select(
-            "ip", F.lit(LONG_MIN).alias("batch_start"), F.explode("recent_clicks").alias("event_time")
+            "ip",
+            F.lit(LONG_MIN).alias("batch_start"),
+            F.explode("recent_clicks").alias("event_time"),
         )
         pooled = stored.unionByName(events.select(*stored.columns))
         with cached(decisive_times(pooled, limits, "batch_start")) as decisive:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -12,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.replay import Replay
 
+_STARTING = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_ROWS_PER_PARTITION = 40_000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +50,7 @@ class StreamJob:
         """Start in the background. ``trigger`` takes the arguments of the writer's ``trigger``."""
         writer = self.writer.option("checkpointLocation", checkpoint)
         settings = {**_defaults(self.spark, checkpoint), **self.settings}
-        with _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, settings):
             return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def run_available(self, checkpoint: str) -> None:
@@ -55,8 +60,13 @@ class StreamJob:
 
     def run_replay(self, replay: Replay, checkpoint: str, before: int | None = None) -> None:
         """Process the deliveries of a replay, or those numbered below ``before``, and stop."""
-        # Between deliveries, the next one applies the watermark as well as an empty batch would.
-        settings = {**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        worth_a_task = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
+        settings = {
+            **self.settings,
+            _PARTITIONS: str(min(_partitions(self.spark), worth_a_task)),
+            # The next delivery applies the watermark as well as an empty batch before it would.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
         with _stopping(replace(self, settings=settings).start(checkpoint)) as query:
             replay.deliver(query, before)
             if self.follows_watermark or replay.is_untouched():
@@ -90,7 +100,7 @@ def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows now and keep them for the block, during which the planner knows their size."""
+    """Compute the rows now and keep them for the block. The planner then knows their size."""
     try:
         rows.persist().write.format("noop").mode("append").save()
         yield rows
@@ -98,11 +108,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _partitions(spark: SparkSession) -> int:
+    """The session's choice, or else one per core: nothing merges small state partitions later."""
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Settings for state and checkpoints, as far as the session doesn't make its own choice."""
     preferred = {
-        # Nothing merges small state partitions later, so one per core is the place to start.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(_partitions(spark)),
         **_STATE_ON_DISK,
         **(_PLAIN_RENAMES if Folder(spark, checkpoint).is_local() else {}),
     }

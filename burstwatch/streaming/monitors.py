@@ -17,7 +17,8 @@ from burstwatch.streaming.detectors import with_verdicts
 from burstwatch.streaming.job import StreamJob, for_each_batch
 from burstwatch.streaming.verdicts import sliding_verdict_stream
 
-_SUMMARY = "minute_start bigint, events bigint, bot_events bigint, bot_hosts bigint"
+_TOTALS = ("events", "bot_events", "bot_hosts")
+_SUMMARY = ", ".join(f"{name} bigint" for name in ("minute_start", *_TOTALS))
 
 
 def ban_alerts(events: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
@@ -58,7 +59,7 @@ def live_summary(
             .unionByName(new_events, allowMissingColumns=True)
             .unionByName(new_hosts, allowMissingColumns=True)
             .groupBy("minute_start")
-            .agg(*(or_zero(F.sum(name)).alias(name) for name in ("events", "bot_events", "bot_hosts")))
+            .agg(*(or_zero(F.sum(name)).alias(name) for name in _TOTALS))
         )
         summary.replace(totals, tag).createOrReplaceTempView(view)
 

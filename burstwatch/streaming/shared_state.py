@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from burstwatch.functions.columns import is_true
 from burstwatch.functions.times import elapsed
 from burstwatch.limits import Limits
-from burstwatch.operators.host_state import (
-    advance_states,
-    decode_states,
-    encode_states,
-    lift_expired_bans,
-    prune_empty,
-)
+from burstwatch.operators.host_state import advance_states, decode_states, encode_states, sweep
 from burstwatch.sources.folders import materialize
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.job import StreamJob, for_each_batch
@@ -27,8 +21,7 @@ def open_state_table(path: str, stored: DataFrame, limits: Limits) -> VersionedT
     """
     table = VersionedTable(stored.sparkSession, path, ["ip"], seed=stored)
     if not table.commits():
-        swept = prune_empty(lift_expired_bans(decode_states(stored), limits)).drop("lifted")
-        table.replace(encode_states(swept))
+        table.replace(encode_states(sweep(decode_states(stored), limits).drop("lifted")))
     return table
 
 

@@ -32,8 +32,7 @@ from burstwatch.limits import Limits
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[Limits.__module__])
 
-_HOSTS_PER_GROUP = 20_000
-_FEWEST_GROUPS = 16
+_HOSTS_PER_GROUP = 10_000
 _ROWS_IN_MEMORY = 500_000
 
 # A group's state holds its hosts as parallel arrays.
@@ -52,7 +51,7 @@ _TUMBLING_VERDICT = "ip string, watermark_ms bigint, is_bot boolean"
 
 def groups_for(hosts: int) -> int:
     """A number of state groups that suits a stream with at most this many hosts."""
-    return max(_FEWEST_GROUPS, hosts // _HOSTS_PER_GROUP + 1)
+    return hosts // _HOSTS_PER_GROUP + 1
 
 
 def sliding_verdict_stream(batched: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
@@ -102,7 +101,7 @@ def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int
 
 
 def tumbling_hosts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The hosts that a tumbling detector's checkpoint holds: ``ip``, ``last_seen`` and ``is_bot``."""
+    """The hosts in a tumbling detector's checkpoint: ``ip``, ``last_seen`` and ``is_bot``."""
     return (
         spark.read.format("statestore")
         .load(checkpoint)
@@ -119,8 +118,10 @@ def _grouped_times(times: DataFrame, limits: Limits, state_groups: int) -> DataF
 def _decisive_times(limits: Limits, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per host and batch, keep the newest times back to the first that fills a bucket.
 
-    That bucket is a burst under both rules, and no older time can be part of a later one.
+    That bucket is a burst under both rules, and no older time can be part of a later one. Times so
+    far behind the newest that any ban of theirs has ended go as well.
     """
+    buckets_per_ban = limits.ban_ms // limits.width_ms + 2
 
     def decisive(times: pd.DataFrame) -> pd.DataFrame:
         times = times.sort_values("event_time", ascending=False, ignore_index=True)
@@ -128,7 +129,9 @@ def _decisive_times(limits: Limits, chunks: Iterable[pd.DataFrame]) -> Iterator[
         sender = times.groupby(keys, dropna=False, sort=False).ngroup()
         bucket = times["event_time"] // limits.width_ms
         fills = times.groupby([sender, bucket], sort=False).cumcount() == limits.min_events - 1
-        return times[fills.groupby(sender, sort=False).cumsum() == fills]
+        none_full_yet = fills.groupby(sender, sort=False).cumsum() == fills
+        behind = bucket.groupby(sender, sort=False).transform("first") - bucket
+        return times[none_full_yet & (behind <= buckets_per_ban)]
 
     held: list[pd.DataFrame] = []
     for chunk in chunks:
@@ -158,7 +161,7 @@ def _judge_sliding(
 
 
 def _from_latest_burst(ascending: list[int], limits: Limits) -> tuple[list[int], bool]:
-    """The retained times from the start of the latest burst on, and whether that burst still bans."""
+    """The retained times from the start of the latest burst on, and whether it still bans."""
     clock = ascending[-1]
     kept = ascending[bisect_left(ascending, clock - limits.retention_ms) :]
     for first in range(len(kept) - limits.min_events, -1, -1):
@@ -171,9 +174,12 @@ def _from_latest_burst(ascending: list[int], limits: Limits) -> tuple[list[int],
 def _judge_tumbling(
     limits: Limits, state_groups: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    hosts = _load_hosts(state, state_groups)
     watermark = state.getCurrentWatermarkMs()
-    # Spark's own filter for late rows applies the watermark of the micro-batch before.
+    hosts = {
+        ip: (last_seen, *rest)
+        for ip, (last_seen, *rest) in _load_hosts(state, state_groups).items()
+        if last_seen + limits.idle_ms >= watermark
+    }
     admitted = () if state.hasTimedOut else (c[c["event_time"] > watermark] for c in chunks)
     verdicts = []
     for (ip,), times in _times_by(admitted, ["ip"]).items():
@@ -185,11 +191,10 @@ def _judge_tumbling(
         hosts[ip] = (last_seen, is_bot, detected, buckets)
         verdicts.append((ip, watermark, is_bot))
 
-    active = {ip: host for ip, host in hosts.items() if host[0] + limits.idle_ms >= watermark}
-    _save_hosts(state, state_groups, active)
-    if active:
-        longest_silent = min(LAST_TIMESTAMP_MS, *(host[0] for host in active.values()))
-        state.setTimeoutTimestamp(longest_silent + limits.idle_ms)
+    _save_hosts(state, state_groups, hosts)
+    if hosts:
+        oldest_clock = min(last_seen for last_seen, *_ in hosts.values())
+        state.setTimeoutTimestamp(min(oldest_clock, LAST_TIMESTAMP_MS) + limits.idle_ms)
     if verdicts:
         yield _as_frame(verdicts, _TUMBLING_VERDICT)
 

@@ -43,7 +43,8 @@ def closed_buckets(events: DataFrame, path: str, limits: Limits) -> StreamJob:
     )
     # Unless it is told that this is the only stateful step, Spark admits late rows a batch longer.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    return StreamJob(events.sparkSession, to_parquet(buckets, path), settings, follows_watermark=True)
+    writer = to_parquet(buckets, path)
+    return StreamJob(events.sparkSession, writer, settings, follows_watermark=True)
 
 
 def closed_sessions(events: DataFrame, path: str, gap_ms: int, tolerance_ms: int) -> StreamJob:

@@ -7,10 +7,11 @@ import random
 from tests.builders import T0, Event, event, message, raw_message, result, state_json
 
 HOSTS = [None, "", " ", "10.0.0.1 ", "10.0.0.01", "10.0.0.256", "10.0.0.7\n", "2001:DB8::1", "é"]
-HOSTS += ["￿", "\U0001f600", "7", "true", *(f"10.0.0.{n}" for n in range(24))]
+HOSTS += ["\uffff", "\U0001f600", "7", "true", *(f"10.0.0.{n}" for n in range(24))]
+SPELLINGS = ["[2001:db8::1]:443", "192.0.2.1", "192.0.2.1:80", " 192.0.2.1, 10.0.0.2"]
 TYPES = ["click"] * 6 + ["view"] * 3 + [None, "", "Click ", " VIEW", "clicK", "\tview"]
 URLS = [None, "", "?q", "a.example/x", "://", "HTTP://É.Example:80/", "x?u=ftp://b.example#f"]
-URLS += ['https://a.example/"\\\t\n\r\x01\x7f ', *(f"https://a.example/{n}" for n in range(4))]
+URLS += ['https://a.example/"\\\t\n\r\x01\x7f\u2028', *(f"https://a.example/{n}" for n in range(4))]
 
 # Deliberately corrupted or unusual messages.
 _VALID = b'"type":"click","ip":"10.0.0.1","event_time":1704067200000,"url":"u"'
@@ -61,6 +62,12 @@ PAYLOADS = [
             b'"event_time":5.0',
             b'"event_time":5e3',
             b'"event_time":[5]',
+            b'"event_time":1704067200000.9',
+            b'"event_time":"1704067200000.5"',
+            b'"event_time":"2024-01-01T01:00:00.0079+01:00"',
+            b'"event_time":"2024-01-01T00:00:00Z","ip":7',
+            b'"event_time":"2024-01-01T00:00:00"',
+            b'"event_time":"2024-02-30T00:00:00Z"',
             b'"event_time":9223372036854775808',
             b'"event_time":253402300800000',
             b'"x":NaN',
@@ -118,7 +125,8 @@ def awkward_events(seed: int, start: int, steps: int, step_ms: int) -> list[Even
             for _ in range(rng.choice([1, 1, 1, 2, 9, 10, 10, 19, 20])):
                 events.append(event(ip, time, arrived, url, rng.choice(TYPES)))
     events += [event(ip, start + 7_000, url=URLS[-1]) for ip in HOSTS]
-    events += [event("slow", start + 5_000 * n + 100 * (n == 20), start + 300_000) for n in range(21)]
+    events += [event(ip, start + 9_000) for ip in SPELLINGS * 7]
+    events += [event("clockwork", start + 5_000 * n + 100 * (n == 20)) for n in range(21)]
     return [row._replace(arrived_us=row.arrived_us + rng.choice([0, 999])) for row in events]
 
 

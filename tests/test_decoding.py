@@ -77,11 +77,12 @@ def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     assert texts == Counter((payload, payload.decode(errors="replace")) for payload in payloads)
 
 
-texts = st.none() | st.text()
+TEXTS = st.none() | st.text()
+TIMES = st.none() | st.integers(-(2**63), 2**63 - 1)
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(texts, texts, st.none() | st.integers(-(2**63), 2**63 - 1), texts), min_size=30))
+@given(st.lists(st.tuples(TEXTS, TEXTS, TIMES, TEXTS), min_size=30))
 def test_decoding_undoes_encoding(spark, contents):
     events = frame(spark, [event(ip, time, T0, url, kind) for kind, ip, time, url in contents])
     messages = events.select(wire_message().cast("binary").alias("payload"))

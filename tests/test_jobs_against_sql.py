@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from burstwatch.plans import catalog
@@ -9,11 +11,28 @@ JOBS = catalog.all_jobs()
 SQL = catalog.result_sql()
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one data folder, running side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name):
+        return differences(JOBS[name](spark, data_dir), SQL[name], data_dir)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_agrees_with_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert differences(JOBS[name](spark, data_dir), SQL[name], data_dir) == {}
+def test_job_agrees_with_its_sql(comparisons, name):
+    assert comparisons[name].result() == {}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL)))

@@ -103,11 +103,15 @@ def test_features_depend_on_neither_labels_nor_later_events(spark):
     assert features(opening, False) == features(opening + later, True) != {}
 
 
-@pytest.mark.parametrize(("training", "expected"), [([], 1 / 2), ([True], 2 / 3), ([False] * 2, 1 / 4)])
+@pytest.mark.parametrize(
+    ("training", "expected"), [([], 1 / 2), ([True], 2 / 3), ([False, False], 1 / 4)]
+)
 def test_early_warning_without_both_outcomes_to_learn_from(spark, tmp_path, training, expected):
-    sessions = [(str(n), T0, is_bot) for n, is_bot in enumerate(training)] + [("new", T0 + 2 * DAY, True)]
+    sessions = [(str(n), T0, is_bot) for n, is_bot in enumerate(training)]
+    sessions.append(("new", T0 + 2 * DAY, True))
     results = [result(event(ip, time), is_bot) for ip, time, is_bot in sessions for _ in range(5)]
-    scored = investigation.early_warning_model(spark, write_tables(tmp_path, labelled_events=results))
+    data_dir = write_tables(tmp_path, labelled_events=results)
+    scored = investigation.early_warning_model(spark, data_dir)
     assert [row["score"] for row in scored.collect()] == [pytest.approx(expected, abs=0.001)]
 
 
@@ -115,9 +119,9 @@ def test_early_warning_without_both_outcomes_to_learn_from(spark, tmp_path, trai
 def test_clusters_are_about_as_tight_as_the_best_of_many_runs(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     hosts = behaviour(data_dir, RECORDED, "ip").query("events >= 5")
-    assigned = investigation.host_behaviour_clusters(spark, data_dir, output=str(tmp_path)).toPandas()
-    clustered = hosts.merge(assigned, validate="one_to_one")
-    assert len(clustered) == len(hosts) == len(assigned)
+    assigned = investigation.host_behaviour_clusters(spark, data_dir, output=str(tmp_path))
+    clustered = hosts.merge(assigned.toPandas(), validate="one_to_one")
+    assert len(clustered) == len(hosts) == assigned.count()
     assert set(clustered.cluster_id) == set(range(5))
 
     points = (clustered[FEATURES] - hosts[FEATURES].mean()) / hosts[FEATURES].std(ddof=0)

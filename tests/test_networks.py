@@ -8,7 +8,7 @@ from statistics import fmean
 
 import pytest
 
-from burstwatch.operators.graphs import bipartite_core, connected_components
+from burstwatch.operators.graphs import BYTES_PER_TASK, bipartite_core, connected_components
 from burstwatch.plans import investigation
 from tests.builders import T0, bag, event, result, write_tables
 from tests.sql_check import row_counts, run_sql
@@ -23,8 +23,8 @@ def core_of(edges: set[tuple[str, str]], min_degree: int) -> set[tuple[str, str]
         edges = kept
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 1_000_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
+@pytest.mark.parametrize("bytes_per_task", [2_800, BYTES_PER_TASK])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, bytes_per_task):
     chain = [f"c{n}" for n in range(200)]
     random.Random(0).shuffle(chain)
     star, cycle = ["", *(f"s{n}" for n in range(100))], ["x", "y", "z"]
@@ -33,19 +33,19 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
     rows = spark.createDataFrame(links, "node string, other string")
 
     members = defaultdict(list)
-    for node, component in connected_components(rows, edges_per_task).collect():
+    for node, component in connected_components(rows, bytes_per_task).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, cycle]))
 
 
-@pytest.mark.parametrize("edges_per_task", [25, 1_000_000])
-def test_core_of_a_random_graph(spark, edges_per_task):
+@pytest.mark.parametrize("bytes_per_task", [1_700, BYTES_PER_TASK])
+def test_core_of_a_random_graph(spark, bytes_per_task):
     rng = random.Random(3)
     edges = {(str(rng.randrange(30)), str(rng.randrange(30))) for _ in range(115)}
     expected = core_of(edges, 3)
     assert 0 < len(expected) < len(edges)
     rows = spark.createDataFrame(sorted(edges), "ip string, url string")
-    assert bag(bipartite_core(rows, "ip", "url", 3, edges_per_task)) == Counter(expected)
+    assert bag(bipartite_core(rows, "ip", "url", 3, bytes_per_task)) == Counter(expected)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -78,7 +78,7 @@ def test_suspicion_spread(spark, tmp_path):
     scores = {ip: float(ip in bots) for ip in urls_of}
     for _ in range(10):
         pages = {url: fmean(map(scores.get, visitors)) for url, visitors in hosts_of.items()}
-        scores = {ip: 1 if ip in bots else 0.85 * fmean(map(pages.get, urls_of[ip])) for ip in scores}
+        scores |= {ip: 0.85 * fmean(map(pages.get, urls_of[ip])) for ip in urls_of.keys() - bots}
 
     data_dir = write_tables(tmp_path, labelled_events=results)
     spread = investigation.suspicion_spread(spark, data_dir).collect()

@@ -24,7 +24,7 @@ LIMITS = {
 
 
 def random_events(seed: int) -> list[Event]:
-    """Hosts of every density, over a few hundred milliseconds around zero, arriving out of order."""
+    """Hosts of every density, with times around zero that arrive out of order."""
     rng = random.Random(seed)
     events = [event("timeless", None, T0)]
     for number, ip in enumerate([None, "", *"abcdefghijklmn"]):
@@ -54,7 +54,8 @@ def case(request, spark):
 
 def test_causal_labels(case):
     events, rows, limits = case
-    labelled = label_causal(rows, {"sliding": SlidingRule(limits), "tumbling": TumblingRule(limits)})
+    rules = {"sliding": SlidingRule(limits), "tumbling": TumblingRule(limits)}
+    labelled = label_causal(rows, rules)
     for verdict in (brute_force.sliding, brute_force.tumbling):
         expected = brute_force.causal_labels(events, verdict, limits)
         assert bag(labelled, "id", verdict.__name__) == expected

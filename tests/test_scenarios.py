@@ -38,7 +38,7 @@ SCENARIOS = {
     "span of exactly the width": Scenario([{0: 10, 10_000: 10}], [BOT], [HUMAN]),
     "span just too wide": Scenario([{0: 10, 10_001: 10}], [HUMAN]),
     "split by a bucket boundary": Scenario([{9_999: 10, 10_000: 10}], [BOT], [HUMAN]),
-    "nine and eleven minutes on": Scenario([{0: 25}, {540_000: 1}, {660_000: 1}], [BOT, BOT, HUMAN]),
+    "9 and 11 minutes on": Scenario([{0: 25}, {540_000: 1}, {660_000: 1}], [BOT, BOT, HUMAN]),
     "end of a ban": Scenario([{0: 20}, {599_999: 1}, {600_000: 1}], [BOT, BOT, HUMAN]),
     "first event ages out": Scenario(
         [{0: 10, 5_000: 10}, {600_000: 1}, {600_001: 1}], [BOT, BOT, HUMAN], [BOT, BOT, BOT]

@@ -45,7 +45,8 @@ def test_delay_percentiles(spark, data_dir):
 def test_heavy_hosts_among_more_hosts_than_counters(spark, tmp_path, order):
     sizes = {"": 5_000, "at the share": 100, "under half of it": 49}
     sizes |= {str(host): 1 for host in range(50_000 - sum(sizes.values()))}
-    events = [event(ip, None, T0) for ip, size in {**sizes, None: 9_000}.items() for _ in range(size)]
+    sizes[None] = 9_000
+    events = [event(ip, None, T0) for ip, size in sizes.items() for _ in range(size)]
     data_dir = write_tables(tmp_path, recorded_events=events[::order])
     found = dict(investigation.approx_heavy_hosts(spark, data_dir).collect())
     assert found == pytest.approx({"": 5_000, "at the share": 100}, abs=50)
@@ -58,7 +59,7 @@ def test_site_reach_counts_a_returning_host_once(spark, tmp_path):
     results = [result(event(ip, time, url=url), False) for ip, time, url in visits]
     results.append(result(event("bot", T0, url="x://small"), True))
     reach = reporting.approx_site_reach(spark, write_tables(tmp_path, labelled_events=results))
-    estimates = {(grain, site, str(day), n): hosts for grain, site, day, n, hosts in reach.collect()}
+    estimates = {(grain, site, str(day), n): hosts for grain, site, day, n, hosts in bag(reach)}
     assert estimates == pytest.approx(
         {
             ("day", "big.example", "2024-01-01", 30_000): 30_000,

@@ -72,9 +72,8 @@ def test_a_flooding_host_leaves_little_state(spark, tmp_path):
 def test_table_state_outlives_its_checkpoint(spark, tmp_path):
     def run(name, events):
         data_dir = write_tables(tmp_path / name, topic_messages=map(message, events))
-        output, table = str(tmp_path / name / "out"), str(tmp_path / "shared")
-        labelled = streams.stream_table_state_detect(spark, data_dir, state_table=table, output=output)
-        return bag(labelled, "is_bot")
+        folders = {"state_dir": str(tmp_path / "shared"), "output": str(tmp_path / name / "out")}
+        return bag(streams.stream_table_state_detect(spark, data_dir, **folders), "is_bot")
 
     assert run("first", [event("a", T0)] * 19) == {(False,): 19}
     assert run("second", [event("a", T0 + 1)]) == {(True,): 1}

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from burstwatch.operators.host_state import decode_states
 from burstwatch.plans import detection, labelling, reporting, state, streams
+from burstwatch.sources.sinks import BatchLog
 from burstwatch.sources.tables import BUCKET_STATES, LABELLED_EVENTS, RECORDED_EVENTS
 from burstwatch.sources.versioned import VersionedTable
 from tests.awkward_tables import awkward_tables
@@ -40,14 +40,15 @@ def test_merging_in_portions_gives_the_same_state(spark, awkward_dir, tmp_path,
     for portion in range(2):
         events = tables["recorded_events"][portion::2]
         data_dir = write_tables(tmp_path / str(portion), **{**tables, "recorded_events": events})
-        merged = job(spark, data_dir, feed=f"portion-{portion}", output=str(tmp_path / "out"))
+        merged = job(spark, data_dir, output=str(tmp_path / "out"))
     columns = merged.drop("outcome", "newly_flagged").columns
     assert bag(merged, *columns) == bag(job(spark, awkward_dir), *columns)
 
 
 def test_relabelling_changes_only_labels_and_only_once(spark, awkward_dir, tmp_path):
     corrections = labelling.relabel_result_table(spark, awkward_dir, output=str(tmp_path))
-    stored, corrected = LABELLED_EVENTS.read(spark, awkward_dir), written(spark, tmp_path, "results")
+    stored = LABELLED_EVENTS.read(spark, awkward_dir)
+    corrected = LABELLED_EVENTS.read(spark, str(tmp_path))
     assert bag(corrected.drop("is_bot")) == bag(stored.drop("is_bot"))
     changed = bag(corrected, "id", "is_bot") - bag(stored, "id", "is_bot")
     assert changed and changed == bag(corrections, "id", "new_is_bot")
@@ -56,9 +57,9 @@ def test_relabelling_changes_only_labels_and_only_once(spark, awkward_dir, tmp_p
 
 def test_sweeping_keeps_all_times_and_lifts_nothing_twice(spark, awkward_dir, tmp_path):
     assert not state.expire_bans(spark, awkward_dir, output=str(tmp_path)).where("lifted").isEmpty()
-    swept = decode_states(written(spark, tmp_path, "host_states"))
-    lost = bag(state.decode_state_json(spark, awkward_dir), "recent_clicks") - bag(swept, "recent_clicks")
-    assert lost == {((),): 1}
+    before = bag(state.decode_state_json(spark, awkward_dir), "recent_clicks")
+    after = bag(state.decode_state_json(spark, str(tmp_path)), "recent_clicks")
+    assert before - after == {((),): 1}
     assert state.expire_bans(spark, awkward_dir, output=str(tmp_path)).where("lifted").isEmpty()
 
 
@@ -74,11 +75,11 @@ def test_jobs_take_turns_on_one_state_table(spark, tmp_path):
     state.merge_host_state(spark, data_dir, output=output)
     labelled = streams.stream_table_state_detect(spark, data_dir, output=output)
     assert bag(labelled, "event_time", "is_bot") == {(T0 + 2, False): 1, (T0 + 3, True): 1}
-    assert bag(state.expire_bans(spark, data_dir, output=output)) == {("a", 20, True, T0 + 3, False): 1}
+    state.expire_bans(spark, data_dir, output=output)
     state.merge_host_state(spark, data_dir, output=output)
-    assert bag(decode_states(written(spark, tmp_path / "out", "host_states")), "ip", "detection_time") == {
-        ("a", T0 + 3): 1
-    }
+    times = (*[T0] * 10, *[T0 + 1] * 8, T0 + 2, T0 + 3)
+    assert bag(state.decode_state_json(spark, output)) == {("a", times, True, T0 + 3): 1}
+    assert state.state_table_audit(spark, output).isEmpty()
 
 
 def test_a_missing_state_table_reads_as_empty(spark, tmp_path):
@@ -100,13 +101,14 @@ def test_backfilled_results_lie_in_folders_by_utc_arrival(spark, awkward_dir, tm
         ("arrival_date=2024-01-01", "arrival_hour=0"),
     }
     assert max(bag(written(spark, tmp_path, "results"), "id").values()) == 1
-    assert (b"{} {}", "malformed") in bag(written(spark, tmp_path, "quarantine"), "payload", "error")
+    quarantine = written(spark, tmp_path, "quarantine")
+    assert (b"{} {}", "malformed") in bag(quarantine, "payload", "error")
 
 
 def test_a_backfill_sets_unusable_times_aside(spark, awkward_dir, tmp_path):
     labelling.backfill_result_table(spark, awkward_dir, output=str(tmp_path))
-    unusable = RECORDED_EVENTS.read(spark, awkward_dir).where("event_time IS NULL OR event_time < 0")
-    assert bag(written(spark, tmp_path, "unusable_times")) == bag(unusable)
+    unusable = RECORDED_EVENTS.read(spark, awkward_dir).where("(event_time >= 0) IS NOT TRUE")
+    assert bag(BatchLog(spark, str(tmp_path / "unusable_times")).read()) == bag(unusable)
 
 
 def test_late_events_are_written_whole(spark, awkward_dir, tmp_path):

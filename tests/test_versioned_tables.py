@@ -83,7 +83,8 @@ def test_a_batch_log_is_plain_parquet_and_ignores_a_repeated_batch(spark, tmp_pa
     log = BatchLog(spark, str(tmp_path))
     for tag, values in (("run-0", {"a": 1}), ("run-1", {"a": 1}), ("run-1", {"b": 2})):
         log.append(rows(values), tag)
-    assert bag(log.read()) == bag(spark.read.parquet(str(tmp_path)), "key", "value") == {("a", 1): 2}
+    assert bag(log.read()) == {("a", 1): 2}
+    assert bag(spark.read.parquet(str(tmp_path)), "key", "value") == {("a", 1): 2}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
