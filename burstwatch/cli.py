@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--sink-option", **pairs)
     live.add_argument("--output", required=True, help="shared folder for quarantine and state")
     live.add_argument("--checkpoint", help="default: OUTPUT/checkpoint")
-    live.add_argument("--state-groups", type=int, default=4096, help="about hosts / 20,000")
+    live.add_argument("--state-groups", type=int, default=256, help="about hosts / 10,000")
     _add_limit_flags(live, Limits())
     return parser
 

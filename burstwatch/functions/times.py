@@ -78,11 +78,6 @@ def arrival_window(width_ms: int) -> Column:
     return window_start(F.unix_millis("arrived_at"), width_ms)
 
 
-def whole_batches(batch_ms: int, span_ms: int) -> Column:
-    """Like ``arrival_window(span_ms)``, but never cutting through a batch of ``batch_ms``."""
-    return arrival_window(max(1, span_ms // batch_ms) * batch_ms)
-
-
 def arrival_folders() -> dict[str, Column]:
     """The columns by which archives are partitioned: the UTC date and hour of ``arrived_at``."""
     return {"arrival_date": utc_date("arrived_at"), "arrival_hour": utc_hour("arrived_at")}

@@ -23,8 +23,9 @@ class Limits:
         retention_ms: The sliding rule forgets events that lie further behind the host's clock.
         ban_ms: A ban ends this long after the last event of its burst.
         lateness_ms: The watermark trails the newest event of any host by this much.
-        idle_ms: The tumbling detector forgets hosts that lie further behind the watermark.
-        batch_ms: Events that arrive in one aligned window of this length are judged together.
+        idle_ms: The tumbling detector forgets hosts that lie further behind the watermark. That
+            changes no label as long as it is at least ``ban_ms`` and ``width_ms``.
+        batch_ms: Events that arrive in one aligned window of this length share their verdict.
     """
 
     min_events: int = 20

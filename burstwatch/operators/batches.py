@@ -1,6 +1,6 @@
 """Reproducing a streaming run from stored events.
 
-A stream judges a host once per batch, from all its events that have arrived so far, and gives that
+A stream tests a host once per batch, from all its events that have arrived so far, and gives that
 verdict to all its events in the batch. These operators reach the verdicts of all batches at once.
 They expect the column ``batch_start``, which ``with_batch`` adds.
 """
@@ -145,7 +145,7 @@ def _bans_by_batch(arrivals: Column, limits: Limits) -> Column:
     progress = f"struct<times: array<bigint>, bans: array<{ban_type}>>"
 
     def receive(seen: Column, arrival: Column) -> Column:
-        def judge(times: Column) -> Column:
+        def advance(times: Column) -> Column:
             ban_end = greatest_over_runs(times, limits.min_events, SlidingRule(limits).ban_end)
             ban = F.struct(arrival["batch_start"].alias("batch_start"), ban_end.alias("ban_end"))
             no_news = (F.size(times) < limits.min_events) | (times == seen["times"])
@@ -153,7 +153,7 @@ def _bans_by_batch(arrivals: Column, limits: Limits) -> Column:
             return F.struct(times.alias("times"), bans.alias("bans"))
 
         newest_first = F.sort_array(F.concat(seen["times"], arrival["times"]), asc=False)
-        return let(F.reverse(F.slice(newest_first, 1, 2 * limits.min_events)), judge)
+        return let(F.reverse(F.slice(newest_first, 1, 2 * limits.min_events)), advance)
 
     nothing_seen = F.struct(F.array(), F.array()).cast(progress)
     return F.aggregate(arrivals, nothing_seen, receive, lambda seen: seen["bans"])

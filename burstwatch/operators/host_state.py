@@ -43,7 +43,7 @@ def encode_states(states: DataFrame) -> DataFrame:
 
 def states_from_events(events: DataFrame, limits: Limits) -> DataFrame:
     """The state that each host's events leave, in whatever order or portions they came."""
-    return _new_clicks(events, limits).select("ip", _judge(F.col("new_clicks"), limits))
+    return _new_clicks(events, limits).select("ip", _state_of(F.col("new_clicks"), limits))
 
 
 def bounded_states(events: DataFrame, limits: Limits) -> DataFrame:
@@ -54,7 +54,7 @@ def bounded_states(events: DataFrame, limits: Limits) -> DataFrame:
     """
     kept = decisive_times(retain_recent(events, limits), limits)
     hosts = kept.groupBy("ip").agg(F.collect_list("event_time").alias("times"))
-    return hosts.select("ip", _judge(F.col("times"), limits))
+    return hosts.select("ip", _state_of(F.col("times"), limits))
 
 
 def advance_states(states: DataFrame, events: DataFrame, limits: Limits) -> DataFrame:
@@ -69,7 +69,7 @@ def advance_states(states: DataFrame, events: DataFrame, limits: Limits) -> Data
         .join(states.select("ip", "recent_clicks"), "ip", "left")
         .select(
             "ip",
-            _judge(pooled, limits),
+            _state_of(pooled, limits),
             F.when(known, "updated").otherwise("inserted").alias("outcome"),
         )
     )
@@ -116,7 +116,7 @@ def audit_states(stored: DataFrame, limits: Limits) -> DataFrame:
     entries = stored.select(
         "ip", F.inline_outer(_usable_entry()).alias("stored_clicks", "stored_ban", "stored_time")
     )
-    judged = entries.select("*", _judge(F.col("stored_clicks"), limits))
+    checked = entries.select("*", _state_of(F.col("stored_clicks"), limits))
     finding = (
         F.when(F.col("stored_clicks").isNull(), "corrupt")
         .when(F.size("stored_clicks") == 0, "empty")
@@ -126,7 +126,7 @@ def audit_states(stored: DataFrame, limits: Limits) -> DataFrame:
         .when(F.size("recent_clicks") < F.size("stored_clicks"), "untrimmed")
     )
     return (
-        judged.withColumns({"finding": finding, "expected_time": F.col("detection_time")})
+        checked.withColumns({"finding": finding, "expected_time": F.col("detection_time")})
         .where(F.col("finding").isNotNull())
         .select("ip", "finding", "stored_time", "expected_time")
     )
@@ -153,7 +153,7 @@ def _new_clicks(events: DataFrame, limits: Limits) -> DataFrame:
     return ticks.groupBy("ip").agg(collect_times().alias("new_clicks"))
 
 
-def _judge(times: Column, limits: Limits) -> Column:
+def _state_of(times: Column, limits: Limits) -> Column:
     """The columns ``recent_clicks``, ``is_bot`` and ``detection_time`` for a list of times."""
 
     def state(kept: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import slot
+from burstwatch.functions.times import elapsed, slot
 from burstwatch.sources.folders import materialize
 
 # A key's values are cut into blocks of this many distinct integers.
@@ -37,25 +37,33 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def with_previous(
+def count_gaps(
     rows: DataFrame, keys: Sequence[str], position: str, block: int = BLOCK
 ) -> DataFrame:
-    """Add ``previous``, the key's next smaller position. Positions are distinct within a key.
+    """The distances between a key's neighbouring positions, which must be distinct.
 
-    Neighbours are found block by block. Only the two ends of each block meet in one task per key.
+    Returns the keys, ``gap``, and in ``weight`` how often; one gap may take several rows.
+    Neighbours are found block by block. Only the counts and the two ends of each block meet in one
+    task per key.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    stepped = rows.withColumn("_block", slot(position, block)).withColumns(
-        {"_before": F.lag(position).over(in_block), "_after": F.lead(position).over(in_block)}
-    )
-    opens_block = F.col("_before").isNull()
-    inner = stepped.where(~opens_block).withColumn("previous", F.col("_before"))
-    openers = (
-        stepped.where(opens_block | F.col("_after").isNull())
-        .withColumn("previous", F.lag(position).over(Window.partitionBy(*keys).orderBy(position)))
-        .where(opens_block)
+    gap, block_end = F.col("gap"), F.col("_block_end")
+    at_an_end = gap.isNull() | F.col("_next").isNull()
+    previous_end = F.lag(block_end).over(Window.partitionBy(*keys).orderBy(block_end))
+    return (
+        rows.withColumn("_block", slot(position, block))
+        .withColumns(
+            {
+                "gap": F.col(position) - F.lag(position).over(in_block),
+                "_next": F.lead(position).over(in_block),
+            }
+        )
+        .groupBy(*keys, gap, F.when(at_an_end, F.col(position)).alias("_block_end"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("_previous_end", previous_end)
+        .select(*keys, F.coalesce(gap, elapsed("_previous_end", block_end)).alias("gap"), "weight")
+        .where(gap.isNotNull())
     )
-    return inner.unionByName(openers).drop("_block", "_before", "_after")
 
 
 def with_earlier_maxima(

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import elapsed, slot
+from burstwatch.functions.times import slot
 from burstwatch.limits import Limits
 from burstwatch.operators.bursts import count_ticks, host_peaks, timed
-from burstwatch.operators.hot_keys import median_of_few, with_previous
+from burstwatch.operators.hot_keys import count_gaps, median_of_few
 
 BEHAVIOUR_FEATURES = ("log_events", "log_peak", "click_share")
 
@@ -59,15 +59,8 @@ def _median_gaps(ticks: DataFrame) -> DataFrame:
 
     Gaps add up to the host's time span, so a year has no more than 251,000 distinct ones.
     """
-    to_previous = F.struct(
-        elapsed("previous", "event_time").alias("gap"), F.lit(1).cast("bigint").alias("weight")
-    )
-    among_copies = F.struct(
-        F.lit(0).cast("bigint").alias("gap"), (F.col("copies") - 1).alias("weight")
-    )
-    gaps = (
-        with_previous(ticks, ["ip"], "event_time")
-        .select("ip", F.inline(F.array(to_previous, among_copies)))
-        .where(F.col("gap").isNotNull() & (F.col("weight") > 0))
+    among_copies = ticks.where(F.col("copies") > 1).select(
+        "ip", F.lit(0).alias("gap"), (F.col("copies") - 1).alias("weight")
     )
+    gaps = count_gaps(ticks, ["ip"], "event_time").unionByName(among_copies)
     return median_of_few(gaps, ["ip"], "gap").select("ip", F.col("gap").alias("median_gap_ms"))

@@ -33,7 +33,7 @@ def results_of(events: DataFrame, rule: Rule) -> DataFrame:
     Repeated rows count towards bursts, as they do in a stream.
     """
     storable = events.where(has_storable_time()).select(*EVENT_COLUMNS)
-    labelled = label_causal(storable, {"is_bot": rule}).distinct()
+    labelled = label_causal(storable, {"is_bot": rule}).dropDuplicates(["id"])
     return labelled.withColumn("event_time", F.timestamp_millis("event_time"))
 
 

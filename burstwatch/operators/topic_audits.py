@@ -5,29 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.columns import or_zero
 from burstwatch.functions.times import arrival_window
 from burstwatch.limits import MINUTE_MS, Limits
 from burstwatch.operators.bursts import host_peaks, timed
 from burstwatch.operators.decoding import WIRE_FIELDS, list_fields
-from burstwatch.operators.hot_keys import with_previous
+from burstwatch.operators.hot_keys import count_gaps
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per partition: its range of offsets, the gaps in it, and its share of all messages."""
     positions = messages.select("partition_id", "msg_offset")
-    missing = or_zero(F.col("msg_offset") - F.col("previous") - 1)
-    return (
-        with_previous(positions, ["partition_id"], "msg_offset")
+    gaps = (
+        count_gaps(positions, ["partition_id"], "msg_offset")
+        .where(F.col("gap") > 1)
         .groupBy("partition_id")
+        .agg(
+            F.sum("weight").alias("gaps"),
+            F.sum(F.col("weight") * (F.col("gap") - 1)).alias("missing_offsets"),
+            (F.max("gap") - 1).alias("largest_gap"),
+        )
+    )
+    return (
+        positions.groupBy("partition_id")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
-            F.count_if(missing > 0).alias("gaps"),
-            F.sum(missing).alias("missing_offsets"),
-            F.max(missing).alias("largest_gap"),
         )
+        .join(gaps, "partition_id", "left")
+        .fillna(0, ["gaps", "missing_offsets", "largest_gap"])
         .withColumn("message_share", F.col("messages") / positions.agg(F.count("*")).scalar())
     )
 

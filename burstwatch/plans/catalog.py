@@ -67,5 +67,5 @@ def result_sql() -> dict[str, str]:
 
 
 def _sql_files(folder) -> dict[str, str]:
-    paths = (path for path in folder.iterdir() if path.name.endswith(".sql"))
+    paths = (path for path in sorted(folder.iterdir(), key=str) if path.name.endswith(".sql"))
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}

@@ -80,7 +80,7 @@ def retain_recent_clicks(
 def arrival_window_batches(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
-    """Gather each host's event times per window of arrival, the unit that a detector judges."""
+    """Gather each host's event times per window of arrival, the unit that a detector tests."""
     return batches.host_batches(batches.with_batch(RECORDED_EVENTS.read(spark, data_dir), limits))
 
 

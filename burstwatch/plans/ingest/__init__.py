@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.functions.json_text import utf8_text
-from burstwatch.functions.times import arrival_folders, arrival_window, as_timestamp
+from burstwatch.functions.times import arrival_folders, as_timestamp
 from burstwatch.functions.wire import event_id, wire_message
 from burstwatch.limits import MINUTE_MS, Limits
 from burstwatch.operators import feed_audits, topic_audits
@@ -100,7 +100,7 @@ def source_replay(
     """Replay recorded events from JSON files, and note in ``batch_no`` which delivery held each."""
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read(spark, data_dir)
-    replay = Replay(events, f"{folder}/replay", arrival_window(delivery_ms), "json")
+    replay = Replay(events, f"{folder}/replay", delivery_ms, file_format="json")
     delivered = BatchLog(spark, f"{folder}/delivered")
 
     def record(batch: DataFrame, batch_id: int) -> None:

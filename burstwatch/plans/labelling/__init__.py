@@ -16,7 +16,7 @@ from burstwatch.sources.tables import (
     LABELLED_EVENTS,
     RECORDED_EVENTS,
     TOPIC_MESSAGES,
-    USER_ACTIVITY,
+    read_activity_log,
 )
 from burstwatch.sources.versioned import publish
 from burstwatch.streaming.intake import accepted, refused, screen_strictly
@@ -69,12 +69,14 @@ def label_user_activity(
     data_dir: str,
     *,
     limits: Limits = THREE_IN_SIX_HOURS,
+    table: str = "events",
+    id_column: str = "event_id",
     host_column: str = "user_id",
     time_column: str = "ts",
 ) -> DataFrame:
     """Apply both rules to another activity log, with its own host and time columns and limits."""
-    activity = USER_ACTIVITY.read(spark, data_dir).select(
-        "event_id", host_column, F.unix_millis(time_column).alias("event_time")
+    activity = read_activity_log(spark, data_dir, table).select(
+        id_column, host_column, F.unix_millis(time_column).alias("event_time")
     )
     rules = {"sliding_bot": SlidingRule(limits), "tumbling_bot": TumblingRule(limits)}
     return label_causal(activity, rules, host=host_column)

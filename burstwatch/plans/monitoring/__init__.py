@@ -1,16 +1,15 @@
 """Streaming jobs that watch the traffic beside the detectors.
 
 They stream a stored feed and stop at its end. Their checkpoints lie in ``output``, so a job that is
-run again with the same ``output`` resumes where it stopped. ``delivery_ms`` is the span of arrival
-time per micro-batch; it has no effect on the results.
+run again with the same ``output`` resumes where it stopped. ``delivery_ms`` is the longest span of
+arrival time per micro-batch; it has no effect on the results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from burstwatch.functions.times import arrival_window, whole_batches
-from burstwatch.limits import HOUR_MS, MINUTE_MS, Limits
+from burstwatch.limits import HOUR_MS, MINUTE_MS, SECOND_MS, Limits
 from burstwatch.sources.folders import output_folder
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog
@@ -35,7 +34,7 @@ def stream_ban_alerts(
 ) -> DataFrame:
     """Append an alert whenever the sliding detector bans or forgives a host."""
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, whole_batches(limits.batch_ms, delivery_ms))
+    replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
     alerts = monitors.ban_alerts(replay.stream(), limits, groups_for(replay.size))
     job = StreamJob(spark, to_parquet(alerts, f"{folder}/alerts"))
     job.run_replay(replay, f"{folder}/checkpoint")
@@ -53,7 +52,7 @@ def stream_live_summary(
 ) -> DataFrame:
     """Keep the sliding detector's totals per minute in a named view that a dashboard can query."""
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, whole_batches(limits.batch_ms, delivery_ms))
+    replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
     groups = groups_for(replay.size)
     job = monitors.live_summary(replay.stream(), view, f"{folder}/summary", limits, groups)
     job.run_replay(replay, f"{folder}/checkpoint")
@@ -69,7 +68,7 @@ def stream_closed_buckets(
 ) -> DataFrame:
     """Append each host's count per bucket once, when the watermark has closed the bucket."""
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, arrival_window(limits.batch_ms))
+    replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms)
     job = windows.closed_buckets(replay.stream(), f"{folder}/buckets", limits)
     job.run_replay(replay, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/buckets")
@@ -90,7 +89,8 @@ def stream_host_sessions(
     are taken from the checkpoint and written to a second one.
     """
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, arrival_window(delivery_ms), "event_type")
+    events = _recorded(spark, data_dir, "event_type")
+    replay = Replay(events, f"{folder}/replay", SECOND_MS, delivery_ms)
     job = windows.closed_sessions(replay.stream(), f"{folder}/sessions", gap_ms, tolerance_ms)
     job.run_replay(replay, f"{folder}/checkpoint")
     closed = spark.read.schema(windows.SESSIONS).parquet(f"{folder}/sessions")
@@ -111,7 +111,7 @@ def stream_top_hosts(
 ) -> DataFrame:
     """Keep a rolling list of the busiest hosts, and revise it when late events change it."""
     folder = output_folder(spark, output)
-    replay = _replay(spark, data_dir, folder, arrival_window(delivery_ms))
+    replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", SECOND_MS, delivery_ms)
     keys = ["window_start", "place"]
     lists = VersionedTable(spark, f"{folder}/top_hosts", keys, no_rows(spark, windows.TOP_LISTS))
     job = windows.top_hosts(replay.stream(), lists, places, window_ms, slide_ms, tolerance_ms)
@@ -130,8 +130,8 @@ def stream_clicks_without_view(
 ) -> DataFrame:
     """Find the clicks that follow no view of that url by that host, a sign of scripted clicking."""
     folder = output_folder(spark, output)
-    delivery = arrival_window(delivery_ms)
-    replay = _replay(spark, data_dir, folder, delivery, "id", "event_type", "url")
+    events = RECORDED_EVENTS.read(spark, data_dir)
+    replay = Replay(events, f"{folder}/replay", SECOND_MS, delivery_ms)
     clicks = BatchLog(spark, f"{folder}/clicks")
     finder = BlindClickFinder(spark, f"{folder}/remembered", clicks, lookback_ms, tolerance_ms)
     finder.job(replay.stream()).run_replay(replay, f"{folder}/checkpoint")
@@ -169,9 +169,7 @@ def stream_known_bot_tagging(
     return spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, folder: str, delivery: Column, *more_columns: str
-) -> Replay:
+def _recorded(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    """Only the columns that a job needs, because a replay copies them."""
     events = RECORDED_EVENTS.read(spark, data_dir)
-    needed = events.select("ip", "event_time", "arrived_at", *more_columns)
-    return Replay(needed, f"{folder}/replay", delivery)
+    return events.select("ip", "event_time", "arrived_at", *more_columns)

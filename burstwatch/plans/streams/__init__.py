@@ -2,7 +2,7 @@
 
 These jobs replay a stored topic or feed in order of arrival and stop at its end. Their checkpoints
 lie in ``output``, so a job that is run again with the same ``output`` resumes where it stopped.
-``delivery_ms`` is the span of arrival time per micro-batch; it has no effect on the labels.
+``delivery_ms`` is the longest span of arrival time per micro-batch; it has no effect on the labels.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import arrival_window, whole_batches
 from burstwatch.limits import HOUR_MS, MINUTE_MS, Limits
 from burstwatch.operators.decoding import decode, valid_events
 from burstwatch.operators.host_state import decode_states
@@ -49,7 +48,7 @@ def stream_sliding_detect(
     """Label the topic's valid messages by the sliding rule, and quarantine the others."""
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
-    replay = Replay(messages, f"{folder}/replay", whole_batches(limits.batch_ms, delivery_ms))
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
     results, outputs = _result_logs(spark, folder)
     screened = intake.screen_strictly(replay.stream())
     job = detectors.sliding_detector(screened, outputs, limits, verdicts.groups_for(replay.size))
@@ -73,7 +72,7 @@ def stream_table_state_detect(
     """
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
-    replay = Replay(messages, f"{folder}/replay", whole_batches(limits.batch_ms, delivery_ms))
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
     results, outputs = _result_logs(spark, folder)
     states = _shared_states(spark, data_dir, state_dir or folder, limits)
     screened = intake.screen_strictly(replay.stream())
@@ -92,7 +91,7 @@ def stream_tumbling_detect(
     """Decode the topic leniently, drop late events and label the rest by the tumbling rule."""
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
-    replay = Replay(messages, f"{folder}/replay", arrival_window(limits.batch_ms))
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms)
     results, outputs = _result_logs(spark, folder)
     screened = intake.screen_leniently(replay.stream())
     job = detectors.tumbling_detector(screened, outputs, limits, verdicts.groups_for(replay.size))
@@ -149,10 +148,8 @@ def stream_checkpoint_resume(
     arrival_us = F.unix_micros("arrived_at")
     both_ends_us = events.agg(F.min(arrival_us) + F.max(arrival_us)).first()[0] or 0
     restart_at = (both_ends_us // 2_000 // limits.batch_ms + 1) * limits.batch_ms
-    after_restart = F.when(F.unix_millis("arrived_at") >= restart_at, restart_at)
-    delivery = F.greatest(whole_batches(limits.batch_ms, delivery_ms), after_restart)
 
-    replay = Replay(events, f"{folder}/replay", delivery)
+    replay = Replay(events, f"{folder}/replay", limits.batch_ms, delivery_ms, cut_at=restart_at)
     results = BatchLog(spark, f"{folder}/results")
     groups = verdicts.groups_for(replay.size)
     for run_no, before in ((1, restart_at), (2, None)):
@@ -189,10 +186,10 @@ def stream_state_timeout(
     """Run the tumbling rule over a feed, and list the hosts left in its state at the end."""
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read(spark, data_dir).select("ip", "event_time", "arrived_at")
-    replay = Replay(events, f"{folder}/replay", arrival_window(limits.batch_ms))
+    replay = Replay(events, f"{folder}/replay", limits.batch_ms)
     groups = verdicts.groups_for(replay.size)
-    judged = verdicts.tumbling_verdict_stream(replay.stream(), limits, groups)
-    job = StreamJob(spark, judged.writeStream.format("noop"), follows_watermark=True)
+    stream = verdicts.tumbling_verdict_stream(replay.stream(), limits, groups)
+    job = StreamJob(spark, stream.writeStream.format("noop"), follows_watermark=True)
     job.run_replay(replay, f"{folder}/checkpoint")
     return verdicts.tumbling_hosts(spark, f"{folder}/checkpoint")
 

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from burstwatch.functions.times import arrival_window
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import write_atomically
 
-_FEWEST_ROWS_PER_FILE = 5_000
+_FEWEST_ROWS_PER_CORE = 5_000
+_MOST_ROWS_PER_CORE = 1_000_000
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class Replay:
-    """Rows cut into numbered deliveries, each of which becomes exactly one micro-batch.
+    """Rows cut by ``arrived_at`` into deliveries, each of which becomes exactly one micro-batch.
 
     One pass without a shuffle writes all deliveries, each as a folder with files for all cores.
     They are then moved into the stream's inbox one at a time. A replay that is opened again in the
-    same folder continues with the deliveries that are left.
+    same folder, on the same rows, continues with the deliveries that are left.
 
     Args:
-        delivery: An integer column. Rows are delivered in its order.
+        batch_ms: A delivery is one aligned window of this length, or several whole ones.
+        longest_ms: How much time a delivery may span. Dense traffic gets shorter deliveries.
+        cut_at: A time, in epoch ms, that no delivery may reach across.
         file_format: How the deliveries are stored, such as ``parquet`` or ``json``.
 
     Attributes:
@@ -31,19 +35,32 @@ class Replay:
     """
 
     def __init__(
-        self, rows: DataFrame, folder: str, delivery: Column, file_format: str = "parquet"
+        self,
+        rows: DataFrame,
+        folder: str,
+        batch_ms: int,
+        longest_ms: int = 0,
+        cut_at: int | None = None,
+        file_format: str = "parquet",
     ) -> None:
         self._rows = rows
         self._format = file_format
         root = Folder(rows.sparkSession, folder)
         self._waiting, self._inbox = root / "waiting", root / "inbox"
         self._inbox.create()
-        self.size, deliveries = rows.agg(F.count("*"), F.count_distinct(delivery)).first()
-        if not self._waiting.exists():
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            rows_per_file = max(_FEWEST_ROWS_PER_FILE, self.size // max(1, deliveries * cores))
-            writer = self._writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
-            write_atomically(writer.option("maxRecordsPerFile", rows_per_file), root, "waiting")
+
+        batches = max(1, longest_ms // batch_ms)
+        long_spans = F.count_distinct(arrival_window(batches * batch_ms))
+        self.size, spans = rows.agg(F.count("*"), long_spans).first()
+        if self._waiting.exists():
+            return
+        per_core = self.size // max(1, spans * rows.sparkSession.sparkContext.defaultParallelism)
+        batches = max(1, batches // (per_core // _MOST_ROWS_PER_CORE + 1))
+        after_cut = F.when(F.unix_millis("arrived_at") >= cut_at, cut_at)
+        delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
+        rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), _MOST_ROWS_PER_CORE)
+        writer = self._writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
+        write_atomically(writer.option("maxRecordsPerFile", rows_per_file), root, "waiting")
 
     def stream(self) -> DataFrame:
         """The stream that receives the deliveries, with the schema of the rows."""
@@ -51,7 +68,7 @@ class Replay:
         return reader.option("recursiveFileLookup", True).load(self._inbox.path)
 
     def deliver(self, query: StreamingQuery, before: int | None = None) -> None:
-        """Pass the waiting deliveries, or those numbered below ``before``, through the query."""
+        """Pass the waiting deliveries, or those that start ``before`` a time, through the query."""
         _catch_up(query)
         for number in sorted(int(name.partition("=")[2]) for name in self._waiting.names()):
             if before is None or number < before:

@@ -10,7 +10,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import VersionedTable
@@ -38,6 +38,8 @@ class Table:
             return spark.read.schema(self.schema).parquet(plain.path)
         seed = no_rows(spark, self.schema) if self.optional else None
         versioned = VersionedTable(spark, f"{data_dir}/{self.name}", self.keys, seed)
+        if not self.optional and not versioned.commits():
+            raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
         return versioned.read().select(*StructType.fromDDL(self.schema).names)
 
     def copy_in(self, spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
@@ -74,6 +76,16 @@ class Table:
         return rows.repartition(cores) if 2 * splits < cores else rows
 
 
+def read_activity_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of any layout. Its timestamps without a time zone are read as UTC."""
+    path = f"{data_dir}/{name}.parquet"
+    schema = StructType()
+    for field in spark.read.parquet(path).schema:
+        is_zoneless = isinstance(field.dataType, TimestampNTZType)
+        schema.add(field.name, TimestampType() if is_zoneless else field.dataType)
+    return spark.read.schema(schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -99,5 +111,3 @@ BUCKET_STATES = Table(
     keys=("ip", "window_start"),
     optional=True,
 )
-# Declaring ts as an instant reads a column without time zone as UTC.
-USER_ACTIVITY = Table("events", "event_id bigint, ts timestamp, user_id bigint")

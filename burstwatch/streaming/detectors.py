@@ -97,7 +97,7 @@ def table_state_detector(
             latest, which gives the same verdicts and bounds the entry of a flooding host.
     """
 
-    def judge(rows: DataFrame, tag: str) -> None:
+    def label(rows: DataFrame, tag: str) -> None:
         if states.has(tag):
             return
         events = with_batch(accepted(rows), limits)
@@ -116,7 +116,7 @@ def table_state_detector(
                 advanced = bounded_states(decisive, limits)
             states.upsert(encode_states(advanced.dropna(subset="ip")), tag)
 
-    return StreamJob(screened.sparkSession, for_each_batch(screened, judge))
+    return StreamJob(screened.sparkSession, for_each_batch(screened, label))
 
 
 def with_verdicts(

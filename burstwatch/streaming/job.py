@@ -59,7 +59,7 @@ class StreamJob:
             query.awaitTermination()
 
     def run_replay(self, replay: Replay, checkpoint: str, before: int | None = None) -> None:
-        """Process the deliveries of a replay, or those numbered below ``before``, and stop."""
+        """Process the deliveries of a replay, or those that start ``before`` a time, and stop."""
         worth_a_task = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
         settings = {
             **self.settings,

@@ -6,7 +6,7 @@ Three things keep this cheap when there are very many hosts and a few of them se
   verdicts in a join.
 * Before the shuffle, every task discards the times that can't affect a verdict. What is left of a
   flooding host is a burst or two per task and batch, and its state stays as small.
-* Spark spends milliseconds on each call of a Python state function, and judging a host takes
+* Spark spends milliseconds on each call of a Python state function, and testing a host takes
   microseconds. So hosts are hashed into ``state_groups`` groups, and one call serves a group. More
   groups mean smaller state rows and more calls. The number is fixed for the life of a checkpoint.
 """
@@ -57,14 +57,14 @@ def groups_for(hosts: int) -> int:
 def sliding_verdict_stream(batched: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
     """One row per host and batch whose verdict is true, or has just turned false.
 
-    A micro-batch may hold several values of ``batch_start``. They are judged one by one, so a
+    A micro-batch may hold several values of ``batch_start``. They are tested one by one, so a
     detector that catches up after a stop gives the labels it would have given without the stop.
     """
     return (
         _grouped_times(batched.select("ip", "batch_start", "event_time"), limits, state_groups)
         .groupBy("host_group")
         .applyInPandasWithState(
-            partial(_judge_sliding, limits, state_groups),
+            partial(_update_sliding, limits, state_groups),
             _SLIDING_VERDICT,
             _SLIDING_STATE,
             "append",
@@ -91,7 +91,7 @@ def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int
         watermarked.select(*times.columns, "host_group", blank.alias("event_ts", metadata=marked))
         .groupBy("host_group")
         .applyInPandasWithState(
-            partial(_judge_tumbling, limits, state_groups),
+            partial(_update_tumbling, limits, state_groups),
             _TUMBLING_VERDICT,
             _TUMBLING_STATE,
             "append",
@@ -143,7 +143,7 @@ def _decisive_times(limits: Limits, chunks: Iterable[pd.DataFrame]) -> Iterator[
         yield decisive(pd.concat(held))
 
 
-def _judge_sliding(
+def _update_sliding(
     limits: Limits, state_groups: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     hosts = _load_hosts(state, state_groups)
@@ -171,7 +171,7 @@ def _from_latest_burst(ascending: list[int], limits: Limits) -> tuple[list[int],
     return kept, False
 
 
-def _judge_tumbling(
+def _update_tumbling(
     limits: Limits, state_groups: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     watermark = state.getCurrentWatermarkMs()

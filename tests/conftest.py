@@ -9,12 +9,17 @@ from burstwatch.session import session_builder
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         session_builder("burstwatch tests")
         .master("local[4]")
+        .config("spark.driver.memory", "4g")
+        # Tests run each piece of generated code briefly, so optimizing it costs more than it gains.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")

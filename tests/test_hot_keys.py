@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 from statistics import median_low
 
 import pytest
@@ -39,13 +40,27 @@ def values(spark, settings):
     return spark.createDataFrame(pairs, "key string, value bigint"), by_key
 
 
-def test_previous_positions_across_blocks(values):
+def test_gaps_across_blocks(values):
     rows, by_key = values
-    expected = Counter()
-    for key, ascending in by_key.items():
-        distinct = sorted(set(ascending))
-        expected.update((key, *pair) for pair in zip(distinct, [None, *distinct]))
-    assert bag(hot_keys.with_previous(rows.distinct(), ["key"], "value", block=8)) == expected
+    expected = Counter(
+        (key, later - earlier)
+        for key, ascending in by_key.items()
+        for earlier, later in pairwise(sorted(set(ascending)))
+    )
+    gaps = hot_keys.count_gaps(rows.distinct(), ["key"], "value", block=8).collect()
+    assert Counter((key, gap) for key, gap, weight in gaps for _ in range(weight)) == expected
+
+
+def test_running_maxima_across_blocks(values):
+    rows, by_key = values
+    expected = Counter(
+        (key, value, max((other % 97 for other in ascending if other < value), default=None))
+        for key, ascending in by_key.items()
+        for value in set(ascending)
+    )
+    scored = rows.distinct().withColumn("score", F.pmod("value", F.lit(97)))
+    running = hot_keys.with_earlier_maxima(scored, ["key"], "value", ["score"], block=8)
+    assert bag(running, "key", "value", "earlier_score") == expected
 
 
 def test_median_across_blocks(values):

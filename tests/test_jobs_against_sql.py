@@ -1,38 +1,31 @@
 """Every job that has a SQL statement returns exactly what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from burstwatch.plans import catalog
+from tests.side_by_side import run_ahead
 from tests.sql_check import differences
 
 JOBS = catalog.all_jobs()
 SQL = catalog.result_sql()
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def comparisons(request, spark):
-    """The selected jobs' comparisons on one data folder, running side by side to save time."""
-    data_dir = request.getfixturevalue(request.param)
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-        and item.callspec.params["comparisons"] == request.param
-    ]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def compare(name):
-        return differences(JOBS[name](spark, data_dir), SQL[name], data_dir)
+    def compare(case):
+        tables, name = case
+        return differences(JOBS[name](spark, folders[tables]), SQL[name], folders[tables])
 
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, compare)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_job_agrees_with_its_sql(comparisons, name):
-    assert comparisons[name].result() == {}
+@pytest.mark.parametrize("case", list(product(["sample", "awkward", "empty"], SQL)), ids="-".join)
+def test_job_agrees_with_its_sql(comparisons, case):
+    assert comparisons[case].result() == {}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL)))

@@ -12,7 +12,7 @@ from burstwatch.sources.sinks import cassandra_sink
 from burstwatch.streaming.live import DETECTORS
 from tests.builders import T0, bag, event, frame, message, raw_message, result, write_tables
 
-# The messages arrived minutes apart, but a live job judges what it reads in one trigger together.
+# The messages arrived minutes apart, but a live job tests what it reads in one trigger together.
 MESSAGES = [message(event("bot", T0, T0 + 60_000 * n)) for n in range(20)]
 MESSAGES += [message(event("human", T0)), raw_message(b"not json")]
 LABELS = {("bot", True): 20, ("human", False): 1}

@@ -11,6 +11,7 @@ from burstwatch import Limits
 from burstwatch.limits import DAY_MS
 from burstwatch.plans import labelling, streams
 from tests.builders import T0, bag, event, message, write_tables
+from tests.side_by_side import run_ahead
 
 BOT, HUMAN, DROPPED = True, False, None
 
@@ -48,13 +49,13 @@ SCENARIOS = {
     "second burst renews": Scenario([{0: 20}, {300_000: 20}, {660_000: 1}], [BOT, BOT, BOT]),
 }
 
-DETECTORS = [
-    (labelling.label_sliding_batched, "sliding"),
-    (streams.stream_sliding_detect, "sliding"),
-    (streams.stream_table_state_detect, "sliding"),
-    (labelling.label_tumbling_batched, "tumbling"),
-    (streams.stream_tumbling_detect, "tumbling"),
-]
+RULE_OF_JOB = {
+    labelling.label_sliding_batched: "sliding",
+    streams.stream_sliding_detect: "sliding",
+    streams.stream_table_state_detect: "sliding",
+    labelling.label_tumbling_batched: "tumbling",
+    streams.stream_tumbling_detect: "tumbling",
+}
 
 
 @pytest.fixture(scope="module")
@@ -71,15 +72,18 @@ def scenario_dir(tmp_path_factory):
     return write_tables(folder, recorded_events=events, topic_messages=map(message, events))
 
 
-@pytest.fixture(scope="module", params=DETECTORS, ids=lambda detector: detector[0].__name__)
-def run(request, spark, scenario_dir):
-    job, rule = request.param
-    return rule, bag(job(spark, scenario_dir, limits=Limits()), "ip", "url", "is_bot")
+@pytest.fixture(scope="module")
+def scenario_runs(request, spark, scenario_dir):
+    def label(job):
+        return bag(job(spark, scenario_dir, limits=Limits()), "ip", "url", "is_bot")
+
+    yield from run_ahead(request, label)
 
 
 @pytest.mark.parametrize("name", SCENARIOS)
-def test_scenario(run, name):
-    rule, labelled = run
+@pytest.mark.parametrize("case", RULE_OF_JOB)
+def test_scenario(scenario_runs, case, name):
+    rule, labelled = RULE_OF_JOB[case], scenario_runs[case].result()
     scenario = SCENARIOS[name]
     labels = getattr(scenario, rule) or scenario.sliding
     expected = {

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,56 +9,61 @@ from burstwatch.plans import catalog
 from burstwatch.sources.folders import Folder
 from tests.awkward_tables import awkward_tables
 from tests.builders import append_file
+from tests.side_by_side import run_ahead
 from tests.sql_check import differences
 
 JOBS = catalog.all_jobs()
 SQL = catalog.result_sql()
 
-
-@pytest.fixture
-def crash_after(monkeypatch):
-    """Makes the process fail once, right after the n-th folder under a given name is published."""
-
-    def arm(table: str, nth: int) -> None:
-        publish_as, published = Folder.publish_as, count(1)
-
-        def publish_then_crash(folder: Folder, target: Folder) -> None:
-            publish_as(folder, target)
-            if f"/{table}/" in target.path and next(published) == nth:
+# A job, and the table and the number of the commit to it right after which the job crashes.
+CRASHES = [
+    ("stream_sliding_detect", "results", 2),
+    ("stream_tumbling_detect", "results", 3),
+    ("stream_table_state_detect", "results", 1),
+    ("stream_table_state_detect", "host_states", 2),
+    ("stream_state_table_upsert", "host_states", 2),
+    ("stream_checkpoint_resume", "results", 2),
+    ("stream_live_summary", "summary", 1),
+    ("stream_top_hosts", "top_hosts", 2),
+    ("stream_clicks_without_view", "clicks", 2),
+    ("stream_clicks_without_view", "clicks", 3),
+    ("stream_ban_alerts", "replay/inbox", 2),
+    ("stream_closed_buckets", "replay/inbox", 3),
+    ("stream_host_sessions", "replay/inbox", 2),
+    ("stream_state_timeout", "replay/inbox", 3),
+    ("source_replay", "delivered", 2),
+]
+
+
+@pytest.fixture(scope="module")
+def recoveries(request, spark, awkward_dir, tmp_path_factory):
+    commits_left, publish_as = {}, Folder.publish_as
+
+    def publish_and_maybe_crash(folder: Folder, target: Folder) -> None:
+        publish_as(folder, target)
+        table = target.path.rpartition("/")[0]
+        if table in commits_left:
+            commits_left[table] -= 1
+            if commits_left[table] == 0:
                 raise ConnectionError("simulated crash")
 
-        monkeypatch.setattr(Folder, "publish_as", publish_then_crash)
-
-    return arm
+    def crash_and_resume(case):
+        name, table, commit = case
+        output = str(tmp_path_factory.mktemp(name))
+        commits_left[f"{output}/{table}"] = commit
+        with pytest.raises((ConnectionError, StreamingQueryException), match="simulated crash"):
+            JOBS[name](spark, awkward_dir, output=output)
+        return differences(JOBS[name](spark, awkward_dir, output=output), SQL[name], awkward_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_as", publish_and_maybe_crash)
+        yield from run_ahead(request, crash_and_resume)
+    assert not spark.streams.active
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "nth"),
-    [
-        ("stream_sliding_detect", "results", 2),
-        ("stream_tumbling_detect", "results", 3),
-        ("stream_table_state_detect", "results", 1),
-        ("stream_table_state_detect", "host_states", 2),
-        ("stream_state_table_upsert", "host_states", 2),
-        ("stream_checkpoint_resume", "results", 2),
-        ("stream_live_summary", "summary", 1),
-        ("stream_top_hosts", "top_hosts", 2),
-        ("stream_clicks_without_view", "clicks", 2),
-        ("stream_clicks_without_view", "clicks", 3),
-        ("stream_ban_alerts", "inbox", 2),
-        ("stream_closed_buckets", "inbox", 3),
-        ("stream_host_sessions", "inbox", 2),
-        ("stream_state_timeout", "inbox", 3),
-        ("source_replay", "delivered", 2),
-    ],
-)
-def test_a_crashed_job_resumes(spark, awkward_dir, tmp_path, crash_after, name, table, nth):
-    crash_after(table, nth)
-    with pytest.raises((ConnectionError, StreamingQueryException), match="simulated crash"):
-        JOBS[name](spark, awkward_dir, output=str(tmp_path))
-    assert not spark.streams.active
-    resumed = JOBS[name](spark, awkward_dir, output=str(tmp_path))
-    assert differences(resumed, SQL[name], awkward_dir) == {}
+@pytest.mark.parametrize("case", CRASHES, ids=lambda case: "-".join(map(str, case)))
+def test_a_crashed_job_resumes(recoveries, case):
+    assert recoveries[case].result() == {}
 
 
 @pytest.mark.parametrize(

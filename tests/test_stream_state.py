@@ -6,7 +6,6 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from burstwatch import Limits
 from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window
@@ -28,7 +27,7 @@ def saved_state(spark, output):
 
 
 def replay_by_minute(spark, folder, events):
-    return Replay(frame(spark, events), str(folder / "replay"), arrival_window(MINUTE))
+    return Replay(frame(spark, events), str(folder / "replay"), MINUTE)
 
 
 def test_a_host_is_removed_when_the_watermark_passes_its_idle_time(spark, tmp_path):
@@ -113,7 +112,7 @@ def test_closed_buckets_leave_the_state(spark, tmp_path):
 
 def test_the_summary_can_be_queried_while_the_stream_runs(spark, tmp_path):
     events = [event("a", T0)] * 20 + [event("a", T0 + 30_000), event("b", T0 + MINUTE)]
-    replay = Replay(frame(spark, events), str(tmp_path / "replay"), arrival_window(30_000))
+    replay = Replay(frame(spark, events), str(tmp_path / "replay"), 30_000)
     job = monitors.live_summary(replay.stream(), "totals", str(tmp_path / "summary"), Limits(), 2)
     query = job.start(str(tmp_path / "checkpoint"))
     try:
@@ -157,7 +156,16 @@ def test_a_click_is_reported_only_when_no_view_can_still_match_it(spark, tmp_pat
 
 def test_a_json_replay_keeps_microseconds(spark, tmp_path):
     rows = frame(spark, [event("a", T0)._replace(arrived_us=1000 * T0 + 7)])
-    replay = Replay(rows, str(tmp_path / "replay"), F.lit(0), "json")
+    replay = Replay(rows, str(tmp_path / "replay"), MINUTE, file_format="json")
     writer = replay.stream().writeStream.format("memory").queryName("replayed")
     StreamJob(spark, writer).run_replay(replay, str(tmp_path / "checkpoint"))
     assert bag(spark.table("replayed")) == bag(rows)
+
+
+def test_dense_traffic_is_replayed_in_shorter_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("burstwatch.sources.replay._MOST_ROWS_PER_CORE", 2)
+    cores = spark.sparkContext.defaultParallelism
+    rows = frame(spark, [event("a", T0 + minute * MINUTE) for minute in (0, 2, 3)] * cores)
+    Replay(rows, str(tmp_path), batch_ms=MINUTE, longest_ms=6 * MINUTE)
+    deliveries = {path.name for path in tmp_path.glob("waiting/delivery=*")}
+    assert deliveries == {f"delivery={T0}", f"delivery={T0 + 3 * MINUTE}"}
