@@ -74,7 +74,7 @@ def latest_bursts(events: DataFrame, limits: Limits) -> DataFrame:
 
 
 def latest_burst_events(
-    events: DataFrame, limits: Limits, rows_per_task: int = 1_000_000
+    events: DataFrame, limits: Limits, rows_per_task: int = 100_000
 ) -> DataFrame:
     """The events of each host's most recent burst, numbered in ``seq`` by time and ``id``.
 

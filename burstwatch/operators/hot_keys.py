@@ -11,7 +11,7 @@ from burstwatch.functions.times import elapsed, slot
 from burstwatch.sources.folders import materialize
 
 # A key's values are cut into blocks of this many distinct integers.
-BLOCK = 2**20
+BLOCK = 2**16
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -58,7 +58,7 @@ def respelled_hosts(events: DataFrame, limits: Limits) -> DataFrame:
     spellings = timed(events).select("ip").distinct().withColumn("host", canonical_host("ip"))
     several = spellings.dropna().groupBy("host").count().where(F.col("count") > 1)
     aliases = materialize(attach(spellings, several, ["host"], "left_semi"))
-    sent = events.join(aliases, "ip")
+    sent = attach(events, aliases, ["ip"], "inner")
     apart = (
         host_peaks(count_ticks(sent), limits.width_ms, ["copies"])
         .groupBy(canonical_host("ip").alias("host"))

@@ -164,7 +164,8 @@ def stream_known_bot_tagging(
     """
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read_stream(spark, data_dir).select("id", "ip", "event_time")
-    tagged = tag_known_bots(events, HOST_STATES.read(spark, state_dir or data_dir), limits)
+    stored = HOST_STATES.read_on_all_cores(spark, state_dir or data_dir)
+    tagged = tag_known_bots(events, stored, limits)
     StreamJob(spark, to_parquet(tagged, f"{folder}/tagged")).run_available(f"{folder}/checkpoint")
     return spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
 

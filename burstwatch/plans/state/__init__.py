@@ -16,7 +16,7 @@ from burstwatch.sources.versioned import publish
 
 def decode_state_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the host state table into typed rows, without its corrupt entries."""
-    return decode_states(HOST_STATES.read(spark, data_dir))
+    return decode_states(HOST_STATES.read_on_all_cores(spark, data_dir))
 
 
 def host_state_snapshot(
@@ -67,7 +67,7 @@ def state_table_audit(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
     """Find the host states that are corrupt, untrimmed or at odds with their own times."""
-    return host_state.audit_states(HOST_STATES.read(spark, data_dir), limits)
+    return host_state.audit_states(HOST_STATES.read_on_all_cores(spark, data_dir), limits)
 
 
 def migrate_state_to_buckets(

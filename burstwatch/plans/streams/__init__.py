@@ -125,7 +125,7 @@ def live_topic_detect(
         limits,
         state_groups,
         f"{folder}/{HOST_STATES.name}",
-        HOST_STATES.read(spark, data_dir),
+        HOST_STATES.read_on_all_cores(spark, data_dir),
     )
     job.run_available(f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/results")
@@ -202,5 +202,5 @@ def _result_logs(spark: SparkSession, folder: str) -> tuple[BatchLog, Outputs]:
 def _shared_states(
     spark: SparkSession, data_dir: str, state_dir: str, limits: Limits
 ) -> VersionedTable:
-    stored = HOST_STATES.read(spark, data_dir)
+    stored = HOST_STATES.read_on_all_cores(spark, data_dir)
     return shared_state.open_state_table(f"{state_dir}/{HOST_STATES.name}", stored, limits)

@@ -16,6 +16,9 @@ from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import VersionedTable
 
 _BYTES_PER_CORE_AND_TRIGGER = 512 * 2**20
+# By default, Spark gives a task no less than this much of a file.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TRIFLING_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,9 @@ class Table:
 
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        splits = self.read(rows.sparkSession, data_dir).rdd.getNumPartitions()
-        return rows.repartition(cores) if 2 * splits < cores else rows
+        size = self._files(rows.sparkSession, data_dir).size()
+        leaves_cores_idle = 2 * size < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores) if leaves_cores_idle and size > _TRIFLING_BYTES else rows
 
 
 def read_activity_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,0 +1,179 @@
+"""The Python steps of the stateful detectors, which run inside Spark's tasks.
+
+Spark spends milliseconds on each call of a Python state function, while updating a host takes
+microseconds. So one call serves a group of hosts, whose state holds them as parallel arrays.
+"""
+
+from __future__ import annotations
+
+import sys
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+from burstwatch.functions.times import LAST_TIMESTAMP_MS
+from burstwatch.limits import Limits
+
+# Tasks carry these two modules with them, so the library needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[Limits.__module__])
+
+SLIDING_STATE = """
+    state_groups int, ip array<string>, recent_clicks array<array<bigint>>, is_bot array<boolean>,
+    flagged_batch array<bigint>"""
+SLIDING_VERDICT = """
+    ip string, batch_start bigint, last_seen bigint, is_bot boolean, was_bot boolean,
+    previous_flagged_batch bigint"""
+TUMBLING_STATE = """
+    state_groups int, ip array<string>, last_seen array<bigint>, detection_time array<bigint>,
+    open_buckets array<array<array<bigint>>>"""
+TUMBLING_VERDICT = "ip string, watermark_ms bigint, is_bot boolean"
+
+_ROWS_IN_MEMORY = 500_000
+
+Chunks = Iterable[pd.DataFrame]
+
+
+class SlidingHost(NamedTuple):
+    """The retained times from the start of the latest burst on; no later burst needs the others."""
+
+    recent_clicks: Sequence[int] = ()
+    is_bot: bool = False
+    flagged_batch: int | None = None
+
+    def after(self, batch_start: int, times: list[int], limits: Limits) -> SlidingHost:
+        kept = sorted([*self.recent_clicks, *times])
+        kept = kept[bisect_left(kept, kept[-1] - limits.retention_ms) :]
+        is_bot = False
+        for first in range(len(kept) - limits.min_events, -1, -1):
+            burst_end = kept[first + limits.min_events - 1]
+            if burst_end - kept[first] <= limits.width_ms:
+                kept, is_bot = kept[first:], kept[-1] - burst_end < limits.ban_ms
+                break
+        return SlidingHost(kept, is_bot, batch_start if is_bot else self.flagged_batch)
+
+
+class TumblingHost(NamedTuple):
+    """The clock, the detection if its ban is live, and ``[count, last time]`` per open bucket."""
+
+    last_seen: int = 0
+    detection_time: int | None = None
+    open_buckets: Sequence[Sequence[int]] = ()
+
+    def after(self, watermark: int, times: list[int], limits: Limits) -> TumblingHost:
+        buckets = {last // limits.width_ms: [count, last] for count, last in self.open_buckets}
+        for time in times:
+            count, last = buckets.get(time // limits.width_ms, (0, time))
+            buckets[time // limits.width_ms] = [count + 1, max(last, time)]
+        clock = max(self.last_seen, *times)
+        full = [last for count, last in buckets.values() if count >= limits.min_events]
+        live = (end for end in (self.detection_time, *full) if end and clock - end < limits.ban_ms)
+        first_open = watermark // limits.width_ms
+        still_open = [bucket for number, bucket in buckets.items() if number >= first_open]
+        return TumblingHost(clock, max(live, default=None), still_open)
+
+
+def thin_out(limits: Limits, chunks: Chunks) -> Iterator[pd.DataFrame]:
+    """Per host and batch, keep the newest times back to the first that fills a bucket.
+
+    That bucket is a burst under both rules, and no older time can be part of a later one. Times so
+    far behind the newest that any ban of theirs has ended go as well. No verdict changes.
+    """
+    buckets_per_ban = limits.ban_ms // limits.width_ms + 2
+
+    def decisive(times: pd.DataFrame) -> pd.DataFrame:
+        times = times.sort_values("event_time", ascending=False, ignore_index=True)
+        keys = [column for column in ("ip", "batch_start") if column in times]
+        sender = times.groupby(keys, dropna=False, sort=False).ngroup()
+        bucket = times["event_time"] // limits.width_ms
+        fills = times.groupby([sender, bucket], sort=False).cumcount() == limits.min_events - 1
+        none_full_yet = fills.groupby(sender, sort=False).cumsum() == fills
+        behind = bucket.groupby(sender, sort=False).transform("first") - bucket
+        return times[none_full_yet & (behind <= buckets_per_ban)]
+
+    held: list[pd.DataFrame] = []
+    for chunk in chunks:
+        held.append(chunk)
+        if sum(map(len, held)) >= _ROWS_IN_MEMORY:
+            yield decisive(pd.concat(held))
+            held.clear()
+    if held:
+        yield decisive(pd.concat(held))
+
+
+def update_sliding(
+    limits: Limits, state_groups: int, key: tuple, chunks: Chunks, state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take a group's hosts through their batches, in order."""
+    hosts = _load_hosts(state, state_groups)
+    arrivals = _times_by(chunks, ["batch_start", "ip"])
+    verdicts = []
+    for batch_start, ip in sorted(arrivals, key=lambda sender: sender[0]):
+        was = SlidingHost(*hosts.get(ip, ()))
+        now = was.after(batch_start, arrivals[batch_start, ip], limits)
+        hosts[ip] = now
+        if now.is_bot or was.is_bot:
+            clock = now.recent_clicks[-1]
+            verdicts.append((ip, batch_start, clock, now.is_bot, was.is_bot, was.flagged_batch))
+    _save_hosts(state, state_groups, hosts)
+    if verdicts:
+        yield _as_frame(verdicts, SLIDING_VERDICT)
+
+
+def update_tumbling(
+    limits: Limits, state_groups: int, key: tuple, chunks: Chunks, state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Forget a group's idle hosts, count its admitted times, and wake it when the next is idle."""
+    watermark = state.getCurrentWatermarkMs()
+    hosts = {
+        ip: TumblingHost(last_seen, *rest)
+        for ip, (last_seen, *rest) in _load_hosts(state, state_groups).items()
+        if last_seen + limits.idle_ms >= watermark
+    }
+    admitted = (chunk[chunk["event_time"] > watermark] for chunk in chunks if len(chunk))
+    verdicts = []
+    for (ip,), times in _times_by(admitted, ["ip"]).items():
+        hosts[ip] = hosts.get(ip, TumblingHost()).after(watermark, times, limits)
+        verdicts.append((ip, watermark, hosts[ip].detection_time is not None))
+    _save_hosts(state, state_groups, hosts)
+    if hosts:
+        oldest_clock = min(host.last_seen for host in hosts.values())
+        state.setTimeoutTimestamp(min(oldest_clock, LAST_TIMESTAMP_MS) + limits.idle_ms)
+    if verdicts:
+        yield _as_frame(verdicts, TUMBLING_VERDICT)
+
+
+def _times_by(chunks: Chunks, keys: list[str]) -> dict[tuple, list[int]]:
+    times = defaultdict(list)
+    for chunk in chunks:
+        senders = zip(*(chunk[key].tolist() for key in keys))
+        for sender, time in zip(senders, chunk["event_time"].tolist()):
+            times[sender].append(time)
+    return times
+
+
+def _as_frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """Rows as Python objects, so that a column with nulls doesn't turn its integers into floats."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return pd.DataFrame(rows, columns=names, dtype=object)
+
+
+def _load_hosts(state: GroupState, state_groups: int) -> dict[str | None, tuple]:
+    if not state.exists:
+        return {}
+    saved_groups, ips, *fields = state.get
+    if saved_groups != state_groups:
+        raise ValueError(f"this checkpoint can only be resumed with state_groups={saved_groups}")
+    return dict(zip(ips, zip(*fields)))
+
+
+def _save_hosts(state: GroupState, state_groups: int, hosts: dict[str | None, tuple]) -> None:
+    if hosts:
+        state.update((state_groups, list(hosts), *map(list, zip(*hosts.values()))))
+    elif state.exists:
+        state.remove()

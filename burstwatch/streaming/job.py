@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -39,18 +40,19 @@ class StreamJob:
     Attributes:
         settings: Session settings that apply to this query alone.
         follows_watermark: Whether the job has work to do when only the watermark has moved.
+        most_partitions: A limit on the state partitions, for input that is known to be small.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
     follows_watermark: bool = False
+    most_partitions: float = math.inf
 
     def start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
         """Start in the background. ``trigger`` takes the arguments of the writer's ``trigger``."""
         writer = self.writer.option("checkpointLocation", checkpoint)
-        settings = {**_defaults(self.spark, checkpoint), **self.settings}
-        with _STARTING, _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, self._all_settings(checkpoint)):
             return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def run_available(self, checkpoint: str) -> None:
@@ -60,18 +62,28 @@ class StreamJob:
 
     def run_replay(self, replay: Replay, checkpoint: str, before: int | None = None) -> None:
         """Process the deliveries of a replay, or those that start ``before`` a time, and stop."""
-        worth_a_task = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
-        settings = {
-            **self.settings,
-            _PARTITIONS: str(min(_partitions(self.spark), worth_a_task)),
-            # The next delivery applies the watermark as well as an empty batch before it would.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with _stopping(replace(self, settings=settings).start(checkpoint)) as query:
+        # The next delivery applies the watermark as well as an empty batch before it would.
+        settings = {**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        partitions = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
+        job = replace(self, settings=settings, most_partitions=partitions)
+        with _stopping(job.start(checkpoint)) as query:
             replay.deliver(query, before)
             if self.follows_watermark or replay.is_untouched():
                 replay.deliver_nothing(query)
 
+    def _all_settings(self, checkpoint: str) -> dict[str, str]:
+        """The job's settings, and defaults for state as far as the session has made no choice."""
+        conf = self.spark.conf
+        is_local = Folder(self.spark, checkpoint).is_local()
+        defaults = {**_STATE_ON_DISK, **(_PLAIN_RENAMES if is_local else {})}
+        # Nothing merges small state partitions later, so the default is one per core.
+        partitions = int(conf.get(_PARTITIONS, None) or self.spark.sparkContext.defaultParallelism)
+        return {
+            **{key: conf.get(key, None) or value for key, value in defaults.items()},
+            _PARTITIONS: str(min(partitions, self.most_partitions)),
+            **self.settings,
+        }
+
 
 def batch_tag(batch: DataFrame, batch_id: int) -> str:
     """A name for a micro-batch that is the same in a retry, and differs between checkpoints."""
@@ -108,21 +120,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _partitions(spark: SparkSession) -> int:
-    """The session's choice, or else one per core: nothing merges small state partitions later."""
-    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
-
-
-def _defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """Settings for state and checkpoints, as far as the session doesn't make its own choice."""
-    preferred = {
-        _PARTITIONS: str(_partitions(spark)),
-        **_STATE_ON_DISK,
-        **(_PLAIN_RENAMES if Folder(spark, checkpoint).is_local() else {}),
-    }
-    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies its session's settings as it starts, so they can be restored right after."""

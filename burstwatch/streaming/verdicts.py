@@ -4,49 +4,26 @@ Three things keep this cheap when there are very many hosts and a few of them se
 
 * Only hosts and times pass through the state operator. The events go around it and meet their
   verdicts in a join.
-* Before the shuffle, every task discards the times that can't affect a verdict. What is left of a
+* Before any shuffle, every task discards the times that can't affect a verdict. What is left of a
   flooding host is a burst or two per task and batch, and its state stays as small.
-* Spark spends milliseconds on each call of a Python state function, and testing a host takes
-  microseconds. So hosts are hashed into ``state_groups`` groups, and one call serves a group. More
-  groups mean smaller state rows and more calls. The number is fixed for the life of a checkpoint.
+* Hosts are hashed into ``state_groups`` groups, each of which is one key of the state store. More
+  groups mean smaller state rows and more calls of the state function. The number is fixed for the
+  life of a checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from burstwatch.functions.times import LAST_TIMESTAMP_MS, watermark_time
+from burstwatch.functions.times import watermark_time
 from burstwatch.limits import Limits
-
-# Tasks carry these two modules with them, so the library needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(sys.modules[Limits.__module__])
+from burstwatch.streaming import host_groups
 
 _HOSTS_PER_GROUP = 10_000
-_ROWS_IN_MEMORY = 500_000
-
-# A group's state holds its hosts as parallel arrays.
-_SLIDING_STATE = """
-    state_groups int, ip array<string>, recent_clicks array<array<bigint>>, is_bot array<boolean>,
-    flagged_batch array<bigint>"""
-_TUMBLING_STATE = """
-    state_groups int, ip array<string>, last_seen array<bigint>, is_bot array<boolean>,
-    detection_time array<bigint>, open_buckets array<array<array<bigint>>>"""
-
-_SLIDING_VERDICT = """
-    ip string, batch_start bigint, last_seen bigint, is_bot boolean, was_bot boolean,
-    previous_flagged_batch bigint"""
-_TUMBLING_VERDICT = "ip string, watermark_ms bigint, is_bot boolean"
 
 
 def groups_for(hosts: int) -> int:
@@ -57,16 +34,19 @@ def groups_for(hosts: int) -> int:
 def sliding_verdict_stream(batched: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
     """One row per host and batch whose verdict is true, or has just turned false.
 
-    A micro-batch may hold several values of ``batch_start``. They are tested one by one, so a
+    A micro-batch may hold several values of ``batch_start``. They are taken one by one, so a
     detector that catches up after a stop gives the labels it would have given without the stop.
     """
+    per_task = _thinned(batched.select("ip", "batch_start", "event_time"), limits)
+    # Every task may hold a part of every batch. Thinning once more leaves one part per batch.
+    per_batch = _thinned(per_task.repartition("ip", "batch_start"), limits)
     return (
-        _grouped_times(batched.select("ip", "batch_start", "event_time"), limits, state_groups)
+        per_batch.withColumn("host_group", _host_group(state_groups))
         .groupBy("host_group")
         .applyInPandasWithState(
-            partial(_update_sliding, limits, state_groups),
-            _SLIDING_VERDICT,
-            _SLIDING_STATE,
+            partial(host_groups.update_sliding, limits, state_groups),
+            host_groups.SLIDING_VERDICT,
+            host_groups.SLIDING_STATE,
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -80,7 +60,7 @@ def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int
     """
     times = events.select("ip", "event_time").where(F.col("event_time") > 0)
     watermarked = (
-        _grouped_times(times, limits, state_groups)
+        _thinned(times, limits)
         .withColumn("event_ts", watermark_time("event_time"))
         .withWatermark("event_ts", f"{limits.lateness_ms} milliseconds")
     )
@@ -88,12 +68,13 @@ def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int
     blank = F.lit(None).cast("timestamp")
     marked = watermarked.schema["event_ts"].metadata
     return (
-        watermarked.select(*times.columns, "host_group", blank.alias("event_ts", metadata=marked))
+        watermarked.select(*times.columns, blank.alias("event_ts", metadata=marked))
+        .withColumn("host_group", _host_group(state_groups))
         .groupBy("host_group")
         .applyInPandasWithState(
-            partial(_update_tumbling, limits, state_groups),
-            _TUMBLING_VERDICT,
-            _TUMBLING_STATE,
+            partial(host_groups.update_tumbling, limits, state_groups),
+            host_groups.TUMBLING_VERDICT,
+            host_groups.TUMBLING_STATE,
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -106,137 +87,14 @@ def tumbling_hosts(spark: SparkSession, checkpoint: str) -> DataFrame:
         spark.read.format("statestore")
         .load(checkpoint)
         .select("value.groupState.*")
-        .select(F.inline(F.arrays_zip("ip", "last_seen", "is_bot")))
+        .select(F.inline(F.arrays_zip("ip", "last_seen", "detection_time")))
+        .select("ip", "last_seen", F.col("detection_time").isNotNull().alias("is_bot"))
     )
 
 
-def _grouped_times(times: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
-    decisive = times.mapInPandas(partial(_decisive_times, limits), times.schema)
-    return decisive.withColumn("host_group", F.pmod(F.xxhash64("ip"), F.lit(state_groups)))
+def _host_group(state_groups: int) -> Column:
+    return F.pmod(F.xxhash64("ip"), F.lit(state_groups))
 
 
-def _decisive_times(limits: Limits, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and batch, keep the newest times back to the first that fills a bucket.
-
-    That bucket is a burst under both rules, and no older time can be part of a later one. Times so
-    far behind the newest that any ban of theirs has ended go as well.
-    """
-    buckets_per_ban = limits.ban_ms // limits.width_ms + 2
-
-    def decisive(times: pd.DataFrame) -> pd.DataFrame:
-        times = times.sort_values("event_time", ascending=False, ignore_index=True)
-        keys = [column for column in ("ip", "batch_start") if column in times]
-        sender = times.groupby(keys, dropna=False, sort=False).ngroup()
-        bucket = times["event_time"] // limits.width_ms
-        fills = times.groupby([sender, bucket], sort=False).cumcount() == limits.min_events - 1
-        none_full_yet = fills.groupby(sender, sort=False).cumsum() == fills
-        behind = bucket.groupby(sender, sort=False).transform("first") - bucket
-        return times[none_full_yet & (behind <= buckets_per_ban)]
-
-    held: list[pd.DataFrame] = []
-    for chunk in chunks:
-        held.append(chunk)
-        if sum(map(len, held)) >= _ROWS_IN_MEMORY:
-            yield decisive(pd.concat(held))
-            held.clear()
-    if held:
-        yield decisive(pd.concat(held))
-
-
-def _update_sliding(
-    limits: Limits, state_groups: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    hosts = _load_hosts(state, state_groups)
-    arrivals = _times_by(chunks, ["batch_start", "ip"])
-    verdicts = []
-    for batch_start, ip in sorted(arrivals, key=lambda sender: sender[0]):
-        times, was_bot, flagged_batch = hosts.get(ip, ([], False, None))
-        times, is_bot = _from_latest_burst(sorted([*times, *arrivals[batch_start, ip]]), limits)
-        if is_bot or was_bot:
-            verdicts.append((ip, batch_start, times[-1], is_bot, was_bot, flagged_batch))
-        hosts[ip] = (times, is_bot, batch_start if is_bot else flagged_batch)
-    _save_hosts(state, state_groups, hosts)
-    if verdicts:
-        yield _as_frame(verdicts, _SLIDING_VERDICT)
-
-
-def _from_latest_burst(ascending: list[int], limits: Limits) -> tuple[list[int], bool]:
-    """The retained times from the start of the latest burst on, and whether it still bans."""
-    clock = ascending[-1]
-    kept = ascending[bisect_left(ascending, clock - limits.retention_ms) :]
-    for first in range(len(kept) - limits.min_events, -1, -1):
-        burst_end = kept[first + limits.min_events - 1]
-        if burst_end - kept[first] <= limits.width_ms:
-            return kept[first:], clock - burst_end < limits.ban_ms
-    return kept, False
-
-
-def _update_tumbling(
-    limits: Limits, state_groups: int, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    watermark = state.getCurrentWatermarkMs()
-    hosts = {
-        ip: (last_seen, *rest)
-        for ip, (last_seen, *rest) in _load_hosts(state, state_groups).items()
-        if last_seen + limits.idle_ms >= watermark
-    }
-    admitted = () if state.hasTimedOut else (c[c["event_time"] > watermark] for c in chunks)
-    verdicts = []
-    for (ip,), times in _times_by(admitted, ["ip"]).items():
-        last_seen, _, detected, buckets = hosts.get(ip, (0, False, 0, []))
-        buckets = _add_to_buckets(buckets, times, watermark, limits)
-        detected = max([detected, *(last for count, last in buckets if count >= limits.min_events)])
-        last_seen = max(last_seen, *times)
-        is_bot = detected > max(0, last_seen - limits.ban_ms)
-        hosts[ip] = (last_seen, is_bot, detected, buckets)
-        verdicts.append((ip, watermark, is_bot))
-
-    _save_hosts(state, state_groups, hosts)
-    if hosts:
-        oldest_clock = min(last_seen for last_seen, *_ in hosts.values())
-        state.setTimeoutTimestamp(min(oldest_clock, LAST_TIMESTAMP_MS) + limits.idle_ms)
-    if verdicts:
-        yield _as_frame(verdicts, _TUMBLING_VERDICT)
-
-
-def _add_to_buckets(
-    buckets: list[list[int]], times: list[int], watermark: int, limits: Limits
-) -> list[list[int]]:
-    """The ``[count, last time]`` of each bucket that is still open, with the new times counted."""
-    first_open = watermark // limits.width_ms
-    counted = {last // limits.width_ms: [count, last] for count, last in buckets}
-    for time in times:
-        count, last = counted.get(time // limits.width_ms, (0, time))
-        counted[time // limits.width_ms] = [count + 1, max(last, time)]
-    return [bucket for number, bucket in counted.items() if number >= first_open]
-
-
-def _times_by(chunks: Iterable[pd.DataFrame], keys: list[str]) -> dict[tuple, list[int]]:
-    times = defaultdict(list)
-    for chunk in chunks:
-        senders = zip(*(chunk[key].tolist() for key in keys))
-        for sender, time in zip(senders, chunk["event_time"].tolist()):
-            times[sender].append(time)
-    return times
-
-
-def _as_frame(rows: list[tuple], schema: str) -> pd.DataFrame:
-    """Rows as Python objects, so that a column with nulls doesn't turn its integers into floats."""
-    names = [field.split()[0] for field in schema.split(",")]
-    return pd.DataFrame(rows, columns=names, dtype=object)
-
-
-def _load_hosts(state: GroupState, state_groups: int) -> dict[str | None, tuple]:
-    if not state.exists:
-        return {}
-    saved_groups, ips, *fields = state.get
-    if saved_groups != state_groups:
-        raise ValueError(f"this checkpoint can only be resumed with state_groups={saved_groups}")
-    return dict(zip(ips, zip(*fields)))
-
-
-def _save_hosts(state: GroupState, state_groups: int, hosts: dict[str | None, tuple]) -> None:
-    if hosts:
-        state.update((state_groups, list(hosts), *map(list, zip(*hosts.values()))))
-    elif state.exists:
-        state.remove()
+def _thinned(times: DataFrame, limits: Limits) -> DataFrame:
+    return times.mapInPandas(partial(host_groups.thin_out, limits), times.schema)

@@ -35,6 +35,15 @@ def spark(tmp_path_factory) -> SparkSession:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_state_groups():
+    """Spreads even the tests' few hosts over several state groups and partitions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("burstwatch.streaming.verdicts._HOSTS_PER_GROUP", 700)
+        patch.setattr("burstwatch.streaming.job._FEWEST_ROWS_PER_PARTITION", 2_000)
+        yield
+
+
 @pytest.fixture
 def settings(spark):
     """Sets session settings for the length of one test."""

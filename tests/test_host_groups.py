@@ -1,0 +1,53 @@
+"""Thinning out a host's times and keeping only a summary of them never changes its verdict."""
+
+from __future__ import annotations
+
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from burstwatch import Limits
+from burstwatch.streaming.host_groups import SlidingHost, TumblingHost, thin_out
+from tests import brute_force
+
+LIMITS = st.builds(
+    Limits,
+    min_events=st.integers(1, 5),
+    width_ms=st.integers(1, 8),
+    retention_ms=st.integers(8, 30),
+    ban_ms=st.integers(1, 30),
+    lateness_ms=st.integers(0, 40),
+)
+# Batches, each as the portions of times that different tasks hold.
+PORTIONS = st.lists(st.lists(st.integers(-5, 45), min_size=1, max_size=15), min_size=1, max_size=2)
+BATCHES = st.lists(PORTIONS, max_size=5)
+
+
+def thinned(portions: list[list[int]], limits: Limits) -> list[int]:
+    frames = (pd.DataFrame({"ip": None, "event_time": times}) for times in portions)
+    return [time for part in frames for time in next(thin_out(limits, [part]))["event_time"]]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(LIMITS, BATCHES)
+def test_sliding(limits, batches):
+    host, seen = SlidingHost(), []
+    for number, portions in enumerate(batches):
+        seen += sum(portions, [])
+        host = host.after(number, thinned([thinned(portions, limits)], limits), limits)
+        assert host.is_bot == brute_force.sliding(seen, limits)
+        assert host.recent_clicks[-1] == max(seen)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(LIMITS, BATCHES)
+def test_tumbling(limits, batches):
+    host, seen, watermark = TumblingHost(), [], 0
+    for portions in batches:
+        if admitted := [time for time in sum(portions, []) if time > watermark]:
+            seen += admitted
+            decisive = [time for time in thinned(portions, limits) if time > watermark]
+            host = host.after(watermark, decisive, limits)
+            assert (host.detection_time is not None) == brute_force.tumbling(seen, limits)
+            assert host.last_seen == max(seen)
+            watermark = max(watermark, max(seen) - limits.lateness_ms)
