@@ -33,7 +33,8 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """An array with one struct of ``fields`` (DDL), or an empty array if the text doesn't fit.
 
     The text must be exactly one standard JSON object. A field declared as a string takes any
-    value, as compact JSON text.
+    value, as compact JSON text. The parser refuses about a thousand levels of nesting, or digits
+    in a number.
     """
     return _sole_value(as_column(text), f"struct<{fields}, seal: string>")
 

@@ -76,18 +76,24 @@ def decisive_times(events: DataFrame, limits: Limits, *also_per: str) -> DataFra
     return top_per_key(times, keys, [F.desc("event_time")], limits.min_events).drop("place")
 
 
-def sliding_verdicts(batched: DataFrame, limits: Limits) -> DataFrame:
+def sliding_verdicts(
+    batched: DataFrame, limits: Limits, decisive: DataFrame | None = None
+) -> DataFrame:
     """The sliding rule's verdict per host and batch, with events arriving in any order.
 
     Returns ``ip``, ``batch_start``, ``events``, ``last_seen`` and ``is_bot``.
 
     Every burst lies within two neighbouring buckets, so each such pair replays its own arrivals.
     A pair receives at most ``2 * min_events`` times per batch.
+
+    Args:
+        decisive: The events' ``decisive_times`` per batch, if the caller has them at hand.
     """
+    if decisive is None:
+        decisive = decisive_times(batched, limits, "batch_start")
     bucket = slot("event_time", limits.width_ms)
     pairs = (
-        decisive_times(batched, limits, "batch_start")
-        .withColumn("pair", F.explode(F.array(bucket, F.try_subtract(bucket, F.lit(1)))))
+        decisive.withColumn("pair", F.explode(F.array(bucket, F.try_subtract(bucket, F.lit(1)))))
         .withColumn("in_pair", F.count("*").over(Window.partitionBy("ip", "pair")))
         .where(F.col("in_pair") >= limits.min_events)
         .groupBy("ip", "pair", "batch_start")
@@ -117,9 +123,9 @@ def flagged_batches(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("is_bot").select("ip", "batch_start", "is_bot")
 
 
-def apply_verdicts(batched: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Add ``is_bot``, the verdict of the event's host and batch. A missing verdict is false."""
-    labelled = attach(batched.drop("is_bot"), flagged, ["ip", "batch_start"])
+def apply_verdicts(events: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Add ``is_bot`` from the verdict that agrees in all its other columns, or else false."""
+    labelled = attach(events.drop("is_bot"), flagged, flagged.drop("is_bot").columns)
     return labelled.withColumn("is_bot", is_true("is_bot"))
 
 

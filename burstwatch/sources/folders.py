@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -83,7 +86,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller chose for a job's tables, or else a new one."""
-    return output or new_folder(spark, "output")
+    folder = output or new_folder(spark, "output")
+    _log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

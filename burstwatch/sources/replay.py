@@ -14,6 +14,8 @@ from burstwatch.sources.versioned import write_atomically
 
 _FEWEST_ROWS_PER_CORE = 5_000
 _MOST_ROWS_PER_CORE = 1_000_000
+# A stream lists its whole inbox at every trigger, so the inbox holds only this many deliveries.
+_INBOX_SIZE = 24
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -46,7 +48,9 @@ class Replay:
         self._rows = rows
         self._format = file_format
         root = Folder(rows.sparkSession, folder)
-        self._waiting, self._inbox = root / "waiting", root / "inbox"
+        self._waiting = root / "waiting"
+        self._inbox = root / "inbox"
+        self._processed = root / "processed"
         self._inbox.create()
 
         batches = max(1, longest_ms // batch_ms)
@@ -67,13 +71,25 @@ class Replay:
         reader = self._rows.sparkSession.readStream.format(self._format).schema(self._rows.schema)
         return reader.option("recursiveFileLookup", True).load(self._inbox.path)
 
-    def deliver(self, query: StreamingQuery, before: int | None = None) -> None:
-        """Pass the waiting deliveries, or those that start ``before`` a time, through the query."""
+    def deliver(self, query: StreamingQuery, before: int | None = None) -> bool:
+        """Pass the waiting deliveries, or those that start ``before`` a time, through the query.
+
+        Returns false if the inbox filled up first. Then stop the query, ``clear_inbox`` and go on.
+        """
         _catch_up(query)
-        for number in sorted(int(name.partition("=")[2]) for name in self._waiting.names()):
-            if before is None or number < before:
-                (self._waiting / f"delivery={number}").publish_as(self._inbox / f"at-{number}")
-                _catch_up(query)
+        starts = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
+        due = [start for start in starts if before is None or start < before]
+        room = max(0, _INBOX_SIZE - len(self._inbox.names()))
+        for start in due[:room]:
+            (self._waiting / f"delivery={start}").publish_as(self._inbox / f"at-{start}")
+            _catch_up(query)
+        return len(due) <= room
+
+    def clear_inbox(self) -> None:
+        """Set the processed deliveries aside. No query may be listing the inbox meanwhile."""
+        self._processed.create()
+        for name in self._inbox.names():
+            (self._inbox / name).publish_as(self._processed / name)
 
     def deliver_nothing(self, query: StreamingQuery) -> None:
         """Pass an empty delivery through the query, in which its last watermark takes effect."""
@@ -83,7 +99,7 @@ class Replay:
 
     def is_untouched(self) -> bool:
         """Whether nothing has been delivered yet."""
-        return not self._inbox.names()
+        return not self._inbox.names() and not self._processed.exists()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self._format).option("timestampFormat", _WITH_MICROSECONDS)

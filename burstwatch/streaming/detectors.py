@@ -23,7 +23,6 @@ from burstwatch.operators.batches import (
     with_batch,
 )
 from burstwatch.operators.host_state import bounded_states, encode_states, states_from_events
-from burstwatch.operators.hot_keys import attach
 from burstwatch.sources.sinks import Sink
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.intake import accepted, refused
@@ -69,12 +68,10 @@ def tumbling_detector(
     """
 
     def store(rows: DataFrame, verdicts: DataFrame, tag: str) -> None:
-        labelled = (
-            attach(accepted(rows), verdicts, ["ip"], "inner")
-            .where(F.col("event_time") > F.col("watermark_ms"))
-            .withColumn("event_time", as_timestamp("event_time"))
-        )
-        outputs.append(labelled.drop("watermark_ms"), rows, tag)
+        watermark = verdicts.agg(F.max("watermark_ms")).scalar()
+        admitted = accepted(rows).where(F.col("event_time") > watermark)
+        labelled = apply_verdicts(admitted, verdicts.where("is_bot").drop("watermark_ms"))
+        outputs.append(labelled.withColumn("event_time", as_timestamp("event_time")), rows, tag)
 
     verdict_stream = tumbling_verdict_stream(accepted(screened), limits, state_groups)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
@@ -108,7 +105,8 @@ def table_state_detector(
         )
         pooled = stored.unionByName(events.select(*stored.columns))
         with cached(decisive_times(pooled, limits, "batch_start")) as decisive:
-            with cached(flagged_batches(sliding_verdicts(decisive, limits))) as flagged:
+            verdicts = sliding_verdicts(decisive, limits, decisive)
+            with cached(flagged_batches(verdicts)) as flagged:
                 outputs.append(apply_verdicts(events, flagged), rows, tag)
             if keep_all_clicks:
                 advanced = states_from_events(pooled, limits)

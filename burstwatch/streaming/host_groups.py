@@ -136,16 +136,16 @@ def update_tumbling(
         if last_seen + limits.idle_ms >= watermark
     }
     admitted = (chunk[chunk["event_time"] > watermark] for chunk in chunks if len(chunk))
-    verdicts = []
+    verdicts = [(None, watermark, False)]
     for (ip,), times in _times_by(admitted, ["ip"]).items():
         hosts[ip] = hosts.get(ip, TumblingHost()).after(watermark, times, limits)
-        verdicts.append((ip, watermark, hosts[ip].detection_time is not None))
+        if hosts[ip].detection_time is not None:
+            verdicts.append((ip, watermark, True))
     _save_hosts(state, state_groups, hosts)
     if hosts:
         oldest_clock = min(host.last_seen for host in hosts.values())
         state.setTimeoutTimestamp(min(oldest_clock, LAST_TIMESTAMP_MS) + limits.idle_ms)
-    if verdicts:
-        yield _as_frame(verdicts, TUMBLING_VERDICT)
+    yield _as_frame(verdicts, TUMBLING_VERDICT)
 
 
 def _times_by(chunks: Chunks, keys: list[str]) -> dict[tuple, list[int]]:

@@ -66,10 +66,13 @@ class StreamJob:
         settings = {**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         partitions = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
         job = replace(self, settings=settings, most_partitions=partitions)
-        with _stopping(job.start(checkpoint)) as query:
-            replay.deliver(query, before)
-            if self.follows_watermark or replay.is_untouched():
-                replay.deliver_nothing(query)
+        while True:
+            with _stopping(job.start(checkpoint)) as query:
+                if replay.deliver(query, before):
+                    if self.follows_watermark or replay.is_untouched():
+                        replay.deliver_nothing(query)
+                    return
+            replay.clear_inbox()
 
     def _all_settings(self, checkpoint: str) -> dict[str, str]:
         """The job's settings, and defaults for state as far as the session has made no choice."""
@@ -99,7 +102,7 @@ def for_each_batch(
     def call(batch: DataFrame, batch_id: int) -> None:
         # A stateful query turns adaptive execution off, but joins need it to split hot keys.
         adaptive = {"spark.sql.adaptive.enabled": "true"}
-        with _session_settings(batch.sparkSession, adaptive), cached(batch):
+        with cached(batch), _session_settings(batch.sparkSession, adaptive):
             handle(batch, batch_tag(batch, batch_id))
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(call)

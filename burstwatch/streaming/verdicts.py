@@ -54,9 +54,11 @@ def sliding_verdict_stream(batched: DataFrame, limits: Limits, state_groups: int
 
 
 def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
-    """One row per host and micro-batch with events after that micro-batch's ``watermark_ms``.
+    """One row per host and micro-batch whose verdict is true.
 
-    A host's state is removed once the watermark is more than ``idle_ms`` past its clock.
+    Every group adds a row with a false verdict and no host, so that the micro-batch's
+    ``watermark_ms`` is known without any bots too. A host's state is removed once the watermark is
+    more than ``idle_ms`` past its clock.
     """
     times = events.select("ip", "event_time").where(F.col("event_time") > 0)
     watermarked = (

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from burstwatch import Limits
 from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window
-from burstwatch.plans import monitoring, streams
+from burstwatch.plans import ingest, monitoring, streams
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog
 from burstwatch.sources.versioned import VersionedTable
@@ -162,6 +162,15 @@ def test_a_json_replay_keeps_microseconds(spark, tmp_path):
     assert bag(spark.table("replayed")) == bag(rows)
 
 
+def test_a_replay_goes_on_after_its_inbox_has_filled_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("burstwatch.sources.replay._INBOX_SIZE", 2)
+    events = [event("a", T0 + 20 * MINUTE * n) for n in range(5)]
+    data_dir = write_tables(tmp_path / "data", recorded_events=events)
+    delivered = ingest.source_replay(spark, data_dir, output=str(tmp_path))
+    assert bag(delivered, "id", "batch_no") == {(row.id, n): 1 for n, row in enumerate(events, 1)}
+    assert len(list(tmp_path.glob("replay/inbox/*"))) == 1
+
+
 def test_dense_traffic_is_replayed_in_shorter_deliveries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("burstwatch.sources.replay._MOST_ROWS_PER_CORE", 2)
     cores = spark.sparkContext.defaultParallelism

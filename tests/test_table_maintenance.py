@@ -88,6 +88,11 @@ def test_a_missing_state_table_reads_as_empty(spark, tmp_path):
     assert states.isEmpty()
 
 
+def test_a_missing_event_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="recorded_events"):
+        state.host_state_snapshot(spark, str(tmp_path))
+
+
 def test_migrated_state_has_the_schema_of_the_bucket_table(spark, awkward_dir, tmp_path):
     state.migrate_state_to_buckets(spark, awkward_dir, output=str(tmp_path))
     expected = BUCKET_STATES.read(spark, awkward_dir).dtypes
