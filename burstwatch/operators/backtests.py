@@ -22,7 +22,7 @@ from burstwatch.operators.batches import (
     with_stream_clock,
 )
 from burstwatch.operators.bursts import count_ticks, find_bans, timed
-from burstwatch.operators.hot_keys import attach, with_earlier_maxima
+from burstwatch.operators.hot_keys import attach, look_up, with_earlier_maxima
 from burstwatch.operators.labels import bans_per_cell, label_causal
 from burstwatch.rules import SlidingRule, TumblingRule
 from burstwatch.sources.folders import materialize
@@ -67,7 +67,7 @@ def sweep_ban_lengths(events: DataFrame, limits: Limits, bans_ms: Sequence[int])
         for ban_ms in bans_ms
     }
     bans = materialize(bans_per_cell(events, rules)).withColumnRenamed("ban_start", "event_time")
-    suspects = attach(timed(events), bans.select("ip").distinct(), ["ip"], "left_semi")
+    suspects = look_up(timed(events), bans.select("ip").distinct(), ["ip"], "left_semi")
     timeline = (
         suspects.select("ip", "event_time", F.lit(1).alias("copies"))
         .unionByName(bans, allowMissingColumns=True)

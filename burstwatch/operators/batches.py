@@ -15,7 +15,7 @@ from burstwatch.functions.columns import is_true, let
 from burstwatch.functions.times import arrival_window, shifted, slot
 from burstwatch.limits import DAY_MS, Limits
 from burstwatch.operators.bursts import timed
-from burstwatch.operators.hot_keys import attach, top_per_key, with_earlier_maxima
+from burstwatch.operators.hot_keys import look_up, top_per_key, with_earlier_maxima
 from burstwatch.rules import SlidingRule
 from burstwatch.sources.folders import materialize
 
@@ -41,7 +41,7 @@ def with_stream_clock(batched: DataFrame) -> DataFrame:
     clocks = with_earlier_maxima(batches, [], "batch_start", ["newest"], block=DAY_MS).select(
         "batch_start", F.col("earlier_newest").alias("stream_clock")
     )
-    return attach(batched, materialize(clocks), ["batch_start"], "inner")
+    return look_up(batched, materialize(clocks), ["batch_start"], "inner")
 
 
 def watermark(lateness_ms: int) -> Column:
@@ -125,7 +125,7 @@ def flagged_batches(verdicts: DataFrame) -> DataFrame:
 
 def apply_verdicts(events: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add ``is_bot`` from the verdict that agrees in all its other columns, or else false."""
-    labelled = attach(events.drop("is_bot"), flagged, flagged.drop("is_bot").columns)
+    labelled = look_up(events.drop("is_bot"), flagged, flagged.drop("is_bot").columns)
     return labelled.withColumn("is_bot", is_true("is_bot"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.times import slot
 from burstwatch.limits import Limits
-from burstwatch.operators.hot_keys import attach, number_rows
+from burstwatch.operators.hot_keys import look_up, number_rows
 from burstwatch.rules import Rule
 from burstwatch.sources.folders import materialize
 
@@ -82,7 +82,7 @@ def latest_burst_events(
     ``rows_per_task`` events, they are numbered in pieces.
     """
     bursts = materialize(latest_bursts(events, limits))
-    inside = attach(events, bursts.drop("frame_events"), ["ip"], "inner").where(
+    inside = look_up(events, bursts.drop("frame_events"), ["ip"], "inner").where(
         F.col("event_time").between(F.col("anchor_time"), F.col("detection_time"))
     )
     if not bursts.where(F.col("frame_events") > rows_per_task).isEmpty():

@@ -7,6 +7,8 @@ never more rows than the retention has milliseconds:
     The time, in epoch ms.
 ``copies``
     The number of the host's events at that time.
+``age_ms``
+    The distance to the host's latest time.
 ``gap_ms``
     The distance to the previous distinct time; null for the first.
 """
@@ -20,8 +22,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import is_true, or_zero
 from burstwatch.limits import Limits
-from burstwatch.operators.bursts import count_ticks
-from burstwatch.operators.retention import retain_recent
+from burstwatch.operators.retention import recent_ticks
 
 
 def volume_rule(min_events: int) -> Column:
@@ -48,7 +49,7 @@ def apply_rules(events: DataFrame, rules: Mapping[str, Column], limits: Limits)
         for name, fires in rules.items()
     )
     return (
-        count_ticks(retain_recent(events, limits))
+        recent_ticks(events, limits)
         .withColumn("gap_ms", F.col("event_time") - F.lag("event_time").over(in_order))
         .groupBy("ip")
         .agg(

@@ -9,7 +9,7 @@ from burstwatch.functions.times import arrival_window, delay_ms, elapsed
 from burstwatch.limits import Limits
 from burstwatch.operators.batches import late_events
 from burstwatch.operators.bursts import host_peaks, timed
-from burstwatch.operators.hot_keys import attach, median
+from burstwatch.operators.hot_keys import attach, look_up, median
 from burstwatch.sources.folders import materialize
 
 # What a sender said. Rows that agree in these columns are copies of one event, whatever their ids.
@@ -54,7 +54,7 @@ def skewed_clocks(events: DataFrame, tolerance_ms: int, min_events: int) -> Data
         )
         .where((F.col("events") >= min_events) & F.col("direction").isNotNull())
     )
-    medians = median(attach(delays, hosts, ["ip"], "left_semi"), ["ip"], "delay")
+    medians = median(look_up(delays, hosts, ["ip"], "left_semi"), ["ip"], "delay")
     return attach(medians, hosts, ["ip"], "inner").select(
         "ip", "events", "min_delay_ms", delay.alias("median_delay_ms"), "max_delay_ms", "direction"
     )
@@ -70,10 +70,11 @@ def fast_clock_damage(batched: DataFrame, limits: Limits) -> DataFrame:
     victims = (
         late_events(batched, limits)
         .where(delay_ms() < limits.lateness_ms)
-        .select(
+        .groupBy(
             (F.col("watermark_ms") + limits.lateness_ms).alias("event_time"),
             F.struct("ip").alias("victim"),
         )
+        .agg(F.count("*").alias("dropped"))
     )
     arrival = F.struct("arrived_at", "ip", delay_ms().alias("delay"))
     pushers = batched.where(delay_ms() < 0).groupBy("event_time").agg(F.min(arrival).alias("first"))
@@ -82,7 +83,7 @@ def fast_clock_damage(batched: DataFrame, limits: Limits) -> DataFrame:
         .groupBy("first.ip")
         .agg(
             elapsed(F.min("first.delay"), F.lit(0)).alias("max_lead_ms"),
-            F.count("*").alias("dropped_events"),
+            F.sum("dropped").alias("dropped_events"),
             F.count_distinct("victim").alias("hosts_hit"),
         )
     )

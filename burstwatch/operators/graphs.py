@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from burstwatch.operators.hot_keys import attach
+from burstwatch.operators.hot_keys import look_up
 from burstwatch.sources.folders import materialize
 
 BYTES_PER_TASK = 128 * 2**20
@@ -60,7 +60,10 @@ def connected_components(links: DataFrame, bytes_per_task: int = BYTES_PER_TASK)
         leaders = stars.groupBy("node").agg(
             F.min(F.struct(_rank("other", seed), "other"))["other"].alias("component")
         )
-        components = leaders if components is None else _merged(components, "component", leaders)
+        if components is None:
+            components = leaders
+        else:
+            components = materialize(_merged(components, "component", leaders))
         links, size = stored(_merged(_merged(stars, "node", leaders), "other", leaders))
         if not size:
             return components
@@ -98,7 +101,7 @@ def bipartite_core(
         weighed = edges
         for side in (left, right):
             degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            weighed = attach(weighed, degrees, [side])
+            weighed = look_up(weighed, degrees, [side])
         portions = weighed.repartitionByRange(size // bytes_per_task + 1, right, left)
         edges = materialize(_per_portion(portions, peel, edges.schema))
         size, size_before = _size_in_bytes(edges), size
@@ -127,5 +130,5 @@ def _rank(node: str, seed: int) -> Column:
 def _merged(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where ``leaders`` has one."""
     names = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-    renamed = attach(rows, names, [column]).withColumn(column, F.coalesce("_leader", column))
+    renamed = look_up(rows, names, [column]).withColumn(column, F.coalesce("_leader", column))
     return renamed.drop("_leader")

@@ -17,8 +17,7 @@ from burstwatch.functions.times import elapsed
 from burstwatch.functions.wire import KEEP_NULL_FIELDS
 from burstwatch.limits import Limits
 from burstwatch.operators.batches import decisive_times
-from burstwatch.operators.bursts import count_ticks
-from burstwatch.operators.retention import retain_recent
+from burstwatch.operators.retention import host_clocks, recent_ticks, recent_times
 
 # The fields of state_json.
 _STORED_LAYOUT = (
@@ -52,7 +51,7 @@ def bounded_states(events: DataFrame, limits: Limits) -> DataFrame:
     All present and future verdicts are the same, and an entry's size has a bound: 1,220 times under
     the default limits.
     """
-    kept = decisive_times(retain_recent(events, limits), limits)
+    kept = decisive_times(recent_times(events, host_clocks(events), limits), limits)
     hosts = kept.groupBy("ip").agg(F.collect_list("event_time").alias("times"))
     return hosts.select("ip", _state_of(F.col("times"), limits))
 
@@ -149,8 +148,7 @@ def _usable_entry() -> Column:
 
 
 def _new_clicks(events: DataFrame, limits: Limits) -> DataFrame:
-    ticks = count_ticks(retain_recent(events, limits))
-    return ticks.groupBy("ip").agg(collect_times().alias("new_clicks"))
+    return recent_ticks(events, limits).groupBy("ip").agg(collect_times().alias("new_clicks"))
 
 
 def _state_of(times: Column, limits: Limits) -> Column:

@@ -17,15 +17,42 @@ BLOCK = 2**16
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that has one row, or a few, per key. Null keys match each other.
 
-    There is no hint: Spark broadcasts the summary if its size is under the session's threshold, and
-    otherwise shuffles both sides and splits the partitions of hot keys. Pass a materialized summary
-    to have that decided before the rows are shuffled.
+    A hot key is left to adaptive execution to split.
     """
     aliases = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach``, for rows of which any share may have the same key.
+
+    A summary under the session's broadcast threshold is broadcast, and the rows aren't shuffled.
+    Pass it materialized or cached, so that its size is known.
+
+    Beyond the threshold, each key with more than one task's share of the rows is salted, and its
+    facts are copied to every salt. There are fewer such keys than shuffle partitions.
+    """
+    spark = rows.sparkSession
+    planned_bytes = int(str(facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if planned_bytes <= spark._jconf.autoBroadcastJoinThreshold():
+        return attach(rows, F.broadcast(facts), keys, how)
+
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = sizes.agg(F.sum("_rows") / int(spark.conf.get("spark.sql.shuffle.partitions"))).scalar()
+    wanted = sizes.select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
+    hot_keys = F.broadcast(wanted.where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return attach(side, hot_keys, keys).withColumn("_salt", salt).drop("_salts")
+
+    # Unlike a random salt, this one is the same when a lost partition is computed again.
+    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    copied_facts = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(spread_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], places: int
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from burstwatch.functions.columns import is_true
 from burstwatch.functions.times import elapsed, slot
 from burstwatch.operators.bursts import count_ticks, find_bans, timed
-from burstwatch.operators.hot_keys import attach
+from burstwatch.operators.hot_keys import look_up
 from burstwatch.rules import Rule
 from burstwatch.sources.folders import materialize
 
@@ -40,7 +40,7 @@ def label_causal(
         for name in rules
     )
     unchanged = (column for column in events.columns if column not in rules)
-    return attach(placed, calendar, [host, "_cell"]).select(*unchanged, *labels)
+    return look_up(placed, calendar, [host, "_cell"]).select(*unchanged, *labels)
 
 
 def label_snapshot(events: DataFrame, rule: Rule) -> DataFrame:
@@ -53,7 +53,7 @@ def label_snapshot(events: DataFrame, rule: Rule) -> DataFrame:
         .agg((F.max("event_time") <= F.max("ban_end")).alias("_banned"))
         .where("_banned")
     )
-    labelled = attach(timed(events), materialize(bots), ["ip"])
+    labelled = look_up(timed(events), materialize(bots), ["ip"])
     return labelled.withColumn("is_bot", is_true("_banned")).drop("_banned")
 
 
@@ -89,7 +89,7 @@ def ban_periods(events: DataFrame, rule: Rule) -> DataFrame:
     )
     placed = timed(events).select("ip", "event_time", slot("event_time", cell_ms).alias("_cell"))
     return (
-        attach(placed, materialize(periods), ["ip", "_cell"], "inner")
+        look_up(placed, materialize(periods), ["ip", "_cell"], "inner")
         .where(F.col("event_time").between(F.col("ban_start"), F.col("ban_end")))
         .groupBy("ip", "ban_start", "ban_end")
         .agg(F.count("*").alias("events"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import or_zero
 from burstwatch.operators.graphs import bipartite_core, connected_components
-from burstwatch.operators.hot_keys import attach
+from burstwatch.operators.hot_keys import attach, look_up
 from burstwatch.sources.folders import materialize
 
 _STEPS_PER_PLAN = 5
@@ -30,17 +30,19 @@ def find_rings(results: DataFrame, min_attacks: int) -> DataFrame:
     )
     # Linking a url's attackers to one of them connects them as well as linking every two would.
     hubs = attacks.groupBy("url").agg(F.min("ip").alias("other"))
-    links = attach(attacks, hubs, ["url"], "inner").select(F.col("ip").alias("node"), "other")
+    links = look_up(attacks, hubs, ["url"], "inner").select(F.col("ip").alias("node"), "other")
     hosts = links.groupBy("node").agg(F.count_if(F.col("node") == F.col("other")).alias("hub_of"))
-    members = hosts.join(connected_components(links), "node", "left").select(
-        F.col("node").alias("ip"), F.coalesce("component", "node").alias("component"), "hub_of"
+    members = materialize(
+        hosts.join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumnRenamed("node", "ip")
     )
     rings = members.groupBy("component").agg(
         F.min("ip").alias("ring_id"),
         F.count("*").alias("ring_hosts"),
         F.sum("hub_of").alias("ring_urls"),
     )
-    return attach(members, rings, ["component"], "inner").drop("component", "hub_of")
+    return look_up(members, rings, ["component"], "inner").drop("component", "hub_of")
 
 
 def find_farm_core(events: DataFrame, min_clicks: int, min_ties: int) -> DataFrame:
@@ -77,7 +79,7 @@ def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFram
         .agg(F.bool_or("flagged").alias("known_bot"), F.count("*").alias("urls"))
         .withColumn("host", F.monotonically_increasing_id())
     )
-    by_host = attach(visits, hosts, ["ip"], "inner")
+    by_host = look_up(visits, hosts, ["ip"], "inner")
     pages = materialize(
         by_host.groupBy("url")
         .agg(F.count("*").alias("visitors"), F.count_if("known_bot").alias("bots"))
@@ -85,7 +87,7 @@ def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFram
     )
     # The steps run on numbers instead of long texts. They need no edges of known bots, because
     # those add a constant to each url.
-    others = attach(by_host.where(~F.col("known_bot")), pages, ["url"], "inner")
+    others = look_up(by_host.where(~F.col("known_bot")), pages, ["url"], "inner")
     edges = materialize(others.select("host", "page", "visitors", "bots"))
 
     scores = hosts.select("host", F.lit(0.0).alias("score"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import elapsed
+from burstwatch.functions.times import elapsed, slot
 from burstwatch.limits import Limits
-from burstwatch.operators.bursts import timed
-from burstwatch.operators.hot_keys import attach
+from burstwatch.operators.bursts import count_ticks, timed
+from burstwatch.operators.hot_keys import attach, look_up
+from burstwatch.sources.folders import materialize
 
 
 def host_clocks(events: DataFrame) -> DataFrame:
@@ -16,15 +17,29 @@ def host_clocks(events: DataFrame) -> DataFrame:
     return timed(events).groupBy("ip").agg(F.max("event_time").alias("last_seen"))
 
 
-def retain_recent(events: DataFrame, limits: Limits, clocks: DataFrame | None = None) -> DataFrame:
-    """The events within ``retention_ms`` of their host's clock, with that distance as ``age_ms``.
+def retain_recent(events: DataFrame, limits: Limits) -> DataFrame:
+    """The events within ``retention_ms`` of their host's clock, with the distance as ``age_ms``."""
+    clocked = look_up(timed(events), materialize(host_clocks(events)), ["ip"], "inner")
+    return _within_retention(clocked, limits)
 
-    Args:
-        clocks: The events' ``host_clocks``. Pass them materialized to spare wide rows a shuffle.
+
+def recent_times(times: DataFrame, clocks: DataFrame, limits: Limits) -> DataFrame:
+    """``retain_recent`` for rows of which a host has few per millisecond, such as ticks.
+
+    They meet their ``host_clocks`` by host and cell of time, which bounds the rows per key.
     """
-    return (
-        attach(timed(events), host_clocks(events) if clocks is None else clocks, ["ip"], "inner")
-        .withColumn("age_ms", elapsed("event_time", "last_seen"))
-        .where(F.col("age_ms") <= limits.retention_ms)
-        .drop("last_seen")
-    )
+    cell = slot("last_seen", limits.retention_ms)
+    last_cells = clocks.withColumn("cell", F.explode(F.array(cell, F.try_subtract(cell, F.lit(1)))))
+    placed = times.withColumn("cell", slot("event_time", limits.retention_ms))
+    clocked = attach(placed, last_cells, ["ip", "cell"], "inner").drop("cell")
+    return _within_retention(clocked, limits)
+
+
+def recent_ticks(events: DataFrame, limits: Limits) -> DataFrame:
+    """The ticks of the retained events: at most ``retention_ms + 1`` rows per host."""
+    return recent_times(count_ticks(events), host_clocks(events), limits)
+
+
+def _within_retention(clocked: DataFrame, limits: Limits) -> DataFrame:
+    aged = clocked.withColumn("age_ms", elapsed("event_time", "last_seen"))
+    return aged.where(F.col("age_ms") <= limits.retention_ms).drop("last_seen")

@@ -11,7 +11,7 @@ from burstwatch.functions.times import elapsed
 from burstwatch.limits import Limits
 from burstwatch.operators.buckets import count_buckets, with_bucket
 from burstwatch.operators.bursts import count_ticks, host_peaks, timed
-from burstwatch.operators.hot_keys import attach
+from burstwatch.operators.hot_keys import attach, look_up
 from burstwatch.sources.folders import materialize
 
 
@@ -58,7 +58,7 @@ def respelled_hosts(events: DataFrame, limits: Limits) -> DataFrame:
     spellings = timed(events).select("ip").distinct().withColumn("host", canonical_host("ip"))
     several = spellings.dropna().groupBy("host").count().where(F.col("count") > 1)
     aliases = materialize(attach(spellings, several, ["host"], "left_semi"))
-    sent = attach(events, aliases, ["ip"], "inner")
+    sent = look_up(events, aliases, ["ip"], "inner")
     apart = (
         host_peaks(count_ticks(sent), limits.width_ms, ["copies"])
         .groupBy(canonical_host("ip").alias("host"))

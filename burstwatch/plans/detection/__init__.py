@@ -12,8 +12,8 @@ from burstwatch.operators.decoding import decode, valid_events
 from burstwatch.operators.feed_audits import pooled_bursts
 from burstwatch.operators.hot_keys import number_rows
 from burstwatch.operators.profiles import activity_profiles
-from burstwatch.operators.retention import host_clocks, retain_recent
-from burstwatch.sources.folders import materialize, output_folder
+from burstwatch.operators.retention import retain_recent
+from burstwatch.sources.folders import output_folder
 from burstwatch.sources.tables import RECORDED_EVENTS, TOPIC_MESSAGES
 from burstwatch.sources.versioned import publish
 
@@ -73,8 +73,7 @@ def retain_recent_clicks(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
     """Keep the events that detection still needs: those within retention of their host's clock."""
-    events = RECORDED_EVENTS.read(spark, data_dir).drop("arrived_at")
-    return retain_recent(events, limits, materialize(host_clocks(events)))
+    return retain_recent(RECORDED_EVENTS.read(spark, data_dir).drop("arrived_at"), limits)
 
 
 def arrival_window_batches(

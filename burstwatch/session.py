@@ -9,9 +9,11 @@ def session_builder(app_name: str = "burstwatch") -> SparkSession.Builder:
     """A builder that leaves the master, the resources and the shared folder to the cluster."""
     return (
         SparkSession.builder.appName(app_name)
-        # Joins rely on adaptive execution to split the partitions of hot keys.
+        # Some joins rely on adaptive execution to split the partitions of hot keys.
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # With over 2,000 partitions, Spark would otherwise average the sizes that reveal them.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         # Recording the Python call site of every column would slow down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

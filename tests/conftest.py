@@ -3,27 +3,35 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from burstwatch.session import session_builder
+from burstwatch.sources.folders import Folder
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
+from tests.side_by_side import SideBySide
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(SideBySide(threads=6), "side_by_side")
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def application(request, tmp_path_factory):
     session = (
         session_builder("burstwatch tests")
-        .master("local[4]")
-        .config("spark.driver.memory", "4g")
+        .master("local[8]")
+        .config("spark.driver.memory", "6g")
         # Tests run each piece of generated code briefly, so optimizing it costs more than it gains.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -31,44 +39,55 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
     )
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session", autouse=True)
-def small_state_groups():
-    """Spreads even the tests' few hosts over several state groups and partitions."""
     with pytest.MonkeyPatch.context() as patch:
+        # Spread even the tests' few hosts over several state groups and partitions.
         patch.setattr("burstwatch.streaming.verdicts._HOSTS_PER_GROUP", 700)
         patch.setattr("burstwatch.streaming.job._FEWEST_ROWS_PER_PARTITION", 2_000)
-        yield
+        yield session
+        if plugin := request.config.pluginmanager.get_plugin("side_by_side"):
+            plugin.stop()
+    session.stop()
 
 
 @pytest.fixture
-def settings(spark):
-    """Sets session settings for the length of one test."""
-    previous = {}
-
-    def apply(changes: dict[str, str]) -> None:
-        for key, value in changes.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+def spark(application):
+    """A session whose settings and views no other test sees."""
+    return application.newSession()
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session")
+def crash_after():
+    """``crash_after(table, n)`` makes a job fail once, right after its n-th commit to the table."""
+    commits_left, publish_as = {}, Folder.publish_as
+
+    def publish_and_maybe_crash(folder: Folder, target: Folder) -> None:
+        publish_as(folder, target)
+        table = target.path.rpartition("/")[0]
+        if table in commits_left:
+            commits_left[table] -= 1
+            if commits_left[table] == 0:
+                raise ConnectionError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_as", publish_and_maybe_crash)
+        yield commits_left.__setitem__

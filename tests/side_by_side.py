@@ -1,17 +1,59 @@
-"""Overlapping slow, independent test cases. On small inputs a Spark job is mostly waiting."""
+"""A pytest plugin that overlaps the Spark tests. On small inputs a Spark job is mostly waiting.
+
+A test takes part if it needs nothing but its parameters, its own ``spark`` session, its own
+``tmp_path`` and the fixtures in ``SHARED``. All other tests run afterwards, one at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+SHARED = {"sample_dir", "awkward_dir", "empty_dir", "data_dirs", "crash_after"}
+
+
+class SideBySide:
+    def __init__(self, threads: int) -> None:
+        self._pool = ThreadPoolExecutor(threads)
+        self._outcomes: dict[pytest.Item, Future] = {}
+
+    def pytest_collection_modifyitems(self, items: list[pytest.Function]) -> None:
+        items.sort(key=lambda test: not _takes_part(test))
+
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_pyfunc_call(self, pyfuncitem: pytest.Function) -> bool | None:
+        if not _takes_part(pyfuncitem):
+            return None
+        if not self._outcomes:
+            for test in filter(_takes_part, pyfuncitem.session.items):
+                self._outcomes[test] = self._start(test, pyfuncitem.funcargs["request"])
+        self._outcomes[pyfuncitem].result()
+        return True
+
+    def stop(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def _start(self, test: pytest.Function, request: pytest.FixtureRequest) -> Future:
+        def value(fixture: str) -> object:
+            if fixture == "spark":
+                return request.getfixturevalue("application").newSession()
+            if fixture == "tmp_path":
+                return request.getfixturevalue("tmp_path_factory").mktemp("test")
+            return request.getfixturevalue(fixture)
+
+        fixtures = {name: value(name) for name in _fixtures(test)}
+        return self._pool.submit(test.function, **_parameters(test), **fixtures)
+
+
+def _parameters(test: pytest.Function) -> dict[str, object]:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - _parameters(test).keys()
+
 
-def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[object, Future]]:
-    """For a fixture: start ``work(case)`` for the ``case`` of each selected test that uses it."""
-    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    cases = dict.fromkeys(test.callspec.params["case"] for test in tests)
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(work, case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def _takes_part(test: pytest.Function) -> bool:
+    return {"spark"} <= _fixtures(test) <= {"spark", "tmp_path", *SHARED}

@@ -16,11 +16,11 @@ from burstwatch.operators.labels import label_causal
 from burstwatch.sources.tables import RECORDED_EVENTS
 from tests.builders import T0, bag
 
-MANY_SMALL_TASKS = {
-    "spark.sql.shuffle.partitions": "7",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+
+def use_many_small_tasks(spark, partitions: int = 7) -> None:
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def final_plan(rows) -> str:
@@ -28,9 +28,8 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def values(spark, settings):
-    settings(MANY_SMALL_TASKS)
+def keyed_values(spark):
+    use_many_small_tasks(spark)
     rng = random.Random(0)
     pairs = [(rng.choice([None, None, "", "a"]), rng.randrange(-300, 300)) for _ in range(500)]
     pairs += [("single", 5), ("two", 1), ("two", 99), *[("copies", 3)] * 300]
@@ -40,8 +39,8 @@ def values(spark, settings):
     return spark.createDataFrame(pairs, "key string, value bigint"), by_key
 
 
-def test_gaps_across_blocks(values):
-    rows, by_key = values
+def test_gaps_across_blocks(spark):
+    rows, by_key = keyed_values(spark)
     expected = Counter(
         (key, later - earlier)
         for key, ascending in by_key.items()
@@ -51,8 +50,8 @@ def test_gaps_across_blocks(values):
     assert Counter((key, gap) for key, gap, weight in gaps for _ in range(weight)) == expected
 
 
-def test_running_maxima_across_blocks(values):
-    rows, by_key = values
+def test_running_maxima_across_blocks(spark):
+    rows, by_key = keyed_values(spark)
     expected = Counter(
         (key, value, max((other % 97 for other in ascending if other < value), default=None))
         for key, ascending in by_key.items()
@@ -63,14 +62,14 @@ def test_running_maxima_across_blocks(values):
     assert bag(running, "key", "value", "earlier_score") == expected
 
 
-def test_median_across_blocks(values):
-    rows, by_key = values
+def test_median_across_blocks(spark):
+    rows, by_key = keyed_values(spark)
     expected = Counter((key, median_low(ascending)) for key, ascending in by_key.items())
     assert bag(hot_keys.median(rows, ["key"], "value", block=8)) == expected
 
 
-def test_row_numbers_across_pieces(values):
-    rows, by_key = values
+def test_row_numbers_across_pieces(spark):
+    rows, by_key = keyed_values(spark)
     expected = Counter(
         (key, value, number)
         for key, ascending in by_key.items()
@@ -79,8 +78,8 @@ def test_row_numbers_across_pieces(values):
     assert bag(hot_keys.number_rows(rows, ["key"], ["value"], "number")) == expected
 
 
-def test_a_large_burst_is_numbered_like_a_small_one(spark, awkward_dir, settings):
-    settings(MANY_SMALL_TASKS)
+def test_a_large_burst_is_numbered_like_a_small_one(spark, awkward_dir):
+    use_many_small_tasks(spark)
     events = RECORDED_EVENTS.read(spark, awkward_dir)
     in_pieces = bursts.latest_burst_events(events, Limits(), rows_per_task=1)
     assert bag(in_pieces) == bag(bursts.latest_burst_events(events, Limits()))
@@ -93,23 +92,38 @@ def test_events_are_not_shuffled_when_the_bans_are_few(spark, sample_dir):
     assert "hashpartitioning" not in plan
 
 
-def test_a_hot_host_is_split_when_the_bans_are_too_many_to_broadcast(spark, settings):
-    settings(
-        {
-            **MANY_SMALL_TASKS,
-            "spark.sql.shuffle.partitions": "20",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    events = spark.range(30_000, numPartitions=6).select(
+def flood(spark):
+    """Events of which a third come from the null host, within two milliseconds."""
+    return spark.range(30_000, numPartitions=6).select(
         F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("ip"),
         (F.col("id") % 2 + T0).alias("event_time"),
         F.sha2(F.col("id").cast("string"), 512).alias("url"),
     )
-    labelled = label_causal(events, {"is_bot": SlidingRule()})
-    assert "SortMergeJoin(skew=true)" in final_plan(labelled)
+
+
+def test_a_hot_host_is_salted_when_the_bans_are_too_many_to_broadcast(spark):
+    use_many_small_tasks(spark, 20)
+    labelled = label_causal(flood(spark), {"is_bot": SlidingRule()})
     assert bag(labelled, "is_bot") == {(True,): 10_000, (False,): 20_000}
+    per_task = bag(labelled.select(F.spark_partition_id().alias("task"), "is_bot"))
+    assert max(per_task.values()) <= 5_000
+
+
+def test_adaptive_execution_can_split_an_attached_summary(spark):
+    use_many_small_tasks(spark, 20)
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    events = flood(spark)
+    counted = hot_keys.attach(events, events.groupBy("ip").count(), ["ip"])
+    assert "SortMergeJoin(skew=true)" in final_plan(counted)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_changes_no_row(spark, how):
+    rows, _ = keyed_values(spark)
+    facts = spark.createDataFrame([(None, 1), (None, 2), ("two", 3)], "key string, fact int")
+    expected = bag(hot_keys.attach(rows, facts, ["key"], how))
+    assert bag(hot_keys.look_up(rows, facts, ["key"], how)) == expected
 
 
 def test_the_burst_search_reads_two_columns_and_combines_before_it_shuffles(spark, sample_dir):

@@ -1,31 +1,25 @@
 """Every job that has a SQL statement returns exactly what that statement does."""
 
-from itertools import product
-
 import pytest
 
 from burstwatch.plans import catalog
-from tests.side_by_side import run_ahead
 from tests.sql_check import differences
 
 JOBS = catalog.all_jobs()
 SQL = catalog.result_sql()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-
-    def compare(case):
-        tables, name = case
-        return differences(JOBS[name](spark, folders[tables]), SQL[name], folders[tables])
-
-    yield from run_ahead(request, compare)
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_agrees_with_its_sql(spark, data_dirs, tables, name):
+    data_dir = data_dirs[tables]
+    assert differences(JOBS[name](spark, data_dir), SQL[name], data_dir) == {}
 
 
-@pytest.mark.parametrize("case", list(product(["sample", "awkward", "empty"], SQL)), ids="-".join)
-def test_job_agrees_with_its_sql(comparisons, case):
-    assert comparisons[case].result() == {}
+@pytest.mark.parametrize("name", SQL)
+def test_job_agrees_with_its_sql_when_summaries_are_too_big_to_broadcast(spark, awkward_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert differences(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir) == {}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL)))

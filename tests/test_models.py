@@ -115,9 +115,9 @@ def test_early_warning_without_both_outcomes_to_learn_from(spark, tmp_path, trai
     assert [row["score"] for row in scored.collect()] == [pytest.approx(expected, abs=0.001)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_clusters_are_about_as_tight_as_the_best_of_many_runs(spark, request, tables, tmp_path):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_clusters_are_about_as_tight_as_the_best_of_many_runs(spark, data_dirs, tables, tmp_path):
+    data_dir = data_dirs[tables]
     hosts = behaviour(data_dir, RECORDED, "ip").query("events >= 5")
     assigned = investigation.host_behaviour_clusters(spark, data_dir, output=str(tmp_path))
     clustered = hosts.merge(assigned.toPandas(), validate="one_to_one")
@@ -140,9 +140,9 @@ def test_few_kinds_of_host_get_a_cluster_each(spark, tmp_path, sizes):
     assert set(clustered) == set(enumerate(sorted(set(sizes))))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_anomaly_scores_are_squared_mahalanobis_distances(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_anomaly_scores_are_squared_mahalanobis_distances(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     ordinary = behaviour(data_dir, LABELLED, "ip, hour_start").query("not flagged")[FEATURES]
     precision = np.linalg.inv(np.cov(ordinary.T, bias=True) + 0.001 * np.eye(3))
     hours = behaviour(data_dir, RECORDED, "ip, hour_start")

@@ -48,9 +48,10 @@ def test_core_of_a_random_graph(spark, bytes_per_task):
     assert bag(bipartite_core(rows, "ip", "url", 3, bytes_per_task)) == Counter(expected)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_click_farm_core(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize(("tables", "broadcast"), [("sample", "10m"), ("awkward", "-1")])
+def test_click_farm_core(spark, data_dirs, tables, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    data_dir = data_dirs[tables]
     ties = """
         SELECT ip, url FROM recorded_events WHERE event_type = 'click' AND ip NOT NULL AND url <> ''
         GROUP BY ALL HAVING count(DISTINCT id) >= 2"""

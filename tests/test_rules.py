@@ -41,19 +41,16 @@ EXTREMES = [
     for batch, time in enumerate([LONG_MIN, LONG_MIN + 1, 5, LONG_MAX - 1, LONG_MAX])
     for ip in ["everywhere", "low" if time < 0 else "high"] * 10
 ]
-
-
-@pytest.fixture(
-    params=[*((EVENTS, limits) for limits in LIMITS.values()), (EXTREMES, Limits())],
+for_each_case = pytest.mark.parametrize(
+    ("events", "limits"),
+    [*((EVENTS, limits) for limits in LIMITS.values()), (EXTREMES, Limits())],
     ids=[*LIMITS, "extreme times"],
 )
-def case(request, spark):
-    events, limits = request.param
-    return events, frame(spark, events), limits
 
 
-def test_causal_labels(case):
-    events, rows, limits = case
+@for_each_case
+def test_causal_labels(spark, events, limits):
+    rows = frame(spark, events)
     rules = {"sliding": SlidingRule(limits), "tumbling": TumblingRule(limits)}
     labelled = label_causal(rows, rules)
     for verdict in (brute_force.sliding, brute_force.tumbling):
@@ -65,8 +62,9 @@ def test_causal_labels(case):
     ("label", "verdict"),
     [(batches.label_sliding, brute_force.sliding), (batches.label_tumbling, brute_force.tumbling)],
 )
-def test_batched_labels(case, label, verdict):
-    events, rows, limits = case
+@for_each_case
+def test_batched_labels(spark, events, limits, label, verdict):
+    rows = frame(spark, events)
     labelled = label(batches.with_batch(rows, limits), limits)
     assert bag(labelled, "id", "is_bot") == brute_force.batched_labels(events, verdict, limits)
 
@@ -74,23 +72,25 @@ def test_batched_labels(case, label, verdict):
 @pytest.mark.parametrize(
     ("rule", "verdict"), [(SlidingRule, brute_force.sliding), (TumblingRule, brute_force.tumbling)]
 )
-def test_snapshot_labels(case, rule, verdict):
-    events, rows, limits = case
+@for_each_case
+def test_snapshot_labels(spark, events, limits, rule, verdict):
+    rows = frame(spark, events)
     hosts = brute_force.times_by_host(events)
     expected = {(ip, verdict(times, limits)): len(times) for ip, times in hosts.items()}
     assert bag(label_snapshot(rows, rule(limits)), "ip", "is_bot") == expected
 
 
-def test_streamed_sliding_labels(spark, case, tmp_path):
-    events, _, limits = case
+@for_each_case
+def test_streamed_sliding_labels(spark, events, limits, tmp_path):
     data_dir = write_tables(tmp_path, recorded_events=events)
     labelled = streams.stream_checkpoint_resume(spark, data_dir, limits=limits, delivery_ms=200_000)
     expected = brute_force.batched_labels(events, brute_force.sliding, limits)
     assert bag(labelled, "id", "is_bot") == expected
 
 
-def test_full_and_bounded_states_hold_the_final_verdict(case):
-    events, rows, limits = case
+@for_each_case
+def test_full_and_bounded_states_hold_the_final_verdict(spark, events, limits):
+    rows = frame(spark, events)
     hosts = brute_force.times_by_host(events)
     full = bag(host_state.states_from_events(rows, limits), "ip", "is_bot", "detection_time")
     assert {ip: is_bot for ip, is_bot, _ in full} == {
@@ -99,8 +99,9 @@ def test_full_and_bounded_states_hold_the_final_verdict(case):
     assert bag(host_state.bounded_states(rows, limits), "ip", "is_bot", "detection_time") == full
 
 
-def test_forward_frames(case):
-    events, rows, limits = case
+@for_each_case
+def test_forward_frames(spark, events, limits):
+    rows = frame(spark, events)
     expected = Counter()
     for ip, times in brute_force.times_by_host(events).items():
         for anchor in set(times):
@@ -109,8 +110,9 @@ def test_forward_frames(case):
     assert bag(bursts.forward_frames(bursts.count_ticks(rows), limits.width_ms)) == expected
 
 
-def test_ban_periods_hold_exactly_the_flagged_events_and_never_touch(case):
-    events, rows, limits = case
+@for_each_case
+def test_ban_periods_hold_exactly_the_flagged_events_and_never_touch(spark, events, limits):
+    rows = frame(spark, events)
     periods = list(bag(ban_periods(rows, SlidingRule(limits))))
     labels = brute_force.causal_labels(events, brute_force.sliding, limits)
     flagged = brute_force.times_by_host(row for row in events if (row.id, True) in labels)

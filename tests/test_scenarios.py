@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from typing import NamedTuple
 
 import pytest
@@ -11,7 +10,6 @@ from burstwatch import Limits
 from burstwatch.limits import DAY_MS
 from burstwatch.plans import labelling, streams
 from tests.builders import T0, bag, event, message, write_tables
-from tests.side_by_side import run_ahead
 
 BOT, HUMAN, DROPPED = True, False, None
 
@@ -58,8 +56,7 @@ RULE_OF_JOB = {
 }
 
 
-@pytest.fixture(scope="module")
-def scenario_dir(tmp_path_factory):
+def write_scenarios(folder):
     """All scenarios in one feed, a day apart, so that none meets the watermark of another."""
     events, arrived = [], T0
     for day, (name, scenario) in enumerate(SCENARIOS.items()):
@@ -68,27 +65,16 @@ def scenario_dir(tmp_path_factory):
             for offset, copies in batch.items():
                 time = T0 + day * DAY_MS + offset
                 events += [event(name, time, arrived, url=str(number)) for _ in range(copies)]
-    folder = tmp_path_factory.mktemp("scenarios")
     return write_tables(folder, recorded_events=events, topic_messages=map(message, events))
 
 
-@pytest.fixture(scope="module")
-def scenario_runs(request, spark, scenario_dir):
-    def label(job):
-        return bag(job(spark, scenario_dir, limits=Limits()), "ip", "url", "is_bot")
-
-    yield from run_ahead(request, label)
-
-
-@pytest.mark.parametrize("name", SCENARIOS)
-@pytest.mark.parametrize("case", RULE_OF_JOB)
-def test_scenario(scenario_runs, case, name):
-    rule, labelled = RULE_OF_JOB[case], scenario_runs[case].result()
-    scenario = SCENARIOS[name]
-    labels = getattr(scenario, rule) or scenario.sliding
-    expected = {
-        (name, str(number), label): sum(batch.values())
-        for number, (batch, label) in enumerate(zip(scenario.batches, labels, strict=True))
-        if label is not DROPPED
-    }
-    assert Counter({row: n for row, n in labelled.items() if row[0] == name}) == expected
+@pytest.mark.parametrize(("job", "rule"), RULE_OF_JOB.items())
+def test_scenarios(spark, tmp_path, job, rule):
+    labelled = job(spark, write_scenarios(tmp_path), limits=Limits())
+    expected = {}
+    for name, scenario in SCENARIOS.items():
+        labels = getattr(scenario, rule) or scenario.sliding
+        for number, (batch, label) in enumerate(zip(scenario.batches, labels, strict=True)):
+            if label is not DROPPED:
+                expected[name, str(number), label] = sum(batch.values())
+    assert bag(labelled, "ip", "url", "is_bot") == expected

@@ -14,16 +14,13 @@ from tests.sql_check import row_counts, run_sql
 DAY = 86_400_000
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def exact(sql: str, data_dir: str) -> dict:
     return dict(iter(row_counts(run_sql(sql, data_dir))))
 
 
-def test_delay_percentiles(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_delay_percentiles(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     delays = exact(
         """SELECT epoch_us(arrived_at) // 600000000 * 600000,
             list(epoch_us(arrived_at) // 1000 - event_time)
@@ -72,7 +69,9 @@ def test_site_reach_counts_a_returning_host_once(spark, tmp_path):
     )
 
 
-def test_screening_a_feed_finds_every_known_bot(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_screening_a_feed_finds_every_known_bot(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     sent = exact("SELECT ip, count(*) FROM recorded_events WHERE ip NOT NULL GROUP BY 1", data_dir)
     flagged = exact("SELECT ip, bool_or(is_bot) FROM labelled_events GROUP BY 1", data_dir)
     screened = reporting.approx_known_bot_filter(spark, data_dir).collect()

@@ -6,10 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from burstwatch.plans import catalog
-from burstwatch.sources.folders import Folder
 from tests.awkward_tables import awkward_tables
 from tests.builders import append_file
-from tests.side_by_side import run_ahead
 from tests.sql_check import differences
 
 JOBS = catalog.all_jobs()
@@ -35,35 +33,14 @@ CRASHES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def recoveries(request, spark, awkward_dir, tmp_path_factory):
-    commits_left, publish_as = {}, Folder.publish_as
-
-    def publish_and_maybe_crash(folder: Folder, target: Folder) -> None:
-        publish_as(folder, target)
-        table = target.path.rpartition("/")[0]
-        if table in commits_left:
-            commits_left[table] -= 1
-            if commits_left[table] == 0:
-                raise ConnectionError("simulated crash")
-
-    def crash_and_resume(case):
-        name, table, commit = case
-        output = str(tmp_path_factory.mktemp(name))
-        commits_left[f"{output}/{table}"] = commit
-        with pytest.raises((ConnectionError, StreamingQueryException), match="simulated crash"):
-            JOBS[name](spark, awkward_dir, output=output)
-        return differences(JOBS[name](spark, awkward_dir, output=output), SQL[name], awkward_dir)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_as", publish_and_maybe_crash)
-        yield from run_ahead(request, crash_and_resume)
+@pytest.mark.parametrize(("name", "table", "commit"), CRASHES)
+def test_a_crashed_job_resumes(spark, awkward_dir, tmp_path, crash_after, name, table, commit):
+    crash_after(f"{tmp_path}/{table}", commit)
+    with pytest.raises((ConnectionError, StreamingQueryException), match="simulated crash"):
+        JOBS[name](spark, awkward_dir, output=str(tmp_path))
     assert not spark.streams.active
-
-
-@pytest.mark.parametrize("case", CRASHES, ids=lambda case: "-".join(map(str, case)))
-def test_a_crashed_job_resumes(recoveries, case):
-    assert recoveries[case].result() == {}
+    resumed = JOBS[name](spark, awkward_dir, output=str(tmp_path))
+    assert differences(resumed, SQL[name], awkward_dir) == {}
 
 
 @pytest.mark.parametrize(
