@@ -12,6 +12,8 @@ from burstwatch.sources.folders import materialize
 
 # A key's values are cut into blocks of this many distinct integers.
 BLOCK = 2**16
+# Salted pieces are smaller than a task's share of the rows, because several can land in one task.
+_PIECES_PER_TASK = 4
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,8 +32,9 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     A summary under the session's broadcast threshold is broadcast, and the rows aren't shuffled.
     Pass it materialized or cached, so that its size is known.
 
-    Beyond the threshold, each key with more than one task's share of the rows is salted, and its
-    facts are copied to every salt. There are fewer such keys than shuffle partitions.
+    Beyond the threshold, each key with over a quarter of a task's share of the rows is salted, and
+    its facts are copied to every salt. There can't be more than four such keys per task, so their
+    list is always small enough to broadcast.
     """
     spark = rows.sparkSession
     planned_bytes = int(str(facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -39,8 +42,9 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
         return attach(rows, F.broadcast(facts), keys, how)
 
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = sizes.agg(F.sum("_rows") / int(spark.conf.get("spark.sql.shuffle.partitions"))).scalar()
-    wanted = sizes.select(*keys, F.ceil(F.col("_rows") / share).alias("_salts"))
+    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    piece = sizes.agg(F.sum("_rows") / pieces).scalar()
+    wanted = sizes.select(*keys, F.ceil(F.col("_rows") / piece).alias("_salts"))
     hot_keys = F.broadcast(wanted.where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -48,7 +52,8 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
         return attach(side, hot_keys, keys).withColumn("_salt", salt).drop("_salts")
 
     # Unlike a random salt, this one is the same when a lost partition is computed again.
-    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    numbers = (name for name, kind in rows.dtypes if kind == "bigint")
+    spread_rows = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
     copied_facts = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(spread_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
 
