@@ -60,6 +60,7 @@ def _run_live(arguments: argparse.Namespace) -> None:
         arguments.state_groups,
         f"{arguments.output}/{HOST_STATES.name}",
         no_rows(spark, HOST_STATES.schema),
+        arguments.by_arrival,
     )
     checkpoint = arguments.checkpoint or f"{arguments.output}/checkpoint"
     job.start(checkpoint, processingTime=f"{limits.batch_ms} milliseconds").awaitTermination()
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--output", required=True, help="shared folder for quarantine and state")
     live.add_argument("--checkpoint", help="default: OUTPUT/checkpoint")
     live.add_argument("--state-groups", type=int, default=256, help="about hosts / 10,000")
+    live.add_argument("--by-arrival", action="store_true", help="batch by the broker's timestamps")
     _add_limit_flags(live, Limits())
     return parser
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,11 @@ def fit_clusters(hosts: DataFrame, clusters: int, restarts: int = 8) -> DataFram
             return KMeans(k=clusters, weightCol="hosts", tol=0.02, seed=seed).fit(vectors)
 
         with ThreadPoolExecutor(restarts) as pool:
-            best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+            runs = [
+                pool.submit(inheritable_thread_target(hosts.sparkSession)(fit), seed)
+                for seed in range(restarts)
+            ]
+        best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]
     return hosts.sparkSession.range(1, numPartitions=1).select(
         F.lit(scaling[0]).alias("mean"),

@@ -36,7 +36,10 @@ def host_batches(batched: DataFrame) -> DataFrame:
 
 
 def with_stream_clock(batched: DataFrame) -> DataFrame:
-    """Add ``stream_clock``, the greatest event time of any host in earlier batches, or null."""
+    """Add ``stream_clock``, the greatest event time of any host in earlier batches, or null.
+
+    The one window that has no partitions sees a row per day of arrival.
+    """
     batches = batched.groupBy("batch_start").agg(F.max("event_time").alias("newest"))
     clocks = with_earlier_maxima(batches, [], "batch_start", ["newest"], block=DAY_MS).select(
         "batch_start", F.col("earlier_newest").alias("stream_clock")

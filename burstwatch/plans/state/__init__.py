@@ -43,7 +43,8 @@ def merge_host_state(
 ) -> DataFrame:
     """Catch a copy of the host state table up with recorded events.
 
-    The table remembers which files it has received, so a repeated run counts nothing twice.
+    The table remembers each set of files that it has received, so a repeated run counts nothing
+    twice. A folder that has gained files is another set, and would be added in full.
     """
     table = HOST_STATES.copy_in(spark, data_dir, output_folder(spark, output))
     events = RECORDED_EVENTS.read(spark, data_dir)
@@ -90,7 +91,8 @@ def merge_window_state(
 ) -> DataFrame:
     """Add recorded events to a copy of the bucket table, and test each bucket again.
 
-    The table remembers which files it has received, so a repeated run counts nothing twice.
+    The table remembers each set of files that it has received, so a repeated run counts nothing
+    twice. A folder that has gained files is another set, and would be added in full.
     """
     table = BUCKET_STATES.copy_in(spark, data_dir, output_folder(spark, output))
     events = RECORDED_EVENTS.read(spark, data_dir)

@@ -26,13 +26,19 @@ def live_detector(
     state_groups: int,
     state_path: str,
     first_states: DataFrame,
+    by_arrival: bool = False,
 ) -> StreamJob:
     """One of the ``DETECTORS`` on a stream of raw messages, with one batch per trigger.
 
     The table_state detector keeps its table at ``state_path``, starting from ``first_states`` if
     none is there yet. The other two keep ``state_groups`` groups of hosts in their checkpoint.
+
+    Args:
+        by_arrival: Cut the sliding rule's batches by the broker's timestamps instead. A backlog is
+            then labelled as if the detector had never stopped, and not as one large batch.
     """
-    messages = by_wall_clock(messages)
+    if not by_arrival:
+        messages = by_wall_clock(messages)
     if detector == "sliding":
         return sliding_detector(screen_strictly(messages), outputs, limits, state_groups)
     if detector == "tumbling":

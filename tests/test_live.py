@@ -26,7 +26,11 @@ def test_each_detector_runs_as_deployed(spark, tmp_path, detector):
     assert bag(stored, "ip", "is_bot") == LABELS
 
 
-def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("flags", "labels"),
+    [("", LABELS), ("--by-arrival", {**LABELS, ("bot", False): 19, ("bot", True): 1})],
+)
+def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch, flags, labels):
     records = frame(spark, MESSAGES, "topic_messages").selectExpr(
         "payload AS value",
         "int(partition_id) AS partition",
@@ -47,7 +51,8 @@ def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(StreamingQuery, "awaitTermination", catch_up_and_stop)
     cli.main(
         f"live sliding --brokers broker.example:9092 --kafka-option minPartitions=8 --batch-ms 200"
-        f" --output {tmp_path} --sink-format json --sink-option path={tmp_path}/results".split()
+        f" --output {tmp_path} --sink-format json --sink-option path={tmp_path}/results"
+        f" {flags}".split()
     )
     assert asked == {
         "format": "kafka",
@@ -56,7 +61,7 @@ def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch):
         "startingOffsets": "latest",
         "minPartitions": "8",
     }
-    assert bag(spark.read.json(str(tmp_path / "results")), "ip", "is_bot") == LABELS
+    assert bag(spark.read.json(str(tmp_path / "results")), "ip", "is_bot") == labels
 
 
 def test_the_cassandra_sink_appends_to_its_table(spark, monkeypatch):
