@@ -14,6 +14,8 @@ def session_builder(app_name: str = "burstwatch") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # With over 2,000 partitions, Spark would otherwise average the sizes that reveal them.
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        # A detector's micro-batch can use more generated classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of every column would slow down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
