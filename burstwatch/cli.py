@@ -103,6 +103,8 @@ def _add_job_flags(parser: argparse.ArgumentParser, job: catalog.Job) -> None:
             _add_limit_flags(parser, default)
         elif job.__annotations__[name] == "str | None":
             _add_flag(parser, name, default, metavar="FOLDER")
+        elif isinstance(default, bool):
+            _add_flag(parser, name, default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, tuple):
             _add_flag(parser, name, default, type=int, nargs="+")
         elif default is not None:

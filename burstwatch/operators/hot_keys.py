@@ -19,7 +19,8 @@ _PIECES_PER_TASK = 4
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that has one row, or a few, per key. Null keys match each other.
 
-    A hot key is left to adaptive execution to split.
+    A hot key is left to adaptive execution to split. It can, because a null-safe join shuffles both
+    sides afresh instead of reusing the summary's partitioning.
     """
     aliases = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -62,13 +62,15 @@ def stream_table_state_detect(
     *,
     limits: Limits = Limits(),
     delivery_ms: int = HOUR_MS,
+    keep_all_clicks: bool = False,
     state_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Label the topic by the sliding rule, with host state in a table that others can read.
 
     The table lies in ``state_dir``, or else in ``output``. If there is none yet, it starts as a
-    copy of the data folder's host states.
+    copy of the data folder's host states. Unless ``keep_all_clicks`` is set, an entry holds only
+    the times that can affect a verdict.
     """
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.read(spark, data_dir)
@@ -76,7 +78,7 @@ def stream_table_state_detect(
     results, outputs = _result_logs(spark, folder)
     states = _shared_states(spark, data_dir, state_dir or folder, limits)
     screened = intake.screen_strictly(replay.stream())
-    job = detectors.table_state_detector(screened, outputs, limits, states)
+    job = detectors.table_state_detector(screened, outputs, limits, states, keep_all_clicks)
     job.run_replay(replay, f"{folder}/checkpoint")
     return results.read().select(*_LABELLED_MESSAGE)
 

@@ -18,6 +18,7 @@ from burstwatch.sources.versioned import VersionedTable
 _BYTES_PER_CORE_AND_TRIGGER = 512 * 2**20
 # By default, Spark gives a task no less than this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# One task is done with this much sooner than a shuffle is.
 _TRIFLING_BYTES = 2**19
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -28,7 +29,9 @@ class SideBySide:
             return None
         if not self._outcomes:
             for test in filter(_takes_part, pyfuncitem.session.items):
-                self._outcomes[test] = self._start(test, pyfuncitem.funcargs["request"])
+                # A fixture that fails here fails again in that test's own setup, and is reported.
+                with suppress(Exception):
+                    self._outcomes[test] = self._start(test, pyfuncitem.funcargs["request"])
         self._outcomes[pyfuncitem].result()
         return True
 

@@ -12,6 +12,7 @@ from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window
 from burstwatch.plans import ingest, monitoring, streams
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog
+from burstwatch.sources.tables import HOST_STATES
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming import monitors
 from burstwatch.streaming.blind_clicks import BlindClickFinder
@@ -68,6 +69,29 @@ def test_a_flooding_host_leaves_little_state(spark, tmp_path):
     assert stored["botDetection"] == {"isBot": True, "detectionTime": T0 + 19_999}
 
 
+def test_the_detector_can_store_every_retained_time(spark, awkward_dir, tmp_path):
+    detector, keeper = str(tmp_path / "detector"), str(tmp_path / "keeper")
+    streams.stream_table_state_detect(spark, awkward_dir, keep_all_clicks=True, output=detector)
+    streams.stream_state_table_upsert(spark, awkward_dir, output=keeper)
+    stored = bag(HOST_STATES.read(spark, detector))
+    assert stored and stored == bag(HOST_STATES.read(spark, keeper))
+
+
+def test_a_consumer_enforces_the_bans_that_a_detector_stored(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        topic_messages=[message(event("bot", T0)) for _ in range(20)],
+        recorded_events=[event("bot", T0 + 599_999), event("bot", T0 + 600_000), event("new", T0)],
+    )
+    streams.stream_table_state_detect(spark, data_dir, output=str(tmp_path))
+    tagged = monitoring.stream_known_bot_tagging(spark, data_dir, state_dir=str(tmp_path))
+    assert bag(tagged, "event_time", "known_host", "ban_active") == {
+        (T0 + 599_999, True, True): 1,
+        (T0 + 600_000, True, False): 1,
+        (T0, False, False): 1,
+    }
+
+
 def test_table_state_outlives_its_checkpoint(spark, tmp_path):
     def run(name, events):
         data_dir = write_tables(tmp_path / name, topic_messages=map(message, events))
