@@ -1,6 +1,13 @@
 """Bot detection for advertising click streams, on stored tables and on live streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from burstwatch.limits import Limits
 from burstwatch.rules import SlidingRule, TumblingRule
 
 __all__ = ["Limits", "SlidingRule", "TumblingRule"]
+
+# Tasks carry the code they need with them, so the library needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

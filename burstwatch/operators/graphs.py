@@ -1,31 +1,34 @@
-"""Graph algorithms on tables of edges.
+"""Graph algorithms on tables of edges, whose nodes are texts or integers.
 
 Each pass deals the edges out to tasks in portions of bounded size, by ranges, so that a node with
 very many edges is split too. A task gets as far as its portion allows, and joins then reconcile the
 portions. Every pass ends in a written table, which cuts the lineage and survives lost executors.
+
+Tasks number their nodes with Arrow, which compares every byte of a text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from burstwatch.operators.hot_keys import look_up
-from burstwatch.sources.folders import materialize
+from burstwatch.sources.folders import Scratch
 
 BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_EDGE = 64
 
 
 def connected_components(links: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-    """For undirected ``links`` between the texts ``node`` and ``other``: each node's ``component``.
+    """For undirected ``links`` between ``node`` and ``other``: each node's ``component``.
 
     A component is named after an arbitrary member. A node that only links to itself is left out.
 
@@ -33,40 +36,32 @@ def connected_components(links: DataFrame, bytes_per_task: int = BYTES_PER_TASK)
     seen. That removes a constant share of the nodes, so even long chains need only a logarithmic
     number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
+    with Scratch() as scratch:
+
+        def stored(pairs: DataFrame) -> tuple[DataFrame, int]:
+            table = scratch.store(pairs.where(F.col("node") != F.col("other")).distinct())
+            return table, _size_in_bytes(table)
 
-    def least_connected(edges: pd.DataFrame) -> pd.DataFrame:
-        names = np.concatenate([edges["node"], edges["other"]])
-        ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
-        nodes = pd.Index(pd.unique(names[np.argsort(ranks)]))
-        ends = nodes.get_indexer(names).reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "other": nodes[root]})
-
-    def stored(pairs: DataFrame) -> tuple[DataFrame, int]:
-        table = materialize(pairs.where(F.col("node") != F.col("other")).distinct())
-        return table, _size_in_bytes(table)
-
-    links, size = stored(links.select("node", "other"))
-    components = None
-    for seed in count():
-        both_ways = links.union(links.select("other", "node"))
-        portions = both_ways.repartitionByRange(2 * size // bytes_per_task + 1, "node", "other")
-        ranked = portions.withColumns({f"{end}_rank": _rank(end, seed) for end in links.columns})
-        stars = materialize(_per_portion(ranked, least_connected, links.schema))
-        leaders = stars.groupBy("node").agg(
-            F.min(F.struct(_rank("other", seed), "other"))["other"].alias("component")
-        )
-        if components is None:
-            components = leaders
-        else:
-            components = materialize(_merged(components, "component", leaders))
-        links, size = stored(_merged(_merged(stars, "node", leaders), "other", leaders))
+        links, size = stored(links.select("node", "other"))
         if not size:
-            return components
+            return scratch.keep(links).toDF("node", "component")
+        for seed in count():
+            both_ways = links.union(links.select("other", "node"))
+            portions = both_ways.repartitionByRange(2 * size // bytes_per_task + 1, "node", "other")
+            ranks = {f"{end}_rank": _rank(end, seed) for end in links.columns}
+            stars = scratch.store(_per_portion(portions.withColumns(ranks), _stars, links.schema))
+            least = F.min(F.struct(_rank("other", seed), "other"))["other"]
+            leaders = scratch.store(stars.groupBy("node").agg(least.alias("component")))
+            spent = [links, stars]
+            if seed == 0:
+                components = leaders
+            else:
+                spent += [components, leaders]
+                components = scratch.store(_merged(components, "component", leaders))
+            links, size = stored(_merged(_merged(stars, "node", leaders), "other", leaders))
+            if not size:
+                return scratch.keep(components)
+            scratch.release(*spent)
 
 
 def bipartite_core(
@@ -77,49 +72,71 @@ def bipartite_core(
     A task knows the degrees at the start of the pass and lowers them as it drops edges. What other
     tasks drop meanwhile only lowers them further, so it never drops an edge of the core.
     """
-
-    def peel(portion: pd.DataFrame) -> pd.DataFrame:
-        lefts = pd.factorize(portion[left])[0]
-        rights = pd.factorize(portion[right])[0] + lefts.max() + 1
-        degree = np.zeros(rights.max() + 1, dtype=np.int64)
-        degree[lefts], degree[rights] = portion[f"{left}_degree"], portion[f"{right}_degree"]
-        neighbours = defaultdict(list)
-        for one, other in zip(lefts.tolist(), rights.tolist()):
-            neighbours[one].append(other)
-            neighbours[other].append(one)
-        weak = np.flatnonzero(degree < min_degree).tolist()
-        while weak:
-            for node in neighbours[weak.pop()]:
-                degree[node] -= 1
-                if degree[node] == min_degree - 1:
-                    weak.append(node)
-        return portion.loc[np.minimum(degree[lefts], degree[rights]) >= min_degree, [left, right]]
-
-    edges = materialize(edges.select(left, right))
-    size, size_before = _size_in_bytes(edges), None
-    while size != size_before:
-        weighed = edges
-        for side in (left, right):
-            degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            weighed = look_up(weighed, degrees, [side])
-        portions = weighed.repartitionByRange(size // bytes_per_task + 1, right, left)
-        edges = materialize(_per_portion(portions, peel, edges.schema))
-        size, size_before = _size_in_bytes(edges), size
-    return edges
+    peel = partial(_peel, left=left, right=right, min_degree=min_degree)
+    with Scratch() as scratch:
+        edges = scratch.store(edges.select(left, right))
+        size, size_before = _size_in_bytes(edges), None
+        while size != size_before:
+            weighed = before = edges
+            for side in (left, right):
+                degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+                weighed = look_up(weighed, degrees, [side])
+            portions = weighed.repartitionByRange(size // bytes_per_task + 1, right, left)
+            edges = scratch.store(_per_portion(portions, peel, edges.schema))
+            scratch.release(before)
+            size, size_before = _size_in_bytes(edges), size
+        return scratch.keep(edges)
+
+
+def _stars(edges: pa.Table) -> pa.Table:
+    """Link each node of a portion straight to the node of least rank that it is connected with."""
+    names = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks])
+    ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
+    nodes = names.take(np.argsort(ranks)).unique()
+    ends = pc.index_in(names, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return pa.table({"node": nodes, "other": nodes.take(root)})
+
+
+def _peel(edges: pa.Table, left: str, right: str, min_degree: int) -> pa.Table:
+    """Drop the edges of weak nodes, wave by wave. Each wave reads only its own nodes' edges."""
+    lefts, rights = (
+        edges[side].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        for side in (left, right)
+    )
+    rights = rights + lefts.max() + 1
+    degree = np.zeros(rights.max() + 1, dtype=np.int64)
+    degree[lefts], degree[rights] = edges[f"{left}_degree"], edges[f"{right}_degree"]
+    sources, targets = np.concatenate([lefts, rights]), np.concatenate([rights, lefts])
+    offsets = np.concatenate([[0], np.bincount(sources).cumsum()])
+    neighbours = pa.LargeListArray.from_arrays(offsets, targets[np.argsort(sources)])
+    weak = np.flatnonzero(degree < min_degree)
+    while len(weak):
+        touched, lost = np.unique(neighbours.take(weak).flatten(), return_counts=True)
+        was_strong = degree[touched] >= min_degree
+        degree[touched] -= lost
+        weak = touched[was_strong & (degree[touched] < min_degree)]
+    is_kept = np.minimum(degree[lefts], degree[rights]) >= min_degree
+    return edges.select([left, right]).filter(is_kept)
 
 
 def _per_portion(
-    edges: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType
+    edges: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
-    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if portion := list(chunks):
-            yield work(pd.concat(portion, ignore_index=True))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if portion := list(batches):
+            yield from work(pa.Table.from_batches(portion)).to_batches()
 
-    return edges.mapInPandas(run, schema)
+    return edges.mapInArrow(run, schema)
 
 
 def _size_in_bytes(edges: DataFrame) -> int:
-    row_size = sum(map(F.octet_length, edges.columns), F.lit(_BYTES_PER_EDGE))
+    texts = (name for name, kind in edges.dtypes if kind == "string")
+    row_size = sum(map(F.octet_length, texts), F.lit(_BYTES_PER_EDGE))
     return edges.agg(F.sum(row_size)).first()[0] or 0
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def uri(self) -> str:
+        """The path with its scheme, as libraries other than Spark need it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         return self._resolve()[0].getScheme() == "file"
 
@@ -97,9 +105,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the planner the true
     size of the rows, so that a join broadcasts them only if they are under the session's threshold.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, new_folder(spark, "scratch"))
-    scratch.create()
-    scratch.remove_at_exit()
-    rows.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return Scratch().store(rows)
+
+
+class Scratch:
+    """The intermediate tables of one computation, deleted when its ``with`` block ends.
+
+    Whatever is to outlive the block must go through ``materialize`` or ``keep``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, into a new table in the shared folder."""
+        spark = rows.sparkSession
+        folder = Folder(spark, new_folder(spark, "scratch"))
+        folder.create()
+        folder.remove_at_exit()
+        # Once the table is written, nothing reads the shuffle files that led to it.
+        with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+            rows.write.mode("append").parquet(folder.path)
+        table = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete stored tables that nothing needs any more."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table live until the application ends."""
+        del self._folders[table]
+        return table
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -6,23 +6,17 @@ microseconds. So one call serves a group of hosts, whose state holds them as par
 
 from __future__ import annotations
 
-import sys
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 from burstwatch.functions.times import LAST_TIMESTAMP_MS
 from burstwatch.limits import Limits
 
-# Tasks carry these two modules with them, so the library needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(sys.modules[Limits.__module__])
-
 SLIDING_STATE = """
     state_groups int, ip array<string>, recent_clicks array<array<bigint>>, is_bot array<boolean>,
     flagged_batch array<bigint>"""
