@@ -7,6 +7,7 @@ quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def result_sql(job: str) -> str:
+    """DuckDB SQL for the same result as a job gives on distinct ids, where SQL can state it."""
+    return (files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
 def approved_ids(labels: DataFrame) -> DataFrame:
     """The documents that some label calls good, and that none calls bad or toxic."""
     is_approved = (F.min("quality") == 1) & (F.count_if(F.col("toxic") == 1) == 0)
