@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ _INTEGER = r"\A-?[0-9]+\z"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _MAY_BE_OTHER_THAN_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?)\z)'
 _STRING_MARK = "s"
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_NUMBER_MARK = "n"
+_MARKED_TOKEN = rf'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}((?:[^"\\]++|\\.)*+")'
+_MAY_HOLD_FRACTION = r'\A(?:[\[{"]|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z)'
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -33,12 +40,33 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """An array with one struct of ``fields`` (DDL), or an empty array if the text doesn't fit.
 
     The text must be exactly one standard JSON object. A field declared as a string takes any
-    value, as compact JSON text. The parser refuses about a thousand levels of nesting, or digits
-    in a number.
+    value, as compact JSON text, in which a fraction has passed through a double. The parser refuses
+    about a thousand levels of nesting, or digits in a number.
     """
     return _sole_value(as_column(text), f"struct<{fields}, seal: string>")
 
 
+def with_numbers_as_written(text: Column, values: dict[str, Column]) -> Column:
+    """An array of the top-level fields that ``parse_object`` read as ``values``, without rounding.
+
+    Only where a value may hold a fraction is the text parsed again, with its numbers in quotes.
+    """
+
+    def unmarked(value: Column) -> Column:
+        is_scalar = F.left(value, F.lit(1)).isin(_STRING_MARK, _NUMBER_MARK)
+        nested = F.regexp_replace(value, _MARKED_TOKEN, "$1$2$3")
+        return F.when(is_scalar, F.substr(value, F.lit(2))).otherwise(nested)
+
+    def second_look(parsed: Column) -> Column:
+        return F.transform(F.array(*(parsed[_STRING_MARK + name] for name in values)), unmarked)
+
+    as_read = F.array(*values.values())
+    marked = F.regexp_replace(_mark_strings(text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    exact = let(F.from_json(marked, _marked_fields(values)), second_look)
+    in_doubt = F.exists(as_read, lambda value: value.rlike(_MAY_HOLD_FRACTION))
+    return F.when(in_doubt, exact).otherwise(as_read)
+
+
 def are_strings(text: Column, values: dict[str, Column]) -> Column:
     """Whether the top-level fields, which ``parse_object`` read as ``values``, are JSON strings.
 
@@ -52,8 +80,7 @@ def are_strings(text: Column, values: dict[str, Column]) -> Column:
     in_doubt = F.lit(False)
     for value in values.values():
         in_doubt |= value.rlike(_MAY_BE_OTHER_THAN_STRING)
-    marked_fields = ", ".join(f"`{_STRING_MARK}{name}` string" for name in values)
-    second_look = let(F.from_json(_mark_strings(text), marked_fields), check_marked)
+    second_look = let(F.from_json(_mark_strings(text), _marked_fields(values)), check_marked)
     return F.when(in_doubt, second_look).otherwise(True)
 
 
@@ -109,6 +136,10 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
 
 
+def _marked_fields(names: Iterable[str]) -> str:
+    return ", ".join(f"`{_STRING_MARK}{name}` string" for name in names)
+
+
 def _kind_of_marked(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

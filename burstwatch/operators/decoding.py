@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.columns import unpacked
+from burstwatch.functions.columns import let, unpacked
 from burstwatch.functions.json_text import (
     are_strings,
     field_kinds,
     parse_object,
     utf8_text,
     whole_number,
+    with_numbers_as_written,
 )
 
 # The top-level fields of a message, in the order in which senders write them.
@@ -37,7 +38,7 @@ _PLAIN_MESSAGE = (
 )
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_FRACTION = r"\A\d+\.\d+(?:E\d\d?)?\z"
+_FRACTION = r"\A(\d+)(?=[.eE])(?:\.(\d+))?(?:[eE]\+?(\d\d?))?\z"
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -82,13 +83,16 @@ def recover_times(refused: DataFrame) -> DataFrame:
     milliseconds with a ``fraction``, which is cut off.
     """
     text, fields = utf8_text("payload"), F.col("_fields")
-    written = fields["event_time"]
+    as_written = with_numbers_as_written(text, {"event_time": fields["event_time"]})
+    written = F.col("_written")
     as_date = F.unix_millis(F.when(written.rlike(_ISO_INSTANT), written).try_cast("timestamp"))
-    as_fraction = F.floor(F.when(written.rlike(_FRACTION), written).try_cast("decimal(38, 20)"))
-    event_time = F.coalesce(as_date, as_fraction.try_cast("bigint"))
+    whole, fraction, exponent = (F.regexp_extract(written, _FRACTION, part) for part in (1, 2, 3))
+    moved_digits = F.rpad(fraction, F.lpad(exponent, 2, "0").cast("int"), "0")
+    event_time = F.coalesce(as_date, F.concat(whole, moved_digits).try_cast("bigint"))
     return (
         refused.where(F.col("error") == WRONG_TYPE)
         .withColumn("_fields", F.explode(parse_object(text, _WIRE_LAYOUT)))
+        .withColumn("_written", F.explode(as_written))
         .where(event_time.isNotNull() & are_strings(text, _text_fields(fields)))
         .select(
             *refused.drop("payload", "error").columns,
@@ -146,8 +150,10 @@ def _from_fields(text: Column, fields: Column) -> Column:
         .when(F.exists(F.array(*(fields[name] for name in WIRE_FIELDS)), F.isnull), MISSING_FIELD)
         .when(event_time.isNull() | ~are_strings(text, _text_fields(fields)), WRONG_TYPE)
     )
-    is_object = fields.isNotNull()
-    return _decoded(fields["type"], fields["ip"], event_time, fields["url"], is_object, error)
+    return let(
+        with_numbers_as_written(text, _text_fields(fields)),
+        lambda texts: _decoded(texts[0], texts[1], event_time, texts[2], fields.isNotNull(), error),
+    )
 
 
 def _text_fields(fields: Column) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import uuid
 from collections import Counter
@@ -68,6 +69,31 @@ def test_huge_and_deep_messages_do_not_fail_the_job(spark):
     }
 
 
+def test_numbers_keep_the_digits_that_the_sender_wrote(spark):
+    values = ["1e400", "-0.10", "0.12345678901234567890123", "12345678.5", "true"]
+    values += ['[1.50,"n2.50","\\"3.0",{"s4.0":-5E-1,"":null}]']
+    payloads = [f'{{"a\\"1.0": 2.0, "ip": {value}, "url": "1.50"}}'.encode() for value in values]
+    decoded = decode(frame(spark, map(raw_message, payloads), "topic_messages"))
+    assert bag(decoded, "event_type", "ip", "url") == {(None, text, "1.50"): 1 for text in values}
+
+
+def test_rejected_times_are_recovered_without_rounding(spark, tmp_path):
+    recovered = {
+        "1704067200123.99999": (T0 + 123, "fraction"),
+        '"1704067200123.999999999999999999999999"': (T0 + 123, "fraction"),
+        "1.7040672001239E+12": (T0 + 123, "fraction"),
+        "5e3": (5_000, "fraction"),
+        '"2024-01-01T01:00:00.0079+01:00"': (T0 + 7, "date"),
+    }
+    lost = ["7", "1e400", "1e19", "-1.5", '"2024-01-01T00:00:00"', '"2024-02-30T00:00:00Z"', "[1.5]"]
+    fields = ({"type": "t", "ip": "i", "url": written} for written in [*recovered, *lost])
+    payloads = (f'{json.dumps(own)[:-1]}, "event_time": {own["url"]}}}'.encode() for own in fields)
+    data_dir = write_tables(tmp_path, topic_messages=map(raw_message, payloads))
+    assert bag(ingest.recover_rejected_times(spark, data_dir), "url", "event_time", "time_form") == {
+        (written, *outcome): 1 for written, outcome in recovered.items()
+    }
+
+
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
     rng = random.Random(0)
     alphabet = b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
