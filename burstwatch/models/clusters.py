@@ -36,7 +36,7 @@ def fit_clusters(hosts: DataFrame, clusters: int, restarts: int = 8) -> DataFram
         vectors = points.select(array_to_vector("point").alias("features"), "hosts")
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, weightCol="hosts", tol=0.02, seed=seed).fit(vectors)
+            return KMeans(k=clusters, weightCol="hosts", seed=seed).fit(vectors)
 
         with ThreadPoolExecutor(restarts) as pool:
             runs = [
