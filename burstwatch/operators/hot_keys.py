@@ -14,6 +14,8 @@ from burstwatch.sources.folders import materialize
 BLOCK = 2**16
 # Salted pieces are smaller than a task's share of the rows, because several can land in one task.
 _PIECES_PER_TASK = 4
+# A key with fewer rows is never worth salting.
+HOT_ROWS = 10_000
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,7 +29,18 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes. It is measured if the rows are materialized or cached."""
+    return int(str(rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_count: str | None = None,
+) -> DataFrame:
     """``attach``, for rows of which any share may have the same key.
 
     A summary under the session's broadcast threshold is broadcast, and the rows aren't shuffled.
@@ -36,13 +49,19 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     Beyond the threshold, each key with over a quarter of a task's share of the rows is salted, and
     its facts are copied to every salt. There can't be more than four such keys per task, so their
     list is always small enough to broadcast.
+
+    Args:
+        row_count: A column of the facts, one per key, with the number of that key's rows. It saves
+            a pass over the rows to count them, and is left out of the result.
     """
     spark = rows.sparkSession
-    planned_bytes = int(str(facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if planned_bytes <= spark._jconf.autoBroadcastJoinThreshold():
+    if row_count:
+        sizes, facts = facts.select(*keys, F.col(row_count).alias("_rows")), facts.drop(row_count)
+    if planned_bytes(facts) <= spark._jconf.autoBroadcastJoinThreshold():
         return attach(rows, F.broadcast(facts), keys, how)
 
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if not row_count:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     piece = sizes.agg(F.sum("_rows") / pieces).scalar()
     wanted = sizes.select(*keys, F.ceil(F.col("_rows") / piece).alias("_salts"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from burstwatch.functions.columns import is_true
 from burstwatch.functions.times import elapsed, slot
 from burstwatch.operators.bursts import count_ticks, find_bans, timed
-from burstwatch.operators.hot_keys import look_up
+from burstwatch.operators.hot_keys import HOT_ROWS, look_up
 from burstwatch.rules import Rule
 from burstwatch.sources.folders import materialize
 
@@ -45,15 +45,15 @@ def label_causal(
 
 def label_snapshot(events: DataFrame, rule: Rule) -> DataFrame:
     """Add ``is_bot``: is the event's host banned as of the latest of all its events?"""
-    ticks = count_ticks(events)
-    bots = (
-        find_bans(ticks, {"ban_end": rule})
+    is_banned = F.max("event_time") <= F.max("ban_end")
+    notable = (
+        find_bans(count_ticks(events), {"ban_end": rule})
         .unionByName(timed(events).select("ip", "event_time"), allowMissingColumns=True)
         .groupBy("ip")
-        .agg((F.max("event_time") <= F.max("ban_end")).alias("_banned"))
-        .where("_banned")
+        .agg(is_banned.alias("_banned"), F.count("event_time").alias("_events"))
+        .where(F.col("_banned") | (F.col("_events") >= HOT_ROWS))
     )
-    labelled = look_up(timed(events), materialize(bots), ["ip"])
+    labelled = look_up(timed(events), materialize(notable), ["ip"], row_count="_events")
     return labelled.withColumn("is_bot", is_true("_banned")).drop("_banned")
 
 

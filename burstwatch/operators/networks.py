@@ -5,12 +5,12 @@ Hosts are never paired with each other. A popular url costs as many rows as it h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import or_zero
 from burstwatch.operators.graphs import bipartite_core, connected_components
-from burstwatch.operators.hot_keys import attach, look_up
+from burstwatch.operators.hot_keys import HOT_ROWS, look_up
 from burstwatch.sources.folders import materialize
 
 _STEPS_PER_PLAN = 5
@@ -65,11 +65,14 @@ def find_farm_core(events: DataFrame, min_clicks: int, min_ties: int) -> DataFra
     )
 
 
-def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFrame:
+def spread_suspicion(
+    results: DataFrame, steps: int, damping: float, edges_per_salt: int = HOT_ROWS
+) -> DataFrame:
     """Score hosts by their closeness to known bots: ``ip``, ``known_bot``, ``urls`` and ``score``.
 
     Known bots stay at 1 and all others start at 0. In each step a url takes the mean score of its
-    hosts, and then a host takes ``damping`` times the mean score of its urls.
+    hosts, and then a host takes ``damping`` times the mean score of its urls. The edges of a busy
+    host or a popular url are salted into pieces of about ``edges_per_salt``.
     """
     visits = materialize(
         _visits(results).groupBy("ip", "url").agg(F.bool_or("is_bot").alias("flagged"))
@@ -88,24 +91,35 @@ def spread_suspicion(results: DataFrame, steps: int, damping: float) -> DataFram
     # The steps run on numbers instead of long texts. They need no edges of known bots, because
     # those add a constant to each url.
     others = look_up(by_host.where(~F.col("known_bot")), pages, ["url"], "inner")
-    edges = materialize(others.select("host", "page", "visitors", "bots"))
 
-    scores = hosts.select("host", F.lit(0.0).alias("score"))
+    def salts(degree: str) -> Column:
+        return F.ceil(F.col(degree) / edges_per_salt)
+
+    host_salt = F.pmod(F.xxhash64("page"), salts("urls")).alias("host_salt")
+    page_salt = F.pmod(F.xxhash64("host"), salts("visitors")).alias("page_salt")
+    edges = others.select("host", "page", "urls", "visitors", "bots", host_salt, page_salt)
+    edges = materialize(edges)
+
+    def on_edges(scores: DataFrame, node: str, degree: str) -> DataFrame:
+        every_salt = F.explode(F.sequence(F.lit(0), salts(degree) - 1)).alias(f"{node}_salt")
+        return edges.join(scores.select(node, "score", every_salt), [node, f"{node}_salt"])
+
+    scores = hosts.select("host", "urls", F.lit(0.0).alias("score"))
     for step in range(1, steps + 1):
         page_scores = (
-            attach(edges, scores, ["host"], "inner")
-            .groupBy("page")
-            .agg(((F.max("bots") + F.sum("score")) / F.max("visitors")).alias("score"))
+            on_edges(scores, "host", "urls")
+            .groupBy("page", "visitors", "bots")
+            .agg(((F.col("bots") + F.sum("score")) / F.col("visitors")).alias("score"))
         )
         scores = (
-            attach(edges, page_scores, ["page"], "inner")
-            .groupBy("host")
+            on_edges(page_scores, "page", "visitors")
+            .groupBy("host", "urls")
             .agg((damping * F.avg("score")).alias("score"))
         )
         if step % _STEPS_PER_PLAN == 0 and step < steps:
             scores = materialize(scores)
     score = F.when(F.col("known_bot"), 1.0).otherwise(or_zero("score"))
-    return hosts.join(scores, "host", "left").withColumn("score", score).drop("host")
+    return hosts.join(scores.drop("urls"), "host", "left").withColumn("score", score).drop("host")
 
 
 def _visits(events: DataFrame) -> DataFrame:

@@ -55,17 +55,18 @@ def respelled_hosts(events: DataFrame, limits: Limits) -> DataFrame:
     Returns ``host``, its ``spellings`` and ``events``, the peak of its busiest spelling and of all
     together, and ``hidden_burst``, true if only together they reach the limit.
     """
-    spellings = timed(events).select("ip").distinct().withColumn("host", canonical_host("ip"))
-    several = spellings.dropna().groupBy("host").count().where(F.col("count") > 1)
+    spellings = timed(events).dropna(subset="ip").groupBy("ip").agg(F.count("*").alias("events"))
+    spellings = materialize(spellings.withColumn("host", canonical_host("ip")).dropna())
+    several = spellings.groupBy("host").count().where(F.col("count") > 1)
     aliases = materialize(attach(spellings, several, ["host"], "left_semi"))
-    sent = look_up(events, aliases, ["ip"], "inner")
+    ticks = materialize(count_ticks(look_up(events, aliases, ["ip"], "left_semi", "events")))
     apart = (
-        host_peaks(count_ticks(sent), limits.width_ms, ["copies"])
+        host_peaks(ticks, limits.width_ms, ["copies"])
         .groupBy(canonical_host("ip").alias("host"))
         .agg(F.count("*").alias("spellings"), F.max("copies_peak").alias("single_peak"))
     )
-    pooled_ticks = count_ticks(sent.withColumn("ip", F.col("host")))
-    together = host_peaks(pooled_ticks, limits.width_ms, ["copies"])
+    pooled = ticks.groupBy(canonical_host("ip").alias("ip"), "event_time")
+    together = host_peaks(pooled.agg(F.sum("copies").alias("copies")), limits.width_ms, ["copies"])
     bursts = F.col("pooled_peak") >= limits.min_events
     return (
         apart.join(together.toDF("host", "events", "pooled_peak"), "host")

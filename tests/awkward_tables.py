@@ -8,6 +8,8 @@ from tests.builders import T0, Event, event, message, raw_message, result, state
 
 HOSTS = [None, "", " ", "10.0.0.1 ", "10.0.0.01", "10.0.0.256", "10.0.0.7\n", "2001:DB8::1", "é"]
 HOSTS += ["\uffff", "\U0001f600", "7", "true", *(f"10.0.0.{n}" for n in range(24))]
+# Texts that differ only behind a NUL, where C strings end.
+LOOKALIKES = ["a", "a\x00", "a\x00x"]
 SPELLINGS = ["[2001:db8::1]:443", "192.0.2.1", "192.0.2.1:80", " 192.0.2.1, 10.0.0.2"]
 TYPES = ["click"] * 6 + ["view"] * 3 + [None, "", "Click ", " VIEW", "clicK", "\tview"]
 URLS = [None, "", "?q", "a.example/x", "://", "HTTP://É.Example:80/", "x?u=ftp://b.example#f"]
@@ -126,6 +128,7 @@ def awkward_events(seed: int, start: int, steps: int, step_ms: int) -> list[Even
                 events.append(event(ip, time, arrived, url, rng.choice(TYPES)))
     events += [event(ip, start + 7_000, url=URLS[-1]) for ip in HOSTS]
     events += [event(ip, start + 9_000) for ip in SPELLINGS * 7]
+    events += [event(ip, start + 8_000, url=url) for ip in LOOKALIKES * 7 for url in LOOKALIKES]
     events += [event("clockwork", start + 5_000 * n + 100 * (n == 20)) for n in range(21)]
     return [row._replace(arrived_us=row.arrived_us + rng.choice([0, 999])) for row in events]
 

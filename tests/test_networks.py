@@ -9,8 +9,10 @@ from statistics import fmean
 import pytest
 
 from burstwatch.operators.graphs import BYTES_PER_TASK, bipartite_core, connected_components
+from burstwatch.operators.networks import spread_suspicion
 from burstwatch.plans import investigation
-from tests.builders import T0, bag, event, result, write_tables
+from tests.awkward_tables import LOOKALIKES
+from tests.builders import T0, bag, event, frame, result, write_tables
 from tests.sql_check import row_counts, run_sql
 
 
@@ -63,6 +65,25 @@ def test_click_farm_core(spark, data_dirs, tables, broadcast):
     )
 
 
+def test_a_core_is_not_weakened_by_a_url_that_differs_behind_a_nul(spark, tmp_path):
+    ties = [(ip, url) for ip in LOOKALIKES for url in ("u1", "u2", "u3")] + [("other", "u1\x00x")]
+    events = [event(ip, T0, url=url) for ip, url in ties * 2]
+    core = investigation.click_farm_core(spark, write_tables(tmp_path, recorded_events=events))
+    assert bag(core, "node", "core_ties") == {(node, 3): 1 for node in [*LOOKALIKES, "u1", "u2", "u3"]}
+
+
+def test_rings_follow_chains_of_attacks_on_exactly_the_same_url(spark, tmp_path):
+    chain = [("a", "u"), ("a\x00x", "u"), ("a\x00x", "v"), ("a\x00y", "v"), ("alone", "u\x00x")]
+    results = [result(event(ip, T0, url=url), True) for ip, url in chain * 5]
+    results += [result(event("four", T0, url="u"), n < 4) for n in range(9)]
+    results += [result(event(ip, T0, url=url), True) for ip, url in [(None, "u"), ("b", "")] * 5]
+    rings = investigation.bot_rings(spark, write_tables(tmp_path, labelled_events=results))
+    assert bag(rings) == {
+        **{(ip, "a", 3, 2): 1 for ip in ("a", "a\x00x", "a\x00y")},
+        ("alone", "alone", 1, 1): 1,
+    }
+
+
 def test_suspicion_spread(spark, tmp_path):
     rng = random.Random(0)
     hosts, urls = [None, "", *map(str, range(40))], [None, "", *map(str, range(40))]
@@ -87,3 +108,5 @@ def test_suspicion_spread(spark, tmp_path):
         (ip, ip in bots, len(pages)) for ip, pages in urls_of.items()
     )
     assert {row["ip"]: row["score"] for row in spread} == pytest.approx(scores, abs=1e-12)
+    salted = spread_suspicion(frame(spark, results, "labelled_events"), 10, 0.85, edges_per_salt=1)
+    assert dict(salted.select("ip", "score").collect()) == pytest.approx(scores, abs=1e-12)
