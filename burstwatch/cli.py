@@ -12,8 +12,9 @@ from burstwatch.limits import Limits
 from burstwatch.plans import catalog
 from burstwatch.session import session_builder
 from burstwatch.sources import kafka
+from burstwatch.sources.feeds import no_rows
 from burstwatch.sources.sinks import BatchLog, ConnectorSink, cassandra_sink
-from burstwatch.sources.tables import HOST_STATES, no_rows
+from burstwatch.sources.tables import HOST_STATES
 from burstwatch.streaming.detectors import Outputs
 from burstwatch.streaming.live import DETECTORS, live_detector
 
@@ -57,7 +58,6 @@ def _run_live(arguments: argparse.Namespace) -> None:
         kafka.subscribe(spark, arguments.brokers, arguments.topic, dict(arguments.kafka_option)),
         Outputs(results, BatchLog(spark, f"{arguments.output}/quarantine")),
         limits,
-        arguments.state_groups,
         f"{arguments.output}/{HOST_STATES.name}",
         no_rows(spark, HOST_STATES.schema),
         arguments.by_arrival,
@@ -82,13 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     live.add_argument("detector", choices=DETECTORS)
     live.add_argument("--brokers", required=True, help="host:port, separated by commas")
-    live.add_argument("--topic", default=kafka.DEFAULT_TOPIC)
+    live.add_argument("--topic", default=kafka.DEFAULT_TOPIC, help="several: separated by commas")
     live.add_argument("--kafka-option", **pairs)
     live.add_argument("--sink-format", help="connector for the results (default: Cassandra)")
     live.add_argument("--sink-option", **pairs)
     live.add_argument("--output", required=True, help="shared folder for quarantine and state")
     live.add_argument("--checkpoint", help="default: OUTPUT/checkpoint")
-    live.add_argument("--state-groups", type=int, default=256, help="about hosts / 10,000")
     live.add_argument("--by-arrival", action="store_true", help="batch by the broker's timestamps")
     _add_limit_flags(live, Limits())
     return parser
@@ -106,7 +105,7 @@ def _add_job_flags(parser: argparse.ArgumentParser, job: catalog.Job) -> None:
         elif isinstance(default, bool):
             _add_flag(parser, name, default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, tuple):
-            _add_flag(parser, name, default, type=int, nargs="+")
+            _add_flag(parser, name, default, type=type(default[0]), nargs="+")
         elif default is not None:
             _add_flag(parser, name, default, type=type(default))
 

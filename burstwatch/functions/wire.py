@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}
 
 
-def event_id() -> Column:
-    """A UUID that depends on ``partition_id`` and ``msg_offset`` alone.
+def event_id(with_topic: bool = False) -> Column:
+    """A UUID that depends on ``partition_id`` and ``msg_offset`` alone, or also on ``topic``.
 
     A replayed message gets the id it had before, so it overwrites its row in a keyed store.
     """
-    digest = F.md5(F.concat_ws(":", "partition_id", "msg_offset"))
+    digest = F.md5(F.concat_ws(":", *["topic"] * with_topic, "partition_id", "msg_offset"))
     return F.concat(
         F.substring(digest, 1, 8),
         F.lit("-"),

@@ -16,7 +16,7 @@ from burstwatch.functions.columns import is_true, or_zero, sum_where
 from burstwatch.functions.times import elapsed, slot, window_start
 from burstwatch.limits import Limits
 from burstwatch.operators.batches import (
-    label_sliding,
+    label_by_verdicts,
     sliding_verdicts,
     watermark,
     with_stream_clock,
@@ -138,10 +138,11 @@ def compare_stream_with_hindsight(batched: DataFrame, limits: Limits, window_ms:
 
     The stream also flags what precedes a burst in its batch, and misses bursts that arrive slowly.
     """
-    streamed = label_sliding(batched.select("ip", "event_time", "batch_start"), limits)
+    times = batched.select("ip", "event_time", "batch_start")
+    backfilled = label_causal(times, {"in_hindsight": SlidingRule(limits)})
     in_stream, in_hindsight = F.col("is_bot"), F.col("in_hindsight")
     return (
-        label_causal(streamed, {"in_hindsight": SlidingRule(limits)})
+        label_by_verdicts(backfilled, sliding_verdicts(times, limits))
         .groupBy(window_start("batch_start", window_ms).alias("window_start"))
         .agg(
             F.count("*").alias("events"),

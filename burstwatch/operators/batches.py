@@ -15,7 +15,7 @@ from burstwatch.functions.columns import is_true, let
 from burstwatch.functions.times import arrival_window, shifted, slot
 from burstwatch.limits import DAY_MS, Limits
 from burstwatch.operators.bursts import timed
-from burstwatch.operators.hot_keys import look_up, top_per_key, with_earlier_maxima
+from burstwatch.operators.hot_keys import HOT_ROWS, look_up, top_per_key, with_earlier_maxima
 from burstwatch.rules import SlidingRule
 from burstwatch.sources.folders import materialize
 
@@ -40,11 +40,15 @@ def with_stream_clock(batched: DataFrame) -> DataFrame:
 
     The one window that has no partitions sees a row per day of arrival.
     """
-    batches = batched.groupBy("batch_start").agg(F.max("event_time").alias("newest"))
+    batches = materialize(
+        batched.groupBy("batch_start").agg(
+            F.max("event_time").alias("newest"), F.count("*").alias("batch_events")
+        )
+    )
     clocks = with_earlier_maxima(batches, [], "batch_start", ["newest"], block=DAY_MS).select(
-        "batch_start", F.col("earlier_newest").alias("stream_clock")
+        "batch_start", "batch_events", F.col("earlier_newest").alias("stream_clock")
     )
-    return look_up(batched, materialize(clocks), ["batch_start"], "inner")
+    return look_up(batched, materialize(clocks), ["batch_start"], "inner", "batch_events")
 
 
 def watermark(lateness_ms: int) -> Column:
@@ -68,45 +72,42 @@ def admitted_events(batched: DataFrame, limits: Limits) -> DataFrame:
     return with_stream_clock(batched).where(on_time).drop("stream_clock")
 
 
-def decisive_times(events: DataFrame, limits: Limits, *also_per: str) -> DataFrame:
-    """Each host's ``min_events`` latest times per bucket: all that any verdict can depend on.
-
-    Where a bucket has more, its latest are a burst themselves, and no burst with an earlier time of
-    the bucket bans the host for longer.
-    """
-    times = events.select("ip", *also_per, "event_time")
-    keys = ["ip", *also_per, slot("event_time", limits.width_ms)]
-    return top_per_key(times, keys, [F.desc("event_time")], limits.min_events).drop("place")
-
-
-def sliding_verdicts(
-    batched: DataFrame, limits: Limits, decisive: DataFrame | None = None
-) -> DataFrame:
+def sliding_verdicts(batched: DataFrame, limits: Limits) -> DataFrame:
     """The sliding rule's verdict per host and batch, with events arriving in any order.
 
     Returns ``ip``, ``batch_start``, ``events``, ``last_seen`` and ``is_bot``.
 
     Every burst lies within two neighbouring buckets, so each such pair replays its own arrivals.
-    A pair receives at most ``2 * min_events`` times per batch.
+    """
+    pairs = arrivals_by_pair(batched, limits)
+    bans = pairs.select("ip", F.inline(_bans_by_batch(F.col("arrivals"), limits)))
+    sent = batched.select("ip", "batch_start", "event_time", F.lit(1).alias("events"))
+    return _running_verdicts(sent.unionByName(bans, allowMissingColumns=True))
 
-    Args:
-        decisive: The events' ``decisive_times`` per batch, if the caller has them at hand.
+
+def arrivals_by_pair(batched: DataFrame, limits: Limits) -> DataFrame:
+    """Per host and ``pair`` of buckets that can hold a burst: its times, listed by batch.
+
+    Two kinds of times can't affect a verdict, and are left out. Of a bucket's times in one batch
+    only the latest ``min_events`` matter, since they are a burst themselves. And of the copies of
+    one millisecond only the first ``min_events`` do. So the limits bound the size of a row, even if
+    a host's clock is stuck for years.
     """
-    if decisive is None:
-        decisive = decisive_times(batched, limits, "batch_start")
-    bucket = slot("event_time", limits.width_ms)
-    pairs = (
-        decisive.withColumn("pair", F.explode(F.array(bucket, F.try_subtract(bucket, F.lit(1)))))
+    bucket, most = slot("event_time", limits.width_ms), limits.min_events
+    times = batched.select("ip", "batch_start", "event_time")
+    latest = top_per_key(times, ["ip", "batch_start", bucket], [F.desc("event_time")], most)
+    crowded = (
+        latest.withColumn("pair", F.explode(F.array(bucket, F.try_subtract(bucket, F.lit(1)))))
         .withColumn("in_pair", F.count("*").over(Window.partitionBy("ip", "pair")))
-        .where(F.col("in_pair") >= limits.min_events)
+        .where(F.col("in_pair") >= most)
+    )
+    return (
+        top_per_key(crowded, ["ip", "pair", "event_time"], ["batch_start"], most)
         .groupBy("ip", "pair", "batch_start")
         .agg(F.collect_list("event_time").alias("times"))
         .groupBy("ip", "pair")
         .agg(F.sort_array(F.collect_list(F.struct("batch_start", "times"))).alias("arrivals"))
     )
-    bans = pairs.select("ip", F.inline(_bans_by_batch(F.col("arrivals"), limits)))
-    sent = batched.select("ip", "batch_start", "event_time", F.lit(1).alias("events"))
-    return _running_verdicts(sent.unionByName(bans, allowMissingColumns=True))
 
 
 def tumbling_verdicts(admitted: DataFrame, limits: Limits) -> DataFrame:
@@ -132,16 +133,23 @@ def apply_verdicts(events: DataFrame, flagged: DataFrame) -> DataFrame:
     return labelled.withColumn("is_bot", is_true("is_bot"))
 
 
+def label_by_verdicts(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``apply_verdicts`` for stored events. The verdicts' own counts tell which keys to salt."""
+    notable = verdicts.where(F.col("is_bot") | (F.col("events") >= HOT_ROWS)).drop("last_seen")
+    keys = ["ip", "batch_start"]
+    labelled = look_up(events.drop("is_bot"), materialize(notable), keys, row_count="events")
+    return labelled.withColumn("is_bot", is_true("is_bot"))
+
+
 def label_sliding(batched: DataFrame, limits: Limits) -> DataFrame:
     """Every event with the ``is_bot`` that the sliding detector gives it."""
-    return apply_verdicts(batched, materialize(flagged_batches(sliding_verdicts(batched, limits))))
+    return label_by_verdicts(batched, sliding_verdicts(batched, limits))
 
 
 def label_tumbling(batched: DataFrame, limits: Limits) -> DataFrame:
     """Every event that the tumbling detector admits, with the ``is_bot`` that it gives it."""
     admitted = admitted_events(batched, limits)
-    flagged = flagged_batches(tumbling_verdicts(admitted, limits))
-    return apply_verdicts(admitted, materialize(flagged))
+    return label_by_verdicts(admitted, tumbling_verdicts(admitted, limits))
 
 
 def _bans_by_batch(arrivals: Column, limits: Limits) -> Column:

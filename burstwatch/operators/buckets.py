@@ -13,6 +13,7 @@ from burstwatch.functions.columns import or_zero
 from burstwatch.functions.times import elapsed, shifted, window_start
 from burstwatch.limits import Limits
 from burstwatch.operators.bursts import timed
+from burstwatch.operators.hot_keys import attach
 
 BUCKET_KEY = ("ip", "window_start")
 
@@ -44,24 +45,17 @@ def flag_buckets(buckets: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def merge_buckets(stored: DataFrame, events: DataFrame, limits: Limits) -> DataFrame:
-    """Add events to stored buckets and flag them; ``newly_flagged`` marks those they filled."""
-    new = with_bucket(events, limits).select(
-        *BUCKET_KEY, F.lit(1).alias("click_count"), F.col("event_time").alias("last_click")
-    )
-    merged = (
-        stored.withColumn("stored_count", F.col("click_count"))
-        .unionByName(new, allowMissingColumns=True)
-        .groupBy(*BUCKET_KEY)
-        .agg(
-            F.sum("click_count").alias("click_count"),
-            F.max("last_click").alias("last_click"),
-            or_zero(F.sum("stored_count")).alias("stored_count"),
-        )
+def advance_buckets(stored: DataFrame, events: DataFrame, limits: Limits) -> DataFrame:
+    """The buckets that have events, with those added. ``newly_flagged`` marks those they filled."""
+    before = stored.withColumnsRenamed({"click_count": "stored_count", "last_click": "stored_last"})
+    stored_count = or_zero("stored_count")
+    return (
+        attach(count_buckets(events, limits), before, BUCKET_KEY)
+        .withColumn("click_count", F.col("click_count") + stored_count)
+        .withColumn("last_click", F.greatest("last_click", "stored_last"))
+        .withColumn("newly_flagged", is_full(limits) & (stored_count < limits.min_events))
+        .drop("stored_count", "stored_last")
     )
-    newly_flagged = F.col("is_bot") & (F.col("stored_count") < limits.min_events)
-    flagged = flag_buckets(merged, limits).withColumn("newly_flagged", newly_flagged)
-    return flagged.drop("stored_count")
 
 
 def host_verdicts(buckets: DataFrame, limits: Limits) -> DataFrame:

@@ -88,11 +88,16 @@ def daily_blocklists(results: DataFrame) -> DataFrame:
     )
 
 
-def blocklist_changes(blocklists: DataFrame, results: DataFrame) -> DataFrame:
-    """The hosts added to and removed from each date's list, up to the last date of the results."""
+def covered_dates(results: DataFrame) -> DataFrame:
+    """Each ``list_date`` that has results, flagged or not."""
+    return results.select(utc_date("event_time").alias("list_date")).distinct()
+
+
+def blocklist_changes(blocklists: DataFrame, dates: DataFrame) -> DataFrame:
+    """The hosts added to and removed from each date's list, up to the last of the ``dates``."""
     enters = F.struct(F.col("list_date"), F.lit(1).alias("step"))
     leaves = F.struct(F.date_add("list_date", 1).alias("list_date"), F.lit(-1).alias("step"))
-    last_date = results.agg(utc_date(F.max("event_time"))).scalar()
+    last_date = dates.agg(F.max("list_date")).scalar()
     return (
         blocklists.select("ip", F.inline(F.array(enters, leaves)))
         .groupBy("list_date", "ip")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window
+from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window, utc_date
 from burstwatch.limits import HOUR_MS
 from burstwatch.operators.labels import label_causal
 from burstwatch.rules import Rule
@@ -37,16 +37,31 @@ def results_of(events: DataFrame, rule: Rule) -> DataFrame:
     return labelled.withColumn("event_time", F.timestamp_millis("event_time"))
 
 
-def upsert_results(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The table after an upsert by ``id``; ``outcome`` is inserted, overwritten or kept."""
-    values = [column for column in new.columns if column != "id"]
-    old_row, new_row = F.col("old_row"), F.col("new_row")
-    outcome = F.when(new_row.isNull(), "kept").when(old_row.isNull(), "inserted")
+def with_outcomes(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of upserting each new result by ``id``: inserted or overwritten."""
+    known = stored.select("id", F.lit("overwritten").alias("outcome"))
+    return new.join(known, "id", "left").fillna("inserted", "outcome")
+
+
+def add_to_history(history: DataFrame, results: DataFrame) -> DataFrame:
+    """The totals per UTC ``event_date`` and host, with the results counted in."""
+    new = results.select(
+        utc_date("event_time").alias("event_date"),
+        "ip",
+        F.lit(1).alias("events"),
+        F.col("is_bot").cast("int").alias("bot_events"),
+        F.col("event_time").alias("first_seen"),
+        F.col("event_time").alias("last_seen"),
+    )
     return (
-        stored.select("id", F.struct(*values).alias("old_row"))
-        .join(new.select("id", F.struct(*values).alias("new_row")), "id", "full")
-        .withColumn("row", F.coalesce(new_row, old_row))
-        .select("id", "row.*", outcome.otherwise("overwritten").alias("outcome"))
+        history.unionByName(new)
+        .groupBy("event_date", "ip")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("bot_events").alias("bot_events"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 
@@ -72,6 +87,24 @@ def apply_corrections(results: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def account_for_runs(labelled: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Account for every message per ``run_no`` and partition: rejected, bot or human."""
+    position, is_bot = ("run_no", "partition_id", "msg_offset"), F.col("is_bot")
+    return (
+        labelled.select(*position, "is_bot")
+        .unionByName(quarantined.select(*position), allowMissingColumns=True)
+        .groupBy("run_no", "partition_id")
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.count_if(is_bot.isNull()).alias("rejected"),
+            F.count_if(is_bot).alias("bot_events"),
+            F.count_if(~is_bot).alias("human_events"),
+        )
+    )
+
+
 def reconcile(labelled: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Account for every message per hour of arrival: rejected, human or bot."""
     is_bot = F.col("is_bot")

@@ -23,23 +23,19 @@ def retain_recent(events: DataFrame, limits: Limits) -> DataFrame:
     return _within_retention(clocked, limits)
 
 
-def recent_times(times: DataFrame, clocks: DataFrame, limits: Limits) -> DataFrame:
-    """``retain_recent`` for rows of which a host has few per millisecond, such as ticks.
+def recent_ticks(events: DataFrame, limits: Limits) -> DataFrame:
+    """The ticks of the retained events: at most ``retention_ms + 1`` rows per host.
 
-    They meet their ``host_clocks`` by host and cell of time, which bounds the rows per key.
+    Ticks meet their host's clock by host and cell of time, which bounds the rows per key.
     """
     cell = slot("last_seen", limits.retention_ms)
-    last_cells = clocks.withColumn("cell", F.explode(F.array(cell, F.try_subtract(cell, F.lit(1)))))
-    placed = times.withColumn("cell", slot("event_time", limits.retention_ms))
+    both_cells = F.explode(F.array(cell, F.try_subtract(cell, F.lit(1))))
+    last_cells = host_clocks(events).withColumn("cell", both_cells)
+    placed = count_ticks(events).withColumn("cell", slot("event_time", limits.retention_ms))
     clocked = attach(placed, last_cells, ["ip", "cell"], "inner").drop("cell")
     return _within_retention(clocked, limits)
 
 
-def recent_ticks(events: DataFrame, limits: Limits) -> DataFrame:
-    """The ticks of the retained events: at most ``retention_ms + 1`` rows per host."""
-    return recent_times(count_ticks(events), host_clocks(events), limits)
-
-
 def _within_retention(clocked: DataFrame, limits: Limits) -> DataFrame:
     aged = clocked.withColumn("age_ms", elapsed("event_time", "last_seen"))
     return aged.where(F.col("age_ms") <= limits.retention_ms).drop("last_seen")

@@ -52,18 +52,17 @@ def all_jobs() -> dict[str, Job]:
 
 
 def result_sql() -> dict[str, str]:
-    """For the jobs that have one, a DuckDB query for the same result, over views of the tables.
+    """For the jobs that have one, a DuckDB query for the same result, over views of the tables."""
+    statements = (statement for theme in THEMES for statement in _sql_files(files(theme)).items())
+    return {name: expand_subqueries(sql) for name, sql in statements}
 
-    In the files, ``$name`` stands for the subquery in ``subqueries/name.sql``.
-    """
-    subqueries = _sql_files(files(__package__) / "subqueries")
-
-    def expand(sql: str) -> str:
-        while (expanded := Template(sql).safe_substitute(subqueries)) != sql:
-            sql = expanded
-        return sql
 
-    return {name: expand(sql) for theme in THEMES for name, sql in _sql_files(files(theme)).items()}
+def expand_subqueries(sql: str) -> str:
+    """Replace each ``$name`` by the subquery in ``subqueries/name.sql``."""
+    subqueries = _sql_files(files(__package__) / "subqueries")
+    while (expanded := Template(sql).safe_substitute(subqueries)) != sql:
+        sql = expanded
+    return sql
 
 
 def _sql_files(folder) -> dict[str, str]:

@@ -99,7 +99,7 @@ def source_replay(
 ) -> DataFrame:
     """Replay recorded events from JSON files, and note in ``batch_no`` which delivery held each."""
     folder = output_folder(spark, output)
-    events = RECORDED_EVENTS.read(spark, data_dir)
+    events = RECORDED_EVENTS.feed(spark, data_dir)
     replay = Replay(events, f"{folder}/replay", delivery_ms, file_format="json")
     delivered = BatchLog(spark, f"{folder}/delivered")
 

@@ -1,18 +1,23 @@
-"""Labelling stored events, and backfilling or correcting the result table."""
+"""Labelling stored events, and backfilling, correcting or ageing the result table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import arrival_folders
+from burstwatch.functions.times import arrival_folders, utc_date
 from burstwatch.limits import DAY_MS, HOUR_MS, Limits
 from burstwatch.operators import batches, result_table
 from burstwatch.operators.labels import ban_periods, label_causal, label_snapshot
+from burstwatch.plans.merging import catch_up
 from burstwatch.rules import SlidingRule, TumblingRule
 from burstwatch.sources.folders import materialize, output_folder
 from burstwatch.sources.sinks import BatchLog
 from burstwatch.sources.tables import (
+    HOST_HISTORY,
     LABELLED_EVENTS,
     RECORDED_EVENTS,
     TOPIC_MESSAGES,
@@ -22,6 +27,7 @@ from burstwatch.sources.versioned import publish
 from burstwatch.streaming.intake import accepted, refused, screen_strictly
 
 THREE_IN_SIX_HOURS = Limits(min_events=3, width_ms=6 * HOUR_MS, retention_ms=DAY_MS, ban_ms=DAY_MS)
+_NOONS_OF_25_AND_26_FEBRUARY_2024_MS = (1_708_862_400_000, 1_708_948_800_000)
 
 
 def label_sliding_causal(
@@ -112,17 +118,21 @@ def backfill_result_table(
 ) -> DataFrame:
     """Label a recorded feed and upsert it by id into a copy of the result table.
 
-    Rows without a storable time are set aside. A table that has received the same files before
-    stays as it is.
+    Rows without a storable time are set aside, once. A table that has received all of the feed's
+    files stays as it is. Otherwise the whole feed is labelled again, as bursts reach across files.
     """
     folder = output_folder(spark, output)
-    events = RECORDED_EVENTS.read(spark, data_dir)
-    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
-    unusable = events.where(~result_table.has_storable_time())
-    BatchLog(spark, f"{folder}/unusable_times").append(unusable, feed)
-    table = LABELLED_EVENTS.copy_in(spark, data_dir, folder)
-    new = result_table.results_of(events, SlidingRule(limits))
-    return table.replace(result_table.upsert_results(table.read(), new), feed)
+    feed = RECORDED_EVENTS.feed(spark, data_dir)
+    set_aside = BatchLog(spark, f"{folder}/unusable_times")
+    new_rows, files = feed.read_new(set_aside.received_files())
+    if files:
+        set_aside.append(new_rows.where(~result_table.has_storable_time()), uuid.uuid4().hex, files)
+
+    def changes(stored: DataFrame, _new_rows: DataFrame) -> DataFrame:
+        results = result_table.results_of(RECORDED_EVENTS.read(spark, data_dir), SlidingRule(limits))
+        return result_table.with_outcomes(results, stored)
+
+    return catch_up(LABELLED_EVENTS, feed, data_dir, folder, changes).fillna("kept", "outcome")
 
 
 def relabel_result_table(
@@ -134,3 +144,42 @@ def relabel_result_table(
     corrections = materialize(result_table.label_corrections(results, SlidingRule(limits)))
     table.replace(result_table.apply_corrections(results, corrections))
     return corrections
+
+
+def age_out_result_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs_ms: Sequence[int] = _NOONS_OF_25_AND_26_FEBRUARY_2024_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Fold a copy of the result table's old events into daily totals per host; store the rest by date.
+
+    Each cutoff is one run. It commits the totals first and the removal second, under one tag that
+    names the cutoff. So the next run can tell if a removal is missing, and makes up for it. Returns
+    the totals of both tables, whose ``store`` is history or result.
+    """
+    folder = output_folder(spark, output)
+    results = LABELLED_EVENTS.copy_in(spark, data_dir, folder)
+    history = HOST_HISTORY.copy_in(spark, data_dir, folder)
+
+    def is_before(cutoff_ms: int) -> Column:
+        return F.col("event_time") < F.timestamp_millis(F.lit(cutoff_ms))
+
+    def finish_last_run() -> None:
+        for _, _, tag in history.commits()[-1:]:
+            rest = results.read().where(~is_before(int(tag.partition(".")[2])))
+            results.replace(rest.withColumn("event_date", utc_date("event_time")), tag, ["event_date"])
+
+    finish_last_run()
+    for cutoff_ms in cutoffs_ms:
+        expired = results.read().where(is_before(cutoff_ms))
+        if not history.commits() or not expired.isEmpty():
+            totals = result_table.add_to_history(history.read(), expired)
+            history.replace(totals, f"{uuid.uuid4().hex}.{cutoff_ms}")
+            finish_last_run()
+    folded = history.read()
+    remaining = result_table.add_to_history(folded.limit(0), results.read())
+    return folded.select(F.lit("history").alias("store"), "*").union(
+        remaining.select(F.lit("result"), "*")
+    )

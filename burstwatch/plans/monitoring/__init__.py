@@ -1,8 +1,9 @@
 """Streaming jobs that watch the traffic beside the detectors.
 
 They stream a stored feed and stop at its end. Their checkpoints lie in ``output``, so a job that is
-run again with the same ``output`` resumes where it stopped. ``delivery_ms`` is the longest span of
-arrival time per micro-batch; it has no effect on the results.
+run again with the same ``output`` resumes where it stopped, and goes on with the files that have
+come since. ``delivery_ms`` is the longest span of arrival time per micro-batch; it has no effect on
+the results.
 """
 
 from __future__ import annotations
@@ -10,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from burstwatch.limits import HOUR_MS, MINUTE_MS, SECOND_MS, Limits
-from burstwatch.sources.folders import output_folder
+from burstwatch.sources.feeds import Feed, no_rows
+from burstwatch.sources.folders import Folder, output_folder
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog
-from burstwatch.sources.tables import HOST_STATES, RECORDED_EVENTS, TOPIC_MESSAGES, no_rows
+from burstwatch.sources.tables import HOST_STATES, RECORDED_EVENTS, TOPIC_MESSAGES
 from burstwatch.sources.versioned import VersionedTable, publish
-from burstwatch.streaming import monitors, windows
+from burstwatch.streaming import monitors, retries, windows
 from burstwatch.streaming.blind_clicks import BlindClickFinder
 from burstwatch.streaming.job import StreamJob, to_parquet
-from burstwatch.streaming.shared_state import tag_known_bots
-from burstwatch.streaming.verdicts import groups_for
+from burstwatch.streaming.shared_state import known_bot_tagger
 
 _TEN_MINUTES_MS = 10 * MINUTE_MS
 
@@ -35,7 +36,7 @@ def stream_ban_alerts(
     """Append an alert whenever the sliding detector bans or forgives a host."""
     folder = output_folder(spark, output)
     replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
-    alerts = monitors.ban_alerts(replay.stream(), limits, groups_for(replay.size))
+    alerts = monitors.ban_alerts(replay.stream(), limits)
     job = StreamJob(spark, to_parquet(alerts, f"{folder}/alerts"))
     job.run_replay(replay, f"{folder}/checkpoint")
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
@@ -53,8 +54,7 @@ def stream_live_summary(
     """Keep the sliding detector's totals per minute in a named view that a dashboard can query."""
     folder = output_folder(spark, output)
     replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
-    groups = groups_for(replay.size)
-    job = monitors.live_summary(replay.stream(), view, f"{folder}/summary", limits, groups)
+    job = monitors.live_summary(replay.stream(), view, f"{folder}/summary", limits)
     job.run_replay(replay, f"{folder}/checkpoint")
     return spark.table(view)
 
@@ -128,15 +128,40 @@ def stream_clicks_without_view(
     delivery_ms: int = HOUR_MS,
     output: str | None = None,
 ) -> DataFrame:
-    """Find the clicks that follow no view of that url by that host, a sign of scripted clicking."""
+    """Find the clicks that follow no view of that url by that host, a sign of scripted clicking.
+
+    Settled clicks are appended to one table while the stream runs. Those that a later view could
+    still match when it ends are written to a second one, which the next run replaces.
+    """
     folder = output_folder(spark, output)
-    events = RECORDED_EVENTS.read(spark, data_dir)
+    events = RECORDED_EVENTS.feed(spark, data_dir)
     replay = Replay(events, f"{folder}/replay", SECOND_MS, delivery_ms)
-    clicks = BatchLog(spark, f"{folder}/clicks")
-    finder = BlindClickFinder(spark, f"{folder}/remembered", clicks, lookback_ms, tolerance_ms)
+    clicks, remembered = BatchLog(spark, f"{folder}/clicks"), Folder(spark, f"{folder}/remembered")
+    finder = BlindClickFinder(remembered, clicks, lookback_ms, tolerance_ms)
     finder.job(replay.stream()).run_replay(replay, f"{folder}/checkpoint")
-    finder.finish()
-    return clicks.read()
+    return clicks.read().unionByName(publish(finder.waiting(), f"{folder}/waiting_clicks"))
+
+
+def stream_suppress_retries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_ms: int = _TEN_MINUTES_MS,
+    delivery_ms: int = HOUR_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Pass each event on once, and suppress its copies until none has come for over ``gap_ms``.
+
+    Rows are appended to the table ``passed`` as they arrive. Returns them with the number of copies
+    that each has ``suppressed`` so far.
+    """
+    folder = output_folder(spark, output)
+    events = RECORDED_EVENTS.feed(spark, data_dir)
+    replay = Replay(events, f"{folder}/replay", SECOND_MS, delivery_ms)
+    passed, tallies = BatchLog(spark, f"{folder}/passed"), BatchLog(spark, f"{folder}/tallies")
+    job = retries.retry_suppressor(replay.stream(), passed, tallies, gap_ms)
+    job.run_replay(replay, f"{folder}/checkpoint")
+    return retries.with_suppressed(passed.read(), tallies.read(), gap_ms)
 
 
 def stream_reject_monitor(
@@ -165,12 +190,12 @@ def stream_known_bot_tagging(
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.read_stream(spark, data_dir).select("id", "ip", "event_time")
     stored = HOST_STATES.read_on_all_cores(spark, state_dir or data_dir)
-    tagged = tag_known_bots(events, stored, limits)
-    StreamJob(spark, to_parquet(tagged, f"{folder}/tagged")).run_available(f"{folder}/checkpoint")
-    return spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
+    tagged = BatchLog(spark, f"{folder}/tagged")
+    known_bot_tagger(events, stored, tagged, limits).run_available(f"{folder}/checkpoint")
+    return tagged.read()
 
 
-def _recorded(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+def _recorded(spark: SparkSession, data_dir: str, *more_columns: str) -> Feed:
     """Only the columns that a job needs, because a replay copies them."""
-    events = RECORDED_EVENTS.read(spark, data_dir)
+    events = RECORDED_EVENTS.feed(spark, data_dir)
     return events.select("ip", "event_time", "arrived_at", *more_columns)

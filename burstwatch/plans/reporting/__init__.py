@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.operators import host_filter, reports, sketches
 from burstwatch.sources.folders import materialize, output_folder
 from burstwatch.sources.tables import LABELLED_EVENTS, RECORDED_EVENTS
-from burstwatch.sources.versioned import publish
+from burstwatch.sources.versioned import VersionedTable, publish
 
 
 def bot_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +37,25 @@ def repeat_offenders(spark: SparkSession, data_dir: str, *, min_days: int = 2) -
 def blocklist_daily_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Publish each day's blocklist and its changes since the day before, in folders by date."""
+    """Publish each day's blocklist and its changes since the day before, in folders by date.
+
+    A run replaces the lists of the dates that it has results for, and keeps those of earlier runs.
+    The published changes follow from all lists together. Returns those that its own lists give.
+    """
     folder = output_folder(spark, output)
     results = LABELLED_EVENTS.read(spark, data_dir)
-    blocklists = publish(reports.daily_blocklists(results), f"{folder}/blocklists", ["list_date"])
-    changes = reports.blocklist_changes(blocklists, results)
-    return publish(changes, f"{folder}/blocklist_changes", ["list_date"])
+    dates = materialize(reports.covered_dates(results))
+
+    def replace_dates(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        table = VersionedTable(spark, f"{folder}/{name}", seed=rows.limit(0))
+        others = table.read().join(dates, "list_date", "left_anti")
+        return table.replace(rows.unionByName(others), partition_by=partition_by)
+
+    all_dates = replace_dates("blocklist_dates", dates)
+    blocklists = replace_dates("blocklists", reports.daily_blocklists(results), ["list_date"])
+    changes = reports.blocklist_changes(blocklists, all_dates)
+    publish(changes, f"{folder}/blocklist_changes", ["list_date"])
+    return reports.blocklist_changes(blocklists.join(dates, "list_date", "left_semi"), dates)
 
 
 def approx_known_bot_filter(

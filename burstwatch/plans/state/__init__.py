@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from burstwatch.limits import Limits
 from burstwatch.operators import buckets, host_state
 from burstwatch.operators.host_state import decode_states, encode_states
 from burstwatch.operators.result_table import as_events
+from burstwatch.operators.state_growth import state_by_minute
+from burstwatch.plans.merging import catch_up
 from burstwatch.sources.folders import output_folder
 from burstwatch.sources.tables import BUCKET_STATES, HOST_STATES, LABELLED_EVENTS, RECORDED_EVENTS
 from burstwatch.sources.versioned import publish
@@ -43,14 +47,17 @@ def merge_host_state(
 ) -> DataFrame:
     """Catch a copy of the host state table up with recorded events.
 
-    The table remembers each set of files that it has received, so a repeated run counts nothing
-    twice. A folder that has gained files is another set, and would be added in full.
+    The table remembers the files that it has received, and a later run adds only the others.
     """
-    table = HOST_STATES.copy_in(spark, data_dir, output_folder(spark, output))
-    events = RECORDED_EVENTS.read(spark, data_dir)
-    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
-    merged = host_state.merge_states(decode_states(table.read()), events, limits)
-    return decode_states(table.replace(encode_states(merged), feed)).select(*merged.columns)
+
+    def changes(stored: DataFrame, events: DataFrame) -> DataFrame:
+        return encode_states(host_state.advance_states(decode_states(stored), events, limits))
+
+    feed = RECORDED_EVENTS.feed(spark, data_dir)
+    merged = catch_up(HOST_STATES, feed, data_dir, output_folder(spark, output), changes)
+    times = F.sort_array("recent_clicks").alias("recent_clicks")
+    states = decode_states(merged.fillna("kept", "outcome"))
+    return states.select("ip", times, "is_bot", "detection_time", "outcome")
 
 
 def expire_bans(
@@ -91,13 +98,13 @@ def merge_window_state(
 ) -> DataFrame:
     """Add recorded events to a copy of the bucket table, and test each bucket again.
 
-    The table remembers each set of files that it has received, so a repeated run counts nothing
-    twice. A folder that has gained files is another set, and would be added in full.
+    The table remembers the files that it has received, and a later run adds only the others.
     """
-    table = BUCKET_STATES.copy_in(spark, data_dir, output_folder(spark, output))
-    events = RECORDED_EVENTS.read(spark, data_dir)
-    feed = RECORDED_EVENTS.fingerprint(spark, data_dir)
-    return table.replace(buckets.merge_buckets(table.read(), events, limits), feed)
+    feed = RECORDED_EVENTS.feed(spark, data_dir)
+    changes = partial(buckets.advance_buckets, limits=limits)
+    merged = catch_up(BUCKET_STATES, feed, data_dir, output_folder(spark, output), changes)
+    flagged = buckets.flag_buckets(merged.fillna(False, "newly_flagged"), limits)
+    return flagged.select(*BUCKET_STATES.columns, "is_bot", "detection_time", "newly_flagged")
 
 
 def evict_idle_buckets(
@@ -105,4 +112,13 @@ def evict_idle_buckets(
 ) -> DataFrame:
     """Shrink a copy of the bucket table to the buckets that can still affect a verdict."""
     table = BUCKET_STATES.copy_in(spark, data_dir, output_folder(spark, output))
-    return table.replace(buckets.evict(table.read(), limits))
+    kept = buckets.evict(table.read(), limits)
+    table.replace(kept.drop("reason"))
+    return kept
+
+
+def state_growth_report(
+    spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Size the sliding detector's state minute by minute, and what dropping idle hosts would free."""
+    return state_by_minute(RECORDED_EVENTS.read(spark, data_dir), limits)

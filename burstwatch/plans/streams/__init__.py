@@ -1,18 +1,25 @@
 """The detectors as whole streaming jobs.
 
 These jobs replay a stored topic or feed in order of arrival and stop at its end. Their checkpoints
-lie in ``output``, so a job that is run again with the same ``output`` resumes where it stopped.
-``delivery_ms`` is the longest span of arrival time per micro-batch; it has no effect on the labels.
+lie in ``output``, so a job that is run again with the same ``output`` resumes where it stopped, and
+goes on with the files that have come since. ``delivery_ms`` is the longest span of arrival time per
+micro-batch; it has no effect on the labels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.limits import HOUR_MS, MINUTE_MS, Limits
 from burstwatch.operators.decoding import decode, valid_events
 from burstwatch.operators.host_state import decode_states
+from burstwatch.operators.result_table import account_for_runs
+from burstwatch.sources.feeds import Feed, no_rows
 from burstwatch.sources.folders import output_folder
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog, ConnectorSink
@@ -24,6 +31,7 @@ from burstwatch.streaming.job import StreamJob
 from burstwatch.streaming.live import live_detector
 
 TEN_MINUTE_BATCHES = Limits(batch_ms=10 * MINUTE_MS)
+_FIRST_OF_MARCH_2024_MS = 1_709_251_200_000
 
 _LABELLED_MESSAGE = (
     "partition_id",
@@ -47,11 +55,10 @@ def stream_sliding_detect(
 ) -> DataFrame:
     """Label the topic's valid messages by the sliding rule, and quarantine the others."""
     folder = output_folder(spark, output)
-    messages = TOPIC_MESSAGES.read(spark, data_dir)
+    messages = TOPIC_MESSAGES.feed(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
     results, outputs = _result_logs(spark, folder)
-    screened = intake.screen_strictly(replay.stream())
-    job = detectors.sliding_detector(screened, outputs, limits, verdicts.groups_for(replay.size))
+    job = detectors.sliding_detector(intake.screen_strictly(replay.stream()), outputs, limits)
     job.run_replay(replay, f"{folder}/checkpoint")
     return results.read().select(*_LABELLED_MESSAGE)
 
@@ -62,23 +69,21 @@ def stream_table_state_detect(
     *,
     limits: Limits = Limits(),
     delivery_ms: int = HOUR_MS,
-    keep_all_clicks: bool = False,
     state_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Label the topic by the sliding rule, with host state in a table that others can read.
 
     The table lies in ``state_dir``, or else in ``output``. If there is none yet, it starts as a
-    copy of the data folder's host states. Unless ``keep_all_clicks`` is set, an entry holds only
-    the times that can affect a verdict.
+    copy of the data folder's host states. An entry holds every retained time of its host.
     """
     folder = output_folder(spark, output)
-    messages = TOPIC_MESSAGES.read(spark, data_dir)
+    messages = TOPIC_MESSAGES.feed(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
     results, outputs = _result_logs(spark, folder)
     states = _shared_states(spark, data_dir, state_dir or folder, limits)
     screened = intake.screen_strictly(replay.stream())
-    job = detectors.table_state_detector(screened, outputs, limits, states, keep_all_clicks)
+    job = detectors.table_state_detector(screened, outputs, limits, states)
     job.run_replay(replay, f"{folder}/checkpoint")
     return results.read().select(*_LABELLED_MESSAGE)
 
@@ -92,11 +97,10 @@ def stream_tumbling_detect(
 ) -> DataFrame:
     """Decode the topic leniently, drop late events and label the rest by the tumbling rule."""
     folder = output_folder(spark, output)
-    messages = TOPIC_MESSAGES.read(spark, data_dir)
+    messages = TOPIC_MESSAGES.feed(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", limits.batch_ms)
     results, outputs = _result_logs(spark, folder)
-    screened = intake.screen_leniently(replay.stream())
-    job = detectors.tumbling_detector(screened, outputs, limits, verdicts.groups_for(replay.size))
+    job = detectors.tumbling_detector(intake.screen_leniently(replay.stream()), outputs, limits)
     job.run_replay(replay, f"{folder}/checkpoint")
     return results.read().select(*_LABELLED_MESSAGE)
 
@@ -107,32 +111,118 @@ def live_topic_detect(
     *,
     detector: str = "table_state",
     limits: Limits = Limits(),
-    state_groups: int = 256,
+    delivery_ms: int = HOUR_MS,
     output: str | None = None,
 ) -> DataFrame:
     """Rehearse a deployment: run a live detector on the topic's files instead of a broker.
 
-    This is the job that ``python -m burstwatch live`` starts, batched by the wall clock and writing
-    through a connector, here Parquet. It stops when it has caught up.
+    This is the job that ``python -m burstwatch live`` starts, writing through a connector, here
+    Parquet. The recorded arrivals stand in for the wall clock, so the labels are those of a job
+    that is triggered every ``batch_ms``. The tumbling detector needs a micro-batch per trigger.
     """
     folder = output_folder(spark, output)
+    by_arrival = detector != "tumbling"
+    messages = _topics(spark, data_dir, [TOPIC_MESSAGES.name])
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms if by_arrival else 0)
     outputs = Outputs(
         ConnectorSink("parquet", {"path": f"{folder}/results"}),
         BatchLog(spark, f"{folder}/quarantine"),
     )
     job = live_detector(
         detector,
-        TOPIC_MESSAGES.read_stream_on_all_cores(spark, data_dir),
+        replay.stream(),
         outputs,
         limits,
-        state_groups,
         f"{folder}/{HOST_STATES.name}",
         HOST_STATES.read_on_all_cores(spark, data_dir),
+        by_arrival,
     )
-    job.run_available(f"{folder}/checkpoint")
+    job.run_replay(replay, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/results")
 
 
+def stream_topics_detect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: Sequence[str] = (TOPIC_MESSAGES.name,),
+    limits: Limits = Limits(),
+    delivery_ms: int = HOUR_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Label several topics together by the sliding rule, with one state per host across them.
+
+    Each topic is a table of the data folder with the columns of ``topic_messages``, and is resumed
+    from its own position. An id follows from the topic and the position, so ids never collide.
+    """
+    folder = output_folder(spark, output)
+    messages = _topics(spark, data_dir, topics)
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
+    results, outputs = _result_logs(spark, folder)
+    job = detectors.sliding_detector(intake.screen_strictly(replay.stream()), outputs, limits)
+    job.run_replay(replay, f"{folder}/checkpoint")
+    return results.read().select("topic", *_LABELLED_MESSAGE)
+
+
+def topic_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limits: Limits = Limits(),
+    delivery_ms: int = HOUR_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Make one scheduled run of the sliding detector, and account for what every run consumed.
+
+    A run labels the messages that the topic has gained since the last run with the same ``output``.
+    Only a run that finds new files gets a new ``run_no``. The counts are taken from what was written.
+    """
+    folder = output_folder(spark, output)
+    messages = TOPIC_MESSAGES.feed(spark, data_dir)
+    replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
+    results, outputs = _result_logs(spark, folder)
+    screened = intake.screen_strictly(replay.stream()).withColumn("run_no", F.lit(replay.portions))
+    detectors.sliding_detector(screened, outputs, limits).run_replay(replay, f"{folder}/checkpoint")
+    return account_for_runs(results.read(), BatchLog(spark, f"{folder}/quarantine").read())
+
+
+def shared_state_handover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    handover_ms: int = _FIRST_OF_MARCH_2024_MS,
+    successor_min_events: int = 30,
+    limits: Limits = Limits(),
+    delivery_ms: int = HOUR_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Replace the shared-state detector by one with another event limit, which takes its state over.
+
+    The successor handles the arrivals from ``handover_ms`` on. It has a checkpoint of its own, and
+    shares only the state table, which starts empty, and the result table. Returns the final states,
+    with the events that each detector flagged in ``flagged_before`` and ``flagged_after``.
+    """
+    folder = output_folder(spark, output)
+    results, outputs = _result_logs(spark, folder)
+    is_later = F.unix_millis("arrived_at") >= handover_ms
+    shifts = {
+        "before": (~is_later, limits),
+        "after": (is_later, replace(limits, min_events=successor_min_events)),
+    }
+    for shift, (is_due, shift_limits) in shifts.items():
+        messages = TOPIC_MESSAGES.feed(spark, data_dir).where(is_due)
+        replay = Replay(messages, f"{folder}/{shift}/replay", limits.batch_ms, delivery_ms)
+        no_states = no_rows(spark, HOST_STATES.schema)
+        states = shared_state.open_state_table(f"{folder}/{HOST_STATES.name}", no_states, limits)
+        screened = intake.screen_strictly(replay.stream()).withColumn("shift", F.lit(shift))
+        job = detectors.table_state_detector(screened, outputs, shift_limits, states)
+        job.run_replay(replay, f"{folder}/{shift}/checkpoint")
+    counts = {f"flagged_{shift}": F.count_if(F.col("shift") == shift) for shift in shifts}
+    flagged = results.read().where("is_bot").groupBy("ip")
+    flagged = flagged.agg(*(count.alias(name) for name, count in counts.items()))
+    return decode_states(states.read()).join(flagged, "ip", "left").fillna(0, list(counts))
+
+
 def stream_checkpoint_resume(
     spark: SparkSession,
     data_dir: str,
@@ -146,17 +236,16 @@ def stream_checkpoint_resume(
     ``run_no`` tells which run wrote a row. The labels are those of an uninterrupted run.
     """
     folder = output_folder(spark, output)
-    events = RECORDED_EVENTS.read(spark, data_dir).select("id", "ip", "event_time", "arrived_at")
     arrival_us = F.unix_micros("arrived_at")
-    both_ends_us = events.agg(F.min(arrival_us) + F.max(arrival_us)).first()[0] or 0
-    restart_at = (both_ends_us // 2_000 // limits.batch_ms + 1) * limits.batch_ms
+    both_ends = RECORDED_EVENTS.read(spark, data_dir).agg(F.min(arrival_us) + F.max(arrival_us))
+    restart_at = ((both_ends.first()[0] or 0) // 2_000 // limits.batch_ms + 1) * limits.batch_ms
 
+    events = RECORDED_EVENTS.feed(spark, data_dir).select("id", "ip", "event_time", "arrived_at")
     replay = Replay(events, f"{folder}/replay", limits.batch_ms, delivery_ms, cut_at=restart_at)
     results = BatchLog(spark, f"{folder}/results")
-    groups = verdicts.groups_for(replay.size)
     for run_no, before in ((1, restart_at), (2, None)):
         screened = intake.screen_events(replay.stream()).withColumn("run_no", F.lit(run_no))
-        job = detectors.sliding_detector(screened, Outputs(results), limits, groups)
+        job = detectors.sliding_detector(screened, Outputs(results), limits)
         job.run_replay(replay, f"{folder}/checkpoint", before)
     return results.read().select("id", "ip", "event_time", "is_bot", "run_no")
 
@@ -187,15 +276,24 @@ def stream_state_timeout(
 ) -> DataFrame:
     """Run the tumbling rule over a feed, and list the hosts left in its state at the end."""
     folder = output_folder(spark, output)
-    events = RECORDED_EVENTS.read(spark, data_dir).select("ip", "event_time", "arrived_at")
+    events = RECORDED_EVENTS.feed(spark, data_dir).select("ip", "event_time", "arrived_at")
     replay = Replay(events, f"{folder}/replay", limits.batch_ms)
-    groups = verdicts.groups_for(replay.size)
-    stream = verdicts.tumbling_verdict_stream(replay.stream(), limits, groups)
+    stream = verdicts.tumbling_verdict_stream(replay.stream(), limits)
     job = StreamJob(spark, stream.writeStream.format("noop"), follows_watermark=True)
     job.run_replay(replay, f"{folder}/checkpoint")
     return verdicts.tumbling_hosts(spark, f"{folder}/checkpoint")
 
 
+def _topics(spark: SparkSession, data_dir: str, topics: Sequence[str]) -> Feed:
+    """The messages of these tables, each with the name of its ``topic``."""
+
+    def feed(topic: str) -> Feed:
+        messages = replace(TOPIC_MESSAGES, name=topic).feed(spark, data_dir)
+        return messages.select(F.lit(topic).alias("topic"), "*")
+
+    return reduce(Feed.union, map(feed, sorted(set(topics))))
+
+
 def _result_logs(spark: SparkSession, folder: str) -> tuple[BatchLog, Outputs]:
     results = BatchLog(spark, f"{folder}/results")
     return results, Outputs(results, BatchLog(spark, f"{folder}/quarantine"))

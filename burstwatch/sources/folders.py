@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def uri(self) -> str:
         """The path with its scheme, as libraries other than Spark need it."""
         file_system, path = self._resolve()
@@ -54,6 +58,18 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def read_text(self) -> str:
+        """The content of the path, if it is a small file."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make the path a new small file."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def publish_as(self, target: Folder) -> None:
         """Make the folder appear under a new name, all at once."""
         file_system, path = self._resolve()

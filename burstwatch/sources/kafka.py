@@ -16,7 +16,7 @@ def subscribe(
     topic: str = DEFAULT_TOPIC,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The topic as a stream with the columns of the ``topic_messages`` table.
+    """One topic, or several separated by commas, as a stream of ``topic_messages`` with ``topic``.
 
     A first run starts at the latest offsets, and a later one where its checkpoint left off. Offsets
     are never committed to the broker. ``options`` go to the connector and override these defaults.
@@ -29,6 +29,7 @@ def subscribe(
     }
     records = spark.readStream.format("kafka").options(**settings).load()
     return records.select(
+        "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),

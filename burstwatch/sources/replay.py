@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.functions.times import arrival_window
+from burstwatch.sources.feeds import Feed, read_manifests
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import write_atomically
 
@@ -20,11 +21,12 @@ _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class Replay:
-    """Rows cut by ``arrived_at`` into deliveries, each of which becomes exactly one micro-batch.
+    """A feed cut by ``arrived_at`` into deliveries, each of which becomes exactly one micro-batch.
 
-    One pass without a shuffle writes all deliveries, each as a folder with files for all cores.
-    They are then moved into the stream's inbox one at a time. A replay that is opened again in the
-    same folder, on the same rows, continues with the deliveries that are left.
+    Opening a replay stages the files that its folder hasn't received yet, as a further *portion* of
+    deliveries behind those still waiting. That takes one pass and no shuffle. The deliveries are
+    then moved into the stream's inbox one at a time. A new file is expected to hold later arrivals
+    than the earlier ones; a batch that reaches across two portions is tested once in each.
 
     Args:
         batch_ms: A delivery is one aligned window of this length, or several whole ones.
@@ -33,41 +35,35 @@ class Replay:
         file_format: How the deliveries are stored, such as ``parquet`` or ``json``.
 
     Attributes:
-        size: The number of rows in all deliveries.
+        portions: How many times the folder has received new files, this time included.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        feed: Feed,
         folder: str,
         batch_ms: int,
         longest_ms: int = 0,
         cut_at: int | None = None,
         file_format: str = "parquet",
     ) -> None:
-        self._rows = rows
         self._format = file_format
-        root = Folder(rows.sparkSession, folder)
+        root = Folder(feed.spark, folder)
         self._waiting = root / "waiting"
         self._inbox = root / "inbox"
         self._processed = root / "processed"
         self._inbox.create()
 
-        batches = max(1, longest_ms // batch_ms)
-        long_spans = F.count_distinct(arrival_window(batches * batch_ms))
-        self.size, spans = rows.agg(F.count("*"), long_spans).first()
-        if self._waiting.exists():
-            return
-        per_core = self.size // max(1, spans * rows.sparkSession.sparkContext.defaultParallelism)
-        batches = max(1, batches // (per_core // _MOST_ROWS_PER_CORE + 1))
-        after_cut = F.when(F.unix_millis("arrived_at") >= cut_at, cut_at)
-        delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
-        rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), _MOST_ROWS_PER_CORE)
-        writer = self._writer(rows.withColumn("delivery", delivery)).partitionBy("delivery")
-        write_atomically(writer.option("maxRecordsPerFile", rows_per_file), root, "waiting")
+        staged = [self._waiting / portion for portion in self._waiting.names()]
+        self._rows, files = feed.read_new(read_manifests(staged))
+        self.portions = len(staged) + bool(files)
+        self._own_portion = f"{len(staged) + 1:06d}"
+        if files:
+            writer = self._deliveries(batch_ms, longest_ms, cut_at)
+            write_atomically(writer, self._waiting, self._own_portion, files)
 
     def stream(self) -> DataFrame:
-        """The stream that receives the deliveries, with the schema of the rows."""
+        """The stream that receives the deliveries, with the schema of the feed."""
         reader = self._rows.sparkSession.readStream.format(self._format).schema(self._rows.schema)
         return reader.option("recursiveFileLookup", True).load(self._inbox.path)
 
@@ -77,19 +73,30 @@ class Replay:
         Returns false if the inbox filled up first. Then stop the query, ``clear_inbox`` and go on.
         """
         _catch_up(query)
-        starts = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
-        due = [start for start in starts if before is None or start < before]
+        waiting = sorted(
+            (portion, int(name.partition("=")[2]))
+            for portion in self._waiting.names()
+            for name in (self._waiting / portion).names()
+        )
+        due = [(portion, start) for portion, start in waiting if before is None or start < before]
         room = max(0, _INBOX_SIZE - len(self._inbox.names()))
-        for start in due[:room]:
-            (self._waiting / f"delivery={start}").publish_as(self._inbox / f"at-{start}")
+        for portion, start in due[:room]:
+            delivery = self._waiting / portion / f"delivery={start}"
+            delivery.publish_as(self._inbox / f"{portion}-at-{start}")
             _catch_up(query)
         return len(due) <= room
 
     def clear_inbox(self) -> None:
-        """Set the processed deliveries aside. No query may be listing the inbox meanwhile."""
+        """Delete the processed deliveries, or set them aside if another run staged them.
+
+        No query may be listing the inbox meanwhile.
+        """
         self._processed.create()
         for name in self._inbox.names():
-            (self._inbox / name).publish_as(self._processed / name)
+            if name.startswith(f"{self._own_portion}-"):
+                (self._inbox / name).remove()
+            else:
+                (self._inbox / name).publish_as(self._processed / name)
 
     def deliver_nothing(self, query: StreamingQuery) -> None:
         """Pass an empty delivery through the query, in which its last watermark takes effect."""
@@ -101,6 +108,19 @@ class Replay:
         """Whether nothing has been delivered yet."""
         return not self._inbox.names() and not self._processed.exists()
 
+    def _deliveries(self, batch_ms: int, longest_ms: int, cut_at: int | None) -> DataFrameWriter:
+        """A writer of one folder per delivery, each with files for all cores."""
+        batches = max(1, longest_ms // batch_ms)
+        long_spans = F.count_distinct(arrival_window(batches * batch_ms))
+        size, spans = self._rows.agg(F.count("*"), long_spans).first()
+        per_core = size // max(1, spans * self._rows.sparkSession.sparkContext.defaultParallelism)
+        batches = max(1, batches // (per_core // _MOST_ROWS_PER_CORE + 1))
+        after_cut = F.when(F.unix_millis("arrived_at") >= cut_at, cut_at)
+        delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
+        rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), _MOST_ROWS_PER_CORE)
+        writer = self._writer(self._rows.withColumn("delivery", delivery)).partitionBy("delivery")
+        return writer.option("maxRecordsPerFile", rows_per_file)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self._format).option("timestampFormat", _WITH_MICROSECONDS)
 

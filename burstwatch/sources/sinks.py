@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burstwatch.sources.feeds import InputFile, read_manifests
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import write_atomically
 
@@ -26,10 +27,14 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, tag: str) -> None:
+    def append(self, rows: DataFrame, tag: str, files: Set[InputFile] = frozenset()) -> None:
         name = f"written_by={tag}"
         if not (self._folder / name).exists():
-            write_atomically(rows.write.format("parquet"), self._folder, name)
+            write_atomically(rows.write.format("parquet"), self._folder, name, files)
+
+    def received_files(self) -> set[InputFile]:
+        """The input files that were named with any batch."""
+        return read_manifests(self._folder / name for name in self._folder.names())
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""

@@ -6,12 +6,12 @@ A table is the Parquet file or folder ``<data_dir>/<name>.parquet``, or else the
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
+from burstwatch.sources.feeds import Feed, no_rows
 from burstwatch.sources.folders import Folder
 from burstwatch.sources.versioned import VersionedTable
 
@@ -36,6 +36,10 @@ class Table:
     keys: tuple[str, ...] = ()
     optional: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         plain = self._files(spark, data_dir)
         if plain.exists():
@@ -44,17 +48,15 @@ class Table:
         versioned = VersionedTable(spark, f"{data_dir}/{self.name}", self.keys, seed)
         if not self.optional and not versioned.commits():
             raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
-        return versioned.read().select(*StructType.fromDDL(self.schema).names)
+        return versioned.read().select(*self.columns)
 
     def copy_in(self, spark: SparkSession, data_dir: str, output: str) -> VersionedTable:
         """The table's versioned copy in an output folder. Until it is written, it is the input."""
         return VersionedTable(spark, f"{output}/{self.name}", self.keys, self.read(spark, data_dir))
 
-    def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
-        """A name for the table's present files, from their paths and their total size."""
-        files = sorted(self.read(spark, data_dir).inputFiles())
-        described = repr((files, self._files(spark, data_dir).size()))
-        return f"{self.name}-{hashlib.sha256(described.encode()).hexdigest()[:16]}"
+    def feed(self, spark: SparkSession, data_dir: str) -> Feed:
+        """The table as a feed, for jobs that take each of its files once."""
+        return Feed.parquet(spark, self._files(spark, data_dir).path, self.schema)
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, in place, for jobs that don't depend on batch cuts."""
@@ -91,11 +93,6 @@ def read_activity_log(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 TOPIC_MESSAGES = Table(
     "topic_messages",
     "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload binary",
@@ -116,3 +113,10 @@ BUCKET_STATES = Table(
     keys=("ip", "window_start"),
     optional=True,
 )
+HOST_HISTORY = Table(
+    "host_history",
+    "event_date date, ip string, events bigint, bot_events bigint, "
+    "first_seen timestamp, last_seen timestamp",
+    keys=("event_date", "ip"),
+    optional=True,
+)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burstwatch.sources.feeds import InputFile, read_manifests, write_manifest
 from burstwatch.sources.folders import Folder
 
 _TAG = r"[\w.-]+"
@@ -33,11 +34,17 @@ class Commit(NamedTuple):
         return f"{self.number:010d}-{self.kind}-{self.tag}"
 
 
-def write_atomically(writer: DataFrameWriter, table: Folder, name: str) -> None:
-    """Save rows as the subfolder ``name`` of a table, which appears only when complete."""
+def write_atomically(
+    writer: DataFrameWriter, table: Folder, name: str, files: Set[InputFile] = frozenset()
+) -> None:
+    """Save rows as the subfolder ``name`` of a table, which appears only when complete.
+
+    The input ``files`` that the rows came from are noted in the same step.
+    """
     pending = table / f"_pending-{uuid.uuid4().hex}"
     try:
         writer.save(pending.path)
+        write_manifest(pending, files)
         pending.publish_as(table / name)
     except Exception:
         pending.remove()
@@ -47,8 +54,8 @@ def write_atomically(writer: DataFrameWriter, table: Folder, name: str) -> None:
 class VersionedTable:
     """A table whose content is its newest snapshot, with any later changes applied by key.
 
-    A commit can carry a tag that names its input. A second commit with the same tag does nothing,
-    which makes retried batches and repeated runs harmless.
+    A commit can carry a tag. A second commit with the same tag does nothing, which makes retried
+    batches harmless. It can also name the input files that it takes in, for later runs to skip.
 
     Args:
         keys: The columns that identify a row. Only ``upsert`` and its readers need them.
@@ -81,20 +88,30 @@ class VersionedTable:
         """Whether a commit with this tag is complete."""
         return any(commit.tag == tag for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The content as of now. Later commits don't change the returned rows."""
+    def received_files(self) -> set[InputFile]:
+        """The input files of all commits. A snapshot notes those of the commits before it too."""
+        return read_manifests(self._folder / commit.folder_name for commit in self._since_snapshot())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The content as of now. Later commits don't change the returned rows.
+
+        With ``keys``, the rows of all other keys are dropped before any versions are compared.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else self._match(rows, keys, "left_semi")
+
         commits = self._since_snapshot()
         if not commits:
             if self._seed is None:
                 raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-            return self._seed
-        snapshot, changes = self._load(commits[:1]), commits[1:]
+            return wanted(self._seed)
+        snapshot, changes = wanted(self._load(commits[:1])), commits[1:]
         if not changes:
             return snapshot
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_file"))
         latest_changes = (
-            self._load(changes)
-            .withColumn("_file", F.col("_metadata.file_path"))
+            wanted(self._load(changes).withColumn("_file", F.col("_metadata.file_path")))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
@@ -102,25 +119,36 @@ class VersionedTable:
         return self._overlay(snapshot, latest_changes)
 
     def replace(
-        self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        partition_by: Sequence[str] = (),
+        files: Set[InputFile] = frozenset(),
     ) -> DataFrame:
         """Make the rows the table's whole content, and return it as read back."""
         self._schema = rows.schema
         if not self.has(tag):
-            self._commit(rows, "snapshot", tag, partition_by)
+            # Rebalancing gives few files per folder and still splits a very large folder.
+            dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+            self._commit(dealt, "snapshot", tag, files | self.received_files(), partition_by)
             self._drop_superseded()
         return self.read().select(*rows.columns)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or overwrite the rows by key. Most calls write these rows only."""
+    def upsert(
+        self, rows: DataFrame, tag: str | None = None, files: Set[InputFile] = frozenset()
+    ) -> None:
+        """Insert or overwrite the rows by key. Most calls write these rows only.
+
+        Files are sorted by key, so a reader that asks for one key skips most of their pages.
+        """
         if self.has(tag):
             return
         if 0 < len(self._since_snapshot()) < self._snapshot_every:
-            self._commit(rows, "changes", tag)
-        elif self._seed is None and not self.commits():
-            self.replace(rows, tag)
-        else:
-            self.replace(self._overlay(self.read(), rows), tag)
+            self._commit(rows.sortWithinPartitions(*self._keys), "changes", tag, files)
+            return
+        if self._seed is not None or self.commits():
+            rows = self._overlay(self.read(), rows)
+        self.replace(rows.sortWithinPartitions(*self._keys), tag, files=files)
 
     def _since_snapshot(self) -> list[Commit]:
         commits = self.commits()
@@ -132,21 +160,29 @@ class VersionedTable:
         return reader.parquet(*((self._folder / commit.folder_name).path for commit in commits))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return self._match(old, new, "left_anti").select(*new.columns).union(new)
+
+    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         if not self._keys:
             raise ValueError(f"{self._folder.path} changes by key, so its keys must be given")
-        new_keys = new.select(*(F.col(key).alias(f"_new_{key}") for key in self._keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self._keys]
-        return old.join(new_keys, same_key, "left_anti").unionByName(new)
+        other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self._keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys]
+        return rows.join(other_keys, same_key, how)
 
     def _commit(
-        self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str | None,
+        files: Set[InputFile],
+        partition_by: Sequence[str] = (),
     ) -> None:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', not {tag!r}")
         number = max((commit.number for commit in self.commits()), default=0) + 1
         commit = Commit(number, kind, tag or uuid.uuid4().hex)
         writer = rows.write.format("parquet").partitionBy(*partition_by)
-        write_atomically(writer, self._folder, commit.folder_name)
+        write_atomically(writer, self._folder, commit.folder_name, files)
         self._own_commits.append(commit)
 
     def _drop_superseded(self) -> None:
@@ -161,7 +197,4 @@ class VersionedTable:
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the content of the versioned table at ``path``, and return it as read back."""
-    if partition_by:
-        # Rebalancing gives few files per folder and still splits a very large folder.
-        rows = rows.hint("rebalance", *partition_by)
     return VersionedTable(rows.sparkSession, path).replace(rows, partition_by=partition_by)

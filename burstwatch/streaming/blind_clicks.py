@@ -1,25 +1,52 @@
 """Clicks that follow no view of the same url by the same host.
 
-A stream-to-stream join would pair every click of a flooding host with each of its views. Here views
-are first reduced to the first and the last per host, url and cell of time, so a click meets at most
-two rows. What must be remembered between micro-batches is kept in a versioned table.
+A stream-to-stream join would pair every click of a flooding host with each of its views. Here time
+is cut into cells as long as the lookback, and views are reduced to the first and the last per host,
+url and cell, so a click meets one row.
+
+A micro-batch appends its own clicks and views to a log, in folders by cell. A cell is settled once,
+when no event can fall into it any more. So a row is written once and read at most twice, however
+many triggers it waits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.functions.times import slot
+from burstwatch.functions.columns import is_true
+from burstwatch.functions.times import FIRST_CALENDAR_MS, slot
+from burstwatch.operators.hot_keys import look_up
+from burstwatch.sources.feeds import no_rows
+from burstwatch.sources.folders import Folder
 from burstwatch.sources.sinks import Sink
-from burstwatch.sources.tables import no_rows
-from burstwatch.sources.versioned import VersionedTable
-from burstwatch.streaming.job import StreamJob, cached, for_each_batch
+from burstwatch.sources.versioned import write_atomically
+from burstwatch.streaming.job import StreamJob, for_each_batch
 from burstwatch.streaming.windows import punctual
 
 _REMEMBERED = "id string, ip string, event_time bigint, url string, is_view boolean"
 
 
+class _Entry(NamedTuple):
+    """What one micro-batch appended to the log, and the first cell that it left unsettled."""
+
+    number: int
+    open_cell: int
+    tag: str
+
+    @classmethod
+    def parse(cls, folder_name: str) -> _Entry:
+        number, open_cell, tag = folder_name.split("_", 2)
+        return cls(int(number), int(open_cell), tag)
+
+    @property
+    def folder_name(self) -> str:
+        return f"{self.number:010d}_{self.open_cell}_{self.tag}"
+
+
 class BlindClickFinder:
     """Appends a click to ``output`` once no view of the ``lookback_ms`` before it can still come.
 
@@ -27,18 +54,13 @@ class BlindClickFinder:
     order of arrival.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_path: str,
-        output: Sink,
-        lookback_ms: int,
-        tolerance_ms: int,
-    ) -> None:
-        self._remembered = VersionedTable(spark, state_path, seed=no_rows(spark, _REMEMBERED))
+    def __init__(self, log: Folder, output: Sink, lookback_ms: int, tolerance_ms: int) -> None:
+        self._log = log
         self._output = output
         self._lookback_ms = lookback_ms
         self._tolerance_ms = tolerance_ms
+        self._cell = slot("event_time", lookback_ms)
+        self._own_entries: set[str] = set()
 
     def job(self, events: DataFrame) -> StreamJob:
         relevant = (
@@ -50,53 +72,78 @@ class BlindClickFinder:
         )
         return StreamJob(events.sparkSession, for_each_batch(relevant, self._receive))
 
-    def finish(self) -> None:
-        """Declare the stream ended, which settles the clicks that were still waiting for a view."""
-        commits = self._remembered.commits()
-        if commits:
-            tag = f"end-{commits[-1].tag.removeprefix('end-')}"
-            remembered = self._remembered.read()
-            self._output.append(remembered.where(~F.col("is_view")).drop("is_view"), tag)
-            self._remembered.replace(remembered.where("is_view"), tag)
+    def waiting(self) -> DataFrame:
+        """The clicks that aren't settled, and that are unmatched if the stream has ended."""
+        open_cell = self._last_entry().open_cell
+        rows = self._remembered(lambda cell: cell >= open_cell - 1)
+        return self._unmatched(rows.where(F.col("is_view") | (self._cell >= open_cell)))
 
     def _receive(self, batch: DataFrame, tag: str) -> None:
-        if self._remembered.has(tag):
+        last = self._last_entry()
+        if last.tag == tag:
             return
-        now = batch.agg(F.unix_millis(F.max("arrived_at"))).first()[0]
-        rows = batch.drop("arrived_at").unionByName(self._remembered.read())
-        spans = (
+        open_cell = last.open_cell
+        if (now := batch.agg(F.unix_millis(F.max("arrived_at"))).first()[0]) is not None:
+            open_cell = max(open_cell, (now - self._tolerance_ms) // self._lookback_ms)
+        new = self._with_fewer_views(batch.drop("arrived_at"))
+
+        rows = new
+        if open_cell > last.open_cell:
+            earlier = self._remembered(lambda cell: last.open_cell - 1 <= cell < open_cell)
+            rows = new.union(earlier.where(F.col("is_view") | (self._cell >= last.open_cell)))
+        self._output.append(self._unmatched(rows.where(self._cell < open_cell)), tag)
+
+        entry = _Entry(last.number + 1, open_cell, tag)
+        useful = new.where(self._cell + F.col("is_view").cast("int") >= open_cell)
+        writer = useful.withColumn("cell", self._cell).write.format("parquet").partitionBy("cell")
+        write_atomically(writer, self._log, entry.folder_name)
+        if open_cell > last.open_cell:
+            self._drop_entries_before(open_cell - 1)
+        self._own_entries.add(entry.folder_name)
+
+    def _with_fewer_views(self, rows: DataFrame) -> DataFrame:
+        ends = F.array_distinct(F.array(F.min("event_time"), F.max("event_time")))
+        views = rows.where("is_view").groupBy("ip", "url", "is_view", self._cell.alias("cell"))
+        views = views.agg(F.explode(ends).alias("event_time")).drop("cell")
+        return rows.where(~F.col("is_view")).unionByName(views, allowMissingColumns=True)
+
+    def _unmatched(self, rows: DataFrame) -> DataFrame:
+        """A view covers the rest of its own cell, and the next one up to a lookback after it."""
+        time, in_next_cell = F.col("event_time"), F.col("step") == 1
+        cover = (
             rows.where("is_view")
-            .groupBy("ip", "url", slot("event_time", self._lookback_ms).alias("cell"))
-            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        )
-        # No event that is yet to come has a time before this.
-        horizon = F.lit(now).cast("bigint") - self._tolerance_ms
-        settled = F.coalesce(F.col("event_time") < horizon, F.lit(False))
-        spent = F.coalesce(F.col("last") + self._lookback_ms < horizon, F.lit(False))
-        useful_views = spans.where(~spent).select(
-            "ip",
-            "url",
-            F.explode(F.array_distinct(F.array("first", "last"))).alias("event_time"),
-            F.lit(True).alias("is_view"),
+            .withColumn("step", F.explode(F.lit([0, 1])))
+            .groupBy("ip", "url", (self._cell + F.col("step")).alias("cell"))
+            .agg(
+                F.max(F.when(in_next_cell, time + self._lookback_ms)).alias("until"),
+                F.min(F.when(~in_next_cell, time)).alias("since"),
+            )
         )
-        with cached(self._unmatched(rows.where(~F.col("is_view")), spans)) as unmatched:
-            self._output.append(unmatched.where(settled).drop("is_view"), tag)
-            kept = unmatched.where(~settled).unionByName(useful_views, allowMissingColumns=True)
-            self._remembered.replace(kept, tag)
-
-    def _unmatched(self, clicks: DataFrame, spans: DataFrame) -> DataFrame:
-        """A cell is as long as the lookback, so its views cover one unbroken stretch of time."""
-        cover = spans.select(
-            F.col("ip").alias("view_ip"),
-            F.col("url").alias("view_url"),
-            F.explode(F.array("cell", F.col("cell") + 1)).alias("cell"),
-            "first",
-            "last",
+        clicks = rows.where(~F.col("is_view")).withColumn("cell", self._cell)
+        return (
+            look_up(clicks, cover, ["ip", "url", "cell"])
+            .where(~is_true((time <= F.col("until")) | (time >= F.col("since"))))
+            .select("id", "ip", "event_time", "url")
         )
-        matches = [
-            F.col("ip") == F.col("view_ip"),
-            F.col("url") == F.col("view_url"),
-            slot("event_time", self._lookback_ms) == F.col("cell"),
-            F.col("event_time").between(F.col("first"), F.col("last") + self._lookback_ms),
-        ]
-        return clicks.join(cover, matches, "left_anti")
+
+    def _last_entry(self) -> _Entry:
+        names = self._log.names()
+        return _Entry.parse(names[-1]) if names else _Entry(0, FIRST_CALENDAR_MS, "")
+
+    def _cells_of(self, entry: str) -> dict[int, Folder]:
+        folder = self._log / entry
+        return {int(name.partition("=")[2]): folder / name for name in folder.names()}
+
+    def _remembered(self, is_wanted: Callable[[int], bool]) -> DataFrame:
+        cells = (cell for entry in self._log.names() for cell in self._cells_of(entry).items())
+        paths = [folder.path for number, folder in cells if is_wanted(number)]
+        if not paths:
+            return no_rows(self._log.spark, _REMEMBERED)
+        return self._log.spark.read.schema(_REMEMBERED).parquet(*paths)
+
+    def _drop_entries_before(self, cell: int) -> None:
+        """Delete what this object appended and what has no rows from that cell on."""
+        for entry in sorted(self._own_entries):
+            if all(number < cell for number in self._cells_of(entry)):
+                (self._log / entry).remove()
+                self._own_entries.remove(entry)

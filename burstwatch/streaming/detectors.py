@@ -17,17 +17,15 @@ from burstwatch.functions.times import LONG_MIN, as_timestamp
 from burstwatch.limits import Limits
 from burstwatch.operators.batches import (
     apply_verdicts,
-    decisive_times,
     flagged_batches,
     sliding_verdicts,
     with_batch,
 )
-from burstwatch.operators.host_state import bounded_states, encode_states, states_from_events
 from burstwatch.sources.sinks import Sink
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.intake import accepted, refused
 from burstwatch.streaming.job import StreamJob, cached, for_each_batch
-from burstwatch.streaming.shared_state import states_of_senders
+from burstwatch.streaming.shared_state import states_of_senders, store_advanced
 from burstwatch.streaming.verdicts import sliding_verdict_stream, tumbling_verdict_stream
 
 
@@ -44,23 +42,18 @@ class Outputs:
             self.quarantine.append(refused(screened), tag)
 
 
-def sliding_detector(
-    screened: DataFrame, outputs: Outputs, limits: Limits, state_groups: int
-) -> StreamJob:
+def sliding_detector(screened: DataFrame, outputs: Outputs, limits: Limits) -> StreamJob:
     """The sliding rule, with state in the checkpoint. No event is dropped as late."""
 
     def store(rows: DataFrame, verdicts: DataFrame, tag: str) -> None:
         labelled = apply_verdicts(with_batch(accepted(rows), limits), flagged_batches(verdicts))
         outputs.append(labelled, rows, tag)
 
-    batched = with_batch(accepted(screened), limits)
-    verdict_stream = sliding_verdict_stream(batched, limits, state_groups)
+    verdict_stream = sliding_verdict_stream(with_batch(accepted(screened), limits), limits)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 
-def tumbling_detector(
-    screened: DataFrame, outputs: Outputs, limits: Limits, state_groups: int
-) -> StreamJob:
+def tumbling_detector(screened: DataFrame, outputs: Outputs, limits: Limits) -> StreamJob:
     """The tumbling rule, with state in the checkpoint. Each micro-batch is one batch.
 
     Events at or before the watermark are dropped, and idle hosts are forgotten. The results have
@@ -73,46 +66,33 @@ def tumbling_detector(
         labelled = apply_verdicts(admitted, verdicts.where("is_bot").drop("watermark_ms"))
         outputs.append(labelled.withColumn("event_time", as_timestamp("event_time")), rows, tag)
 
-    verdict_stream = tumbling_verdict_stream(accepted(screened), limits, state_groups)
+    verdict_stream = tumbling_verdict_stream(accepted(screened), limits)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 
 def table_state_detector(
-    screened: DataFrame,
-    outputs: Outputs,
-    limits: Limits,
-    states: VersionedTable,
-    keep_all_clicks: bool = False,
+    screened: DataFrame, outputs: Outputs, limits: Limits, states: VersionedTable
 ) -> StreamJob:
-    """The sliding rule, with state in a shared table that outlives the checkpoint.
+    """The sliding rule, with every retained time in a shared table that outlives the checkpoint.
 
     A batch commits its results first and its states last. So a retry either finds the batch done,
     or starts from the same states as before.
-
-    Args:
-        keep_all_clicks: Store every retained time. By default a bucket keeps its ``min_events``
-            latest, which gives the same verdicts and bounds the entry of a flooding host.
     """
 
     def label(rows: DataFrame, tag: str) -> None:
         if states.has(tag):
             return
         events = with_batch(accepted(rows), limits)
-        stored = states_of_senders(states, events).select(
-            "ip",
-            F.lit(LONG_MIN).alias("batch_start"),
-            F.explode("recent_clicks").alias("event_time"),
-        )
-        pooled = stored.unionByName(events.select(*stored.columns))
-        with cached(decisive_times(pooled, limits, "batch_start")) as decisive:
-            verdicts = sliding_verdicts(decisive, limits, decisive)
+        with states_of_senders(states, events) as stored:
+            earlier = stored.select(
+                "ip",
+                F.lit(LONG_MIN).alias("batch_start"),
+                F.explode("recent_clicks").alias("event_time"),
+            )
+            verdicts = sliding_verdicts(earlier.union(events.select(*earlier.columns)), limits)
             with cached(flagged_batches(verdicts)) as flagged:
                 outputs.append(apply_verdicts(events, flagged), rows, tag)
-            if keep_all_clicks:
-                advanced = states_from_events(pooled, limits)
-            else:
-                advanced = bounded_states(decisive, limits)
-            states.upsert(encode_states(advanced.dropna(subset="ip")), tag)
+            store_advanced(states, stored, events, limits, tag)
 
     return StreamJob(screened.sparkSession, for_each_batch(screened, label))
 

@@ -57,4 +57,5 @@ def refused(screened: DataFrame) -> DataFrame:
 def _identified(decoded: DataFrame) -> DataFrame:
     """Give each message its id, and carry the payload on only where the quarantine needs it."""
     payload = F.when(F.col("error").isNotNull(), F.col("payload"))
-    return decoded.withColumns({"id": event_id(), "payload": payload}).drop("is_object")
+    message_id = event_id(with_topic="topic" in decoded.columns)
+    return decoded.withColumns({"id": message_id, "payload": payload}).drop("is_object")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -16,7 +15,6 @@ from burstwatch.sources.replay import Replay
 
 _STARTING = threading.Lock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_ROWS_PER_PARTITION = 40_000
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,14 +38,12 @@ class StreamJob:
     Attributes:
         settings: Session settings that apply to this query alone.
         follows_watermark: Whether the job has work to do when only the watermark has moved.
-        most_partitions: A limit on the state partitions, for input that is known to be small.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
     follows_watermark: bool = False
-    most_partitions: float = math.inf
 
     def start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
         """Start in the background. ``trigger`` takes the arguments of the writer's ``trigger``."""
@@ -64,14 +60,13 @@ class StreamJob:
         """Process the deliveries of a replay, or those that start ``before`` a time, and stop."""
         # The next delivery applies the watermark as well as an empty batch before it would.
         settings = {**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        partitions = replay.size // _FEWEST_ROWS_PER_PARTITION + 1
-        job = replace(self, settings=settings, most_partitions=partitions)
-        while True:
+        job = replace(self, settings=settings)
+        is_done = False
+        while not is_done:
             with _stopping(job.start(checkpoint)) as query:
-                if replay.deliver(query, before):
-                    if self.follows_watermark or replay.is_untouched():
-                        replay.deliver_nothing(query)
-                    return
+                is_done = replay.deliver(query, before)
+                if is_done and (self.follows_watermark or replay.is_untouched()):
+                    replay.deliver_nothing(query)
             replay.clear_inbox()
 
     def _all_settings(self, checkpoint: str) -> dict[str, str]:
@@ -80,12 +75,9 @@ class StreamJob:
         is_local = Folder(self.spark, checkpoint).is_local()
         defaults = {**_STATE_ON_DISK, **(_PLAIN_RENAMES if is_local else {})}
         # Nothing merges small state partitions later, so the default is one per core.
-        partitions = int(conf.get(_PARTITIONS, None) or self.spark.sparkContext.defaultParallelism)
-        return {
-            **{key: conf.get(key, None) or value for key, value in defaults.items()},
-            _PARTITIONS: str(min(partitions, self.most_partitions)),
-            **self.settings,
-        }
+        defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        chosen = {key: conf.get(key, None) or value for key, value in defaults.items()}
+        return {**chosen, **self.settings}
 
 
 def batch_tag(batch: DataFrame, batch_id: int) -> str:

@@ -23,7 +23,6 @@ def live_detector(
     messages: DataFrame,
     outputs: Outputs,
     limits: Limits,
-    state_groups: int,
     state_path: str,
     first_states: DataFrame,
     by_arrival: bool = False,
@@ -31,18 +30,21 @@ def live_detector(
     """One of the ``DETECTORS`` on a stream of raw messages, with one batch per trigger.
 
     The table_state detector keeps its table at ``state_path``, starting from ``first_states`` if
-    none is there yet. The other two keep ``state_groups`` groups of hosts in their checkpoint.
+    none is there yet. The other two keep their state in their checkpoint.
 
     Args:
         by_arrival: Cut the sliding rule's batches by the broker's timestamps instead. A backlog is
-            then labelled as if the detector had never stopped, and not as one large batch.
+            then labelled as if the detector had never stopped, and not as one large batch. The
+            tumbling detector refuses this, because its watermark moves once per trigger.
     """
+    if by_arrival and detector == "tumbling":
+        raise ValueError("the tumbling detector can't cut its batches by arrival")
     if not by_arrival:
         messages = by_wall_clock(messages)
     if detector == "sliding":
-        return sliding_detector(screen_strictly(messages), outputs, limits, state_groups)
+        return sliding_detector(screen_strictly(messages), outputs, limits)
     if detector == "tumbling":
-        return tumbling_detector(screen_leniently(messages), outputs, limits, state_groups)
+        return tumbling_detector(screen_leniently(messages), outputs, limits)
     if detector == "table_state":
         states = open_state_table(state_path, first_states, limits)
         return table_state_detector(screen_strictly(messages), outputs, limits, states)

@@ -11,7 +11,7 @@ from burstwatch.limits import MINUTE_MS, Limits
 from burstwatch.operators.batches import apply_verdicts, flagged_batches, with_batch
 from burstwatch.operators.decoding import decode
 from burstwatch.operators.topic_audits import reject_rates
-from burstwatch.sources.tables import no_rows
+from burstwatch.sources.feeds import no_rows
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.detectors import with_verdicts
 from burstwatch.streaming.job import StreamJob, for_each_batch
@@ -21,19 +21,17 @@ _TOTALS = ("events", "bot_events", "bot_hosts")
 _SUMMARY = ", ".join(f"{name} bigint" for name in ("minute_start", *_TOTALS))
 
 
-def ban_alerts(events: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
+def ban_alerts(events: DataFrame, limits: Limits) -> DataFrame:
     """A stream with a row whenever the sliding rule has ``banned`` or ``forgiven`` a host."""
     alert = F.when(F.col("is_bot"), "banned").otherwise("forgiven")
     return (
-        sliding_verdict_stream(with_batch(events, limits), limits, state_groups)
+        sliding_verdict_stream(with_batch(events, limits), limits)
         .where(F.col("is_bot") != F.col("was_bot"))
         .select("ip", "batch_start", alert.alias("alert"), "last_seen")
     )
 
 
-def live_summary(
-    events: DataFrame, view: str, path: str, limits: Limits, state_groups: int
-) -> StreamJob:
+def live_summary(events: DataFrame, view: str, path: str, limits: Limits) -> StreamJob:
     """Keep the sliding detector's totals per minute of arrival in the temporary view ``view``.
 
     The view is backed by a versioned table at ``path``, so unlike a memory sink it survives a
@@ -64,7 +62,7 @@ def live_summary(
         summary.replace(totals, tag).createOrReplaceTempView(view)
 
     batched = with_batch(events, limits)
-    verdict_stream = sliding_verdict_stream(batched, limits, state_groups)
+    verdict_stream = sliding_verdict_stream(batched, limits)
     return StreamJob(spark, with_verdicts(batched.select("ip", "batch_start"), verdict_stream, add))
 
 

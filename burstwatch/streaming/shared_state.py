@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,14 @@ from burstwatch.functions.columns import is_true
 from burstwatch.functions.times import elapsed
 from burstwatch.limits import Limits
 from burstwatch.operators.host_state import advance_states, decode_states, encode_states, sweep
+from burstwatch.operators.hot_keys import look_up, planned_bytes
 from burstwatch.sources.folders import materialize
+from burstwatch.sources.sinks import Sink
 from burstwatch.sources.versioned import VersionedTable
-from burstwatch.streaming.job import StreamJob, for_each_batch
+from burstwatch.streaming.job import StreamJob, cached, for_each_batch
+
+# A few million addresses. Broadcasting them costs far less than shuffling all known hosts.
+_MOST_BROADCAST_SENDER_BYTES = 64 * 2**20
 
 
 def open_state_table(path: str, stored: DataFrame, limits: Limits) -> VersionedTable:
@@ -25,31 +33,53 @@ def open_state_table(path: str, stored: DataFrame, limits: Limits) -> VersionedT
     return table
 
 
-def states_of_senders(states: VersionedTable, events: DataFrame) -> DataFrame:
-    """The decoded states of the hosts among the events. No other entry is parsed."""
-    return decode_states(states.read().join(events.select("ip").distinct(), "ip", "left_semi"))
+@contextmanager
+def states_of_senders(states: VersionedTable, events: DataFrame) -> Iterator[DataFrame]:
+    """The decoded states of the hosts among the events, kept for the block.
+
+    No other entry is parsed, nor shuffled as long as the senders are few enough to broadcast.
+    """
+    with cached(events.select("ip").distinct()) as senders:
+        is_small = planned_bytes(senders) <= _MOST_BROADCAST_SENDER_BYTES
+        entries = states.read(F.broadcast(senders) if is_small else senders)
+        with cached(decode_states(entries)) as stored:
+            yield stored
+
+
+def store_advanced(
+    states: VersionedTable, stored: DataFrame, events: DataFrame, limits: Limits, tag: str
+) -> None:
+    """Upsert what the events make of their senders' ``stored`` states."""
+    states.upsert(encode_states(advance_states(stored, events, limits).drop("outcome")), tag)
 
 
 def state_keeper(events: DataFrame, states: VersionedTable, limits: Limits) -> StreamJob:
     """After each micro-batch, upsert the states of the hosts that sent in it."""
 
     def upsert(batch: DataFrame, tag: str) -> None:
-        advanced = advance_states(states_of_senders(states, batch), batch, limits)
-        states.upsert(encode_states(advanced.drop("outcome")), tag)
+        with states_of_senders(states, batch) as stored:
+            store_advanced(states, stored, batch, limits, tag)
 
     return StreamJob(events.sparkSession, for_each_batch(events.select("ip", "event_time"), upsert))
 
 
-def tag_known_bots(events: DataFrame, stored: DataFrame, limits: Limits) -> DataFrame:
-    """Add ``known_host``, the stored ``is_bot``, and whether that ban covers the event's time.
+def known_bot_tagger(
+    events: DataFrame, stored: DataFrame, output: Sink, limits: Limits
+) -> StreamJob:
+    """Append events with ``known_host``, the stored ``is_bot``, and whether that ban covers them.
 
-    The stored verdicts are decoded once, without their times. Works on a table and on a stream.
+    The stored verdicts are decoded once, without their times.
     """
     verdicts = materialize(decode_states(stored).drop("recent_clicks"))
     within_ban = elapsed("detection_time", "event_time").between(0, limits.ban_ms - 1)
-    return events.join(verdicts, "ip", "left").select(
-        *events.columns,
-        F.col("is_bot").isNotNull().alias("known_host"),
-        is_true("is_bot").alias("is_bot"),
-        is_true(F.col("is_bot") & within_ban).alias("ban_active"),
-    )
+
+    def append(batch: DataFrame, tag: str) -> None:
+        tagged = look_up(batch, verdicts, ["ip"]).select(
+            *batch.columns,
+            F.col("is_bot").isNotNull().alias("known_host"),
+            is_true("is_bot").alias("is_bot"),
+            is_true(F.col("is_bot") & within_ban).alias("ban_active"),
+        )
+        output.append(tagged, tag)
+
+    return StreamJob(events.sparkSession, for_each_batch(events, append))

@@ -6,77 +6,73 @@ Three things keep this cheap when there are very many hosts and a few of them se
   verdicts in a join.
 * Before any shuffle, every task discards the times that can't affect a verdict. What is left of a
   flooding host is a burst or two per task and batch, and its state stays as small.
-* Hosts are hashed into ``state_groups`` groups, each of which is one key of the state store. More
-  groups mean smaller state rows and more calls of the state function. The number is fixed for the
-  life of a checkpoint.
+* Each host has a state entry of its own, so what a trigger writes follows the hosts that sent.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from burstwatch.functions.times import watermark_time
 from burstwatch.limits import Limits
-from burstwatch.streaming import host_groups
+from burstwatch.streaming import host_steps
 
-_HOSTS_PER_GROUP = 10_000
+_TIMES = "ip string, event_time bigint"
+_BATCHED_TIMES = "ip string, batch_start bigint, event_time bigint"
 
 
-def groups_for(hosts: int) -> int:
-    """A number of state groups that suits a stream with at most this many hosts."""
-    return hosts // _HOSTS_PER_GROUP + 1
-
-
-def sliding_verdict_stream(batched: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
+def sliding_verdict_stream(batched: DataFrame, limits: Limits) -> DataFrame:
     """One row per host and batch whose verdict is true, or has just turned false.
 
     A micro-batch may hold several values of ``batch_start``. They are taken one by one, so a
     detector that catches up after a stop gives the labels it would have given without the stop.
     """
-    per_task = _thinned(batched.select("ip", "batch_start", "event_time"), limits)
-    # Every task may hold a part of every batch. Thinning once more leaves one part per batch.
-    per_batch = _thinned(per_task.repartition("ip", "batch_start"), limits)
+    thin_out = partial(host_steps.thin_out, limits)
     return (
-        per_batch.withColumn("host_group", _host_group(state_groups))
-        .groupBy("host_group")
+        batched.select("ip", "batch_start", "event_time")
+        .mapInArrow(thin_out, _BATCHED_TIMES)
+        # Every task may hold a part of every batch. Thinning once more leaves one part per batch.
+        .repartition("ip", "batch_start")
+        .mapInArrow(thin_out, _BATCHED_TIMES)
+        .groupBy("ip")
         .applyInPandasWithState(
-            partial(host_groups.update_sliding, limits, state_groups),
-            host_groups.SLIDING_VERDICT,
-            host_groups.SLIDING_STATE,
+            partial(host_steps.update_sliding, limits),
+            host_steps.SLIDING_VERDICT,
+            host_steps.SLIDING_STATE,
             "append",
             GroupStateTimeout.NoTimeout,
         )
     )
 
 
-def tumbling_verdict_stream(events: DataFrame, limits: Limits, state_groups: int) -> DataFrame:
+def tumbling_verdict_stream(events: DataFrame, limits: Limits) -> DataFrame:
     """One row per host and micro-batch whose verdict is true.
 
-    Every group adds a row with a false verdict and no host, so that the micro-batch's
-    ``watermark_ms`` is known without any bots too. A host's state is removed once the watermark is
-    more than ``idle_ms`` past its clock.
+    The null host has a row also if its verdict is false, so that the micro-batch's ``watermark_ms``
+    is known without any bots too. A host's state is removed once the watermark is more than
+    ``idle_ms`` past its clock.
     """
-    times = events.select("ip", "event_time").where(F.col("event_time") > 0)
     watermarked = (
-        _thinned(times, limits)
+        events.select("ip", "event_time")
+        .where(F.col("event_time") > 0)
+        .mapInArrow(partial(host_steps.thin_out_and_probe, limits), _TIMES)
         .withColumn("event_ts", watermark_time("event_time"))
         .withWatermark("event_ts", f"{limits.lateness_ms} milliseconds")
     )
     # Timeouts need the watermark's column but not its values, which pandas can't hold past 2262.
-    blank = F.lit(None).cast("timestamp")
+    blank = F.lit(None).cast("bigint")
     marked = watermarked.schema["event_ts"].metadata
     return (
-        watermarked.select(*times.columns, blank.alias("event_ts", metadata=marked))
-        .withColumn("host_group", _host_group(state_groups))
-        .groupBy("host_group")
+        watermarked.select("ip", "event_time", blank.alias("event_ts", metadata=marked))
+        .groupBy("ip")
         .applyInPandasWithState(
-            partial(host_groups.update_tumbling, limits, state_groups),
-            host_groups.TUMBLING_VERDICT,
-            host_groups.TUMBLING_STATE,
+            partial(host_steps.update_tumbling, limits),
+            host_steps.TUMBLING_VERDICT,
+            host_steps.TUMBLING_STATE,
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -88,15 +84,6 @@ def tumbling_hosts(spark: SparkSession, checkpoint: str) -> DataFrame:
     return (
         spark.read.format("statestore")
         .load(checkpoint)
-        .select("value.groupState.*")
-        .select(F.inline(F.arrays_zip("ip", "last_seen", "detection_time")))
+        .select("key.ip", "value.groupState.*")
         .select("ip", "last_seen", F.col("detection_time").isNotNull().alias("is_bot"))
     )
-
-
-def _host_group(state_groups: int) -> Column:
-    return F.pmod(F.xxhash64("ip"), F.lit(state_groups))
-
-
-def _thinned(times: DataFrame, limits: Limits) -> DataFrame:
-    return times.mapInPandas(partial(host_groups.thin_out, limits), times.schema)

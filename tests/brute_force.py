@@ -13,9 +13,13 @@ from tests.builders import Event
 Verdict = Callable[[list[int], Limits], bool]
 
 
-def sliding(times: list[int], limits: Limits) -> bool:
+def retained(times: list[int], limits: Limits) -> list[int]:
     clock = max(times)
-    kept = [time for time in times if time >= clock - limits.retention_ms]
+    return sorted(time for time in times if time >= clock - limits.retention_ms)
+
+
+def sliding(times: list[int], limits: Limits) -> bool:
+    clock, kept = max(times), retained(times, limits)
     return any(
         sum(end - limits.width_ms <= time <= end for time in kept) >= limits.min_events
         for end in set(kept)

@@ -91,10 +91,11 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def append_file(folder: Path, table: str, rows: Iterable[tuple]) -> str:
-    """Add a file to a table that is a folder."""
-    (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(table, rows), folder / f"{table}.parquet/{next(_serial)}.parquet")
+def append_file(folder: Path, table: str, rows: Iterable[tuple], name: str | None = None) -> str:
+    """Add a file to a table that is a folder, or to another of that layout and the given name."""
+    files = folder / f"{name or table}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(table, rows), files / f"{next(_serial)}.parquet")
     return str(folder)
 
 

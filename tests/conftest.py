@@ -39,13 +39,9 @@ def application(request, tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
     )
-    with pytest.MonkeyPatch.context() as patch:
-        # Spread even the tests' few hosts over several state groups and partitions.
-        patch.setattr("burstwatch.streaming.verdicts._HOSTS_PER_GROUP", 700)
-        patch.setattr("burstwatch.streaming.job._FEWEST_ROWS_PER_PARTITION", 2_000)
-        yield session
-        if plugin := request.config.pluginmanager.get_plugin("side_by_side"):
-            plugin.stop()
+    yield session
+    if plugin := request.config.pluginmanager.get_plugin("side_by_side"):
+        plugin.stop()
     session.stop()
 
 
@@ -57,6 +53,8 @@ def spark(application):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

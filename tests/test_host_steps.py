@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections import Counter
+
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from burstwatch import Limits
-from burstwatch.streaming.host_groups import SlidingHost, TumblingHost, thin_out
+from burstwatch.streaming.host_steps import SlidingHost, TumblingHost, thin_out
 from tests import brute_force
+from tests.awkward_tables import LOOKALIKES
 
 LIMITS = st.builds(
     Limits,
@@ -24,8 +27,16 @@ BATCHES = st.lists(PORTIONS, max_size=5)
 
 
 def thinned(portions: list[list[int]], limits: Limits) -> list[int]:
-    frames = (pd.DataFrame({"ip": None, "event_time": times}) for times in portions)
-    return [time for part in frames for time in next(thin_out(limits, [part]))["event_time"]]
+    columns = ({"ip": pa.nulls(len(times), pa.string()), "event_time": times} for times in portions)
+    parts = (next(thin_out(limits, [pa.record_batch(part)])) for part in columns)
+    return [time for part in parts for time in part["event_time"].to_pylist()]
+
+
+def test_hosts_and_batches_are_thinned_apart():
+    senders = [(ip, batch) for ip in [None, "", *LOOKALIKES] for batch in (0, 1)]
+    rows = [{"ip": ip, "batch_start": batch, "event_time": 5} for ip, batch in senders * 25]
+    kept = next(thin_out(Limits(), [pa.RecordBatch.from_pylist(rows)])).to_pylist()
+    assert Counter((row["ip"], row["batch_start"]) for row in kept) == Counter(senders * 20)
 
 
 @settings(max_examples=200, deadline=None, database=None)

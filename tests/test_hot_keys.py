@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from burstwatch import Limits, SlidingRule
 from burstwatch.operators import batches, bursts, hot_keys
 from burstwatch.operators.labels import label_causal
+from burstwatch.plans import investigation, labelling
+from burstwatch.sources.folders import Scratch
 from burstwatch.sources.tables import RECORDED_EVENTS
 from tests.builders import T0, bag
+from tests.plan_metrics import scans_of
 
 
 def use_many_small_tasks(spark, partitions: int = 7) -> None:
@@ -136,3 +139,46 @@ def test_the_burst_search_reads_two_columns_and_combines_before_it_shuffles(spar
 def test_batched_verdicts_thin_out_a_host_before_the_shuffle(spark, sample_dir):
     batched = batches.with_batch(RECORDED_EVENTS.read(spark, sample_dir), Limits())
     assert "row_number(), 20, Partial" in final_plan(batches.sliding_verdicts(batched, Limits()))
+
+
+def test_a_stuck_clock_makes_no_large_row(spark):
+    stuck = spark.range(100_000).select(
+        F.lit("stuck").alias("ip"), F.col("id").alias("batch_start"), F.lit(T0).alias("event_time")
+    )
+    arrivals = batches.arrivals_by_pair(stuck, Limits())
+    assert bag(arrivals.select(F.size("arrivals").alias("batches"))) == {(20,): 2}
+    assert bag(batches.label_sliding(stuck, Limits()), "is_bot") == {(False,): 19, (True,): 99_981}
+
+
+def test_a_hot_host_that_is_not_banned_is_salted_too(spark):
+    use_many_small_tasks(spark, 20)
+    ahead = spark.sql(f"SELECT string(NULL), {T0 + 10**6}, ''")
+    batched = flood(spark).union(ahead).withColumn("batch_start", F.lit(T0))
+    labelled = batches.label_sliding(batched, Limits())
+    per_task = bag(labelled.select(F.spark_partition_id().alias("task"), "is_bot"))
+    assert {is_bot for _, is_bot in per_task} == {False} and max(per_task.values()) <= 5_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        labelling.label_sliding_causal,
+        labelling.label_tumbling_causal,
+        labelling.label_sliding_batched,
+        labelling.label_tumbling_batched,
+        labelling.label_events_snapshot,
+        labelling.ban_intervals,
+        investigation.respelled_host_bursts,
+    ],
+)
+def test_the_feed_is_scanned_at_most_three_times(spark, awkward_dir, monkeypatch, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scans, store = [], Scratch.store
+
+    def count_and_store(scratch, rows):
+        scans.append(scans_of(rows, "recorded_events"))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", count_and_store)
+    scans.append(scans_of(job(spark, awkward_dir), "recorded_events"))
+    assert 2 <= sum(scans) <= 3

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from burstwatch import cli
+from burstwatch import Limits, cli
 from burstwatch.plans import catalog, streams
 from burstwatch.sources.sinks import cassandra_sink
-from burstwatch.streaming.live import DETECTORS
+from burstwatch.streaming.live import DETECTORS, live_detector
 from tests.builders import T0, bag, event, frame, message, raw_message, result, write_tables
 
 # The messages arrived minutes apart, but a live job tests what it reads in one trigger together.
@@ -19,11 +21,19 @@ LABELS = {("bot", True): 20, ("human", False): 1}
 
 
 @pytest.mark.parametrize("detector", DETECTORS)
-def test_each_detector_runs_as_deployed(spark, tmp_path, detector):
+@pytest.mark.parametrize(("trigger_minutes", "flagged"), [(20, 20), (10, 10)])
+def test_each_detector_runs_as_deployed(spark, tmp_path, detector, trigger_minutes, flagged):
     data_dir = write_tables(tmp_path, topic_messages=MESSAGES)
-    stored = streams.live_topic_detect(spark, data_dir, detector=detector)
+    limits = Limits(batch_ms=60_000 * trigger_minutes)
+    stored = streams.live_topic_detect(spark, data_dir, detector=detector, limits=limits)
     assert stored.columns == ["id", "type", "ip", "event_time", "url", "is_bot"]
-    assert bag(stored, "ip", "is_bot") == LABELS
+    labels = {**LABELS, ("bot", True): flagged, ("bot", False): 20 - flagged}
+    assert bag(stored, "ip", "is_bot") == Counter(labels)
+
+
+def test_the_tumbling_detector_refuses_batches_by_arrival():
+    with pytest.raises(ValueError, match="by arrival"):
+        live_detector("tumbling", None, None, Limits(), "", None, by_arrival=True)
 
 
 @pytest.mark.parametrize(
@@ -33,8 +43,9 @@ def test_each_detector_runs_as_deployed(spark, tmp_path, detector):
 def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch, flags, labels):
     records = frame(spark, MESSAGES, "topic_messages").selectExpr(
         "payload AS value",
-        "int(partition_id) AS partition",
-        "msg_offset AS offset",
+        "concat('topic', partition_id) AS topic",
+        "0 AS partition",
+        "msg_offset div 3 AS offset",
         "arrived_at AS timestamp",
     )
     records.write.parquet(str(tmp_path / "topic"))
@@ -61,7 +72,9 @@ def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch, fl
         "startingOffsets": "latest",
         "minPartitions": "8",
     }
-    assert bag(spark.read.json(str(tmp_path / "results")), "ip", "is_bot") == labels
+    results = spark.read.json(str(tmp_path / "results"))
+    assert bag(results, "ip", "is_bot") == labels
+    assert len(bag(results, "id")) == len(MESSAGES)
 
 
 def test_the_cassandra_sink_appends_to_its_table(spark, monkeypatch):

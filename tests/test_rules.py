@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -11,6 +12,7 @@ from burstwatch import Limits, SlidingRule, TumblingRule
 from burstwatch.functions.times import LONG_MAX, LONG_MIN
 from burstwatch.operators import batches, bursts, host_state
 from burstwatch.operators.labels import ban_periods, label_causal, label_snapshot
+from burstwatch.operators.state_growth import state_by_minute
 from burstwatch.plans import streams
 from tests import brute_force
 from tests.builders import T0, Event, bag, event, frame, write_tables
@@ -89,14 +91,30 @@ def test_streamed_sliding_labels(spark, events, limits, tmp_path):
 
 
 @for_each_case
-def test_full_and_bounded_states_hold_the_final_verdict(spark, events, limits):
-    rows = frame(spark, events)
-    hosts = brute_force.times_by_host(events)
-    full = bag(host_state.states_from_events(rows, limits), "ip", "is_bot", "detection_time")
-    assert {ip: is_bot for ip, is_bot, _ in full} == {
-        ip: brute_force.sliding(times, limits) for ip, times in hosts.items()
-    }
-    assert bag(host_state.bounded_states(rows, limits), "ip", "is_bot", "detection_time") == full
+def test_states_hold_every_retained_time_and_the_final_verdict(spark, events, limits):
+    states = host_state.states_from_events(frame(spark, events), limits)
+    assert bag(states, "ip", "recent_clicks", "is_bot") == Counter(
+        (ip, tuple(brute_force.retained(times, limits)), brute_force.sliding(times, limits))
+        for ip, times in brute_force.times_by_host(events).items()
+    )
+
+
+@for_each_case
+def test_state_growth(spark, events, limits):
+    limits = replace(limits, idle_ms=limits.width_ms)
+    # Each batch of arrival becomes a minute, and the pauses between those grow.
+    batch_of = {row: (row.arrived_us // 1000 - T0) // 10_000 + 5 for row in events}
+    events = [row._replace(arrived_us=(batch_of[row] ** 2 // 4 - 9) * 60_000_000) for row in events]
+    expected = Counter()
+    for minute in {row.arrived_us for row in events if row.event_time is not None}:
+        known = brute_force.times_by_host(row for row in events if row.arrived_us <= minute)
+        sending = brute_force.times_by_host(row for row in events if row.arrived_us == minute)
+        lists = [brute_force.retained(times, limits) for times in known.values()]
+        oldest_active = max(times[-1] for times in lists) - limits.lateness_ms - limits.idle_ms
+        idle = [len(times) for times in lists if times[-1] < oldest_active]
+        sizes = len(known), len(sending), sum(map(len, lists)), max(map(len, lists))
+        expected[minute // 1000, *sizes, len(idle), sum(idle)] += 1
+    assert bag(state_by_minute(frame(spark, events), limits)) == expected
 
 
 @for_each_case

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from burstwatch.plans import catalog
+from burstwatch.plans import catalog, streams
 from tests.awkward_tables import awkward_tables
-from tests.builders import append_file
+from tests.builders import T0, append_file, bag, event, message
 from tests.sql_check import differences
 
 JOBS = catalog.all_jobs()
 SQL = catalog.result_sql()
+RESTART_US = 1000 * (T0 - 600_000)
 
 # A job, and the table and the number of the commit to it right after which the job crashes.
 CRASHES = [
@@ -24,7 +25,13 @@ CRASHES = [
     ("stream_live_summary", "summary", 1),
     ("stream_top_hosts", "top_hosts", 2),
     ("stream_clicks_without_view", "clicks", 2),
-    ("stream_clicks_without_view", "clicks", 3),
+    ("stream_clicks_without_view", "remembered", 2),
+    ("stream_clicks_without_view", "waiting_clicks", 1),
+    ("stream_suppress_retries", "passed", 2),
+    ("stream_known_bot_tagging", "tagged", 1),
+    ("stream_topics_detect", "results", 1),
+    ("topic_catch_up", "results", 2),
+    ("shared_state_handover", "host_states", 2),
     ("stream_ban_alerts", "replay/inbox", 2),
     ("stream_closed_buckets", "replay/inbox", 3),
     ("stream_host_sessions", "replay/inbox", 2),
@@ -61,6 +68,67 @@ def test_a_later_run_adds_the_files_that_came_since(spark, tmp_path, name, table
     assert differences(result, SQL[name], data_dir) == {}
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_sliding_detect",
+        "stream_table_state_detect",
+        "stream_tumbling_detect",
+        "stream_topics_detect",
+        "stream_checkpoint_resume",
+        "stream_state_timeout",
+        "stream_ban_alerts",
+        "stream_live_summary",
+        "stream_closed_buckets",
+        "stream_host_sessions",
+        "stream_top_hosts",
+        "stream_clicks_without_view",
+        "stream_suppress_retries",
+        "source_replay",
+    ],
+)
+def test_a_replayed_job_picks_up_later_files_as_if_it_had_never_stopped(spark, tmp_path, name):
+    tables = awkward_tables()
+    data_dir = append_file(tmp_path / "data", "host_states", tables["host_states"])
+    for is_later in (False, True):
+        for table, arrival in (("recorded_events", 5), ("topic_messages", 2)):
+            rows = (row for row in tables[table] if (row[arrival] >= RESTART_US) == is_later)
+            append_file(tmp_path / "data", table, rows)
+        result = JOBS[name](spark, data_dir, output=str(tmp_path / "out"))
+    sql = f"SELECT COLUMNS(lambda name: name <> 'run_no') FROM ({SQL[name]})"
+    assert differences(result.drop("run_no"), sql, data_dir) == {}
+
+
+def test_scheduled_runs_account_for_each_message_once(spark, tmp_path):
+    def run(*messages):
+        if messages:
+            append_file(tmp_path / "data", "topic_messages", messages)
+        return bag(streams.topic_catch_up(spark, str(tmp_path / "data"), output=str(tmp_path)))
+
+    payload = message(event("a", T0))[3]
+    first = {(1, 7, 0, 19, 20, 1, 0, 19): 1}
+    assert run(*((7, offset, 0, payload) for offset in range(19)), (7, 19, 0, None)) == first
+    assert run() == first
+    assert run((7, 25, RESTART_US, payload)) == {**first, (2, 7, 25, 25, 1, 0, 1, 0): 1}
+
+
+def test_topics_share_their_hosts_but_neither_ids_nor_positions(spark, tmp_path):
+    def run():
+        settings = {"topics": ["ads", "partners"], "output": str(tmp_path)}
+        return streams.stream_topics_detect(spark, str(tmp_path / "data"), **settings)
+
+    payload = message(event("a", T0))[3]
+    for topic, messages in (("ads", 10), ("partners", 9)):
+        rows = [(0, offset, 0, payload) for offset in range(messages)]
+        append_file(tmp_path / "data", "topic_messages", rows, topic)
+    run()
+    append_file(tmp_path / "data", "topic_messages", [(0, 9, RESTART_US, payload)], "partners")
+    labelled = run()
+    assert len(bag(labelled, "id")) == 20
+    expected = {("ads", False): 10, ("partners", False): 9, ("partners", True): 1}
+    assert bag(labelled, "topic", "is_bot") == expected
+
+
 def test_a_job_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     JOBS["stream_closed_buckets"](spark, empty_dir)

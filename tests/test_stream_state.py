@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from burstwatch import Limits
-from burstwatch.functions.times import LAST_CALENDAR_MS, arrival_window
-from burstwatch.plans import ingest, monitoring, streams
+from burstwatch.functions.times import LAST_CALENDAR_MS
+from burstwatch.plans import ingest, monitoring, state, streams
+from burstwatch.sources.folders import Folder
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.sinks import BatchLog
-from burstwatch.sources.tables import HOST_STATES
+from burstwatch.sources.tables import HOST_STATES, RECORDED_EVENTS
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming import monitors
 from burstwatch.streaming.blind_clicks import BlindClickFinder
 from burstwatch.streaming.job import StreamJob
-from burstwatch.streaming.verdicts import sliding_verdict_stream
-from tests.builders import T0, bag, event, frame, message, raw_message, write_tables
+from burstwatch.streaming.shared_state import states_of_senders
+from tests.awkward_tables import LOOKALIKES
+from tests.builders import T0, append_file, bag, event, frame, message, raw_message, write_tables
+from tests.plan_metrics import shuffled_rows
 
 MINUTE = 60_000
 
@@ -27,8 +31,9 @@ def saved_state(spark, output):
     return spark.read.format("statestore").load(str(output / "checkpoint"))
 
 
-def replay_by_minute(spark, folder, events):
-    return Replay(frame(spark, events), str(folder / "replay"), MINUTE)
+def replay_of(spark, folder, events, batch_ms=MINUTE, **settings):
+    feed = RECORDED_EVENTS.feed(spark, append_file(folder / "data", "recorded_events", events))
+    return Replay(feed, str(folder / "replay"), batch_ms, **settings)
 
 
 def test_a_host_is_removed_when_the_watermark_passes_its_idle_time(spark, tmp_path):
@@ -60,21 +65,87 @@ def test_a_flooding_host_leaves_little_state(spark, tmp_path):
     labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path / "store"))
     assert bag(labelled, "is_bot") == {(True,): len(flood)}
     clicks = saved_state(spark, tmp_path / "store").select("value.groupState.recent_clicks")
-    assert [len(times) for times in clicks.first()[0]] == [20]
+    assert [len(times) for times, in clicks.collect()] == [20]
 
-    streams.stream_table_state_detect(spark, data_dir, output=str(tmp_path / "table"))
-    entry = VersionedTable(spark, str(tmp_path / "table/host_states"), ["ip"]).read().first()
-    stored = json.loads(entry["state_json"])
-    assert len(stored["recentClicks"]) == 40
-    assert stored["botDetection"] == {"isBot": True, "detectionTime": T0 + 19_999}
 
+def test_the_shared_table_holds_every_retained_time_of_a_flooding_host(spark, tmp_path):
+    times = [T0 + n // 2 for n in range(40_000)]
+    data_dir = write_tables(tmp_path / "data", topic_messages=[message(event("a", t)) for t in times])
+    streams.stream_table_state_detect(spark, data_dir, output=str(tmp_path))
+    entry = VersionedTable(spark, str(tmp_path / "host_states"), ["ip"]).read().first()
+    assert json.loads(entry["state_json"]) == {
+        "recentClicks": times,
+        "botDetection": {"isBot": True, "detectionTime": T0 + 19_999},
+    }
+    assert bag(state.migrate_state_to_buckets(spark, str(tmp_path)), "click_count") == {(20_000,): 2}
+
+
+@pytest.mark.parametrize("detector", [streams.stream_table_state_detect, streams.live_topic_detect])
+def test_a_detector_stores_what_the_state_keeper_does(spark, awkward_dir, tmp_path, detector):
+    detector(spark, awkward_dir, output=str(tmp_path / "detector"))
+    streams.stream_state_table_upsert(spark, awkward_dir, output=str(tmp_path / "keeper"))
+    stored = bag(HOST_STATES.read(spark, str(tmp_path / "detector")))
+    assert stored and stored == bag(HOST_STATES.read(spark, str(tmp_path / "keeper")))
+
+
+def test_a_successor_with_a_higher_limit_counts_all_earlier_times(spark, tmp_path):
+    before = [event("flood", T0 - 1)] * 100 + [event("over", T0 - 1), event("under", T0 - 1)] * 28
+    after = [event("flood", T0), event("over", T0), event("over", T0), event("under", T0)]
+    data_dir = write_tables(tmp_path, topic_messages=map(message, before + after))
+    handed_over = streams.shared_state_handover(spark, data_dir, handover_ms=T0)
+    assert bag(handed_over.withColumn("recent_clicks", F.size("recent_clicks"))) == {
+        ("flood", 101, True, T0, 100, 1): 1,
+        ("over", 30, True, T0, 28, 2): 1,
+        ("under", 29, False, None, 28, 0): 1,
+    }
+
+
+@pytest.mark.parametrize("job", [monitoring.stream_ban_alerts, streams.stream_state_timeout])
+def test_the_state_that_a_batch_writes_follows_its_senders(spark, tmp_path, job):
+    def bytes_written(known_hosts):
+        known = [event(f"{host:06d}", T0) for host in range(known_hosts)]
+        senders = [event(f"{host:06d}", T0 + 1, T0 + 60 * MINUTE) for host in range(60)]
+        folder = tmp_path / str(known_hosts)
+        job(spark, write_tables(folder, recorded_events=known + senders), output=str(folder))
+        assert saved_state(spark, folder).count() == known_hosts
+        return sum(path.stat().st_size for path in folder.glob("checkpoint/state/0/*/2.changelog"))
+
+    assert 0 < bytes_written(6_000) <= 1.1 * bytes_written(60)
+
+
+def test_only_the_entries_of_senders_are_shuffled(spark, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    states = VersionedTable(spark, str(tmp_path), ["ip"])
+    for version in range(3):
+        entry = json.dumps({"recentClicks": [version], "botDetection": {"isBot": False}})
+        states.upsert(frame(spark, [(str(n), entry) for n in range(version, 5_000)], "host_states"))
+    events = frame(spark, [event(ip, T0) for ip in ("0", "1", "2", "2", "new")])
+    with states_of_senders(states, events) as stored:
+        assert bag(stored, "ip", "recent_clicks") == {(str(n), (n,)): 1 for n in range(3)}
+        assert 0 < shuffled_rows(stored) < 20
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (streams.stream_sliding_detect, ["is_bot"], {(True,): 20}),
+        (streams.stream_tumbling_detect, ["is_bot"], {(True,): 20}),
+        (streams.stream_checkpoint_resume, ["is_bot"], {(True,): 20}),
+        (streams.stream_state_timeout, ["is_bot"], {(True,): 1}),
+        (monitoring.stream_ban_alerts, ["alert"], {("banned",): 1}),
+    ],
+)
+def test_hosts_that_differ_behind_a_nul_stay_apart(spark, tmp_path, job, columns, expected):
+    events = [event(ip, T0) for ip in LOOKALIKES * 20]
+    data_dir = write_tables(tmp_path, recorded_events=events, topic_messages=map(message, events))
+    assert bag(job(spark, data_dir), "ip", *columns) == {
+        (ip, *values): rows for ip in LOOKALIKES for values, rows in expected.items()
+    }
 
-def test_the_detector_can_store_every_retained_time(spark, awkward_dir, tmp_path):
-    detector, keeper = str(tmp_path / "detector"), str(tmp_path / "keeper")
-    streams.stream_table_state_detect(spark, awkward_dir, keep_all_clicks=True, output=detector)
-    streams.stream_state_table_upsert(spark, awkward_dir, output=keeper)
-    stored = bag(HOST_STATES.read(spark, detector))
-    assert stored and stored == bag(HOST_STATES.read(spark, keeper))
+
+def test_the_summary_counts_hosts_that_differ_behind_a_nul(spark, tmp_path):
+    data_dir = write_tables(tmp_path, recorded_events=[event(ip, T0) for ip in LOOKALIKES * 20])
+    assert bag(monitoring.stream_live_summary(spark, data_dir)) == {(T0, 60, 60, 3): 1}
 
 
 def test_a_consumer_enforces_the_bans_that_a_detector_stored(spark, tmp_path):
@@ -112,18 +183,13 @@ def test_the_detector_quarantines_what_it_skips(spark, tmp_path):
     }
 
 
-def test_a_checkpoint_refuses_another_number_of_state_groups(spark, tmp_path):
-    events = [event(str(host), T0 + minute * MINUTE) for host in range(20) for minute in range(2)]
-    replay = replay_by_minute(spark, tmp_path, events)
-
-    def run(state_groups, before):
-        batched = replay.stream().withColumn("batch_start", arrival_window(MINUTE))
-        writer = sliding_verdict_stream(batched, Limits(), state_groups).writeStream.format("noop")
-        StreamJob(spark, writer).run_replay(replay, str(tmp_path / "checkpoint"), before)
-
-    run(2, T0 + MINUTE)
-    with pytest.raises(StreamingQueryException, match="state_groups=2"):
-        run(3, None)
+def test_a_checkpoint_goes_on_however_much_the_feed_has_grown(spark, tmp_path):
+    later = [event("a", T0 + 1, T0 + MINUTE), *[event("flood", T0 + MINUTE)] * 30_000]
+    for events in ([event("a", T0)] * 19, later):
+        data_dir = append_file(tmp_path / "data", "topic_messages", map(message, events))
+        labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path))
+    expected = {("a", False): 19, ("a", True): 1, ("flood", True): 30_000}
+    assert bag(labelled, "ip", "is_bot") == expected
 
 
 def test_closed_buckets_leave_the_state(spark, tmp_path):
@@ -136,8 +202,8 @@ def test_closed_buckets_leave_the_state(spark, tmp_path):
 
 def test_the_summary_can_be_queried_while_the_stream_runs(spark, tmp_path):
     events = [event("a", T0)] * 20 + [event("a", T0 + 30_000), event("b", T0 + MINUTE)]
-    replay = Replay(frame(spark, events), str(tmp_path / "replay"), 30_000)
-    job = monitors.live_summary(replay.stream(), "totals", str(tmp_path / "summary"), Limits(), 2)
+    replay = replay_of(spark, tmp_path, events, 30_000)
+    job = monitors.live_summary(replay.stream(), "totals", str(tmp_path / "summary"), Limits())
     query = job.start(str(tmp_path / "checkpoint"))
     try:
         assert spark.table("totals").isEmpty()
@@ -159,31 +225,58 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
 def test_a_click_is_reported_only_when_no_view_can_still_match_it(spark, tmp_path):
     events = [
-        event("blind", T0),
-        event("seen", T0),
+        event("blind", T0 - 1),
+        event("seen", T0 - 1),
         event("last", T0 + 9 * MINUTE),
-        event("seen", T0, T0 + 10 * MINUTE, event_type="view"),
-        event("other", T0 + 11 * MINUTE, event_type="view"),
+        event("seen", T0 - 1, T0 + 10 * MINUTE - 1, event_type="view"),
+        event("other", T0 + 10 * MINUTE, event_type="view"),
     ]
-    replay = replay_by_minute(spark, tmp_path, events)
-    clicks = BatchLog(spark, str(tmp_path / "clicks"))
-    finder = BlindClickFinder(spark, str(tmp_path / "state"), clicks, 10 * MINUTE, 10 * MINUTE)
+    replay = replay_of(spark, tmp_path, events)
+    clicks, log = BatchLog(spark, str(tmp_path / "clicks")), Folder(spark, str(tmp_path / "log"))
+    finder = BlindClickFinder(log, clicks, 10 * MINUTE, 10 * MINUTE)
     job, checkpoint = finder.job(replay.stream()), str(tmp_path / "checkpoint")
 
-    job.run_replay(replay, checkpoint, before=T0 + 11 * MINUTE)
+    job.run_replay(replay, checkpoint, before=T0 + 10 * MINUTE)
     assert clicks.read().isEmpty()
     job.run_replay(replay, checkpoint)
     assert bag(clicks.read(), "ip") == {("blind",): 1}
-    finder.finish()
-    assert bag(clicks.read(), "ip") == {("blind",): 1, ("last",): 1}
+    assert bag(finder.waiting(), "ip") == {("last",): 1}
+
+
+def test_clicks_are_logged_once_and_dropped_when_their_cell_is_spent(spark, tmp_path):
+    minutes = [0, 1, 40, 41, 42]
+    events = [event(str(minute), T0 + minute * MINUTE) for minute in minutes]
+    data_dir = write_tables(tmp_path / "data", recorded_events=events)
+    settings = {"delivery_ms": MINUTE, "output": str(tmp_path)}
+    assert monitoring.stream_clicks_without_view(spark, data_dir, **settings).count() == 5
+    logged = spark.read.parquet(*map(str, tmp_path.glob("remembered/*/*/*.parquet")))
+    assert bag(logged, "ip") == {("40",): 1, ("41",): 1, ("42",): 1}
+
+
+def test_a_retry_passes_again_only_after_a_long_silence(spark, tmp_path):
+    first, twin = event(None, None, T0), event(None, None, T0)
+    retries = [event(None, None, T0 + minutes * MINUTE) for minutes in (1, 11, 21)]
+    again = event(None, None, T0)._replace(arrived_us=1000 * (T0 + 31 * MINUTE) + 1)
+    other = event("other", T0 + 60 * MINUTE)
+    settings = {"delivery_ms": MINUTE, "output": str(tmp_path)}
+    for events, expected in [
+        ([twin, first, first], {first.id: 2}),
+        ([*retries, again, other], {first.id: 5, again.id: 0, other.id: 0}),
+    ]:
+        data_dir = append_file(tmp_path / "data", "recorded_events", events)
+        runs = monitoring.stream_suppress_retries(spark, data_dir, **settings)
+        assert bag(runs, "id", "suppressed") == Counter(expected.items())
+    append_file(tmp_path / "data", "recorded_events", [event("other", T0 + 61 * MINUTE)])
+    monitoring.stream_suppress_retries(spark, data_dir, **settings)
+    assert set(bag(saved_state(spark, tmp_path), "key.ip")) == {("other",)}
 
 
 def test_a_json_replay_keeps_microseconds(spark, tmp_path):
-    rows = frame(spark, [event("a", T0)._replace(arrived_us=1000 * T0 + 7)])
-    replay = Replay(rows, str(tmp_path / "replay"), MINUTE, file_format="json")
+    events = [event("a", T0)._replace(arrived_us=1000 * T0 + 7)]
+    replay = replay_of(spark, tmp_path, events, file_format="json")
     writer = replay.stream().writeStream.format("memory").queryName("replayed")
     StreamJob(spark, writer).run_replay(replay, str(tmp_path / "checkpoint"))
-    assert bag(spark.table("replayed")) == bag(rows)
+    assert bag(spark.table("replayed")) == bag(frame(spark, events))
 
 
 def test_a_replay_goes_on_after_its_inbox_has_filled_up(spark, tmp_path, monkeypatch):
@@ -192,13 +285,13 @@ def test_a_replay_goes_on_after_its_inbox_has_filled_up(spark, tmp_path, monkeyp
     data_dir = write_tables(tmp_path / "data", recorded_events=events)
     delivered = ingest.source_replay(spark, data_dir, output=str(tmp_path))
     assert bag(delivered, "id", "batch_no") == {(row.id, n): 1 for n, row in enumerate(events, 1)}
-    assert len(list(tmp_path.glob("replay/inbox/*"))) == 1
+    assert not list(tmp_path.glob("replay/**/part-*"))
 
 
 def test_dense_traffic_is_replayed_in_shorter_deliveries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("burstwatch.sources.replay._MOST_ROWS_PER_CORE", 2)
     cores = spark.sparkContext.defaultParallelism
-    rows = frame(spark, [event("a", T0 + minute * MINUTE) for minute in (0, 2, 3)] * cores)
-    Replay(rows, str(tmp_path), batch_ms=MINUTE, longest_ms=6 * MINUTE)
-    deliveries = {path.name for path in tmp_path.glob("waiting/delivery=*")}
+    events = [event("a", T0 + minute * MINUTE) for minute in (0, 2, 3)] * cores
+    replay_of(spark, tmp_path, events, longest_ms=6 * MINUTE)
+    deliveries = {path.name for path in tmp_path.glob("replay/waiting/*/delivery=*")}
     assert deliveries == {f"delivery={T0}", f"delivery={T0 + 3 * MINUTE}"}

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from burstwatch.plans import detection, labelling, reporting, state, streams
+from burstwatch.limits import DAY_MS
+from burstwatch.plans import catalog, detection, ingest, labelling, reporting, state, streams
 from burstwatch.sources.sinks import BatchLog
-from burstwatch.sources.tables import BUCKET_STATES, LABELLED_EVENTS, RECORDED_EVENTS
+from burstwatch.sources.tables import BUCKET_STATES, HOST_STATES, LABELLED_EVENTS, RECORDED_EVENTS
 from burstwatch.sources.versioned import VersionedTable
 from tests.awkward_tables import awkward_tables
-from tests.builders import T0, bag, event, message, result, write_tables
+from tests.builders import T0, append_file, bag, event, message, raw_message, result, write_tables
+from tests.sql_check import differences
 
 
 def written(spark, output, name):
@@ -22,6 +27,7 @@ def written(spark, output, name):
     [
         labelling.backfill_from_messages,
         labelling.backfill_result_table,
+        labelling.age_out_result_table,
         state.merge_host_state,
         state.merge_window_state,
         state.evict_idle_buckets,
@@ -45,6 +51,134 @@ def test_merging_in_portions_gives_the_same_state(spark, awkward_dir, tmp_path,
     assert bag(merged, *columns) == bag(job(spark, awkward_dir), *columns)
 
 
+MERGES = [
+    (state.merge_host_state, HOST_STATES),
+    (state.merge_window_state, BUCKET_STATES),
+    (labelling.backfill_result_table, LABELLED_EVENTS),
+]
+
+
+@pytest.mark.parametrize(("job", "table"), MERGES)
+def test_a_folder_that_gains_a_file_adds_only_that_file(spark, tmp_path, job, table):
+    data_dir = append_file(tmp_path / "data", "labelled_events", [])
+    halves = [event("b", T0) for _ in range(10)], [event("b", T0) for _ in range(10)]
+    for events in ([*(event("a", T0) for _ in range(10)), *halves[0]], halves[1]):
+        append_file(tmp_path / "data", "recorded_events", events)
+        merged = job(spark, data_dir, output=str(tmp_path / "stepwise"))
+    assert set(bag(merged, "ip", "is_bot")) == {("a", False), ("b", True)}
+    job(spark, data_dir, output=str(tmp_path / "whole"))
+    stepwise, whole = (table.read(spark, str(tmp_path / name)) for name in ("stepwise", "whole"))
+    assert bag(stepwise) == bag(whole)
+
+
+@pytest.mark.parametrize(("job", "table"), MERGES)
+def test_a_new_feed_of_the_same_path_and_size_is_merged(spark, tmp_path, job, table):
+    sizes = set()
+    for ip in "ab":
+        events = [event(ip, T0)._replace(id=ip)]
+        job(spark, write_tables(tmp_path / "data", recorded_events=events), output=str(tmp_path))
+        sizes.add((tmp_path / "data/recorded_events.parquet").stat().st_size)
+    assert len(sizes) == 1
+    assert bag(table.read(spark, str(tmp_path)), "ip") == {("a",): 1, ("b",): 1}
+
+
+@pytest.mark.parametrize(("job", "table"), MERGES)
+@pytest.mark.parametrize("suffix", ["_changes", ""])
+def test_a_crashed_merge_can_be_repeated(
+    spark, awkward_dir, tmp_path, crash_after, job, table, suffix
+):
+    crash_after(f"{tmp_path}/{table.name}{suffix}", 1)
+    with pytest.raises(ConnectionError):
+        job(spark, awkward_dir, output=str(tmp_path))
+    repeated = job(spark, awkward_dir, output=str(tmp_path))
+    assert differences(repeated, catalog.result_sql()[job.__name__], awkward_dir) == {}
+
+
+@pytest.mark.parametrize(("job", "table"), [*MERGES, (state.evict_idle_buckets, BUCKET_STATES)])
+def test_a_written_table_has_its_declared_columns_only(spark, awkward_dir, tmp_path, job, table):
+    job(spark, awkward_dir, output=str(tmp_path))
+    assert written(spark, tmp_path, table.name).dtypes == table.read(spark, awkward_dir).dtypes
+
+
+@pytest.mark.parametrize("table", ["host_history", "labelled_events"])
+def test_ageing_counts_each_event_once_across_a_crash(spark, tmp_path, crash_after, table):
+    times = [-1, T0 - 1, T0, T0 + 1, T0 + 2, T0 + DAY_MS]
+    results = [result(event(None, time), time == T0) for time in times]
+    data_dir = write_tables(tmp_path / "data", labelled_events=results)
+    crash_after(f"{tmp_path}/{table}", 1)
+    with pytest.raises(ConnectionError):
+        labelling.age_out_result_table(spark, data_dir, cutoffs_ms=[T0 + 1], output=str(tmp_path))
+    both = labelling.age_out_result_table(spark, data_dir, cutoffs_ms=[T0 + 2], output=str(tmp_path))
+    assert bag(both, "store", "event_date", "events", "bot_events") == {
+        ("history", date(1969, 12, 31), 1, 0): 1,
+        ("history", date(2023, 12, 31), 1, 0): 1,
+        ("history", date(2024, 1, 1), 2, 1): 1,
+        ("result", date(2024, 1, 1), 1, 0): 1,
+        ("result", date(2024, 1, 2), 1, 0): 1,
+    }
+    assert bag(LABELLED_EVENTS.read(spark, str(tmp_path))) == Counter(results[-2:])
+    folders = max(tmp_path.glob("labelled_events/0*")).glob("event_date=*")
+    assert {path.name for path in folders} == {"event_date=2024-01-01", "event_date=2024-01-02"}
+
+
+def test_an_aged_result_table_takes_a_backfill(spark, tmp_path):
+    old, new = result(event("old", T0), False), event("new", T0)
+    data_dir = write_tables(tmp_path / "data", labelled_events=[old], recorded_events=[new])
+    labelling.age_out_result_table(spark, data_dir, cutoffs_ms=[T0], output=str(tmp_path))
+    backfilled = labelling.backfill_result_table(spark, data_dir, output=str(tmp_path))
+    assert bag(backfilled, "ip", "outcome") == {("old", "kept"): 1, ("new", "inserted"): 1}
+    assert bag(LABELLED_EVENTS.read(spark, str(tmp_path))) == {old: 1, result(new, False): 1}
+
+
+def test_a_blocklist_run_replaces_its_own_dates_only(spark, tmp_path):
+    def run(day, **labels):
+        results = [result(event(ip, T0 + (day - 1) * DAY_MS), bot) for ip, bot in labels.items()]
+        data_dir = write_tables(tmp_path / "data", labelled_events=results)
+        reporting.blocklist_daily_changes(spark, data_dir, output=str(tmp_path))
+
+    run(1, a=True, b=True)
+    run(2, c=True)
+    run(6, a=True)
+    run(2, b=True, c=False)
+    lists = bag(written(spark, tmp_path, "blocklists"), "list_date", "ip").elements()
+    assert sorted((day.day, ip) for day, ip in lists) == [(1, "a"), (1, "b"), (2, "b"), (6, "a")]
+    changes = bag(written(spark, tmp_path, "blocklist_changes"), "list_date", "ip", "movement")
+    assert sorted((day.day, *change) for day, *change in changes.elements()) == [
+        (1, "a", "added"),
+        (1, "b", "added"),
+        (2, "a", "removed"),
+        (3, "b", "removed"),
+        (6, "a", "added"),
+    ]
+    assert len(list(max(tmp_path.glob("blocklists/0*")).glob("list_date=*"))) == 3
+
+
+def test_the_archive_lies_in_folders_by_utc_arrival(spark, tmp_path):
+    messages = [raw_message(b"a\n\xff", 1000 * T0 - 1), raw_message(None), raw_message(b"")]
+    data_dir = write_tables(tmp_path / "data", topic_messages=messages)
+    ingest.archive_topic_messages(spark, data_dir, output=str(tmp_path))
+    hours = tmp_path.glob("archive/arrival_date=*/arrival_hour=*")
+    assert {hour.parts[-2:]: bag(spark.read.parquet(str(hour)), "message") for hour in hours} == {
+        ("arrival_date=2023-12-31", "arrival_hour=23"): {("a\n\ufffd",): 1},
+        ("arrival_date=2024-01-01", "arrival_hour=0"): {(None,): 1, ("",): 1},
+    }
+
+
+def test_reach_is_stored_as_one_small_summary_per_site_and_date(spark, tmp_path):
+    visits = [(str(host), T0, "https://Big.example/") for host in range(60_000)]
+    visits += [("0", T0 + DAY_MS, "https://big.example:8/"), ("0", T0, "https://small.example")]
+    results = [result(event(ip, time, url=url), False) for ip, time, url in visits]
+    data_dir = write_tables(tmp_path / "data", labelled_events=results)
+    reach = reporting.approx_site_reach(spark, data_dir, output=str(tmp_path))
+    assert all("reach_summaries" in path for path in reach.inputFiles())
+    assert bag(written(spark, tmp_path, "reach_summaries"), "site", "event_date", "events") == {
+        ("big.example", date(2024, 1, 1), 60_000): 1,
+        ("big.example", date(2024, 1, 2), 1): 1,
+        ("small.example", date(2024, 1, 1), 1): 1,
+    }
+    assert sum(path.stat().st_size for path in tmp_path.glob("reach_summaries/*/*.parquet")) < 2**17
+
+
 def test_relabelling_changes_only_labels_and_only_once(spark, awkward_dir, tmp_path):
     corrections = labelling.relabel_result_table(spark, awkward_dir, output=str(tmp_path))
     stored = LABELLED_EVENTS.read(spark, awkward_dir)
@@ -110,8 +244,9 @@ def test_backfilled_results_lie_in_folders_by_utc_arrival(spark, awkward_dir, tm
     assert (b"{} {}", "malformed") in bag(quarantine, "payload", "error")
 
 
-def test_a_backfill_sets_unusable_times_aside(spark, awkward_dir, tmp_path):
-    labelling.backfill_result_table(spark, awkward_dir, output=str(tmp_path))
+def test_a_backfill_sets_unusable_times_aside_once(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        labelling.backfill_result_table(spark, awkward_dir, output=str(tmp_path))
     unusable = RECORDED_EVENTS.read(spark, awkward_dir).where("(event_time >= 0) IS NOT TRUE")
     assert bag(BatchLog(spark, str(tmp_path / "unusable_times")).read()) == bag(unusable)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from burstwatch.sources.feeds import InputFile
 from burstwatch.sources.folders import materialize, new_folder
 from burstwatch.sources.sinks import BatchLog
 from burstwatch.sources.versioned import VersionedTable, publish
@@ -71,6 +72,17 @@ def test_a_writer_drops_only_its_own_old_commits(spark, tmp_path, rows):
     assert content(table) == {"earlier run": 0, "a": 5}
 
 
+def test_received_files_outlive_the_commits_that_named_them(spark, tmp_path, rows):
+    files = [InputFile(f"file:/feed/{number}", 10, 20) for number in range(2)]
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    for file in files:
+        table.upsert(rows({file.path: 1}), files={file})
+    for _ in range(2):
+        table.replace(rows({"a": 1}))
+    assert [commit.number for commit in table.commits()] == [3, 4]
+    assert VersionedTable(spark, str(tmp_path)).received_files() == set(files)
+
+
 def test_misuse_is_reported(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path / "missing"))
     with pytest.raises(FileNotFoundError):
