@@ -13,6 +13,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +51,9 @@ class ProfileSpace:
 
     def ngrams(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct n-grams, as their code points side by side in one number."""
-        characters = np.arange(sys.maxunicode + 1, dtype="<u4")
-        letter_or_zero = characters * np.char.isalpha(characters.view("<U1"))
         for text in texts:
             folded = unicodedata.normalize("NFC", f" {text.as_py()} ").lower()
-            letters = letter_or_zero[np.frombuffer(folded.encode("utf-32-le"), "<u4")]
+            letters = _letter_or_zero().take(np.frombuffer(folded.encode("utf-32-le"), "<u4"))
             letters = letters[np.append(True, letters[1:] | letters[:-1] > 0)].astype(np.uint64)
             count = max(len(letters) - self.ngram + 1, 0)
             codes = sum(
@@ -140,3 +139,10 @@ class LanguageProfiles:
         profile = self.space.bundle(ngrams)
         cosines = (self.prototypes @ profile / np.linalg.norm(profile)).round(12)
         return self.languages[cosines.argmax()], max(float(cosines.max()), 0.0)
+
+
+@cache
+def _letter_or_zero() -> np.ndarray:
+    """For each code point, itself if it is a letter and else 0."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4")
+    return characters * np.char.isalpha(characters.view("<U1"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,12 +55,10 @@ class OrderMinHash:
         """
 
         def sign(*texts: pa.Array) -> pa.Array:
-            # A text that stands in several rows or columns of a batch is read only once.
-            encoded = pa.chunked_array(texts).dictionary_encode()
-            distinct = (text.as_py() for text in encoded.chunk(0).dictionary)
-            signatures = pa.array(map(self._signature, distinct), pa.binary())
-            fields = [signatures.take(column.indices) for column in encoded.chunks]
-            return pa.StructArray.from_arrays(fields, names)
+            # A text that stands in several columns or in neighbouring rows is read only once.
+            signature = lru_cache(2 * len(texts))(self._signature)
+            signed = (tuple(signature(text.as_py()) for text in row) for row in zip(*texts))
+            return pa.array(signed, pa.struct(dict.fromkeys(names, pa.binary())))
 
         names = [f"signature_{number}" for number in range(len(columns))]
         schema = ", ".join(f"{name} binary" for name in names)

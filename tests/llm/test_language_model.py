@@ -55,7 +55,8 @@ def test_a_long_sequence_is_scored_whole_without_underflow():
     chain, symbols = small_chain(), np.random.default_rng(1).integers(4, size=5_000)
     logs = np.log(chain.initial * chain.emission[symbols[0]])
     for symbol in symbols[1:]:
-        logs = np.logaddexp.reduce(logs[:, None] + np.log(chain.transition * chain.emission[symbol]))
+        steps = np.log(chain.transition * chain.emission[symbol])
+        logs = np.logaddexp.reduce(logs[:, None] + steps)
     expected = np.logaddexp.reduce(logs) / math.log(10)
     assert chain.log10_likelihoods(*end_to_end([symbols])) == pytest.approx([expected])
 
@@ -96,7 +97,8 @@ def test_the_chances_of_all_first_tokens_add_up_to_less_than_one(spark):
     training = [(n, prose(n, 2_000)) for n in range(20)]
     model = LanguageModel.fit(table(spark, training), states=1, iterations=1)
     words = sorted({word for _, text in training for word in words_of(text)})
-    scores = dict(model.score(table(spark, enumerate(["", *words]))).select("doc_id", "score").collect())
+    scored = model.score(table(spark, enumerate(["", *words])))
+    scores = dict(scored.select("doc_id", "score").collect())
     end = 10 ** scores.pop(0)
     assert 0.9 < end + sum(10**score / end for score in scores.values()) < 1
 

@@ -17,7 +17,8 @@ TEXT = prose(1, 1500)
 def likenesses(spark, sketch: OrderMinHash, others: list[str]) -> list[float]:
     pairs = table(spark, enumerate(others)).withColumn("original", F.lit(TEXT))
     signed = sketch.fingerprint(pairs, {"one": "original", "other": "text"})
-    return [row[1] for row in sorted(signed.select("doc_id", sketch.likeness("one", "other")).collect())]
+    compared = signed.select("doc_id", sketch.likeness("one", "other"))
+    return [row[1] for row in sorted(compared.collect())]
 
 
 def chance_of_agreeing(one: str, other: str, length: int) -> float:

@@ -40,11 +40,13 @@ def pieces_of(docs: list[tuple], capacity: int) -> list[tuple]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_a_batch_equals_encoding_each_text(name):
-    parts = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000'.7é😀漢<\x00", "'s", "the", "ab", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000'.7é😀漢<\x00"]
+    parts += ["'s", "the", "ab", "<|endoftext|>"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5_000)] + ["", ""]
     ids, offsets = Encoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
-    expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [
         encoding.ids for encoding in expected
     ]
@@ -76,7 +78,8 @@ def test_a_piece_that_fits_nowhere_is_refused(length):
 
 def test_sequences_hold_every_id_once(spark):
     docs = ODD_DOCUMENTS + [(n, prose(n % 40, 1 + n % 40 * 2)) for n in range(120)]
-    pieces = packing.cut_into_pieces(with_clashing_columns(table(spark, docs)), tokenizer_file(), 96)
+    rows = with_clashing_columns(table(spark, docs))
+    pieces = packing.cut_into_pieces(rows, tokenizer_file(), 96)
     placed = packing.place_pieces(pieces.withColumn("rank", F.lit("kept")), 96)
     assert set(bag(placed, "rank")) == {("kept",)}
 
