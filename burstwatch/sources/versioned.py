@@ -90,7 +90,8 @@ class VersionedTable:
 
     def received_files(self) -> set[InputFile]:
         """The input files of all commits. A snapshot notes those of the commits before it too."""
-        return read_manifests(self._folder / commit.folder_name for commit in self._since_snapshot())
+        commits = self._since_snapshot()
+        return read_manifests(self._folder / commit.folder_name for commit in commits)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The content as of now. Later commits don't change the returned rows.
@@ -160,7 +161,9 @@ class VersionedTable:
         return reader.parquet(*((self._folder / commit.folder_name).path for commit in commits))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return self._match(old, new, "left_anti").select(*new.columns).union(new)
+        # A snapshot may have columns that only name its folders.
+        untouched = self._match(old, new, "left_anti").drop(*set(old.columns) - set(new.columns))
+        return untouched.unionByName(new)
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         if not self._keys:

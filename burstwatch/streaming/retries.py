@@ -21,7 +21,7 @@ def retry_suppressor(events: DataFrame, passed: Sink, tallies: Sink, gap_ms: int
     """Append the first row of each run to ``passed``, in the micro-batch in which it arrives.
 
     Whenever copies are suppressed, their number so far in that ``cell`` is appended to ``tallies``.
-    The events must come in order of ``arrived_at``. Of rows that arrive together, the least id wins.
+    The events must come in order of ``arrived_at``. Of copies that tie in it, the least id passes.
     """
     gap = f"{gap_ms} milliseconds"
     cell = F.unix_millis("cells.end") - gap_ms
@@ -41,9 +41,8 @@ def retry_suppressor(events: DataFrame, passed: Sink, tallies: Sink, gap_ms: int
         .where(F.col("copies") > 0)
         .withColumn("starts_run", ~is_true(silence_us <= 1000 * gap_ms))
         .select(
-            "first.id",
-            *CONTENT,
-            "first.arrived_at",
+            # Spark fails to cache a micro-batch that it knows to be sorted by some of its columns.
+            F.struct("first.id", *CONTENT, "first.arrived_at").alias("row"),
             cell.alias("cell"),
             (F.col("copies") - F.col("starts_run").cast("int")).alias("suppressed"),
             F.expr("starts_run AND first.trigger = current_timestamp()").alias("passes_now"),
@@ -51,8 +50,9 @@ def retry_suppressor(events: DataFrame, passed: Sink, tallies: Sink, gap_ms: int
     )
 
     def append(batch: DataFrame, tag: str) -> None:
-        passed.append(batch.where("passes_now").select("id", *CONTENT, "arrived_at"), tag)
-        tallies.append(batch.where("suppressed > 0").select(*CONTENT, "cell", "suppressed"), tag)
+        rows = batch.select("row.*", "*")
+        passed.append(rows.where("passes_now").select("id", *CONTENT, "arrived_at"), tag)
+        tallies.append(rows.where("suppressed > 0").select(*CONTENT, "cell", "suppressed"), tag)
 
     return StreamJob(events.sparkSession, for_each_batch(updates, append, "update"))
 

@@ -74,7 +74,7 @@ def test_the_live_command_subscribes_and_writes(spark, tmp_path, monkeypatch, fl
     }
     results = spark.read.json(str(tmp_path / "results"))
     assert bag(results, "ip", "is_bot") == labels
-    assert len(bag(results, "id")) == len(MESSAGES)
+    assert len(bag(results, "id")) == sum(labels.values())
 
 
 def test_the_cassandra_sink_appends_to_its_table(spark, monkeypatch):
