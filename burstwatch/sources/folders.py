@@ -92,14 +92,19 @@ class Folder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, which the cluster names in spark.checkpoint.dir."""
+    """The folder that all executors can reach, which the cluster names in spark.checkpoint.dir.
+
+    On a single machine without that setting, it is a temporary one that ends with the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="burstwatch-"))
+    own_folder = Folder(spark, tempfile.mkdtemp(prefix="burstwatch-"))
+    own_folder.remove_at_exit()
+    context.setCheckpointDir(own_folder.path)
     return context.getCheckpointDir()
 
 
