@@ -59,7 +59,7 @@ def state_by_minute(events: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _spells(events: DataFrame, limits: Limits) -> DataFrame:
-    """Per host and ``minute`` in which it sends: its ``clock`` and list ``length`` until ``end``."""
+    """Per host and ``minute`` with events: its ``clock`` and list ``length`` until ``end``."""
     minute = slot(F.unix_millis("arrived_at"), MINUTE_MS).alias("minute")
     times = timed(events).select("ip", minute, "event_time")
     by_host = Window.partitionBy("ip").orderBy("minute")
@@ -106,11 +106,12 @@ def _list_changes(entered: DataFrame, clocks: DataFrame, retention_ms: int) -> D
         F.struct(shifted("clock", -retention_ms).alias("until"), "minute").alias("cut"),
         F.explode(cells).alias("cell"),
     )
+    in_cell = Window.partitionBy("ip", "cell").orderBy("event_time")
     leaves_in = F.when(F.col("event_time") < F.col("cut.until"), F.col("cut.minute"))
     return (
         entered.withColumn("cell", slot("event_time", retention_ms))
         .unionByName(cuts, allowMissingColumns=True)
-        .withColumn("cut", F.max("cut").over(Window.partitionBy("ip", "cell").orderBy("event_time")))
+        .withColumn("cut", F.max("cut").over(in_cell))
         .where(F.col("copies").isNotNull())
         .select("ip", _up_and_down(F.col("minute"), leaves_in, growth=F.col("copies")))
         .where(F.col("minute").isNotNull())

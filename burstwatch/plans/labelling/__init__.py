@@ -129,7 +129,8 @@ def backfill_result_table(
         set_aside.append(new_rows.where(~result_table.has_storable_time()), uuid.uuid4().hex, files)
 
     def changes(stored: DataFrame, _new_rows: DataFrame) -> DataFrame:
-        results = result_table.results_of(RECORDED_EVENTS.read(spark, data_dir), SlidingRule(limits))
+        events = RECORDED_EVENTS.read(spark, data_dir)
+        results = result_table.results_of(events, SlidingRule(limits))
         return result_table.with_outcomes(results, stored)
 
     return catch_up(LABELLED_EVENTS, feed, data_dir, folder, changes).fillna("kept", "outcome")
@@ -153,11 +154,11 @@ def age_out_result_table(
     cutoffs_ms: Sequence[int] = _NOONS_OF_25_AND_26_FEBRUARY_2024_MS,
     output: str | None = None,
 ) -> DataFrame:
-    """Fold a copy of the result table's old events into daily totals per host; store the rest by date.
+    """Fold old results into daily totals per host, and store the remaining ones by date.
 
-    Each cutoff is one run. It commits the totals first and the removal second, under one tag that
-    names the cutoff. So the next run can tell if a removal is missing, and makes up for it. Returns
-    the totals of both tables, whose ``store`` is history or result.
+    Each cutoff is one run on a copy of the result table. It commits the totals first and the
+    removal second, under one tag that names the cutoff. So the next run can tell if a removal is
+    missing, and makes up for it. Returns the totals of both tables by ``store``.
     """
     folder = output_folder(spark, output)
     results = LABELLED_EVENTS.copy_in(spark, data_dir, folder)
@@ -169,7 +170,8 @@ def age_out_result_table(
     def finish_last_run() -> None:
         for _, _, tag in history.commits()[-1:]:
             rest = results.read().where(~is_before(int(tag.partition(".")[2])))
-            results.replace(rest.withColumn("event_date", utc_date("event_time")), tag, ["event_date"])
+            dated = rest.withColumn("event_date", utc_date("event_time"))
+            results.replace(dated, tag, partition_by=["event_date"])
 
     finish_last_run()
     for cutoff_ms in cutoffs_ms:

@@ -120,5 +120,5 @@ def evict_idle_buckets(
 def state_growth_report(
     spark: SparkSession, data_dir: str, *, limits: Limits = Limits()
 ) -> DataFrame:
-    """Size the sliding detector's state minute by minute, and what dropping idle hosts would free."""
+    """Size the sliding detector's state minute by minute, and the share of its idle hosts."""
     return state_by_minute(RECORDED_EVENTS.read(spark, data_dir), limits)

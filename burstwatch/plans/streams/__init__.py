@@ -175,7 +175,7 @@ def topic_catch_up(
     """Make one scheduled run of the sliding detector, and account for what every run consumed.
 
     A run labels the messages that the topic has gained since the last run with the same ``output``.
-    Only a run that finds new files gets a new ``run_no``. The counts are taken from what was written.
+    Only a run that finds new files gets a new ``run_no``. The counts come from what was written.
     """
     folder = output_folder(spark, output)
     messages = TOPIC_MESSAGES.feed(spark, data_dir)
@@ -196,7 +196,7 @@ def shared_state_handover(
     delivery_ms: int = HOUR_MS,
     output: str | None = None,
 ) -> DataFrame:
-    """Replace the shared-state detector by one with another event limit, which takes its state over.
+    """Replace the shared-state detector by one with another limit, which takes its state over.
 
     The successor handles the arrivals from ``handover_ms`` on. It has a checkpoint of its own, and
     shares only the state table, which starts empty, and the result table. Returns the final states,

@@ -85,11 +85,13 @@ def test_rejected_times_are_recovered_without_rounding(spark, tmp_path):
         "5e3": (5_000, "fraction"),
         '"2024-01-01T01:00:00.0079+01:00"': (T0 + 7, "date"),
     }
-    lost = ["7", "1e400", "1e19", "-1.5", '"2024-01-01T00:00:00"', '"2024-02-30T00:00:00Z"', "[1.5]"]
+    lost = ["7", "1e400", "1e19", "-1.5", "[1.5]"]
+    lost += ['"2024-01-01T00:00:00"', '"2024-02-30T00:00:00Z"']
     fields = ({"type": "t", "ip": "i", "url": written} for written in [*recovered, *lost])
     payloads = (f'{json.dumps(own)[:-1]}, "event_time": {own["url"]}}}'.encode() for own in fields)
     data_dir = write_tables(tmp_path, topic_messages=map(raw_message, payloads))
-    assert bag(ingest.recover_rejected_times(spark, data_dir), "url", "event_time", "time_form") == {
+    found = ingest.recover_rejected_times(spark, data_dir)
+    assert bag(found, "url", "event_time", "time_form") == {
         (written, *outcome): 1 for written, outcome in recovered.items()
     }
 

@@ -69,7 +69,8 @@ def test_a_core_is_not_weakened_by_a_url_that_differs_behind_a_nul(spark, tmp_pa
     ties = [(ip, url) for ip in LOOKALIKES for url in ("u1", "u2", "u3")] + [("other", "u1\x00x")]
     events = [event(ip, T0, url=url) for ip, url in ties * 2]
     core = investigation.click_farm_core(spark, write_tables(tmp_path, recorded_events=events))
-    assert bag(core, "node", "core_ties") == {(node, 3): 1 for node in [*LOOKALIKES, "u1", "u2", "u3"]}
+    nodes = [*LOOKALIKES, "u1", "u2", "u3"]
+    assert bag(core, "node", "core_ties") == {(node, 3): 1 for node in nodes}
 
 
 def test_rings_follow_chains_of_attacks_on_exactly_the_same_url(spark, tmp_path):

@@ -65,19 +65,21 @@ def test_a_flooding_host_leaves_little_state(spark, tmp_path):
     labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path / "store"))
     assert bag(labelled, "is_bot") == {(True,): len(flood)}
     clicks = saved_state(spark, tmp_path / "store").select("value.groupState.recent_clicks")
-    assert [len(times) for times, in clicks.collect()] == [20]
+    assert [len(times) for (times,) in clicks.collect()] == [20]
 
 
 def test_the_shared_table_holds_every_retained_time_of_a_flooding_host(spark, tmp_path):
     times = [T0 + n // 2 for n in range(40_000)]
-    data_dir = write_tables(tmp_path / "data", topic_messages=[message(event("a", t)) for t in times])
+    flood = [message(event("flood", time)) for time in times]
+    data_dir = write_tables(tmp_path / "data", topic_messages=flood)
     streams.stream_table_state_detect(spark, data_dir, output=str(tmp_path))
     entry = VersionedTable(spark, str(tmp_path / "host_states"), ["ip"]).read().first()
     assert json.loads(entry["state_json"]) == {
         "recentClicks": times,
         "botDetection": {"isBot": True, "detectionTime": T0 + 19_999},
     }
-    assert bag(state.migrate_state_to_buckets(spark, str(tmp_path)), "click_count") == {(20_000,): 2}
+    buckets = state.migrate_state_to_buckets(spark, str(tmp_path))
+    assert bag(buckets, "click_count") == {(20_000,): 2}
 
 
 @pytest.mark.parametrize("detector", [streams.stream_table_state_detect, streams.live_topic_detect])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,9 +107,10 @@ def test_ageing_counts_each_event_once_across_a_crash(spark, tmp_path, crash_aft
     results = [result(event(None, time), time == T0) for time in times]
     data_dir = write_tables(tmp_path / "data", labelled_events=results)
     crash_after(f"{tmp_path}/{table}", 1)
+    age_out = partial(labelling.age_out_result_table, spark, data_dir, output=str(tmp_path))
     with pytest.raises(ConnectionError):
-        labelling.age_out_result_table(spark, data_dir, cutoffs_ms=[T0 + 1], output=str(tmp_path))
-    both = labelling.age_out_result_table(spark, data_dir, cutoffs_ms=[T0 + 2], output=str(tmp_path))
+        age_out(cutoffs_ms=[T0 + 1])
+    both = age_out(cutoffs_ms=[T0 + 2])
     assert bag(both, "store", "event_date", "events", "bot_events") == {
         ("history", date(1969, 12, 31), 1, 0): 1,
         ("history", date(2023, 12, 31), 1, 0): 1,

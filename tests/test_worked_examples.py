@@ -96,7 +96,9 @@ def test_union_feed_bursts(spark, tmp_path):
     recorded = sent("both", 10, 10_000) + sent("apart", 10, 10_001) + sent(None, 20, 0)
     data_dir = write_tables(tmp_path, topic_messages=map(message, topic), recorded_events=recorded)
     assert bag(detection.union_feed_bursts(spark, data_dir)) == rows(
-        ("both", 20, 10, 10, 20, True), ("topic", 20, 20, 0, 20, False), (None, 20, 0, 20, 20, False)
+        ("both", 20, 10, 10, 20, True),
+        ("topic", 20, 20, 0, 20, False),
+        (None, 20, 0, 20, 20, False),
     )
 
 
@@ -113,8 +115,8 @@ def test_subtract_written_events(spark, tmp_path):
 def test_subnet_bursts(spark, tmp_path):
     farm = sent("10.0.1.1", 19, 0), sent("10.0.1.255", 1, 9_999)
     one_bot = sent("10.0.2.1", 20, 0), sent("10.0.2.2", 1, 0)
-    near_misses = (sent(ip, 1, 0) for ip in ("10.0.3.01", "10.0.3.256", "10.0.3.2:80", "10.0.3.2\n"))
-    short = sent("10.0.3.1", 19, 0), sent("10.0.3.2", 1, 10_000), *near_misses
+    invalid = (sent(ip, 1, 0) for ip in ("10.0.3.01", "10.0.3.256", "10.0.3.2:80", "10.0.3.2\n"))
+    short = sent("10.0.3.1", 19, 0), sent("10.0.3.2", 1, 10_000), *invalid
     assert run(investigation.subnet_bursts, spark, tmp_path, *farm, *one_bot, *short) == rows(
         ("10.0.1.0/24", T0, 20, 2, 19)
     )
@@ -122,7 +124,7 @@ def test_subnet_bursts(spark, tmp_path):
 
 def test_url_swarms(spark, tmp_path):
     def crowd(url, hosts, offset, **fields):
-        return [row for host in range(hosts) for row in sent(str(host), 1, offset, url=url, **fields)]
+        return [event(str(host), T0 + offset, url=url, **fields) for host in range(hosts)]
 
     clumps = [crowd("sudden", 4, -1), crowd("sudden", 20, 0), crowd("sudden", 1, 9_999)]
     clumps += [crowd("popular", 5, -1), crowd("popular", 24, 0)]
@@ -148,3 +150,15 @@ def test_watermark_pushers(spark, tmp_path):
     assert run(tuning.watermark_pushers, spark, tmp_path, *pushers, *victims, *others) == rows(
         ("fast", 11 * MINUTE, 3, 2)
     )
+
+
+def test_respelled_host_bursts(spark, tmp_path):
+    hidden = sent("192.0.2.1", 10, 0), sent("192.0.2.1:80", 9, 1), sent(" 192.0.2.1, x", 1, 10_000)
+    plain = sent("2001:DB8::1", 20, 0), sent("[2001:db8::1]:443", 1, 0)
+    slow = sent("192.0.2.2", 10, 0), sent("192.0.2.2 ", 10, 10_001)
+    clumps = *hidden, *plain, *slow, sent("192.0.2.3:80", 30, 0)
+    assert run(investigation.respelled_host_bursts, spark, tmp_path, *clumps) == rows(
+        ("192.0.2.1", 3, 20, 10, 20, True),
+        ("2001:db8::1", 2, 21, 20, 21, False),
+        ("192.0.2.2", 2, 20, 10, 10, False),
+    )
