@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
+# For each byte, 0 if it is ASCII white space and else 1.
+NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], dtype=np.uint64)
 
 
 def portions(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -49,8 +52,9 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, by the output function of SplitMix64."""
     values = values + 0x9E3779B97F4A7C15
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
     return values ^ values >> 31
 
 
@@ -64,6 +68,35 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, which is read eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, dtype=np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    def chunks(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return eights[places] & _FIRST_BYTES.take(bytes_left, mode="clip")
+
+    hashes = mix(chunks(starts, lengths)) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    further_chunks = (lengths[longer] - 1) // 8
+    owners, skipped = np.repeat(longer, further_chunks), 8 * ramps(further_chunks) + 8
+    further = chunks(starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(hashes, owners, mix(further ^ mix(skipped.view(np.uint64))))
+    return hashes
+
+
+def token_hashes(texts: pa.Array, kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of bytes of one kind, except kind 0, and each text's count of them."""
+    data, offsets = text_bytes(texts)
+    kind = np.frombuffer(data.tobytes().translate(kinds), np.uint8)
+    is_cut = np.append(run_starts(kind), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    tokens = np.flatnonzero(kind[cuts[:-1]] != 0)
+    starts, ends = cuts[tokens], cuts[1:][tokens]
+    return stretch_hashes(data, starts, ends - starts), np.diff(np.searchsorted(starts, offsets))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the texts' offsets in them."""
     texts = texts.cast(pa.large_binary())

@@ -14,24 +14,26 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.llm.arrays import (
+    NOT_SPACE,
     Batches,
     cut_bytes,
     lists_of,
     offsets_of,
+    portions,
     ramps,
     rolling_hashes,
     run_starts,
-    split_words,
     text_bytes,
+    token_hashes,
 )
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 PARITY_WORDS = 16
+_PORTION_BYTES = 2**18
 _COUNTS = "block long, shard long, keys binary, counts binary"
 _TOTALS = "block long, shard long, totals binary"
 _SETS = """
@@ -70,7 +72,7 @@ def ordered_sets(texts: DataFrame, blocks: int, width: int, threshold: Fraction)
 def _without_copies(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Let a task send each text only once, so that a group of copies can't swell its block."""
     seen = set()
-    for batch in batches:
+    for batch in portions(batches, "text", BLOCK_BYTES):
         rows = {text_id: row for row, text_id in enumerate(batch["text_id"].to_pylist())}
         unseen = [row for text_id, row in rows.items() if text_id not in seen]
         seen.update(rows)
@@ -85,21 +87,26 @@ def _distinct_texts(block: pa.Table) -> pa.RecordBatch:
 
 def _shingles(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a shingle's hash and the row that has it, ordered by hash."""
-    words, word_counts = split_words(block["text"])
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.indices]
-    # Blanks fill a short text up to one shingle.
-    blanks = np.where(word_counts > 0, np.maximum(width - word_counts, 0), 0)
-    hashes = np.insert(hashes, np.repeat(word_counts.cumsum(), blanks), 0)
-    owners = np.repeat(np.arange(len(block), dtype=np.int32), word_counts + blanks)
-    shingles = rolling_hashes(hashes, width)
-    in_one_text = np.flatnonzero(owners[: len(shingles)] == owners[width - 1 :])
-    by_hash = in_one_text[np.argsort(shingles[in_one_text], kind="stable")]
-    shingles, owners = shingles[by_hash], owners[by_hash]
+    parts = (_in_text_order(part["text"], width) for part in portions([block], "text", _PORTION_BYTES))
+    shingles, counts = map(np.concatenate, zip(*parts))
+    by_hash = np.argsort(shingles, kind="stable")
+    shingles = shingles[by_hash]
+    owners = np.repeat(np.arange(len(block), dtype=np.int32), counts)[by_hash]
     is_new = run_starts(shingles) | run_starts(owners)
     return shingles[is_new], owners[is_new]
 
 
+def _in_text_order(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and each text's count of them."""
+    words, word_counts = token_hashes(pc.ascii_lower(texts), NOT_SPACE)
+    # Blanks fill a short text up to one shingle.
+    blanks = np.where(word_counts > 0, np.maximum(width - word_counts, 0), 0)
+    words = np.insert(words, np.repeat(word_counts.cumsum(), blanks), 0)
+    ends_a_shingle = ramps(word_counts + blanks)[width - 1 :] >= width - 1
+    counts = np.maximum(word_counts + blanks - width + 1, 0)
+    return rolling_hashes(words, width)[ends_a_shingle], counts
+
+
 def _counts_by_shard(block: int, shingles: np.ndarray, shards: int) -> pa.Table:
     """The upper half of a hash picks its shard, and the lower half is its key there.
 
