@@ -32,7 +32,7 @@ _ID = np.dtype("<u4")
 # The more text is encoded at once, the more of its words are repeats.
 _PORTION_BYTES = 20 * 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "slot_length long, copies long, first_rank long, end_rank long, sequence long, place long"
+_SLOT = ("slot_length", "copies", "first_rank", "end_rank", "sequence", "place")
 
 
 class Pattern(NamedTuple):
@@ -124,7 +124,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     with Scratch() as scratch:
         stored = scratch.store(wrapped)
         histogram = dict(stored.groupBy("length").count().take(capacity + 1))
-        slots = list(_slots(plan_patterns(histogram, capacity)))
+        slots = np.fromiter(_slots(plan_patterns(histogram, capacity)), (np.int64, len(_SLOT)))
         ranked = number_rows(stored, ["length"], ["doc_id", "start"], "rank")
     in_slot = (
         (F.col("length") == F.col("slot_length"))
@@ -135,7 +135,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     offset = F.expr("place + (rank - first_rank) % copies * length")
     placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
     # At most 3 x capacity patterns, each with fewer than sqrt(2 x capacity) distinct lengths.
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(slots, _SLOTS))
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT, slots.T)))))
     return ranked.join(plan, in_slot).select(placed.alias("row")).select("row.*")
 
 
