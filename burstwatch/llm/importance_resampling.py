@@ -22,21 +22,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.llm.arrays import Batches, mix, portions, ramps, run_starts, text_bytes
+from burstwatch.llm.arrays import Batches, mix, portions, token_hashes
 from burstwatch.llm.documents import whole_text
 from burstwatch.llm.totals import add_up
-from burstwatch.operators.hot_keys import number_rows
 from burstwatch.sources.folders import Scratch
 
 MAX_TARGET_DOCUMENTS = 200_000
 # Unigrams have the first half of the buckets, and bigrams the second.
 _BUCKET_BITS = 20
 _BUCKETS = 2**_BUCKET_BITS
-_SPACE, _WORD, _PUNCTUATION = range(3)
+# A token is a run of letters, digits and all that isn't ASCII (1), or else of punctuation (2).
+_BYTE_KINDS = bytes(
+    0 if byte <= ord(" ") else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
+)
 _LEAST_EXPECTED_COUNT = 5
 _TARGET_SHARE_AT_RISK = 0.01
 _LOWEST_FLOOR = -10_000
-_PORTION_BYTES = 2**20
+_BINS = 4096
+_PORTION_BYTES = 2**18
 _VERDICT = "log_weight double, gumbel_key double, last_round int, keep boolean"
 
 
@@ -133,15 +136,18 @@ class Resampler:
     def _count_into(self, totals: np.ndarray, batches: Batches) -> None:
         """Add the counts of the documents still in, their squares, and the target's counts."""
         for portion in portions(batches, "text", _PORTION_BYTES):
-            owners, buckets, counts = _ngrams(portion["text"])
-            is_in = np.asarray(self._draw(portion, owners, buckets, counts).field("keep"))
-            counts = counts * is_in[owners]
+            owners, buckets = _ngrams(portion["text"])
+            is_in = np.asarray(self._draw(portion, owners, buckets).field("keep"))
+            cells = (owners << _BUCKET_BITS | buckets)[is_in[owners]]
+            cells, counts = np.unique(cells, return_counts=True)
+            buckets, counts = cells & _BUCKETS - 1, counts.astype(np.float64)
+            in_target = np.asarray(portion["is_target"])[cells >> _BUCKET_BITS]
             np.add.at(totals[0], buckets, counts)
             np.add.at(totals[1], buckets, counts**2)
-            np.add.at(totals[2], buckets, counts * np.asarray(portion["is_target"])[owners])
+            np.add.at(totals[2], buckets[in_target], counts[in_target])
 
     def _draw(
-        self, docs: pa.RecordBatch, owners: np.ndarray, buckets: np.ndarray, counts: np.ndarray
+        self, docs: pa.RecordBatch, owners: np.ndarray, buckets: np.ndarray
     ) -> pa.StructArray:
         is_blank = np.bincount(owners, minlength=len(docs)) == 0
         is_in, last_round = ~is_blank, np.zeros(len(docs), dtype=np.int32)
@@ -150,7 +156,7 @@ class Resampler:
         for log_ratios, cutoff in zip(self.log_ratios, self.cutoffs):
             lots = mix(lots)
             uniform = ((lots >> 12) + 0.5) / 2**52
-            sums = np.bincount(owners, log_ratios.value[buckets] * counts, len(docs))
+            sums = np.bincount(owners, log_ratios.value.take(buckets), len(docs))
             log_weights[is_in] = sums[is_in]
             keys[is_in] = (sums - np.log(-np.log(uniform)))[is_in]
             last_round += is_in
@@ -160,34 +166,16 @@ class Resampler:
         return pa.StructArray.from_arrays([*numbers, last_round, is_in], names)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Triples of a text's row, a bucket, and how many of the text's n-grams fall into it."""
-    tokens, owners = _tokens(texts)
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bucket of every unigram and bigram. Case matters."""
+    tokens, counts = token_hashes(texts, _BYTE_KINDS)
+    owners = np.repeat(np.arange(len(texts)), counts)
     # All words that repeat the word before share a bucket, as no one of them is common enough.
     bigrams = np.where(tokens[1:] == tokens[:-1], 0, mix(3 * tokens[:-1] + tokens[1:]))
     in_one_text = owners[1:] == owners[:-1]
     hashes = np.concatenate([tokens >> 1, bigrams[in_one_text] | 2**63])
-    owners = np.concatenate([owners, owners[1:][in_one_text]])
-    buckets = (hashes >> 64 - _BUCKET_BITS).astype(np.int64)
-    cells, counts = np.unique(owners << _BUCKET_BITS | buckets, return_counts=True)
-    return cells >> _BUCKET_BITS, cells & _BUCKETS - 1, counts.astype(np.float64)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and row of each run of letters and digits, or of ASCII punctuation. Case matters."""
-    data, offsets = text_bytes(texts)
-    kind_of = np.full(256, _WORD, dtype=np.uint8)
-    kind_of[[byte for byte in range(128) if not chr(byte).isalnum()]] = _PUNCTUATION
-    kind_of[: ord(" ") + 1] = _SPACE
-    kinds = kind_of[data]
-    is_cut = np.append(run_starts(kinds), True)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    factors = mix(np.arange(64, dtype=np.uint64))[ramps(np.diff(cuts)) & 63]
-    hashes = np.diff(np.cumsum(data * factors)[cuts[1:] - 1], prepend=np.uint64(0))
-    is_token = kinds[cuts[:-1]] != _SPACE
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
-    return mix(hashes[is_token]), owners[is_token]
+    buckets = (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+    return np.concatenate([owners, owners[1:][in_one_text]]), buckets
 
 
 def _log_ratios(
@@ -215,10 +203,23 @@ def _size_above(entrants: DataFrame, floor: float) -> int:
 
 
 def _cutoff(entrants: DataFrame, size: int) -> float:
-    """A key halfway between the last of the top ``size`` and the next, found by a range sort."""
-    if size <= 0:
-        return math.inf
-    falling = entrants.select("last_round", (-F.col("gumbel_key")).alias("negated"))
-    ranked = number_rows(falling, ["last_round"], ["negated"], "rank")
-    around = ranked.where(F.col("rank").between(size, size + 1)).collect()
-    return -(around[0].negated + around[1].negated) / 2 if len(around) == 2 else -math.inf
+    """A key halfway between the last of the top ``size`` and the next.
+
+    Ever finer histograms close in on that key, so the keys are neither sorted nor shuffled.
+    """
+    key = F.col("gumbel_key")
+    figures = F.min(key), F.max(key), F.count(key)
+    low, high, count = entrants.agg(*figures).first()
+    if not 0 < size < count:
+        return math.inf if size <= 0 else -math.inf
+    next_lower = -math.inf
+    while low < high:
+        bins = F.width_bucket(key, F.lit(low), F.lit(high), _BINS)
+        histogram = sorted(entrants.where(key.between(low, high)).groupBy(bins).agg(*figures).collect())
+        _, low, high, count = histogram.pop()
+        while count < size:
+            size -= count
+            _, low, high, count = histogram.pop()
+        if histogram:
+            _, _, next_lower, _ = histogram.pop()
+    return (low + next_lower) / 2
