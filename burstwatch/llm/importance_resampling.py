@@ -36,6 +36,7 @@ _BYTE_KINDS = bytes(
     0 if byte <= ord(" ") else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
 )
 _LEAST_EXPECTED_COUNT = 5
+_PSEUDO_COUNT = 0.05
 _TARGET_SHARE_AT_RISK = 0.01
 _LOWEST_FLOOR = -10_000
 _BINS = 4096
@@ -56,7 +57,7 @@ class Round:
         floor: That log weight. It is lowered until 99% of the target's own documents reach it.
     """
 
-    significance: float = 2.0
+    significance: float = 3.5
     size: int | None = None
     floor: float = -8.0
 
@@ -79,7 +80,7 @@ class Resampler:
         cls,
         docs: DataFrame,
         target_ids: DataFrame,
-        rounds: Sequence[Round] = (Round(significance=2.0), Round(significance=3.0)),
+        rounds: Sequence[Round] = (Round(), Round()),
         max_target_documents: int = MAX_TARGET_DOCUMENTS,
         seed: int = 0,
     ) -> Resampler:
@@ -113,7 +114,8 @@ class Resampler:
 
     def _with_round(self, docs: DataFrame, settings: Round, scratch: Scratch) -> Resampler:
         texts = docs.select(*self._inputs(), "is_target")
-        log_ratios = _log_ratios(*add_up(texts, self._count_into, (3, _BUCKETS)), settings)
+        totals = add_up(texts, self._count_into, (4, _BUCKETS + 1))
+        log_ratios = _log_ratios(totals, settings.significance)
         shared = docs.sparkSession.sparkContext.broadcast(log_ratios.astype(np.float32))
         uncut = Resampler((*self.log_ratios, shared), (*self.cutoffs, -math.inf), self.seed)
         judged = scratch.store(docs.select("is_target", uncut._verdict().alias("verdict")))
@@ -134,17 +136,22 @@ class Resampler:
         return F.arrow_udf(decide, _VERDICT)(*self._inputs())
 
     def _count_into(self, totals: np.ndarray, batches: Batches) -> None:
-        """Add the counts of the documents still in, their squares, and the target's counts."""
+        """Add the counts of the documents still in and of the target, and those counts' roots.
+
+        The column after the last bucket counts the documents themselves.
+        """
         for portion in portions(batches, "text", _PORTION_BYTES):
             owners, buckets = _ngrams(portion["text"])
             is_in = np.asarray(self._draw(portion, owners, buckets).field("keep"))
+            is_target = is_in & np.asarray(portion["is_target"])
+            totals[:2, _BUCKETS] += is_in.sum(), is_target.sum()
             cells = (owners << _BUCKET_BITS | buckets)[is_in[owners]]
             cells, counts = np.unique(cells, return_counts=True)
             buckets, counts = cells & _BUCKETS - 1, counts.astype(np.float64)
-            in_target = np.asarray(portion["is_target"])[cells >> _BUCKET_BITS]
-            np.add.at(totals[0], buckets, counts)
-            np.add.at(totals[1], buckets, counts**2)
-            np.add.at(totals[2], buckets[in_target], counts[in_target])
+            in_target = is_target[cells >> _BUCKET_BITS]
+            for (raw, target), values in ((totals[:2], counts), (totals[2:], np.sqrt(counts))):
+                np.add.at(raw, buckets, values)
+                np.add.at(target, buckets[in_target], values[in_target])
 
     def _draw(
         self, docs: pa.RecordBatch, owners: np.ndarray, buckets: np.ndarray
@@ -178,19 +185,30 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([owners, owners[1:][in_one_text]]), buckets
 
 
-def _log_ratios(
-    raw: np.ndarray, squares: np.ndarray, target: np.ndarray, settings: Round
-) -> np.ndarray:
-    """Per bucket, the log of its probability in the target model over that in the raw model."""
-    if not target.any():
+def _log_ratios(totals: np.ndarray, significance: float) -> np.ndarray:
+    """Per bucket, the log of its probability in the target model over that in the raw model.
+
+    Documents enter the target whole, so one that repeats an n-gram must not count as many trials.
+    A bucket has to pass two likelihood-ratio tests: its counts against the target's share of all
+    n-grams, and their roots per document against the target's share of all documents.
+    """
+    raw, target, roots, target_roots = totals[:, :_BUCKETS]
+    documents, target_documents = totals[:2, _BUCKETS]
+    if not 0 < target_documents < documents:
         return np.zeros_like(raw)
     share = target.sum() / raw.sum()
-    expected = share * raw
-    # Documents enter the target whole, so their counts vary together.
-    standard_errors = np.sqrt(share * (1 - share) * squares)
-    differs = np.abs(target - expected) > settings.significance * standard_errors
-    is_telling = differs & (expected >= _LEAST_EXPECTED_COUNT)
-    ratios = np.where(is_telling, (target + 0.5) / (expected + 0.5), 1.0)
+    tested = np.flatnonzero(share * raw >= _LEAST_EXPECTED_COUNT)
+
+    def divergence(part: np.ndarray, whole: np.ndarray, usual: float) -> np.ndarray:
+        seen = np.clip(part[tested] / whole[tested], 1e-9, 1 - 1e-9)
+        return seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
+
+    trials = roots[tested] ** 2 / raw[tested]
+    by_documents = trials * divergence(target_roots, roots, target_documents / documents)
+    by_counts = raw[tested] * divergence(target, raw, share)
+    telling = tested[2 * np.minimum(by_counts, by_documents) > significance**2]
+    ratios = np.ones_like(raw)
+    ratios[telling] = (target[telling] + _PSEUDO_COUNT) / (share * raw[telling] + _PSEUDO_COUNT)
     return np.log(ratios / np.average(ratios, weights=raw))
 
 
@@ -214,8 +232,9 @@ def _cutoff(entrants: DataFrame, size: int) -> float:
         return math.inf if size <= 0 else -math.inf
     next_lower = -math.inf
     while low < high:
-        bins = F.width_bucket(key, F.lit(low), F.lit(high), _BINS)
-        histogram = sorted(entrants.where(key.between(low, high)).groupBy(bins).agg(*figures).collect())
+        within = entrants.where(key.between(low, high))
+        bins = within.groupBy(F.width_bucket(key, F.lit(low), F.lit(high), _BINS))
+        histogram = sorted(bins.agg(*figures).collect())
         _, low, high, count = histogram.pop()
         while count < size:
             size -= count

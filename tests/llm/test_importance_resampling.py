@@ -59,7 +59,8 @@ def test_with_next_to_no_target_only_blank_texts_go(spark, target):
     kept = resampler.select(docs)
     with_text = [doc for doc in ODD_DOCUMENTS if (doc[1] or "").strip()]
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(with_text)
-    assert bag(resampler.judge(docs).where("NOT keep").drop("doc_id")) == {(None, None, 0, False): 4}
+    rejected = resampler.judge(docs).where("NOT keep")
+    assert bag(rejected.drop("doc_id")) == {(None, None, 0, False): 4}
 
 
 @pytest.mark.parametrize(("size", "kept"), [(0, 0), (1, 3), (4, 6), (99, 6)])
