@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import let, or_zero, unpacked
-from burstwatch.llm.documents import DOCUMENT_KEY, document_key, lower_ascii, whole_text, wrapped
+from burstwatch.llm.documents import (
+    DOCUMENT_KEY,
+    document_key,
+    lower_ascii,
+    whole_text,
+    with_findings,
+)
 from burstwatch.sources.folders import Scratch, materialize
 
 # In lower-cased text: ASCII letters and digits, and all that is not ASCII.
@@ -84,7 +90,7 @@ class Decontaminator:
             n_hit = F.size(F.array_distinct(F.flatten(runs))).cast("long")
             return F.struct(hits.alias("hits"), n_hit.alias("n_hit"))
 
-        rows = wrapped(docs).join(self._candidates(docs, benchmark), list(DOCUMENT_KEY), "left")
+        rows = with_findings(docs, self._candidates(docs, benchmark))
         hits = F.when(F.col("candidates").isNotNull(), let(_words("row.text"), verified))
         return rows.select("row", unpacked(let(F.coalesce(hits, F.array()), summary)))
 

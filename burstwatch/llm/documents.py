@@ -31,3 +31,12 @@ def document_key() -> list[Column]:
 def wrapped(docs: DataFrame) -> DataFrame:
     """The documents' keys, beside their columns in the struct ``row``, where no name can clash."""
     return docs.select(*document_key(), F.struct("*").alias("row"))
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``wrapped`` documents, with the lists that were found for some of their keys, or nulls.
+
+    A hash join spares the texts a sort. It is never a broadcast, because the lists of copies
+    compress so well that their size on disk, by which Spark would decide, says little.
+    """
+    return wrapped(docs).join(findings.hint("shuffle_hash"), list(DOCUMENT_KEY), "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import let, unpacked
 from burstwatch.llm.arrays import Batches, distinct, mix, offsets_of, portions, run_starts
-from burstwatch.llm.documents import DOCUMENT_KEY, document_key, whole_text, wrapped
+from burstwatch.llm.documents import DOCUMENT_KEY, document_key, whole_text, with_findings
 from burstwatch.sources.folders import Scratch, materialize
 
 # A sentence ends at white space after . ! or ?, also with a closing quote or bracket between them,
@@ -73,7 +73,7 @@ class SentenceSpans:
 
     def _cut(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with its ``cuts``, which are null if it has none, and the text ``left``."""
-        rows = wrapped(docs).join(self._find_cuts(docs), list(DOCUMENT_KEY), "left")
+        rows = with_findings(docs, self._find_cuts(docs))
         left = let(whole_text("row.text").cast("binary"), _without_cuts)
         left = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(left)
         return rows.select("row", "cuts", unpacked(F.struct(left.alias("left"))))
