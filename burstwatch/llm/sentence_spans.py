@@ -4,6 +4,10 @@ A span is a run of consecutive sentences that is just long enough not to repeat
 ordinary prose is about three. One starts at every sentence and one ends at every sentence, so the
 spans inside a passage cover it to both ends. All spans of the corpus are joined by their hashes,
 and every sentence in a span that has occurred before is removed.
+
+A sentence that is longer than a span by itself counts as several. It is divided at places that
+depend only on the bytes there, so a passage is found also if it begins and ends within sentences,
+or has no punctuation at all.
 """
 
 from __future__ import annotations
@@ -11,23 +15,34 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions.columns import let, unpacked
-from burstwatch.llm.arrays import Batches, distinct, mix, offsets_of, portions, run_starts
+from burstwatch.llm.arrays import (
+    NOT_SPACE,
+    Batches,
+    distinct,
+    mix,
+    offsets_of,
+    portions,
+    run_starts,
+    stretch_hashes,
+    text_bytes,
+)
 from burstwatch.llm.documents import DOCUMENT_KEY, document_key, whole_text, with_findings
 from burstwatch.sources.folders import Scratch, materialize
 
 # A sentence ends at white space after . ! or ?, also with a closing quote or bracket between them,
 # at a line break, or at the full-width forms of those marks.
-_BREAK = re.compile(r"""([.!?]["')\]]?\s+|\n\s*|。\s*|！\s*|？\s*)""".encode())
-_PORTION_BYTES = 2 * 2**20
+_BREAK = re.compile(r"""[.!?]["')\]]?\s+|\n\s*|。\s*|！\s*|？\s*""".encode())
+# The start of a word is hashed by so many bytes before it.
+_CONTEXT_BYTES = 8
+_PORTION_BYTES = 2**19
 _SPANS = "doc_order long, text_hash long, span long, start int, end int"
 _CUTS = "array<struct<start:int,end:int>>"
 
@@ -44,14 +59,18 @@ class SentenceSpans:
     Attributes:
         min_bytes: The least length of a span's sentences in UTF-8. The default is about 20 words.
         min_sentences: The least number of sentences in a span, however long they are.
+        reach: A long sentence is divided at each word whose hash is less than those of so many
+            words on either side. Its parts have ``2 * reach + 1`` words on average. With 0 it stays
+            whole.
     """
 
     min_bytes: int = 120
     min_sentences: int = 1
+    reach: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.min_bytes, self.min_sentences) < 1:
-            raise ValueError("a span needs at least a byte and a sentence")
+        if min(self.min_bytes, self.min_sentences) < 1 or self.reach < 0:
+            raise ValueError("a span needs at least a byte and a sentence, and a reach from 0 up")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``text`` that is left, ``n_chars_removed`` and ``cuts``.
@@ -98,31 +117,47 @@ class SentenceSpans:
     def _spans(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """A row per span. One that repeats within its own text needs no join, and has no hash."""
         for portion in portions(batches, "text", _PORTION_BYTES):
-            texts = [_sentences(text) for text in portion["text"].to_pylist()]
-            sentences = list(chain.from_iterable(texts))
-            stripped = list(map(bytes.strip, sentences))
-            text_starts = offsets_of(list(map(len, texts)))
-            owners = np.repeat(np.arange(len(texts)), np.diff(text_starts))
-            firsts, ends = self._runs(offsets_of(list(map(len, stripped))), owners)
+            data, offsets = text_bytes(portion["text"])
+            solid = np.flatnonzero(np.frombuffer(data.tobytes().translate(NOT_SPACE), bool))
+            borders = self._borders(data, offsets, solid)
+            starts, lengths = _stripped(borders, solid)
+            owners = np.searchsorted(offsets, borders[:-1], side="right") - 1
+            firsts, ends = self._runs(offsets_of(lengths), owners)
             owners = owners[firsts]
 
-            digests = b"".join(map(xxhash.xxh3_64_digest, stripped))
-            runs = map(digests.__getitem__, map(slice, (8 * firsts).tolist(), (8 * ends).tolist()))
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64)
+            digests = stretch_hashes(data, starts, lengths).view(np.uint8)
+            hashes = stretch_hashes(digests, 8 * firsts, 8 * (ends - firsts))
             numbers = pa.array(hashes ^ mix(owners.astype(np.uint64))).dictionary_encode().indices
             is_new = run_starts(np.maximum.accumulate(numbers.to_numpy()))
-
-            places = offsets_of(list(map(len, sentences)))
-            origins = places[text_starts[owners]]
             yield pa.record_batch(
                 {
                     **{name: portion[name].take(owners) for name in DOCUMENT_KEY},
                     "span": pa.array(hashes.view(np.int64), mask=~is_new),
-                    "start": (places[firsts] - origins).astype(np.int32),
-                    "end": (places[ends] - origins).astype(np.int32),
+                    "start": (borders[firsts] - offsets[owners]).astype(np.int32),
+                    "end": (borders[ends] - offsets[owners]).astype(np.int32),
                 }
             )
 
+    def _borders(self, data: np.ndarray, offsets: np.ndarray, solid: np.ndarray) -> np.ndarray:
+        """Where the sentences begin and the last one ends. White space goes with the one before."""
+        texts = data.tobytes()
+        breaks = (_BREAK.finditer(texts, start, end) for start, end in pairwise(offsets))
+        ends = np.fromiter((found.end() for in_text in breaks for found in in_text), np.int64)
+        borders = distinct(np.concatenate([offsets, ends]))
+        if not self.reach:
+            return borders
+        words = solid[1:][np.diff(solid) > 1]
+        sentences = np.searchsorted(borders, words, side="right") - 1
+        is_long = np.diff(borders)[sentences] > self.min_bytes
+        may_divide = is_long & (words - borders[sentences] >= _CONTEXT_BYTES)
+        words, sentences = words[may_divide], sentences[may_divide]
+        hashes = stretch_hashes(data, words - _CONTEXT_BYTES, np.full_like(words, _CONTEXT_BYTES))
+        least = np.arange(self.reach, len(words) - self.reach)
+        least = least[sentences[least - self.reach] == sentences[least + self.reach]]
+        for away in range(1, self.reach + 1):
+            least = least[hashes[least] < np.minimum(hashes[least - away], hashes[least + away])]
+        return distinct(np.concatenate([borders, words[least]]))
+
     def _runs(self, offsets: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each span's first sentence and the one after its last, in the order of the texts."""
         borders = np.arange(len(offsets))
@@ -136,11 +171,12 @@ class SentenceSpans:
         return firsts[in_one_text], ends[in_one_text]
 
 
-def _sentences(text: bytes) -> list[bytes]:
-    """The sentences with the white space after them, so that together they are the text."""
-    parts = _BREAK.split(text)
-    sentences = list(map(bytes.__add__, parts[::2], parts[1::2]))
-    return [*sentences, parts[-1]] if parts[-1] else sentences
+def _stripped(borders: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sentence's start and length without white space, given the places of all other bytes."""
+    ranks = np.searchsorted(solid, borders)
+    padded = np.append(solid, 0)
+    starts, lasts = padded[ranks[:-1]], padded[ranks[1:] - 1]
+    return starts, np.where(np.diff(ranks) > 0, lasts - starts + 1, 0)
 
 
 def _merged(spans: Column) -> Column:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
+from burstwatch.llm.arrays import stretch_hashes
 from burstwatch.llm.sentence_spans import SentenceSpans
 from tests.builders import bag
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose, table, with_clashing_columns
@@ -14,12 +19,28 @@ from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, prose, table, with_clashi
 PASSAGE = prose(1, 60)
 
 
+def parts_of(sentence: str, spans: SentenceSpans) -> list[str]:
+    data, reach = sentence.encode(), spans.reach
+    if not reach or len(data) <= spans.min_bytes:
+        return [sentence]
+    words = [space.end() for space in re.finditer(rb"\s(?=\S)", data) if space.end() >= 8]
+    starts = np.array(words, dtype=np.int64) - 8
+    hashes = stretch_hashes(np.frombuffer(data, np.uint8), starts, np.full_like(starts, 8))
+    cuts = [
+        words[at]
+        for at in range(reach, len(words) - reach)
+        if sum(hashes[at - reach : at + reach + 1] <= hashes[at]) == 1
+    ]
+    return [data[start:end].decode() for start, end in pairwise([0, *cuts, len(data)])]
+
+
 def without_repeats(docs: list[list[str]], spans: SentenceSpans) -> list[str]:
     def is_enough(run: list[str]) -> bool:
         return len(run) >= spans.min_sentences and len("".join(run).encode()) >= spans.min_bytes
 
     seen, texts = set(), []
-    for sentences in docs:
+    for doc in docs:
+        sentences = [part for sentence in doc for part in parts_of(sentence, spans)]
         removed = set()
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
@@ -32,11 +53,13 @@ def without_repeats(docs: list[list[str]], spans: SentenceSpans) -> list[str]:
 
 
 @pytest.mark.parametrize("spans", [SentenceSpans(), SentenceSpans(1, 3), SentenceSpans(40, 2)])
-def test_the_same_sentences_go_as_in_one_reading(spark, spans):
+@pytest.mark.parametrize("reach", [0, 3])
+def test_the_same_sentences_go_as_in_one_reading(spark, spans, reach):
+    spans = replace(spans, reach=reach)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = random.Random(0)
     endings = [". ", "! ", '?" ', "\n", "。", ".\n\n "]
-    pool = [prose(n, 1 + n).replace(".", "é") + endings[n % 6] for n in range(18)]
+    pool = [prose(n, 1 + n + n // 16 * 20).replace(".", "é") + endings[n % 6] for n in range(18)]
     docs = [rng.choices(pool, k=rng.randrange(16)) for _ in range(200)]
     expected = without_repeats(docs, spans)
     assert 20 < sum(text != "".join(doc) for text, doc in zip(expected, docs)) < 190
@@ -55,6 +78,18 @@ def test_a_passage_stays_only_in_the_first_of_many_documents(spark):
     assert found.where("doc_id = 6").first().cuts == [(9, 10 + len(PASSAGE))]
 
 
+@pytest.mark.parametrize("full_stop", [".", ""])
+def test_passages_of_over_fifty_words_are_found_within_sentences(spark, full_stop):
+    passages = [prose(n, 51).rstrip(".").replace(".", full_stop) for n in range(200)]
+    around = [[prose(n, 12).rstrip(".") for n in (1000 + n, 2000 + n)] for n in range(400)]
+    texts = [f"{head} {passages[n % 200]} {tail}" for n, (head, tail) in enumerate(around)]
+    left = dict(bag(SentenceSpans().find(table(spark, enumerate(texts))), "doc_id", "text").keys())
+    assert [left[n] for n in range(200)] == texts[:200]
+    assert sum(passages[n] in left[200 + n] for n in range(200)) <= 2
+    for n, (head, tail) in enumerate(around):
+        assert left[n].startswith(head) and left[n].endswith(tail)
+
+
 def test_odd_rows_stay_as_they_are_and_emptied_rows_go(spark):
     docs = [*ODD_DOCUMENTS, (1, f"{PASSAGE} Again: x. {PASSAGE}"), (2, PASSAGE), (2, PASSAGE)]
     rows = with_clashing_columns(table(spark, docs))
