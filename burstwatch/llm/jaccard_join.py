@@ -40,7 +40,9 @@ class JaccardJoin:
     Attributes:
         shingle_words: The number of consecutive words in a shingle.
         threshold: The least similarity, read as a decimal fraction. A tie with it is a link.
-        block_bytes: How much text a task shingles at once. It doesn't affect the result.
+        block_bytes: How much text a task shingles at once, in about 25 times as much memory. It
+            doesn't affect the result. Beyond some 100 GB, raise it towards the root of 200 times
+            the corpus's bytes, so that shingle counts still travel in bundles.
     """
 
     shingle_words: int = 5
@@ -104,7 +106,9 @@ class JaccardJoin:
         classed = _with_classes(sets, early_links)
         # Groups whose hashes collide still post both prefixes, and merely share their candidates.
         group = F.xxhash64(*traits).alias("group")
-        members = scratch.store(classed.select("set_id", *traits, group))
+        # Members that differ only in shingles that no other set has compare alike with any set.
+        members = classed.groupBy(*traits, "shared_sum").agg(F.min("set_id").alias("set_id"))
+        members = scratch.store(members.select("set_id", *traits, group))
         pairs = self._group_pairs(members.drop("set_id").distinct())
         for end in ("node", "other"):
             side = members.select(F.col("group").alias(f"{end}_group"), F.col("set_id").alias(end))

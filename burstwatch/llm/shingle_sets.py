@@ -37,7 +37,7 @@ _PORTION_BYTES = 2**18
 _COUNTS = "block long, shard long, keys binary, counts binary"
 _TOTALS = "block long, shard long, totals binary"
 _SETS = """
-    text_id binary, set_id long, size long, unshared long,
+    text_id binary, set_id long, size long, unshared long, shared_sum long,
     prefix array<long>, parity array<long>, shared array<long>"""
 
 
@@ -46,7 +46,7 @@ def ordered_sets(texts: DataFrame, blocks: int, width: int, threshold: Fraction)
 
     * ``set_id``, a unique number, and ``size``, its number of distinct shingles of ``width`` words.
     * ``unshared``: how many of them no other text has. They come first in order, and aren't listed.
-    * ``shared``: the 64-bit hashes of the others.
+    * ``shared``: the 64-bit hashes of the others, and ``shared_sum``, a digest of them.
     * ``prefix``: the first shared ones, so many that two sets whose Jaccard similarity reaches the
       threshold must have one in common. If none is needed, ``shared`` is left empty too.
     * ``parity``: a bitmap of ``PARITY_WORDS`` words, in which each shared shingle flips one bit.
@@ -87,8 +87,9 @@ def _distinct_texts(block: pa.Table) -> pa.RecordBatch:
 
 def _shingles(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a shingle's hash and the row that has it, ordered by hash."""
-    parts = (_in_text_order(part["text"], width) for part in portions([block], "text", _PORTION_BYTES))
-    shingles, counts = map(np.concatenate, zip(*parts))
+    parts = portions([block], "text", _PORTION_BYTES)
+    shingles, counts = zip(*(_in_text_order(part["text"], width) for part in parts))
+    shingles, counts = np.concatenate(shingles), np.concatenate(counts)
     by_hash = np.argsort(shingles, kind="stable")
     shingles = shingles[by_hash]
     owners = np.repeat(np.arange(len(block), dtype=np.int32), counts)[by_hash]
@@ -153,12 +154,15 @@ def _order_block(
     in_prefix = ramps(np.bincount(owners, minlength=rows)) < prefix_lengths[owners]
     parity = np.zeros((rows, PARITY_WORDS), dtype=np.int64)
     np.bitwise_xor.at(parity, (owners, (shingles >> 6) % PARITY_WORDS), 1 << (shingles & 63))
+    shared_sums = np.zeros(rows, dtype=np.int64)
+    np.add.at(shared_sums, owners, shingles)
     return pa.table(
         {
             "text_id": block["text_id"],
             "set_id": (number << 32) + np.arange(rows),
             "size": sizes,
             "unshared": unshared,
+            "shared_sum": shared_sums,
             "prefix": lists_of(shingles[in_prefix], owners[in_prefix], rows),
             "parity": pa.ListArray.from_arrays(offsets_of([PARITY_WORDS] * rows), parity.ravel()),
             "shared": lists_of(shingles, owners, rows),

@@ -42,7 +42,8 @@ def families(seed: int) -> list[tuple]:
         words = list(rng.choice(texts))
         for _ in range(rng.choice([0, 1, 1, 2, 4])):
             at = rng.choice([0, len(words), rng.randint(0, len(words))])
-            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["the"], [f"w{rng.randrange(99)}"]])
+            inserted = rng.choice([[], ["the"], [f"w{rng.randrange(99)}"]])
+            words[at : at + rng.randint(0, 1)] = inserted
         texts.append(words + boilerplate * (rng.random() < 0.05))
     ids = rng.sample(range(1000), len(texts))
     return [(n, rng.choice([" ", "\n "]).join(words)) for n, words in zip(ids, texts)]
@@ -67,7 +68,7 @@ def test_a_tie_with_the_threshold_links_and_case_matters_only_beyond_ascii(spark
     assert dict(bag(found, "doc_id", "component_id").keys()) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
 
 
-def test_a_large_class_of_near_copies_is_not_compared_pair_by_pair(spark):
+def components_and_comparisons(spark, docs: list[tuple]) -> tuple[Counter, int]:
     compared = []
 
     class CountingJoin(JaccardJoin):
@@ -75,11 +76,26 @@ def test_a_large_class_of_near_copies_is_not_compared_pair_by_pair(spark):
             compared.append(pairs.count())
             return super()._verified(pairs, sets, just_one)
 
+    found = CountingJoin(3, 0.9).components(table(spark, docs))
+    return bag(found, "component_id", "component_size"), sum(compared)
+
+
+def test_a_large_class_of_near_copies_is_not_compared_pair_by_pair(spark):
     words = prose(1, 150).split()
     docs = [(n, " ".join([*words[: n % 150], f"w{n}", *words[n % 150 + 1 :]])) for n in range(2000)]
-    found = CountingJoin(3, 0.9).components(table(spark, docs))
-    assert bag(found, "component_id", "component_size") == {(0, 2000): 2000}
-    assert sum(compared) < 20 * len(docs)
+    components, comparisons = components_and_comparisons(spark, docs)
+    assert components == {(0, 2000): 2000}
+    assert comparisons < 20 * len(docs)
+
+
+def test_two_large_classes_that_almost_link_are_not_compared_pair_by_pair(spark):
+    # The endings are frequent, so both classes have the same prefix and pass all filters.
+    body, endings = prose(1, 100), [prose(2, 8), prose(3, 8)]
+    docs = [(n, f"{body} {endings[n % 2]} w{n}") for n in range(1000)]
+    docs += [(n, f"w{n} x{n} y{n} {endings[n % 2]}") for n in range(1000, 3000)]
+    components, comparisons = components_and_comparisons(spark, docs)
+    assert components == {(0, 500): 500, (1, 500): 500, **{(n, 1): 1 for n in range(1000, 3000)}}
+    assert comparisons < 20 * len(docs)
 
 
 def test_one_row_of_each_component_stays(spark):
@@ -89,7 +105,8 @@ def test_one_row_of_each_component_stays(spark):
     rows = with_clashing_columns(table(spark, docs))
     kept = JaccardJoin().deduplicate(rows)
     assert kept.dtypes == rows.dtypes
-    assert Counter((row.doc_id, " ".join(words_of(row.text)), row[3:]) for row in kept.collect()) == {
+    found = ((row.doc_id, " ".join(words_of(row.text)), row[3:]) for row in kept.collect())
+    assert Counter(found) == {
         (*doc, tuple(CLASHING)): 1
         for doc in [(5, text + " more"), (5, other), (None, "no id"), (8, ""), (9, "")]
     }
