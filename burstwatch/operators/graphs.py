@@ -46,19 +46,20 @@ def connected_components(links: DataFrame, bytes_per_task: int = BYTES_PER_TASK)
         if not size:
             return scratch.keep(links).toDF("node", "component")
         for seed in count():
-            both_ways = links.union(links.select("other", "node"))
-            portions = both_ways.repartitionByRange(2 * size // bytes_per_task + 1, "node", "other")
-            ranks = {f"{end}_rank": _rank(end, seed) for end in links.columns}
-            stars = scratch.store(_per_portion(portions.withColumns(ranks), _stars, links.schema))
-            least = F.min(F.struct(_rank("other", seed), "other"))["other"]
-            leaders = scratch.store(stars.groupBy("node").agg(least.alias("component")))
-            spent = [links, stars]
+            tasks = 2 * size // bytes_per_task + 1
+            leaders = stars = scratch.store(_stars_of(links, tasks, seed))
+            spent, size = {links, stars}, 0
+            # A single task has seen all remaining links, which leaves nothing to reconcile.
+            if tasks > 1:
+                least = F.min(F.struct(_rank("component", seed), "component"))["component"]
+                leaders = scratch.store(stars.groupBy("node").agg(least.alias("component")))
+                merged = _merged(_merged(stars, "node", leaders), "component", leaders)
+                links, size = stored(merged.select("node", F.col("component").alias("other")))
             if seed == 0:
                 components = leaders
             else:
-                spent += [components, leaders]
+                spent |= {components, leaders}
                 components = scratch.store(_merged(components, "component", leaders))
-            links, size = stored(_merged(_merged(stars, "node", leaders), "other", leaders))
             if not size:
                 return scratch.keep(components)
             scratch.release(*spent)
@@ -88,6 +89,17 @@ def bipartite_core(
         return scratch.keep(edges)
 
 
+def _stars_of(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``component`` within every portion that has some of its links."""
+    if tasks == 1:
+        portions = links.coalesce(1)
+    else:
+        both_ways = links.union(links.select("other", "node"))
+        portions = both_ways.repartitionByRange(tasks, "node", "other")
+    ranks = {f"{end}_rank": _rank(end, seed) for end in links.columns}
+    return _per_portion(portions.withColumns(ranks), _stars, links.schema).toDF("node", "component")
+
+
 def _stars(edges: pa.Table) -> pa.Table:
     """Link each node of a portion straight to the node of least rank that it is connected with."""
     names = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks])
