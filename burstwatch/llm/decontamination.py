@@ -14,14 +14,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstwatch.functions.addresses import lower_ascii
 from burstwatch.functions.columns import let, or_zero, unpacked
-from burstwatch.llm.documents import (
-    DOCUMENT_KEY,
-    document_key,
-    lower_ascii,
-    whole_text,
-    with_findings,
-)
+from burstwatch.llm.documents import DOCUMENT_KEY, document_key, whole_text, with_findings
 from burstwatch.sources.folders import Scratch, materialize
 
 # In lower-cased text: ASCII letters and digits, and all that is not ASCII.

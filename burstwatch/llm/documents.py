@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +15,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A-Z in lower case, and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def document_key() -> list[Column]:
     """The columns of ``DOCUMENT_KEY``. Neither is ever null: a missing id comes last in order."""
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))

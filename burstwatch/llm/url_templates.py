@@ -22,8 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burstwatch.functions.addresses import lower_ascii
 from burstwatch.functions.columns import is_true, let
-from burstwatch.llm.documents import lower_ascii, whole_text
+from burstwatch.llm.documents import whole_text
 from burstwatch.operators.hot_keys import attach, look_up
 from burstwatch.sources.folders import Scratch, materialize
 
