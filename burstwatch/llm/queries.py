@@ -19,6 +19,7 @@ from burstwatch.llm.importance_resampling import Resampler
 from burstwatch.llm.jaccard_join import JaccardJoin
 from burstwatch.llm.language_model import LanguageModel
 from burstwatch.llm.language_profiles import LanguageProfiles
+from burstwatch.llm.order_minhash import OrderMinHash
 from burstwatch.llm.packing import cut_into_pieces, place_pieces
 from burstwatch.llm.sentence_spans import SentenceSpans
 from burstwatch.llm.url_templates import ALLOW, BLOCK, Rule, TemplateTree
@@ -77,6 +78,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return join.components(read_table(spark, data_dir, "documents"))
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint whose likeness to others follows their edit distance."""
+    docs = read_table(spark, data_dir, "documents")
+    return OrderMinHash().fingerprint(docs, {"fingerprint": "text"}).select("doc_id", "fingerprint")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a hidden Markov model on four fifths of the documents, and score all of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1)
@@ -160,6 +167,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    packed_pieces,
+    near_duplicate_components,
+    text_fingerprints,
+    language_model_scores,
+    archived_pages,
+    url_verdicts,
+    quality_verdicts,
+    predicted_languages,
+    texts_without_repeats,
+    benchmark_overlap,
+)
+
+
 def _in_fold(fold: int) -> Column:
     """Whether a document belongs to that fold. One without an id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(fold)

@@ -3,6 +3,8 @@
 import pytest
 
 from burstwatch.llm import queries
+from burstwatch.llm.__main__ import main
+from tests.builders import bag
 from tests.llm.corpora import write_corpus
 from tests.sql_check import differences
 
@@ -14,21 +16,14 @@ def test_job_agrees_with_its_sql(spark, sample_dir, job):
     assert differences(job(spark, sample_dir), queries.result_sql(job.__name__), sample_dir) == {}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.packed_pieces,
-        queries.near_duplicate_components,
-        queries.language_model_scores,
-        queries.archived_pages,
-        queries.url_verdicts,
-        queries.quality_verdicts,
-        queries.predicted_languages,
-        queries.texts_without_repeats,
-        queries.benchmark_overlap,
-    ],
-)
+@pytest.mark.parametrize("job", queries.JOBS)
 @pytest.mark.parametrize("rows", [0, 2])
 def test_job_gives_a_row_for_each_row_of_nulls_and_none_for_none(spark, tmp_path, job, rows):
     tables = dict.fromkeys(["documents", "labels", "benchmark", "pages"], [()] * rows)
     assert len(job(spark, write_corpus(tmp_path, **tables)).collect()) == rows
+
+
+def test_the_command_line_saves_the_result_of_a_job(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, "same"), (2, "same"), (3, "other")])
+    main(f"text_fingerprints --data {data_dir} --save {tmp_path}/saved".split())
+    assert sorted(bag(spark.read.parquet(f"{tmp_path}/saved"), "fingerprint").values()) == [1, 2]
