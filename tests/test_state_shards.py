@@ -5,12 +5,15 @@ from __future__ import annotations
 from itertools import count, islice
 from zlib import crc32
 
-from burstwatch.plans import streams
+from burstwatch.plans import monitoring, streams
 from tests.builders import T0, bag, event, write_tables
 
 MINUTE = 60_000
 # Made-up hosts that fall into the shard of the null host.
 BOT, HUMAN, IDLE = islice((ip for ip in map(str, count()) if crc32(ip.encode()) % 2**15 == 0), 3)
+# Only the bot reaches 20 events, and it does so in a later micro-batch.
+EARLIER = [event(HUMAN, T0 - 2)] * 18 + [event(IDLE, T0 - 3)] + [event(BOT, T0 - 1)] * 19
+LATER = [event(BOT, T0 - 1, T0), event(HUMAN, T0 - 1, T0)]
 
 
 def state_entries(spark, output):
@@ -27,3 +30,11 @@ def test_a_silent_shard_loses_only_its_idle_hosts(spark, tmp_path):
         ("elsewhere", T0 + 20 * MINUTE + 1, False): 1,
     }
     assert state_entries(spark, tmp_path) == 2
+
+
+def test_the_summary_counts_each_bot_of_a_shard(spark, tmp_path):
+    events = EARLIER + LATER + [event(None, T0)] * 20
+    data_dir = write_tables(tmp_path / "data", recorded_events=events)
+    summary = monitoring.stream_live_summary(spark, data_dir, output=str(tmp_path))
+    assert bag(summary) == {(T0 - MINUTE, 38, 0, 0): 1, (T0, 22, 21, 2): 1}
+    assert state_entries(spark, tmp_path) == 1
