@@ -6,7 +6,7 @@ from itertools import count, islice
 from zlib import crc32
 
 from burstwatch.plans import monitoring, streams
-from tests.builders import T0, bag, event, write_tables
+from tests.builders import T0, bag, event, message, write_tables
 
 MINUTE = 60_000
 # Made-up hosts that fall into the shard of the null host.
@@ -14,6 +14,7 @@ BOT, HUMAN, IDLE = islice((ip for ip in map(str, count()) if crc32(ip.encode())
 # Only the bot reaches 20 events, and it does so in a later micro-batch.
 EARLIER = [event(HUMAN, T0 - 2)] * 18 + [event(IDLE, T0 - 3)] + [event(BOT, T0 - 1)] * 19
 LATER = [event(BOT, T0 - 1, T0), event(HUMAN, T0 - 1, T0)]
+LABELS = {(BOT, False): 19, (BOT, True): 1, (HUMAN, False): 19, (IDLE, False): 1}
 
 
 def state_entries(spark, output):
@@ -38,3 +39,10 @@ def test_the_summary_counts_each_bot_of_a_shard(spark, tmp_path):
     summary = monitoring.stream_live_summary(spark, data_dir, output=str(tmp_path))
     assert bag(summary) == {(T0 - MINUTE, 38, 0, 0): 1, (T0, 22, 21, 2): 1}
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_the_hosts_of_a_shard_fill_their_own_buckets(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", topic_messages=map(message, EARLIER + LATER))
+    labelled = streams.stream_tumbling_detect(spark, data_dir, output=str(tmp_path))
+    assert bag(labelled, "ip", "is_bot") == LABELS
+    assert state_entries(spark, tmp_path) == 1
