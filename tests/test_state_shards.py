@@ -6,7 +6,7 @@ from itertools import count, islice
 from zlib import crc32
 
 from burstwatch.plans import monitoring, streams
-from tests.builders import T0, bag, event, message, write_tables
+from tests.builders import T0, append_file, bag, event, message, write_tables
 
 MINUTE = 60_000
 # Made-up hosts that fall into the shard of the null host.
@@ -46,3 +46,12 @@ def test_the_hosts_of_a_shard_fill_their_own_buckets(spark, tmp_path):
     labelled = streams.stream_tumbling_detect(spark, data_dir, output=str(tmp_path))
     assert bag(labelled, "ip", "is_bot") == LABELS
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_a_shard_carries_its_hosts_from_one_scheduled_run_to_the_next(spark, tmp_path):
+    for events in (EARLIER, LATER):
+        messages = [(0, *message(sent)[1:]) for sent in events]
+        data_dir = append_file(tmp_path / "data", "topic_messages", messages)
+        account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
+    assert bag(account, "run_no", "bot_events", "human_events") == {(1, 0, 38): 1, (2, 1, 1): 1}
+    assert state_entries(spark, tmp_path) == 1
