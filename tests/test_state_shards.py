@@ -55,3 +55,12 @@ def test_a_shard_carries_its_hosts_from_one_scheduled_run_to_the_next(spark, tmp
         account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
     assert bag(account, "run_no", "bot_events", "human_events") == {(1, 0, 38): 1, (2, 1, 1): 1}
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_topics_share_their_shards(spark, tmp_path):
+    topics = {"ads": EARLIER, "partners": LATER}
+    for topic, events in topics.items():
+        data_dir = append_file(tmp_path / "data", "topic_messages", map(message, events), topic)
+    labelled = streams.stream_topics_detect(spark, data_dir, topics=[*topics], output=str(tmp_path))
+    assert bag(labelled, "ip", "is_bot") == LABELS
+    assert state_entries(spark, tmp_path) == 1
