@@ -157,7 +157,9 @@ def stream_suppress_retries(
     """
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.feed(spark, data_dir)
-    replay = Replay(events, f"{folder}/replay", SECOND_MS, delivery_ms)
+    replay = Replay(
+        events, f"{folder}/replay", SECOND_MS, delivery_ms, rows_per_core=retries.EVENTS_PER_TASK
+    )
     passed, tallies = BatchLog(spark, f"{folder}/passed"), BatchLog(spark, f"{folder}/tallies")
     job = retries.retry_suppressor(replay.stream(), passed, tallies, gap_ms)
     job.run_replay(replay, f"{folder}/checkpoint")

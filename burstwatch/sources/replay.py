@@ -33,6 +33,8 @@ class Replay:
         longest_ms: How much time a delivery may span. Dense traffic gets shorter deliveries.
         cut_at: A time, in epoch ms, that no delivery may reach across.
         file_format: How the deliveries are stored, such as ``parquet`` or ``json``.
+        rows_per_core: From how many rows per core and delivery on traffic counts as dense, for
+            streams that need more memory per row than usual.
 
     Attributes:
         portions: How many times the folder has received new files, this time included.
@@ -46,8 +48,10 @@ class Replay:
         longest_ms: int = 0,
         cut_at: int | None = None,
         file_format: str = "parquet",
+        rows_per_core: int | None = None,
     ) -> None:
         self._format = file_format
+        self._rows_per_core = rows_per_core or _MOST_ROWS_PER_CORE
         root = Folder(feed.spark, folder)
         self._waiting = root / "waiting"
         self._inbox = root / "inbox"
@@ -114,10 +118,10 @@ class Replay:
         long_spans = F.count_distinct(arrival_window(batches * batch_ms))
         size, spans = self._rows.agg(F.count("*"), long_spans).first()
         per_core = size // max(1, spans * self._rows.sparkSession.sparkContext.defaultParallelism)
-        batches = max(1, batches // (per_core // _MOST_ROWS_PER_CORE + 1))
+        batches = max(1, batches // (per_core // self._rows_per_core + 1))
         after_cut = F.when(F.unix_millis("arrived_at") >= cut_at, cut_at)
         delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
-        rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), _MOST_ROWS_PER_CORE)
+        rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), self._rows_per_core)
         writer = self._writer(self._rows.withColumn("delivery", delivery)).partitionBy("delivery")
         return writer.option("maxRecordsPerFile", rows_per_file)
 

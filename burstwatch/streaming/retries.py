@@ -16,6 +16,9 @@ from burstwatch.operators.feed_audits import CONTENT
 from burstwatch.sources.sinks import Sink
 from burstwatch.streaming.job import StreamJob, for_each_batch
 
+# Both steps sort whole events several times in one task, and hold all of those sorts at once.
+EVENTS_PER_TASK = 200_000
+
 
 def retry_suppressor(events: DataFrame, passed: Sink, tallies: Sink, gap_ms: int) -> StreamJob:
     """Append the first row of each run to ``passed``, in the micro-batch in which it arrives.
@@ -60,15 +63,20 @@ def retry_suppressor(events: DataFrame, passed: Sink, tallies: Sink, gap_ms: int
 def with_suppressed(passed: DataFrame, tallies: DataFrame, gap_ms: int) -> DataFrame:
     """The passed rows, with the number of copies ``suppressed`` in each one's run so far.
 
-    However often an event is sent, it has at most two rows per cell here.
+    However often an event is sent, it has at most two rows per cell here. The tables only ever
+    grow, so the number of tasks follows their rows, which are counted right away.
     """
+    fewest_tasks = int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(fewest_tasks, (passed.count() + tallies.count()) // EVENTS_PER_TASK + 1)
     arrival = F.unix_millis("arrived_at")
     starts = passed.withColumn("cell", arrival - F.pmod(arrival, F.lit(gap_ms)))
-    counts = tallies.groupBy(*CONTENT, "cell").agg(F.max("suppressed").alias("suppressed"))
+    by_cell = tallies.repartition(tasks, *CONTENT, "cell").groupBy(*CONTENT, "cell")
+    counts = by_cell.agg(F.max("suppressed").alias("suppressed"))
     so_far = Window.partitionBy(*CONTENT).orderBy("cell")
     return (
         starts.withColumn("suppressed", F.lit(0))
         .unionByName(counts, allowMissingColumns=True)
+        .repartition(tasks, *CONTENT)
         .withColumn("arrived_at", F.max("arrived_at").over(so_far))
         .groupBy(*CONTENT, "arrived_at")
         .agg(F.max("id").alias("id"), F.sum("suppressed").alias("suppressed"))

@@ -273,6 +273,19 @@ def test_a_retry_passes_again_only_after_a_long_silence(spark, tmp_path):
     assert set(bag(saved_state(spark, tmp_path), "key.ip")) == {("other",)}
 
 
+def test_retries_in_dense_traffic_are_suppressed_in_bounded_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("burstwatch.streaming.retries.EVENTS_PER_TASK", 50)
+    hosts = [str(n) for n in range(40 * spark.sparkContext.defaultParallelism)]
+    firsts = [event(ip, T0, T0 + 29 * MINUTE) for ip in hosts]
+    retries = [event(ip, T0, T0 + 31 * MINUTE) for ip in hosts]
+    data_dir = write_tables(tmp_path / "data", recorded_events=firsts + retries)
+    runs = monitoring.stream_suppress_retries(spark, data_dir, output=str(tmp_path))
+    rows = runs.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.suppressed) for row in rows) == [(first.id, 1) for first in firsts]
+    assert len(list(tmp_path.glob("passed/written_by=*"))) == 2
+    assert max(Counter(row.task for row in rows).values()) <= 50
+
+
 def test_a_json_replay_keeps_microseconds(spark, tmp_path):
     events = [event("a", T0)._replace(arrived_us=1000 * T0 + 7)]
     replay = replay_of(spark, tmp_path, events, file_format="json")
