@@ -64,3 +64,12 @@ def test_topics_share_their_shards(spark, tmp_path):
     labelled = streams.stream_topics_detect(spark, data_dir, topics=[*topics], output=str(tmp_path))
     assert bag(labelled, "ip", "is_bot") == LABELS
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_a_shard_takes_a_backlog_in_the_order_of_its_batches(spark, tmp_path):
+    events = [event(BOT, T0, T0 + MINUTE), *[event(HUMAN, T0), event(BOT, T0)] * 19]
+    messages = [(0, *message(sent)[1:]) for sent in events]
+    data_dir = write_tables(tmp_path / "data", topic_messages=messages)
+    account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
+    assert bag(account, "bot_events", "human_events") == {(1, 38): 1}
+    assert state_entries(spark, tmp_path) == 1
