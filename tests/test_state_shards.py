@@ -73,3 +73,11 @@ def test_a_shard_takes_a_backlog_in_the_order_of_its_batches(spark, tmp_path):
     account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
     assert bag(account, "bot_events", "human_events") == {(1, 38): 1}
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_a_host_keeps_its_times_while_others_of_its_shard_send(spark, tmp_path):
+    events = EARLIER + LATER + [event(IDLE, T0, T0 + 60 * MINUTE)] * 19
+    data_dir = write_tables(tmp_path / "data", topic_messages=map(message, events))
+    labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path))
+    assert bag(labelled, "ip", "is_bot") == {**LABELS, (IDLE, True): 19}
+    assert state_entries(spark, tmp_path) == 1
