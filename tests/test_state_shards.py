@@ -81,3 +81,11 @@ def test_a_host_keeps_its_times_while_others_of_its_shard_send(spark, tmp_path):
     labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path))
     assert bag(labelled, "ip", "is_bot") == {**LABELS, (IDLE, True): 19}
     assert state_entries(spark, tmp_path) == 1
+
+
+def test_a_restart_restores_every_host_of_a_shard(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", recorded_events=EARLIER + LATER)
+    labelled = streams.stream_checkpoint_resume(spark, data_dir, output=str(tmp_path))
+    assert bag(labelled, "ip", "is_bot") == LABELS
+    assert bag(labelled, "run_no") == {(1,): len(EARLIER), (2,): len(LATER)}
+    assert state_entries(spark, tmp_path) == 1
