@@ -29,6 +29,7 @@ from burstwatch.streaming import detectors, intake, shared_state, verdicts
 from burstwatch.streaming.detectors import Outputs
 from burstwatch.streaming.job import StreamJob
 from burstwatch.streaming.live import live_detector
+from burstwatch.streaming.shards import settle_shards
 
 TEN_MINUTE_BATCHES = Limits(batch_ms=10 * MINUTE_MS)
 _FIRST_OF_MARCH_2024_MS = 1_709_251_200_000
@@ -100,7 +101,9 @@ def stream_tumbling_detect(
     messages = TOPIC_MESSAGES.feed(spark, data_dir)
     replay = Replay(messages, f"{folder}/replay", limits.batch_ms)
     results, outputs = _result_logs(spark, folder)
-    job = detectors.tumbling_detector(intake.screen_leniently(replay.stream()), outputs, limits)
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
+    screened = intake.screen_leniently(replay.stream())
+    job = detectors.tumbling_detector(screened, outputs, limits, shards)
     job.run_replay(replay, f"{folder}/checkpoint")
     return results.read().select(*_LABELLED_MESSAGE)
 
@@ -278,7 +281,8 @@ def stream_state_timeout(
     folder = output_folder(spark, output)
     events = RECORDED_EVENTS.feed(spark, data_dir).select("ip", "event_time", "arrived_at")
     replay = Replay(events, f"{folder}/replay", limits.batch_ms)
-    stream = verdicts.tumbling_verdict_stream(replay.stream(), limits)
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
+    stream = verdicts.tumbling_verdict_stream(replay.stream(), limits, shards)
     job = StreamJob(spark, stream.writeStream.format("noop"), follows_watermark=True)
     job.run_replay(replay, f"{folder}/checkpoint")
     return verdicts.tumbling_hosts(spark, f"{folder}/checkpoint")

@@ -38,6 +38,8 @@ class Replay:
 
     Attributes:
         portions: How many times the folder has received new files, this time included.
+        new_rows: How many rows it has received this time.
+        rows_per_delivery: About how many of those one delivery holds.
     """
 
     def __init__(
@@ -62,6 +64,7 @@ class Replay:
         self._rows, files = feed.read_new(read_manifests(staged))
         self.portions = len(staged) + bool(files)
         self._own_portion = f"{len(staged) + 1:06d}"
+        self.new_rows = self.rows_per_delivery = 0
         if files:
             writer = self._deliveries(batch_ms, longest_ms, cut_at)
             write_atomically(writer, self._waiting, self._own_portion, files)
@@ -114,11 +117,12 @@ class Replay:
 
     def _deliveries(self, batch_ms: int, longest_ms: int, cut_at: int | None) -> DataFrameWriter:
         """A writer of one folder per delivery, each with files for all cores."""
-        batches = max(1, longest_ms // batch_ms)
-        long_spans = F.count_distinct(arrival_window(batches * batch_ms))
+        most_batches = max(1, longest_ms // batch_ms)
+        long_spans = F.count_distinct(arrival_window(most_batches * batch_ms))
         size, spans = self._rows.agg(F.count("*"), long_spans).first()
         per_core = size // max(1, spans * self._rows.sparkSession.sparkContext.defaultParallelism)
-        batches = max(1, batches // (per_core // self._rows_per_core + 1))
+        batches = max(1, most_batches // (per_core // self._rows_per_core + 1))
+        self.new_rows, self.rows_per_delivery = size, size * batches // max(1, spans * most_batches)
         after_cut = F.when(F.unix_millis("arrived_at") >= cut_at, cut_at)
         delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
         rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), self._rows_per_core)

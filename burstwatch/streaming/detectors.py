@@ -25,6 +25,7 @@ from burstwatch.sources.sinks import Sink
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.intake import accepted, refused
 from burstwatch.streaming.job import StreamJob, cached, for_each_batch
+from burstwatch.streaming.shards import MOST_SHARDS
 from burstwatch.streaming.shared_state import states_of_senders, store_advanced
 from burstwatch.streaming.verdicts import sliding_verdict_stream, tumbling_verdict_stream
 
@@ -53,7 +54,9 @@ def sliding_detector(screened: DataFrame, outputs: Outputs, limits: Limits) -> S
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 
-def tumbling_detector(screened: DataFrame, outputs: Outputs, limits: Limits) -> StreamJob:
+def tumbling_detector(
+    screened: DataFrame, outputs: Outputs, limits: Limits, shards: int = MOST_SHARDS
+) -> StreamJob:
     """The tumbling rule, with state in the checkpoint. Each micro-batch is one batch.
 
     Events at or before the watermark are dropped, and idle hosts are forgotten. The results have
@@ -66,7 +69,7 @@ def tumbling_detector(screened: DataFrame, outputs: Outputs, limits: Limits) ->
         labelled = apply_verdicts(admitted, verdicts.where("is_bot").drop("watermark_ms"))
         outputs.append(labelled.withColumn("event_time", as_timestamp("event_time")), rows, tag)
 
-    verdict_stream = tumbling_verdict_stream(accepted(screened), limits)
+    verdict_stream = tumbling_verdict_stream(accepted(screened), limits, shards)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 
