@@ -185,7 +185,9 @@ def topic_catch_up(
     replay = Replay(messages, f"{folder}/replay", limits.batch_ms, delivery_ms)
     results, outputs = _result_logs(spark, folder)
     screened = intake.screen_strictly(replay.stream()).withColumn("run_no", F.lit(replay.portions))
-    detectors.sliding_detector(screened, outputs, limits).run_replay(replay, f"{folder}/checkpoint")
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
+    job = detectors.sliding_detector(screened, outputs, limits, shards)
+    job.run_replay(replay, f"{folder}/checkpoint")
     return account_for_runs(results.read(), BatchLog(spark, f"{folder}/quarantine").read())
 
 

@@ -43,14 +43,16 @@ class Outputs:
             self.quarantine.append(refused(screened), tag)
 
 
-def sliding_detector(screened: DataFrame, outputs: Outputs, limits: Limits) -> StreamJob:
+def sliding_detector(
+    screened: DataFrame, outputs: Outputs, limits: Limits, shards: int = MOST_SHARDS
+) -> StreamJob:
     """The sliding rule, with state in the checkpoint. No event is dropped as late."""
 
     def store(rows: DataFrame, verdicts: DataFrame, tag: str) -> None:
         labelled = apply_verdicts(with_batch(accepted(rows), limits), flagged_batches(verdicts))
         outputs.append(labelled, rows, tag)
 
-    verdict_stream = sliding_verdict_stream(with_batch(accepted(screened), limits), limits)
+    verdict_stream = sliding_verdict_stream(with_batch(accepted(screened), limits), limits, shards)
     return StreamJob(screened.sparkSession, with_verdicts(screened, verdict_stream, store))
 
 

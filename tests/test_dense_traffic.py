@@ -43,3 +43,13 @@ def test_a_checkpoint_without_a_note_keeps_its_shards_when_a_crowd_comes(spark,
     append_file(tmp_path / "data", "topic_messages", map(message, LAST_STRAWS + flood))
     labelled = streams.stream_tumbling_detect(spark, data_dir, output=str(tmp_path))
     assert bag(labelled.where("is_bot"), "ip") == {("bot",): 1, ("flood",): len(flood)}
+
+
+def test_a_quiet_run_goes_on_with_the_shards_of_a_crowded_one(spark, tmp_path):
+    for events in (EARLIER, LAST_STRAWS):
+        messages = [(0, *message(sent)[1:]) for sent in events]
+        data_dir = append_file(tmp_path / "data", "topic_messages", messages)
+        account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
+    runs = bag(account, "run_no", "bot_events", "human_events")
+    assert runs == {(1, 0, len(EARLIER)): 1, (2, 1, 1): 1}
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
