@@ -53,3 +53,12 @@ def test_a_quiet_run_goes_on_with_the_shards_of_a_crowded_one(spark, tmp_path):
     runs = bag(account, "run_no", "bot_events", "human_events")
     assert runs == {(1, 0, len(EARLIER)): 1, (2, 1, 1): 1}
     assert state_entries(spark, tmp_path) == FEW_ENTRIES
+
+
+def test_crowded_topics_share_few_entries(spark, tmp_path):
+    topics = {"ads": EARLIER, "partners": LATER}
+    for topic, events in topics.items():
+        data_dir = append_file(tmp_path / "data", "topic_messages", map(message, events), topic)
+    labelled = streams.stream_topics_detect(spark, data_dir, topics=[*topics], output=str(tmp_path))
+    assert_only_the_bot_is_flagged(labelled)
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
