@@ -17,6 +17,8 @@ _FEWEST_ROWS_PER_CORE = 5_000
 _MOST_ROWS_PER_CORE = 1_000_000
 # A stream lists its whole inbox at every trigger, so the inbox holds only this many deliveries.
 _INBOX_SIZE = 24
+# A task reads whole row groups. At Spark's smallest split, they let all tasks take equal shares.
+_ROW_GROUP_BYTES = 4 * 2**20
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -127,6 +129,7 @@ class Replay:
         delivery = F.greatest(arrival_window(batches * batch_ms), after_cut)
         rows_per_file = min(max(per_core, _FEWEST_ROWS_PER_CORE), self._rows_per_core)
         writer = self._writer(self._rows.withColumn("delivery", delivery)).partitionBy("delivery")
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         return writer.option("maxRecordsPerFile", rows_per_file)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 from burstwatch.plans import streams
+from burstwatch.sources.replay import Replay
+from burstwatch.sources.tables import RECORDED_EVENTS
 from burstwatch.streaming.shards import shards_for
 from tests.builders import T0, append_file, bag, event, message, write_tables
 from tests.test_state_shards import state_entries
@@ -62,3 +68,23 @@ def test_crowded_topics_share_few_entries(spark, tmp_path):
     labelled = streams.stream_topics_detect(spark, data_dir, topics=[*topics], output=str(tmp_path))
     assert_only_the_bot_is_flagged(labelled)
     assert state_entries(spark, tmp_path) == FEW_ENTRIES
+
+
+def test_a_crowded_backlog_takes_few_entries(spark, tmp_path):
+    messages = [(0, *message(sent)[1:]) for sent in LATER + EARLIER]
+    data_dir = write_tables(tmp_path / "data", topic_messages=messages)
+    account = streams.topic_catch_up(spark, data_dir, output=str(tmp_path))
+    assert bag(account, "bot_events", "human_events") == {(1, UNFLAGGED): 1}
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
+
+
+def test_several_tasks_can_share_a_large_file_of_a_delivery(spark, tmp_path):
+    # Made-up urls that don't compress.
+    rng = random.Random(0)
+    events = [event("host", T0, url=rng.randbytes(2_000).hex()) for _ in range(4_000)]
+    feed = RECORDED_EVENTS.feed(spark, append_file(tmp_path / "data", "recorded_events", events))
+    Replay(feed, str(tmp_path / "replay"), 10_000)
+    staged = spark.read.parquet(str(tmp_path / "replay" / "waiting" / "000001"))
+    shares = [row["count"] for row in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(events)
+    assert max(shares) < 0.6 * len(events)
