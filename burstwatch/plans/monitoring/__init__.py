@@ -20,6 +20,7 @@ from burstwatch.sources.versioned import VersionedTable, publish
 from burstwatch.streaming import monitors, retries, windows
 from burstwatch.streaming.blind_clicks import BlindClickFinder
 from burstwatch.streaming.job import StreamJob, to_parquet
+from burstwatch.streaming.shards import settle_shards
 from burstwatch.streaming.shared_state import known_bot_tagger
 
 _TEN_MINUTES_MS = 10 * MINUTE_MS
@@ -36,7 +37,8 @@ def stream_ban_alerts(
     """Append an alert whenever the sliding detector bans or forgives a host."""
     folder = output_folder(spark, output)
     replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
-    alerts = monitors.ban_alerts(replay.stream(), limits)
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
+    alerts = monitors.ban_alerts(replay.stream(), limits, shards)
     job = StreamJob(spark, to_parquet(alerts, f"{folder}/alerts"))
     job.run_replay(replay, f"{folder}/checkpoint")
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
@@ -54,7 +56,8 @@ def stream_live_summary(
     """Keep the sliding detector's totals per minute in a named view that a dashboard can query."""
     folder = output_folder(spark, output)
     replay = Replay(_recorded(spark, data_dir), f"{folder}/replay", limits.batch_ms, delivery_ms)
-    job = monitors.live_summary(replay.stream(), view, f"{folder}/summary", limits)
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
+    job = monitors.live_summary(replay.stream(), view, f"{folder}/summary", limits, shards)
     job.run_replay(replay, f"{folder}/checkpoint")
     return spark.table(view)
 

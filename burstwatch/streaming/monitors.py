@@ -15,23 +15,26 @@ from burstwatch.sources.feeds import no_rows
 from burstwatch.sources.versioned import VersionedTable
 from burstwatch.streaming.detectors import with_verdicts
 from burstwatch.streaming.job import StreamJob, for_each_batch
+from burstwatch.streaming.shards import MOST_SHARDS
 from burstwatch.streaming.verdicts import sliding_verdict_stream
 
 _TOTALS = ("events", "bot_events", "bot_hosts")
 _SUMMARY = ", ".join(f"{name} bigint" for name in ("minute_start", *_TOTALS))
 
 
-def ban_alerts(events: DataFrame, limits: Limits) -> DataFrame:
+def ban_alerts(events: DataFrame, limits: Limits, shards: int = MOST_SHARDS) -> DataFrame:
     """A stream with a row whenever the sliding rule has ``banned`` or ``forgiven`` a host."""
     alert = F.when(F.col("is_bot"), "banned").otherwise("forgiven")
     return (
-        sliding_verdict_stream(with_batch(events, limits), limits)
+        sliding_verdict_stream(with_batch(events, limits), limits, shards)
         .where(F.col("is_bot") != F.col("was_bot"))
         .select("ip", "batch_start", alert.alias("alert"), "last_seen")
     )
 
 
-def live_summary(events: DataFrame, view: str, path: str, limits: Limits) -> StreamJob:
+def live_summary(
+    events: DataFrame, view: str, path: str, limits: Limits, shards: int = MOST_SHARDS
+) -> StreamJob:
     """Keep the sliding detector's totals per minute of arrival in the temporary view ``view``.
 
     The view is backed by a versioned table at ``path``, so unlike a memory sink it survives a
@@ -62,7 +65,7 @@ def live_summary(events: DataFrame, view: str, path: str, limits: Limits) -> Str
         summary.replace(totals, tag).createOrReplaceTempView(view)
 
     batched = with_batch(events, limits)
-    verdict_stream = sliding_verdict_stream(batched, limits)
+    verdict_stream = sliding_verdict_stream(batched, limits, shards)
     return StreamJob(spark, with_verdicts(batched.select("ip", "batch_start"), verdict_stream, add))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from burstwatch.plans import streams
+from burstwatch.plans import monitoring, streams
 from burstwatch.sources.replay import Replay
 from burstwatch.sources.tables import RECORDED_EVENTS
 from burstwatch.streaming.shards import shards_for
@@ -88,3 +89,24 @@ def test_several_tasks_can_share_a_large_file_of_a_delivery(spark, tmp_path):
     shares = [row["count"] for row in staged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == len(events)
     assert max(shares) < 0.6 * len(events)
+
+
+def test_the_sliding_detector_keeps_a_crowd_in_few_entries(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", topic_messages=map(message, EARLIER + LATER))
+    labelled = streams.stream_sliding_detect(spark, data_dir, output=str(tmp_path))
+    assert_only_the_bot_is_flagged(labelled)
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (monitoring.stream_ban_alerts, ["ip", "alert"], {("bot", "banned"): 1}),
+        (monitoring.stream_live_summary, ["bot_events", "bot_hosts"], {(0, 0): 1, (1, 1): 1}),
+        (streams.stream_state_timeout, ["is_bot"], {(True,): 1, (False,): len(CROWD) + 1}),
+    ],
+)
+def test_the_monitors_keep_a_crowd_in_few_entries(spark, tmp_path, job, columns, expected):
+    data_dir = write_tables(tmp_path / "data", recorded_events=EARLIER + LATER)
+    assert bag(job(spark, data_dir, output=str(tmp_path)), *columns) == expected
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
