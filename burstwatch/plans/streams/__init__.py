@@ -252,9 +252,10 @@ def stream_checkpoint_resume(
     events = RECORDED_EVENTS.feed(spark, data_dir).select("id", "ip", "event_time", "arrived_at")
     replay = Replay(events, f"{folder}/replay", limits.batch_ms, delivery_ms, cut_at=restart_at)
     results = BatchLog(spark, f"{folder}/results")
+    shards = settle_shards(spark, f"{folder}/checkpoint", replay)
     for run_no, before in ((1, restart_at), (2, None)):
         screened = intake.screen_events(replay.stream()).withColumn("run_no", F.lit(run_no))
-        job = detectors.sliding_detector(screened, Outputs(results), limits)
+        job = detectors.sliding_detector(screened, Outputs(results), limits, shards)
         job.run_replay(replay, f"{folder}/checkpoint", before)
     return results.read().select("id", "ip", "event_time", "is_bot", "run_no")
 

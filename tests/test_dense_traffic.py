@@ -110,3 +110,11 @@ def test_the_monitors_keep_a_crowd_in_few_entries(spark, tmp_path, job, columns,
     data_dir = write_tables(tmp_path / "data", recorded_events=EARLIER + LATER)
     assert bag(job(spark, data_dir, output=str(tmp_path)), *columns) == expected
     assert state_entries(spark, tmp_path) == FEW_ENTRIES
+
+
+def test_a_restart_restores_a_crowd_from_few_entries(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", recorded_events=EARLIER + LATER)
+    labelled = streams.stream_checkpoint_resume(spark, data_dir, output=str(tmp_path))
+    assert_only_the_bot_is_flagged(labelled)
+    assert bag(labelled, "run_no") == {(1,): len(EARLIER), (2,): len(LATER)}
+    assert state_entries(spark, tmp_path) == FEW_ENTRIES
